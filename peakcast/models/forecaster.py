@@ -1,15 +1,16 @@
 """A trained model, and its predictions as a column."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.models.trees import Batch, Node, Tree, leaf_values
+from peakcast.models.trees import Batch, Node, Tree, summed_leaves
 from peakcast.schemas import SAVED_MODEL
 
 
@@ -44,39 +45,35 @@ class Forecaster:
 
     def prediction(self) -> Column:
         """The prediction from a row's feature columns, which may be null or NaN."""
-        base_score, trees = self.base_score, self.trees
-
-        def predict(batch: Batch) -> pa.Array:
-            return pa.array(base_score * np.exp(sum((leaf_values(tree, batch) for tree in trees), np.zeros(batch.size))))
-
-        return self._over_batches(predict, "double")
+        return chosen_prediction([self], F.lit(0))
 
     def staged_predictions(self, tree_counts: Sequence[int]) -> Column:
         """An array with the prediction of the first ``n`` trees for each ``n`` in the rising ``tree_counts``."""
-        base_score, trees = self.base_score, self.trees
+        base_score, trees, names = self.base_score, self.trees, _features_of([self])
 
-        def stages(batch: Batch) -> Iterator[np.ndarray]:
-            margins = np.zeros(batch.size)
-            for done, count in zip([0, *tree_counts], tree_counts):
-                margins = sum((leaf_values(tree, batch) for tree in trees[done:count]), margins)
-                yield base_score * np.exp(margins)
+        def predict(anchor: pa.Array, *columns: pa.Array) -> pa.Array:
+            batch = Batch.of(len(anchor), dict(zip(names, columns, strict=True)))
+            steps = [summed_leaves(trees[done:count], batch) for done, count in pairwise([0, *tree_counts])]
+            offsets = np.arange(batch.size + 1, dtype=np.int32) * len(steps)
+            return pa.ListArray.from_arrays(offsets, base_score * np.exp(np.cumsum(steps, axis=0).T.ravel()))
 
-        def predict(batch: Batch) -> pa.Array:
-            offsets = np.arange(batch.size + 1, dtype=np.int32) * len(tree_counts)
-            return pa.ListArray.from_arrays(offsets, np.array(list(stages(batch))).T.ravel())
+        return F.arrow_udf(predict, "array<double>")(F.lit(0), *_as_doubles(names))
 
-        return self._over_batches(predict, "array<double>")
 
-    def _over_batches(self, predict: Callable[[Batch], pa.Array], result_type: str) -> Column:
-        names = sorted({node.feature for tree in self.trees for node in tree} - {None})
+def chosen_prediction(models: Sequence[Forecaster], choice: Column) -> Column:
+    """For each row, the prediction of the model at the position ``choice``; null where that is null."""
+    ensembles, names = [(model.base_score, model.trees) for model in models], _features_of(models)
 
-        def over_columns(*columns: pa.Array) -> pa.Array:
-            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
-            missing = {name: mask for name in names if (mask := np.isnan(values[name])).any()}
-            return predict(Batch(len(columns[0]), values, missing))
+    def predict(choices: pa.Array, *columns: pa.Array) -> pa.Array:
+        predictions = np.full(len(choices), np.nan)
+        for position in choices.drop_null().unique().to_pylist():
+            base_score, trees = ensembles[position]
+            rows = choices.to_numpy(zero_copy_only=False) == position
+            batch = Batch.of(rows.sum(), {name: column.filter(rows) for name, column in zip(names, columns, strict=True)})
+            predictions[rows] = base_score * np.exp(summed_leaves(trees, batch))
+        return pa.array(predictions, from_pandas=True)
 
-        inputs = [F.col(name).cast("double") for name in names] or [F.lit(0.0)]
-        return F.arrow_udf(over_columns, result_type)(*inputs)
+    return F.arrow_udf(predict, "double")(choice.cast("int"), *_as_doubles(names))
 
 
 def save_models(models: DataFrame, path: str) -> None:
@@ -95,3 +92,11 @@ def with_prediction(rows: DataFrame, model: Forecaster | None) -> DataFrame:
     if model is None:
         return rows.limit(0).withColumn("prediction", F.lit(None).cast("double"))
     return rows.withColumn("prediction", model.prediction())
+
+
+def _features_of(models: Sequence[Forecaster]) -> list[str]:
+    return sorted({node.feature for model in models for tree in model.trees for node in tree} - {None})
+
+
+def _as_doubles(names: Sequence[str]) -> list[Column]:
+    return [F.col(name).cast("double") for name in names]

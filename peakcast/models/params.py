@@ -26,7 +26,7 @@ class BoostParams(NamedTuple):
     """
 
     tweedie_variance_power: float = 1.7
-    eta: float = 0.1
+    eta: float = 0.2
     gamma: float = 1.0
     max_depth: int = 3
     min_child_weight: int = 20

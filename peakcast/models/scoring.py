@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.alerts import forecast_text, model_caption, risk_status
 from peakcast.functions.times import time_literal
 from peakcast.functions.values import to_raw
-from peakcast.models.forecaster import with_prediction
+from peakcast.models.forecaster import chosen_prediction
 from peakcast.operators.metrics import forecast_scores, log_mean, mean_tweedie_loss, rmsle
 from peakcast.operators.splits import Holdout, with_usable_label
 from peakcast.schemas import METRICS
@@ -19,17 +19,35 @@ from peakcast.spec import LABEL, M_CLASS
 
 def with_forecast(rows: DataFrame, model: ModelVersion | None) -> DataFrame:
     """Add the scaled ``prediction`` and the ``FORECAST_COLUMNS`` to rows of scaled features. No model, no rows."""
-    prediction = F.col("prediction")
-    return with_prediction(rows, model and model.forecaster).withColumns(
+    if model is None:
+        return with_chosen_forecast(rows.limit(0), [], F.lit(None))
+    return with_chosen_forecast(rows, [model], F.lit(0))
+
+
+def with_chosen_forecast(rows: DataFrame, models: Sequence[ModelVersion], choice: Column) -> DataFrame:
+    """``with_forecast`` by the model at each row's position ``choice``. Where that is null, the columns are too."""
+    prediction, choice = F.col("prediction"), choice.cast("int")
+    return rows.withColumn("prediction", chosen_prediction([model.forecaster for model in models], choice)).withColumns(
         {
             "predicted_max_flux_24h": to_raw(prediction),
             "m_class_alert": prediction >= M_CLASS,
-            "model_version": F.lit(model and model.version).cast("bigint"),
-            "run_id": F.lit(model and model.run_id).cast("string"),
+            "model_version": F.get(F.lit([model.version for model in models]), choice).cast("bigint"),
+            "run_id": F.get(F.lit([model.run_id for model in models]), choice).cast("string"),
         }
     )
 
 
+def answer_as_of_receipt(checked: DataFrame, models: Sequence[ModelVersion]) -> DataFrame:
+    """Answer each validated request with the first of the ``models`` that existed when it was received.
+
+    ``status`` is 'scored', or else 'invalid' or 'no_model', and then there is no forecast.
+    """
+    existed = (F.when(F.col("received_at") >= time_literal(model.created_at), n) for n, model in enumerate(models))
+    choice = F.when(F.col("is_valid"), F.coalesce(*existed, F.lit(None)))
+    status = F.when(~F.col("is_valid"), "invalid").when(choice.isNull(), "no_model").otherwise("scored")
+    return with_chosen_forecast(checked, models, choice).withColumn("status", status)
+
+
 def with_board_texts(forecasts: DataFrame) -> DataFrame:
     """Add what the alert board shows: ``forecast_text``, ``status`` and ``caption``."""
     return forecasts.withColumns(

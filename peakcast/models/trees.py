@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 Feature = str | int
 
@@ -29,6 +30,12 @@ class Batch(NamedTuple):
     values: Mapping[Feature, np.ndarray] | np.ndarray
     missing: Mapping[Feature, np.ndarray]
 
+    @classmethod
+    def of(cls, size: int, columns: Mapping[str, pa.Array]) -> "Batch":
+        """A batch of Arrow doubles, in which both null and NaN are missing."""
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in columns.items()}
+        return cls(size, values, {name: mask for name in values if (mask := np.isnan(values[name])).any()})
+
 
 def leaf_positions(tree: Tree, batch: Batch) -> np.ndarray:
     """For each row, the position of the leaf that it reaches.
@@ -56,3 +63,8 @@ def leaf_values(tree: Tree, batch: Batch) -> np.ndarray:
     """For each row, the value of the leaf that it reaches."""
     values = np.array([node.leaf or 0.0 for node in tree])
     return values[leaf_positions(tree, batch).astype(np.intp)]
+
+
+def summed_leaves(trees: Sequence[Tree], batch: Batch) -> np.ndarray:
+    """For each row, the sum of the leaves that it reaches."""
+    return sum((leaf_values(tree, batch) for tree in trees), np.zeros(batch.size))

@@ -8,6 +8,7 @@ otherwise, an operator returns one row per series and slot, from the series' fir
 import math
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from peakcast.functions.times import time_of
 from peakcast.operators.grid import (
     CHUNK,
+    PREVIOUS,
     RECORD_COUNT,
     SLOT,
     WAS_FILLED,
@@ -100,7 +102,7 @@ def complete_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFram
     """The rows of ``build_features`` without any null: those that a model can be trained on."""
     values_needed = spec.min_count(spec.window) + spec.min_count(spec.horizon)
     grid = _feature_grid(readings, spec, min_records=math.ceil(values_needed / (spec.fill_limit + 1)))
-    return owned_rows(grid, spec, *spec.measures).dropna(subset=spec.measures)
+    return owned_rows(grid, spec, *spec.measures).where(_is_complete(spec))
 
 
 def newest_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
@@ -140,7 +142,6 @@ def cleaning_stage_counts(readings: DataFrame, spec: FeatureSpec = FLUX) -> Data
     grid = owned_rows(_feature_grid(readings, spec, min_records=1), spec, SLOT, WAS_FILLED, *spec.measures)
     slots = F.max(SLOT) - F.min(SLOT) + 1
     raw = readings.select(*spec.keys, F.lit(True).alias("_raw"), F.col(spec.value).alias("_reading"))
-    complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in spec.measures))
     return (
         grid.unionByName(raw, allowMissingColumns=True)
         .groupBy(*spec.keys)
@@ -151,7 +152,7 @@ def cleaning_stage_counts(readings: DataFrame, spec: FeatureSpec = FLUX) -> Data
             (slots - F.count(spec.value) + F.count_if(WAS_FILLED)).alias("null_before_fill"),
             (slots - F.count(spec.value)).alias("null_after_fill"),
             (slots - F.count(spec.label)).alias("null_labels"),
-            F.count_if(complete).alias("complete_rows"),
+            F.count_if(_is_complete(spec)).alias("complete_rows"),
         )
     )
 
@@ -195,13 +196,17 @@ def _feature_grid(readings: DataFrame, spec: FeatureSpec, min_records: int = 0)
         columns = {}
     else:
         columns = {spec.label: _label(spec, trailing)}
-    earlier = _lagged(spec, trailing)
+    earlier = partial(trailing.earlier, spec.value)
     columns |= _lags(spec, earlier) | _differences(spec, earlier) | _rolling(spec, trailing)
     return trailing.attach(grid).withColumns(columns)
 
 
-def _lagged(spec: FeatureSpec, after: TrailingWindow | None = None) -> _Earlier:
-    in_order = after.in_order if after else chunk_window(spec).orderBy(SLOT)
+def _is_complete(spec: FeatureSpec) -> Column:
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in spec.measures))
+
+
+def _lagged(spec: FeatureSpec) -> _Earlier:
+    in_order = chunk_window(spec).orderBy(SLOT)
     return lambda steps: F.lag(spec.value, steps).over(in_order) if steps else F.col(spec.value)
 
 
@@ -216,7 +221,7 @@ def _differences(spec: FeatureSpec, earlier: _Earlier) -> dict[str, Column]:
 
 
 def _crossed(spec: FeatureSpec) -> Column:
-    return (F.col(spec.value) >= spec.crossing_level) & (_lagged(spec)(1) < spec.crossing_level)
+    return (F.col(spec.value) >= spec.crossing_level) & (F.col(PREVIOUS) < spec.crossing_level)
 
 
 def _with_crossings(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
@@ -247,10 +252,7 @@ def _rolling(spec: FeatureSpec, frame: _Frame) -> dict[str, Column]:
 
 def _label(spec: FeatureSpec, trailing: TrailingWindow) -> Column:
     """The peak ahead, pieced together from the trailing windows of later rows, which tile the horizon."""
-    in_order = trailing.in_order
-    summary = F.struct(trailing.max(spec.value).alias("peak"), trailing.count(spec.value).alias("values"))
-    tiles = [F.lead(summary, end).over(in_order) for end in range(trailing.width, spec.horizon + 1, trailing.width)]
-    # The count is null, and so is the label, if the series ends before the last tile does.
-    value_count = sum(tile["values"] for tile in tiles)
-    peak = F.array_max(F.array(*(tile["peak"] for tile in tiles)))
-    return F.when(value_count >= spec.min_count(spec.horizon), peak)
+    ends = range(trailing.width, spec.horizon + 1, trailing.width)
+    value_count = sum(trailing.count(spec.value, ahead=end) for end in ends)
+    peaks = [trailing.max(spec.value, ahead=end) for end in ends]
+    return F.when(value_count >= spec.min_count(spec.horizon), F.greatest(*peaks) if peaks[1:] else peaks[0])

@@ -17,6 +17,7 @@ from peakcast.spec import FeatureSpec
 SLOT = "_slot"
 CHUNK = "_chunk"
 OFFSET = "_offset"
+PREVIOUS = "_previous"
 RECORD_COUNT = "record_count"
 WAS_FILLED = "was_filled"
 
@@ -59,24 +60,31 @@ def chunked_grid(
 def fill_between(marks: DataFrame, spec: FeatureSpec, min_records: int = 0) -> DataFrame:
     """Insert the slots between the rows of each chunk, and carry values forward for ``spec.fill_limit`` slots.
 
-    ``OFFSET`` numbers the resulting rows of a chunk from 0.
+    ``OFFSET`` numbers the resulting rows of a chunk from 0, and ``PREVIOUS`` is the filled value of the slot before.
     """
     slot, value = F.col(SLOT), F.col(spec.value)
     in_order = chunk_window(spec).orderBy(SLOT, RECORD_COUNT)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole_chunk = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stretches = marks.select(
         *spec.keys,
         CHUNK,
         RECORD_COUNT,
+        value,
         slot.alias("_start"),
         F.coalesce(F.lead(slot).over(in_order) - 1, slot).alias("_end"),
-        F.min(slot).over(so_far).alias("_origin"),
-        F.last(value, ignorenulls=True).over(so_far).alias("_carried"),
-        F.max(F.when(value.isNotNull(), slot)).over(so_far).alias("_measured"),
+        F.coalesce(F.min(slot).over(before), slot).alias("_origin"),
+        F.last(value, ignorenulls=True).over(before).alias("_older_value"),
+        F.max(F.when(value.isNotNull(), slot)).over(before).alias("_older_slot"),
         (F.sum(RECORD_COUNT).over(whole_chunk) >= min_records if min_records else F.lit(True)).alias("_wanted"),
     )
-    start, end, age = F.col("_start"), F.col("_end"), slot - F.col("_measured")
+    start, end = F.col("_start"), F.col("_end")
+
+    def filled(at: Column) -> Column:
+        own = F.when(at.between(start, start + spec.fill_limit), value)
+        return F.coalesce(own, F.when(at <= F.col("_older_slot") + spec.fill_limit, F.col("_older_value")))
+
+    current, inserted = filled(slot), slot > start
     return (
         stretches.where(F.col("_wanted") & (start <= end))
         .withColumn(SLOT, F.explode(F.sequence(start, end)))
@@ -85,9 +93,10 @@ def fill_between(marks: DataFrame, spec: FeatureSpec, min_records: int = 0) -> D
             CHUNK,
             SLOT,
             (slot - F.col("_origin")).alias(OFFSET),
-            F.when(age <= spec.fill_limit, F.col("_carried")).alias(spec.value),
-            F.coalesce(age.between(1, spec.fill_limit), F.lit(False)).alias(WAS_FILLED),
-            F.when(slot == start, F.col(RECORD_COUNT)).otherwise(0).alias(RECORD_COUNT),
+            current.alias(spec.value),
+            filled(slot - 1).alias(PREVIOUS),
+            (current.isNotNull() & (inserted | value.isNull())).alias(WAS_FILLED),
+            F.when(inserted, 0).otherwise(F.col(RECORD_COUNT)).alias(RECORD_COUNT),
         )
     )
 

@@ -8,10 +8,8 @@ they are small, and splits the partition of a busy sensor when they aren't.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakcast.functions.times import batch_label, floor_time, minutes_between, slot_of
+from peakcast.functions.times import batch_label, floor_time, minutes_between, slot_of, whole_quotient
 from peakcast.functions.values import finite
-from peakcast.operators.ordered import MINUTE_POSITIONS, with_previous
-from peakcast.session import checkpointed
 from peakcast.spec import FLUX
 
 LOOKBACK = FLUX.lookback * FLUX.step
@@ -93,29 +91,42 @@ def _best_per_sensor(snapshot: DataFrame, fresh: DataFrame, precedence: list[str
 
 
 def seam_audit(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per updated sensor: the repeats and holes in stored history stacked with new readings, and the seam's width."""
+    """Per updated sensor: the repeats and holes in stored history stacked with new readings, and the seam's width.
+
+    Minutes are reduced to one bit each in a word per hour. A run of minutes starts at each bit that is set while the
+    one for "the minute before is present" isn't, so holes are counted without sorting anything.
+    """
     history = history_context(stored, first_new_times(new))
     stack = new.select("sensor_id", "time", "mark", F.lit(True).alias("is_new")).unionByName(
         history.select("sensor_id", "time", F.lit(False).alias("is_new")), allowMissingColumns=True
     )
-    minutes = stack.groupBy("sensor_id", slot_of(F.col("time")).alias("minute")).agg(
-        F.count_if(~F.col("is_new")).alias("history_rows"),
-        F.count_if("is_new").alias("new_rows"),
-        F.min(minutes_between(F.col("mark"), F.col("time"))).alias("after_mark"),
-    )
-    step = F.col("minute") - F.col("previous")
-    return (
-        with_previous(checkpointed(minutes), ["sensor_id"], "minute", "minute", "previous", MINUTE_POSITIONS)
-        .groupBy("sensor_id")
+    minute, is_new, itself = F.col("minute"), F.col("is_new"), F.col("shift") == 0
+    bit = F.expr("shiftleft(1L, int((minute + shift) % 60))")
+    hours = (
+        stack.select("*", slot_of(F.col("time")).alias("minute"))
+        .withColumn("shift", F.explode(F.lit([0, 1])))
+        .groupBy("sensor_id", whole_quotient(minute + F.col("shift"), 60))
         .agg(
-            F.sum("history_rows").alias("history_rows"),
-            F.sum("new_rows").alias("new_rows"),
-            F.sum(F.col("history_rows") + F.col("new_rows") - 1).alias("repeated_rows"),
-            F.count_if(step > 1).alias("gap_count"),
-            F.zeroifnull(F.sum(step - 1)).alias("missing_minutes"),
-            F.min("after_mark").alias("seam_minutes"),
+            F.count_if(itself & ~is_new).alias("history_rows"),
+            F.count_if(itself & is_new).alias("new_rows"),
+            F.bit_or(F.when(itself, bit).otherwise(0)).alias("present"),
+            F.bit_or(F.when(itself, 0).otherwise(bit)).alias("preceded"),
+            F.min(minute).alias("first"),
+            F.max(minute).alias("last"),
+            F.min(F.when(is_new, minute)).alias("first_new"),
+            F.max("mark").alias("mark"),
         )
     )
+    minutes = F.sum(F.bit_count("present"))
+    runs = F.sum(F.bit_count(F.col("present").bitwiseAND(F.bitwise_not("preceded"))))
+    return hours.groupBy("sensor_id").agg(
+        F.sum("history_rows").alias("history_rows"),
+        F.sum("new_rows").alias("new_rows"),
+        (F.sum("history_rows") + F.sum("new_rows") - minutes).alias("repeated_rows"),
+        (runs - 1).alias("gap_count"),
+        (F.max("last") - F.min("first") + 1 - minutes).alias("missing_minutes"),
+        (F.min("first_new") - slot_of(F.max("mark"))).alias("seam_minutes"),
+    )
 
 
 def freshness(readings: DataFrame, stored: DataFrame) -> DataFrame:

@@ -15,14 +15,11 @@ _BEFORE = (Window.unboundedPreceding, -1)
 
 # A segment spans 2^16 positions, and a segment of summaries 2^24 of those. That leaves 2^24 for the top level, so no
 # window sees more rows than that, whatever the spacing of the 64-bit positions.
-ANY_POSITIONS = (16, 24)
-
-# The calendar has fewer than 2^33 minutes, so for minute numbers one level is enough.
-MINUTE_POSITIONS = (15,)
+_LEVELS = (16, 24)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, output: str, levels: Sequence[int] = ANY_POSITIONS
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, output: str, levels: Sequence[int] = _LEVELS
 ) -> DataFrame:
     """Add ``output``: the ``value`` of the row directly before in the group, null for the group's first row.
 
@@ -41,18 +38,6 @@ def with_previous(
     return segmented.join(carry, [*keys, segment], "left").select(*rows.columns, F.coalesce(within, carried).alias(output))
 
 
-def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], time: str, record_id: str, value: str, output: str
-) -> DataFrame:
-    """Add ``output``: the largest ``value`` among the group's earlier rows, by ``time`` and then unique ``record_id``."""
-    segment = [*keys, time, "_segment"]
-    segmented = rows.withColumn("_segment", F.shiftright(record_id, ANY_POSITIONS[0]))
-    earlier_segments = Window.partitionBy(*keys).orderBy(time, "_segment").rowsBetween(*_BEFORE)
-    carry = segmented.groupBy(*segment).agg(F.max(F.max(value)).over(earlier_segments).alias("_carried"))
-    within = F.max(value).over(Window.partitionBy(*segment).orderBy(record_id).rowsBetween(*_BEFORE))
-    return segmented.join(carry, segment, "left").select(*rows.columns, F.greatest(within, "_carried").alias(output))
-
-
 def with_totals_below(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:
     """For each amount add ``<amount>_below``, its sum over the group's rows with a lower ``order``, and ``_total``.
 

@@ -1,15 +1,19 @@
 """Audits of raw series: extent, missing values, gaps and disorder."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.functions.times import minutes_between, seconds_between, slot_of
 from peakcast.functions.values import finite
 from peakcast.operators.feed import channel_time
-from peakcast.operators.ordered import MINUTE_POSITIONS, with_previous
-from peakcast.spec import FLUX, MINUTE, FeatureSpec
+from peakcast.operators.ordered import with_previous
+from peakcast.spec import FLUX, MINUTE
+
+# A segment spans 2^15 slots. At one slot per minute, the whole calendar has fewer than 2^18 segments.
+_SEGMENT_BITS = 15
 
 
 def time_bounds(rows: DataFrame, keys: Sequence[str] = FLUX.keys) -> DataFrame:
@@ -53,29 +57,34 @@ def below_range(rows: DataFrame, column: str = FLUX.value, low: float = 0.0) ->
     return rows.where(F.col(column) < low)
 
 
-def gaps(rows: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
+def gaps(rows: DataFrame, keys: Sequence[str] = FLUX.keys, step: timedelta = MINUTE) -> DataFrame:
     """Each ``time`` that lies more than one step after its series' ``previous_time``. Neither is rounded.
 
-    No such gap fits inside a slot, so only the first and last time of each slot need to be put in order.
+    No such gap fits inside a slot, so a slot is reduced to its first and last time. Gaps between the slots of one
+    segment come from a window; those between segments, from a table with one row per segment.
     """
-    time = F.col(spec.time)
-    slots = rows.groupBy(*spec.keys, slot_of(time, spec.step).alias("slot")).agg(
-        F.min(time).alias(spec.time), F.max(time).alias("last_time")
-    )
-    linked = with_previous(slots, spec.keys, "slot", "last_time", "previous_time", MINUTE_POSITIONS)
-    return linked.where(time - F.col("previous_time") > F.lit(spec.step)).select(*spec.keys, time, "previous_time")
+    slot = slot_of(F.col("time"), step)
+    placed = rows.select(*keys, "time", slot.alias("slot"), F.shiftright(slot, _SEGMENT_BITS).alias("segment"))
+
+    def between(unit: str, within: list[str]) -> DataFrame:
+        previous = F.lag(F.max("time")).over(Window.partitionBy(*within).orderBy(unit))
+        units = placed.groupBy(*within, unit).agg(F.min("time").alias("time"), previous.alias("previous_time"))
+        return units.select(*keys, "time", "previous_time")
+
+    neighbours = between("slot", [*keys, "segment"]).union(between("segment", list(keys)))
+    return neighbours.where(F.col("time") - F.col("previous_time") > F.lit(step))
 
 
-def gap_report(rows: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
+def gap_report(rows: DataFrame, keys: Sequence[str] = FLUX.keys, step: timedelta = MINUTE) -> DataFrame:
     """``gaps`` with their length in ``gap_seconds``."""
-    return gaps(rows, spec).withColumn("gap_seconds", seconds_between(F.col("previous_time"), F.col(spec.time)))
+    return gaps(rows, keys, step).withColumn("gap_seconds", seconds_between(F.col("previous_time"), F.col("time")))
 
 
-def uncovered_stretches(readings: DataFrame) -> DataFrame:
+def uncovered_stretches(readings: DataFrame, keys: Sequence[str] = FLUX.keys) -> DataFrame:
     """The gaps between minutes that have a value: their ``missing_minutes``, and whether they are ``fillable``."""
     missing = minutes_between(F.col("previous_time"), F.col("time")) - 1
     covered = readings.where(F.col(FLUX.value).isNotNull())
-    return gaps(covered).withColumns({"missing_minutes": missing, "fillable": missing <= FLUX.fill_limit})
+    return gaps(covered, keys).withColumns({"missing_minutes": missing, "fillable": missing <= FLUX.fill_limit})
 
 
 def order_violations(rows: DataFrame, arrival: str, keys: Sequence[str] = FLUX.keys) -> DataFrame:

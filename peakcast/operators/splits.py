@@ -66,6 +66,11 @@ class Fold:
         return F.when(time < time_literal(self.train_end), "train").when(is_val, "val")
 
 
+def train_side(rows: DataFrame) -> DataFrame:
+    """The train rows of the default holdout split."""
+    return rows.where(Holdout.of(rows).is_train)
+
+
 def split_each_series(
     rows: DataFrame, keys: Sequence[str], fraction: float = TEST_FRACTION, gap: timedelta = HORIZON
 ) -> DataFrame:

@@ -6,7 +6,10 @@ up to the row, plus the tail of the block before, and both are growing frames. N
 leaves no rounding trace once it is out of the window.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peakcast.functions.times import whole_quotient
@@ -19,31 +22,40 @@ _BLOCK = "_block"
 class TrailingWindow:
     """Aggregates over the last ``width`` slots of a chunked grid, the row's own slot included.
 
-    The aggregate methods return columns that are valid on the result of a later call to ``attach``::
+    The methods return columns that are valid on the result of a later call to ``attach``. However many are asked for,
+    they cost two sorts and three window operators together::
 
         trailing = TrailingWindow(spec, 720)
         peak = trailing.max("flux")
         trailing.attach(grid).withColumn("peak", peak)
+
+    With ``ahead``, an aggregate is that of the row so many slots later.
     """
 
     def __init__(self, spec: FeatureSpec, width: int) -> None:
         self.width = width
         self._spec = spec
-        self._partials: dict[str, Column] = {}
+        self._partials: dict[str, tuple[str, str]] = {}
+        self._shifts: dict[str, tuple[str, int]] = {}
 
-    @property
-    def in_order(self) -> WindowSpec:
-        """A chunk's rows in time order, spelled so that Spark needn't sort the attached grid again."""
-        return chunk_window(self._spec).orderBy(_BLOCK, SLOT)
+    def earlier(self, column: str, steps: int) -> Column:
+        """A column's value ``steps`` slots earlier, or later if that is negative; null beyond the series' ends."""
+        if not steps:
+            return F.col(column)
+        name = f"_{'back' if steps > 0 else 'ahead'}_{abs(steps)}_{column}"
+        self._shifts[name] = column, steps
+        return F.col(name)
 
-    def count(self, column: str) -> Column:
-        return _add(*self._halves("count", column))
+    def count(self, column: str, ahead: int = 0) -> Column:
+        """The number of values. It is null only if the series ends before the row ``ahead``."""
+        head, tail = self._halves("count", column, ahead)
+        return head + F.zeroifnull(tail)
 
-    def sum(self, column: str) -> Column:
-        return _add(*self._halves("sum", column))
+    def max(self, column: str, ahead: int = 0) -> Column:
+        return F.greatest(*self._halves("max", column, ahead))
 
-    def max(self, column: str) -> Column:
-        return F.greatest(*self._halves("max", column))
+    def sum(self, column: str) -> Column:
+        return _total(*self._halves("sum", column))
 
     def mean(self, column: str) -> Column:
         return F.try_divide(self.sum(column), self.count(column))
@@ -53,32 +65,32 @@ class TrailingWindow:
         head_count, tail_count = self._halves("count", column)
         head_sum, tail_sum = self._halves("sum", column)
         head_variance, tail_variance = self._halves("var_pop", column)
-        count = _add(head_count, tail_count)
+        count = self.count(column)
         shift = F.try_divide(head_sum, head_count) - F.try_divide(tail_sum, tail_count)
         between = F.try_divide(shift * shift * head_count * tail_count, count)
-        squares = _add(_add(head_variance * head_count, tail_variance * tail_count), between)
+        squares = _total(head_variance * head_count, tail_variance * tail_count, between)
         return F.when(count > 1, F.sqrt(squares / (count - 1)))
 
     def attach(self, grid: DataFrame) -> DataFrame:
-        """Add the partial aggregates behind the columns that were handed out so far."""
+        """Add the helper columns behind those that were handed out so far."""
         block = Window.partitionBy(*self._spec.keys, CHUNK, _BLOCK)
         after_row = block.orderBy(F.desc(SLOT)).rowsBetween(Window.unboundedPreceding, -1)
         up_to_row = block.orderBy(SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        in_order = self.in_order
-        partials = self._partials
+        # Ordering by block first changes nothing, but shows Spark that the rows are sorted already.
+        in_order = chunk_window(self._spec).orderBy(_BLOCK, SLOT)
+        partials = {name: F.call_function(*call) for name, call in self._partials.items()}
         return (
             grid.withColumn(_BLOCK, whole_quotient(F.col(OFFSET), self.width))
-            .withColumns({f"_rest_{name}": partial.over(after_row) for name, partial in partials.items()})
-            .withColumns({f"_tail_{name}": F.lag(f"_rest_{name}", self.width).over(in_order) for name in partials})
+            .withColumns({f"_tail_{name}": partial.over(after_row) for name, partial in partials.items()})
             .withColumns({f"_head_{name}": partial.over(up_to_row) for name, partial in partials.items()})
+            .withColumns({name: F.lag(*shift).over(in_order) for name, shift in self._shifts.items()})
         )
 
-    def _halves(self, aggregate: str, column: str) -> tuple[Column, Column]:
+    def _halves(self, aggregate: str, column: str, ahead: int = 0) -> tuple[Column, Column]:
         name = f"{aggregate}_{column}"
-        if name not in self._partials:
-            self._partials[name] = F.call_function(aggregate, column)
-        return F.col(f"_head_{name}"), F.col(f"_tail_{name}")
+        self._partials[name] = aggregate, column
+        return self.earlier(f"_head_{name}", -ahead), self.earlier(f"_tail_{name}", self.width - ahead)
 
 
-def _add(left: Column, right: Column) -> Column:
-    return F.zeroifnull(left) + F.zeroifnull(right)
+def _total(*parts: Column) -> Column:
+    return reduce(operator.add, map(F.zeroifnull, parts))

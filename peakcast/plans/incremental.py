@@ -17,7 +17,7 @@ from peakcast.operators.calendar import time_slice
 from peakcast.operators.features import complete_features, newest_features
 from peakcast.operators.feed import minute_readings, rejected_records
 from peakcast.schemas import REJECTED_RECORDS
-from peakcast.session import checkpointed
+from peakcast.session import checkpointed, side_by_side
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable, Progress
 from peakcast.sources.raw import read_archive, read_feed
@@ -95,14 +95,20 @@ def update_stores(
 
     records = read_feed(spark, feed, feed_format)
     rejects = BatchLog(spark, quarantine or f"{store.root}/_quarantine", REJECTED_RECORDS)
-    rejects.write(rejected_records(records), run_id)
-    if archive:
-        increment = Increment.on_raw_history(records, store.read(), read_archive(spark, archive))
-    else:
-        increment = Increment.on_stored_history(records, store.read())
-    # The append comes last because it moves the marks: until it is staged, a restart repeats this run exactly.
-    snapshot.write(increments.replace_sensors(snapshot.read(), increment.newest_rows()))
-    store.append(increment.complete_rows(), run_id, progress)
+
+    def find_increment() -> Increment:
+        if archive:
+            return Increment.on_raw_history(records, store.read(), read_archive(spark, archive))
+        return Increment.on_stored_history(records, store.read())
+
+    increment, _ = side_by_side(spark, find_increment, lambda: rejects.write(rejected_records(records), run_id))
+    staged, _ = side_by_side(
+        spark,
+        lambda: store.stage_batch(increment.complete_rows(), run_id),
+        lambda: snapshot.write(increments.replace_sensors(snapshot.read(), increment.newest_rows())),
+    )
+    # The commit comes last because it moves the marks: until then, a restart repeats this run exactly.
+    store.commit_batch(staged, progress)
     log.info("run %s updated %s and %s", run_id, offline, online)
     return store.read_batch(run_id)
 

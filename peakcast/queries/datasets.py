@@ -51,7 +51,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds and sizes of the train set's five folds, none of which trains on its future."""
-    train = train_rows(spark, data_dir)
+    train = splits.train_side(_stored(spark, data_dir))
     return splits.fold_table(train, splits.walk_forward_folds(train))
 
 
@@ -71,19 +71,13 @@ def persistence_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, 255 approximate cut points that divide the train rows into bins of equal size."""
-    cuts = statistics.quantile_cuts(spread(train_rows(spark, data_dir)), FEATURES)
+    cuts = statistics.quantile_cuts(spread(splits.train_side(_stored(spark, data_dir))), FEATURES)
     return cuts.withColumnRenamed("column_name", "feature")
 
 
 def best_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best single split that each feature offers to a Tweedie tree on the train rows, to rank the features by."""
-    return splitting.best_feature_splits(splits.with_usable_label(train_rows(spark, data_dir)))
-
-
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored rows on the train side of the holdout split."""
-    stored = _stored(spark, data_dir)
-    return stored.where(Holdout.of(stored).is_train)
+    return splitting.best_feature_splits(splits.with_usable_label(splits.train_side(_stored(spark, data_dir))))
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +85,6 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = train_rows(spark, data_dir)
+    train = splits.train_side(_stored(spark, data_dir))
     usable = splits.with_usable_label(train).withColumnRenamed(LABEL, "label")
     return splits.assign_folds(usable, splits.walk_forward_folds(train))

@@ -26,11 +26,14 @@ fold_rows AS (
 )"""
 
 _QUARTILE = "list_sort(list(v))[floor((count(v) - 1) * 0.{0} + 0.5)::BIGINT + 1] AS q{0}"
-DESCRIBE_FEATURES = f"""
-WITH {_VALUES_CTES}
-SELECT column_name, count(v) AS value_count, count(*) - count(v) AS missing_count, avg(v) AS mean_value,
-    stddev_samp(v) AS std_value, min(v) AS min_value, {each(_QUARTILE, ("25", "50", "75"))}, max(v) AS max_value
-FROM finite_values GROUP BY column_name"""
+DESCRIBE_FEATURES = each(
+    f"""SELECT '{{0}}' AS column_name, count(v) AS value_count, count(*) - count(v) AS missing_count,
+        avg(v) AS mean_value, stddev_samp(v) AS std_value, min(v) AS min_value,
+        {each(_QUARTILE, ("25", "50", "75"))}, max(v) AS max_value
+    FROM (SELECT CASE WHEN isfinite({{0}}::DOUBLE) THEN {{0}}::DOUBLE END AS v FROM stored_features)""",
+    MEASURES,
+    " UNION ALL ",
+)
 
 COLUMN_MOMENTS = f"""
 WITH {_VALUES_CTES}

@@ -13,7 +13,7 @@ from peakcast.operators.splits import Holdout, with_usable_label
 from peakcast.plans import forecasting, training
 from peakcast.queries.sandbox import Sandbox
 from peakcast.schemas import METRICS
-from peakcast.session import spread
+from peakcast.session import side_by_side, spread
 from peakcast.sources.registry import PRODUCTION, ModelRegistry, lists_alias
 from peakcast.sources.tables import read_table, table_path
 from peakcast.spec import LABEL
@@ -33,7 +33,7 @@ def format_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw feed records to the alert board: update both feature stores, then state each sensor's risk."""
     sandbox = Sandbox(spark, data_dir, "alerts")
-    stores = sandbox.copy_offline().root, sandbox.copy_online().root
+    stores = [copy.root for copy in side_by_side(spark, sandbox.copy_offline, sandbox.copy_online)]
     feed, alerts = sandbox.source("flux_feed"), sandbox.path("alerts")
     board = forecasting.feed_to_alerts(spark, feed, *stores, registry=data_dir, alerts=alerts, feed_format="parquet")
     return board.drop("forecast_text", "caption")

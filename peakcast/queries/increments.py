@@ -12,7 +12,7 @@ from peakcast.operators import compare, increments
 from peakcast.operators.feed import minute_readings
 from peakcast.plans.incremental import Increment, refresh_snapshot, update_stores
 from peakcast.queries.sandbox import Sandbox
-from peakcast.session import spread
+from peakcast.session import side_by_side
 from peakcast.sources.raw import Deliveries, export
 from peakcast.sources.tables import read_table
 from peakcast.spec import FLUX
@@ -25,8 +25,9 @@ _INTERRUPTED_RUN = 2
 def incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the incremental job on the feed as JSON files, and return the rows that it appends to the offline table."""
     sandbox = Sandbox(spark, data_dir, "incremental")
-    export(spread(sandbox.table("flux_feed")), sandbox.path("feed"), "json")
-    return update_stores(spark, sandbox.path("feed"), sandbox.copy_offline().root, sandbox.path("online"))
+    land_feed = partial(export, sandbox.table("flux_feed"), sandbox.path("feed"), "json")
+    store, _ = side_by_side(spark, sandbox.copy_offline, land_feed)
+    return update_stores(spark, sandbox.path("feed"), store.root, sandbox.path("online"))
 
 
 def incremental_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,21 +4,45 @@ Intermediate data goes to the shared folder that the cluster names in ``spark.ch
 """
 
 import tempfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from peakcast.files import OwnFolder
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Sensor series compress to a few bytes per row, so Spark's default floors would give small inputs too few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Enough for the windows to keep a whole chunk of a series in a plain array.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "32768",
+    # Streams and training loops repeat the same plans, which take more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for one job. Master, memory and checkpoint folder come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.adaptive.enabled": "true"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | dict(settings or {})).getOrCreate()
+    """A session that is tuned for these jobs, though any session gives the same results.
+
+    Master, memory and checkpoint folder come from ``spark-submit`` or from ``settings``, which override the tuning.
+    """
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results. All end before an error is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
 
 
 def shared_root(spark: SparkSession) -> str:

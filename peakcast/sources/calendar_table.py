@@ -2,7 +2,7 @@
 
 Any Parquet reader can read it. A change that spans folders can't be atomic on plain files, so it is first written
 whole under ``_staged``, which readers ignore, and only then published. If a job dies before the staged copy is
-complete, the table is as it was. If it dies later, the next writer finishes the publication. One writer at a time.
+marked ready, the table is as it was. If it dies later, the next writer finishes the publication. One writer at a time.
 """
 
 from collections.abc import Callable, Sequence
@@ -76,10 +76,18 @@ class CalendarTable:
         self.finish_pending()
         self._writer(self._laid_out(rows)).mode("overwrite").option("partitionOverwriteMode", "static").save(self.root)
 
-    def append(self, rows: DataFrame, batch: str, progress: Progress | None = None) -> None:
+    def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as new files named after ``batch``. Files that are already there are not touched."""
+        self.commit_batch(self.stage_batch(rows, batch))
+
+    def stage_batch(self, rows: DataFrame, batch: str) -> OwnFolder:
+        """The first half of ``append``, which does the writing. It has no effect on the table."""
+        return self._stage(rows, _batch_prefix(batch))
+
+    def commit_batch(self, staged: OwnFolder, progress: Progress | None = None) -> None:
+        """The second half of ``append``, which only moves files."""
         self.finish_pending()
-        staged = self._stage(rows, _batch_prefix(batch))
+        self._files.touch(f"{staged.path}/{_READY}")
         self._move_in(staged.path, progress)
         staged.remove()
 
@@ -99,7 +107,7 @@ class CalendarTable:
         self._rewrite(self.read().where(recent).distinct())
 
     def finish_pending(self) -> None:
-        """Publish what a stopped job had staged completely."""
+        """Publish what a stopped job had marked ready."""
         for marker in self._files.glob(f"{self.root}/{_STAGED}/*/{_READY}"):
             staged = parent_of(marker)
             if not name_of(staged).startswith(_REWRITE):
@@ -109,6 +117,7 @@ class CalendarTable:
 
     def _rewrite(self, rows: DataFrame) -> None:
         staged = self._stage(rows, _REWRITE)
+        self._files.touch(f"{staged.path}/{_READY}")
         self._swap_in(staged.path)
         staged.remove()
 
@@ -119,7 +128,6 @@ class CalendarTable:
         except Exception:
             staged.remove()
             raise
-        self._files.touch(f"{staged.path}/{_READY}")
         return staged
 
     def _move_in(self, staged: str, progress: Progress | None = None) -> None:

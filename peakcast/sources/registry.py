@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.files import Files
+from peakcast.functions.times import time_literal
 from peakcast.models.forecaster import Forecaster
 from peakcast.models.trees import Node
 from peakcast.schemas import MODEL_TREES, MODEL_VERSIONS
@@ -65,17 +66,25 @@ class ModelRegistry:
         """The model that forecasts are made with, if there is one."""
         return self.highest(lists_alias(PRODUCTION))
 
+    def in_production_since(self, moment: datetime | None) -> list[ModelVersion]:
+        """The version that was in production at ``moment`` and those promoted after it, highest first."""
+        version, promoted = F.col("model_version"), lists_alias(PRODUCTION)
+        by_then = self.versions().where(promoted & (F.col("created_at") <= time_literal(moment)))
+        not_superseded = F.coalesce(version >= by_then.agg(F.max(version)).scalar(), F.lit(True))
+        return self.load(promoted & not_superseded)
+
     def highest(self, among: Column | None = None) -> ModelVersion | None:
         """The highest version, or the highest whose row meets a condition."""
         return next(iter(self.load(among, count=1)), None)
 
-    def load(self, among: Column | None, count: int) -> list[ModelVersion]:
-        """The ``count`` highest versions whose rows meet a condition, highest first.
+    def load(self, among: Column | None = None, count: int | None = None) -> list[ModelVersion]:
+        """The versions whose rows meet a condition, or the ``count`` highest of them, highest first.
 
         Trees never change, so those from the call before are not read again. A stream can ask before every batch.
         """
         versions = self.versions() if among is None else self.versions().where(among)
-        rows = versions.drop("aliases", "metrics").orderBy(F.desc("model_version")).limit(count).collect()
+        ordered = versions.drop("aliases", "metrics").coalesce(1).orderBy(F.desc("model_version"))
+        rows = ordered.collect() if count is None else ordered.take(count)
         new = [row for row in rows if row.model_version not in self._loaded]
         trees = self._load_trees([row.model_version for row in new]) if new else []
         loaded = self._loaded | {row.model_version: _assemble(row, trees) for row in new}

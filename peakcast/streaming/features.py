@@ -1,22 +1,27 @@
 """Streams that keep the feature stores current from the feed."""
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.operators.calendar import DAYS
-from peakcast.operators.features import complete_features, newest_features
+from peakcast.operators.features import complete_features, features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK, keep_newest
 from peakcast.session import persisted
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.snapshot import Snapshot
-from peakcast.spec import HORIZON
-from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed, last
+from peakcast.spec import FLUX, HORIZON
+from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed, within_last
 from peakcast.streaming.inbox import Inbox
 
 # A delayed reading can still change the labels of a horizon before it. Older rows are final.
 _REVISABLE = ALLOWED_LATENESS + HORIZON
 
+# The extra key is the same on all of a sensor's rows. As a key, it passes through the features without a join.
+_WITH_PROGRESS = replace(FLUX, keys=("sensor_id", "newest_before"))
+
 
 def streamed_features(spark: SparkSession, offline: str) -> CalendarTable:
     """The table that ``stream_features`` keeps. Its months have day folders, so a batch rewrites only a few days."""
@@ -28,17 +33,12 @@ def stream_features(spark: SparkSession, inbox: Inbox, offline: str) -> Streamin
     table = streamed_features(spark, offline).create()
 
     def publish(batch: FeedBatch) -> None:
-        final_through = F.max(F.when(F.col("carried"), F.col("time"))) - F.lit(_REVISABLE)
-        sensors = batch.minutes.groupBy("sensor_id").agg(
-            final_through.alias("final_through"), F.count("touched_at").alias("touched")
-        )
-        updated = sensors.where("touched > 0").drop("touched")
-        rows = complete_features(batch.minutes.join(updated, "sensor_id")).join(updated, "sensor_id")
-        revisable = F.coalesce(F.col("time") > F.col("final_through"), F.lit(True))
-        with persisted(rows.where(revisable).drop("final_through")) as changed:
-            table.upsert(changed, ["sensor_id", "time"])
+        revisable = F.coalesce(F.col("time") > F.col("newest_before") - F.lit(_REVISABLE), F.lit(True))
+        rows = complete_features(batch.updated, _WITH_PROGRESS).where(revisable).drop("newest_before")
+        with persisted(rows):
+            table.upsert(rows, ["sensor_id", "time"])
 
-    return follow_feed(spark, inbox, last(_REVISABLE + RAW_LOOKBACK), publish)
+    return follow_feed(spark, inbox, lambda readings: readings.where(within_last(_REVISABLE + RAW_LOOKBACK)), publish)
 
 
 def stream_latest(spark: SparkSession, inbox: Inbox, online: str) -> StreamingQuery:
@@ -46,7 +46,7 @@ def stream_latest(spark: SparkSession, inbox: Inbox, online: str) -> StreamingQu
     snapshot = Snapshot(spark, online)
 
     def publish(batch: FeedBatch) -> None:
-        updated = batch.minutes.dropna(subset="touched_at").select("sensor_id").distinct()
-        snapshot.write(keep_newest(snapshot.read(), newest_features(batch.minutes.join(updated, "sensor_id"))))
+        newest = features_at_end(batch.updated.where(within_last(RAW_LOOKBACK)))
+        snapshot.write(keep_newest(snapshot.read(), newest))
 
-    return follow_feed(spark, inbox, last(RAW_LOOKBACK), publish)
+    return follow_feed(spark, inbox, lambda readings: readings.where(within_last(RAW_LOOKBACK)), publish)

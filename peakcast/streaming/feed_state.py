@@ -1,4 +1,4 @@
-"""The state that all streams over the feed share: each sensor's recent minutes, and its rule for lateness.
+"""The state that all streams over the feed share: each sensor's recent readings, and its rule for lateness.
 
 A reading is *late* if a reading of its sensor that is at least a day newer arrived before it. Arrival order is
 ``fetched_at``, then ``feed_record_id``, and files must reach the inbox in that order.
@@ -11,91 +11,110 @@ micro-batch, and each batch is handled by the same operators as the batch jobs.
 
 from collections.abc import Callable
 from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.functions.times import minutes_between
 from peakcast.operators.feed import minute_readings
-from peakcast.operators.ordered import with_earlier_max
 from peakcast.schemas import FEED
-from peakcast.session import persisted
 from peakcast.sources.snapshot import Snapshot
-from peakcast.spec import MINUTE
 from peakcast.streaming.inbox import Inbox
 
 ALLOWED_LATENESS = timedelta(days=1)
 
-_MINUTES = (
-    "sensor_id bigint, time timestamp_ntz, xrsb_flux double, fetched_at timestamp_ntz, "
-    "carried boolean, touched_at timestamp_ntz"
+_STATE = (
+    "sensor_id bigint, time timestamp_ntz, xrsb_flux double, fetched_at timestamp_ntz, newest timestamp_ntz, "
+    "newest_before timestamp_ntz, updated_at timestamp_ntz, feed_record_id bigint, minutes_late bigint"
 )
 
+# A segment of a sensor's arrivals is the part of one fetch whose record ids agree in all but so many bits.
+_SEGMENT_BITS = 16
 
-class FeedBatch(NamedTuple):
-    """One micro-batch of the feed.
+
+class FeedBatch:
+    """The state after one micro-batch of the feed.
 
     Attributes:
-        late: The batch's late readings, with ``minutes_late``.
-        readings: The batch's other readings, and one for each minute ``carried`` over from earlier batches.
-        minutes: One row per sensor and minute of ``readings``, with the largest value and the earliest
-            ``fetched_at``. ``touched_at`` is its earliest fetch in this batch, null if there was none.
+        late: The batch's late readings, with ``feed_record_id`` and ``minutes_late``.
+        readings: The other readings, those kept from earlier batches included. Repeats are merged under their first
+            ``fetched_at``. Every row also has its sensor's ``newest`` minute, the ``newest_before`` this batch, and
+            the sensor's first fetch in this batch, ``updated_at``.
+        updated: The ``readings`` of the sensors that this batch has any for.
     """
 
-    number: int
-    late: DataFrame
-    readings: DataFrame
-    minutes: DataFrame
+    def __init__(self, number: int, state: DataFrame) -> None:
+        self.number = number
+        self.late = state.where(F.col("minutes_late").isNotNull())
+        self.readings = state.where(F.col("minutes_late").isNull())
+        self.updated = self.readings.where(F.col("updated_at").isNotNull())
 
 
-# Picks the minutes to carry into the next batch. Its input has each sensor's ``newest`` minute on every row.
-Retention = Callable[[DataFrame], DataFrame]
+def within_last(span: timedelta) -> Column:
+    """Whether a reading lies at most ``span`` before its sensor's ``newest`` minute."""
+    return F.col("time") >= F.col("newest") - F.lit(span)
 
 
-def last(span: timedelta) -> Retention:
-    """Carry the minutes that lie at most ``span`` before their sensor's newest."""
-    return lambda minutes: minutes.where(F.col("time") >= F.col("newest") - F.lit(span))
+def follow_feed(
+    spark: SparkSession, inbox: Inbox, keep: Callable[[DataFrame], DataFrame], publish: Callable[[FeedBatch], None]
+) -> StreamingQuery:
+    """Start a stream over feed records.
 
+    Args:
+        keep: Picks the ``readings`` of one batch that the next still needs, and so bounds the state. They must
+            include each sensor's newest.
+        publish: Writes the outputs of a batch. It must be safe to repeat.
+    """
+    state = Snapshot(spark, f"{inbox.checkpoint}/recent_readings", _STATE)
 
-def newest_minutes(minutes: DataFrame) -> DataFrame:
-    """Each sensor's ``newest`` minute."""
-    return minutes.groupBy("sensor_id").agg(F.max("time").alias("newest"))
+    def handle(records: DataFrame, number: int) -> None:
+        kept = keep(FeedBatch(number - 1, state.read(before=number)).readings)
+        state.write(advance(kept, minute_readings(records)), generation=number)
+        publish(FeedBatch(number, state.read()))
 
+    return inbox.follow(spark, FEED, handle)
 
-def with_lateness(readings: DataFrame, newest: DataFrame) -> DataFrame:
-    """Add ``minutes_late`` and ``is_late`` to minute readings, given each sensor's ``newest`` minute before them."""
-    ordered = with_earlier_max(readings, ["sensor_id"], "fetched_at", "feed_record_id", "time", "newest_in_batch")
-    minutes_late = minutes_between(F.col("time"), F.greatest("time", "newest_in_batch", "newest"))
-    return (
-        ordered.join(newest, "sensor_id", "left")
-        .select(*readings.columns, minutes_late.alias("minutes_late"))
-        .withColumn("is_late", F.col("minutes_late") >= ALLOWED_LATENESS // MINUTE)
-    )
 
+def advance(kept: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The next state: kept and newly arrived readings, judged for lateness.
 
-def follow_feed(
-    spark: SparkSession, inbox: Inbox, retention: Retention, publish: Callable[[FeedBatch], None]
-) -> StreamingQuery:
-    """Start a stream over feed records. ``publish`` gets each batch, and must be safe to repeat."""
-    state = Snapshot(spark, f"{inbox.checkpoint}/recent_minutes", _MINUTES)
-    reading = ("sensor_id", "time", "xrsb_flux", "fetched_at")
-
-    def handle(records: DataFrame, number: int) -> None:
-        before = state.read(before=number)
-        newest = newest_minutes(before)
-        carried = retention(before.join(newest, "sensor_id")).select(*reading, F.lit(True).alias("carried"))
-        with persisted(minute_readings(records).drop("pull_id")) as arrived:
-            judged = with_lateness(arrived, newest)
-            readings = carried.union(judged.where(~F.col("is_late")).select(*reading, F.lit(False)))
-            minutes = readings.groupBy("sensor_id", "time").agg(
-                F.max("xrsb_flux").alias("xrsb_flux"),
-                F.min("fetched_at").alias("fetched_at"),
-                F.max("carried").alias("carried"),
-                F.min(F.when(~F.col("carried"), F.col("fetched_at"))).alias("touched_at"),
-            )
-            state.write(minutes, generation=number)
-            publish(FeedBatch(number, judged.where("is_late"), readings, state.read()))
+    The newest minute so far is a running maximum in arrival order. It is taken within segments of bounded size, and
+    carried between them in a table with one row per segment. Kept readings have no segment, which sorts them first.
+    """
+    time, arrived_at = F.col("time"), F.col("arrived_at")
+    reading = ["sensor_id", "time", "xrsb_flux", "fetched_at"]
+    part = F.shiftright("feed_record_id", _SEGMENT_BITS)
+    placed = arrived.select(*reading, "feed_record_id", F.col("fetched_at").alias("arrived_at"), part.alias("part"))
+    rows = kept.select(*reading).unionByName(placed, allowMissingColumns=True)
+    rows = rows.withColumn("segment", F.struct("arrived_at", "part"))
+
+    in_order = Window.partitionBy("sensor_id").orderBy("segment")
+    sensor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tops = rows.groupBy("sensor_id", "arrived_at", "part").agg(F.max(time).alias("time"))
+    segments = tops.withColumn("segment", F.struct("arrived_at", "part")).select(
+        "sensor_id",
+        "segment",
+        F.max(time).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
+        F.max(time).over(sensor).alias("newest"),
+        F.max(F.when(arrived_at.isNull(), time)).over(sensor).alias("newest_before"),
+        F.min(arrived_at).over(sensor).alias("updated_at"),
+    )
 
-    return inbox.follow(spark, FEED, handle)
+    so_far = Window.partitionBy("sensor_id", "segment").orderBy("feed_record_id").rowsBetween(Window.unboundedPreceding, 0)
+    is_late = arrived_at.isNotNull() & (F.col("front") >= time + F.lit(ALLOWED_LATENESS))
+    return (
+        rows.join(segments, ["sensor_id", "segment"], "left")
+        .withColumn("front", F.greatest(F.max(time).over(so_far), "carried"))
+        .groupBy(
+            "sensor_id",
+            "time",
+            "xrsb_flux",
+            "newest",
+            "newest_before",
+            "updated_at",
+            F.when(is_late, F.col("feed_record_id")).alias("feed_record_id"),
+            F.when(is_late, minutes_between(time, F.col("front"))).alias("minutes_late"),
+        )
+        .agg(F.min("fetched_at").alias("fetched_at"))
+    )

@@ -5,25 +5,24 @@ Both consult the registry before each batch, so a newly promoted model takes ove
 
 from dataclasses import replace
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.functions.times import slot_of, time_literal
-from peakcast.models.scoring import with_forecast
+from peakcast.functions.times import slot_of
+from peakcast.models.scoring import answer_as_of_receipt, with_forecast
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.features import features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK
 from peakcast.operators.requests import validate_requests
 from peakcast.schemas import FORECAST, FORECAST_COLUMNS, REQUESTS
-from peakcast.session import persisted
+from peakcast.session import side_by_side
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable
-from peakcast.sources.registry import PRODUCTION, ModelRegistry, lists_alias
+from peakcast.sources.registry import ModelRegistry
 from peakcast.spec import FLUX
-from peakcast.streaming.feed_state import FeedBatch, follow_feed, last
+from peakcast.streaming.feed_state import FeedBatch, follow_feed, within_last
 from peakcast.streaming.inbox import Inbox
 
 _ALERT = f"sensor_id bigint, fetched_at timestamp_ntz, time timestamp_ntz, {FORECAST}"
@@ -50,10 +49,10 @@ def stream_alerts(spark: SparkSession, inbox: Inbox, registry: str, output: str)
     models, alerts = ModelRegistry(spark, registry), alert_log(spark, output)
 
     def publish(batch: FeedBatch) -> None:
-        features = features_at_end(_known_at(_advancing_fetches(batch.minutes), batch.readings), _PER_FETCH)
+        features = features_at_end(_known_at(_advancing_fetches(batch.updated), batch.updated), _PER_FETCH)
         alerts.write(with_forecast(features, models.production()), batch.number)
 
-    return follow_feed(spark, inbox, last(RAW_LOOKBACK), publish)
+    return follow_feed(spark, inbox, lambda readings: readings.where(within_last(RAW_LOOKBACK)), publish)
 
 
 def request_answers(spark: SparkSession, output: str) -> CalendarTable:
@@ -71,36 +70,29 @@ def stream_requests(spark: SparkSession, inbox: Inbox, registry: str, output: st
 
     def handle(requests: DataFrame, number: int) -> None:
         answers.finish_pending()
-        unanswered = requests.distinct().join(answers.read_around(requests), "request_id", "left_anti")
-        with persisted(validate_requests(unanswered).drop("body")) as checked:
-            answers.append(answer_as_of_receipt(checked, models), str(number))
+        answered, serving = side_by_side(
+            spark,
+            lambda: answers.read_around(requests),
+            lambda: models.in_production_since(requests.agg(F.min("received_at")).collect()[0][0]),
+        )
+        unanswered = requests.distinct().join(answered, "request_id", "left_anti")
+        replies = answer_as_of_receipt(validate_requests(unanswered), serving)
+        answers.append(replies.select("request_id", "received_at", "status", *FORECAST_COLUMNS), str(number))
 
     return inbox.follow(spark, REQUESTS, handle)
 
 
-def answer_as_of_receipt(checked: DataFrame, models: ModelRegistry) -> DataFrame:
-    """Answer validated requests. ``status`` is 'scored', or else 'invalid' or 'no_model' and there is no forecast."""
-    received, served_from = F.col("received_at"), F.lit(False)
-    answers = []
-    for versions in models.in_batches(lists_alias(PRODUCTION)):
-        for model in versions:
-            available = received >= time_literal(model.created_at)
-            scored = with_forecast(checked.where(F.col("is_valid") & available & ~served_from), model)
-            answers.append(scored.select("request_id", received, F.lit("scored").alias("status"), *FORECAST_COLUMNS))
-            served_from |= available
-    status = F.when(F.col("is_valid"), "no_model").otherwise("invalid").alias("status")
-    answers.append(checked.where(~(F.col("is_valid") & served_from)).select("request_id", received, status))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), answers)
-
-
-def _advancing_fetches(minutes: DataFrame) -> DataFrame:
+def _advancing_fetches(readings: DataFrame) -> DataFrame:
     """The fetches of this batch that took their sensor to a ``newest`` minute later than any before."""
-    fetches = minutes.groupBy(*_PER_FETCH.keys).agg(F.max("time").alias("newest"), F.min("touched_at").alias("touched_at"))
-    sensor = Window.partitionBy("sensor_id")
-    newest_before = F.max("newest").over(sensor.orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1))
-    advances = F.coalesce(F.col("newest") > newest_before, F.lit(True))
-    in_batch = F.col("fetched_at") >= F.min("touched_at").over(sensor)
-    return fetches.withColumn("wanted", advances & in_batch).where("wanted").select(*_PER_FETCH.keys, "newest")
+    earlier = Window.partitionBy("sensor_id").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    advances = F.coalesce(F.col("newest") > F.max("newest").over(earlier), F.lit(True))
+    return (
+        readings.groupBy(*_PER_FETCH.keys, "updated_at")
+        .agg(F.max("time").alias("newest"))
+        .withColumn("wanted", advances & (F.col("fetched_at") >= F.col("updated_at")))
+        .where("wanted")
+        .select(*_PER_FETCH.keys, "newest")
+    )
 
 
 def _known_at(fetches: DataFrame, readings: DataFrame) -> DataFrame:
@@ -110,7 +102,7 @@ def _known_at(fetches: DataFrame, readings: DataFrame) -> DataFrame:
     """
     start = F.col("newest") - F.lit(RAW_LOOKBACK)
     buckets = F.sequence(slot_of(start, _JOIN_BUCKET), slot_of(F.col("newest"), _JOIN_BUCKET))
-    values = readings.groupBy("sensor_id", "time", "xrsb_flux").agg(F.min("fetched_at").alias("known_since"))
+    values = readings.select("sensor_id", "time", "xrsb_flux", F.col("fetched_at").alias("known_since"))
     return (
         values.withColumn("bucket", slot_of(F.col("time"), _JOIN_BUCKET))
         .join(fetches.withColumn("bucket", F.explode(buckets)), ["sensor_id", "bucket"])

@@ -1,7 +1,5 @@
 """Streams that watch the feed for readings that come too late, and for holes."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +8,7 @@ from peakcast.operators.quality import uncovered_stretches
 from peakcast.session import persisted
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.snapshot import Snapshot
-from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed, last, newest_minutes
+from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed
 from peakcast.streaming.inbox import Inbox
 
 _LATE_READING = "feed_record_id bigint, sensor_id bigint, time timestamp_ntz, xrsb_flux double, minutes_late bigint"
@@ -25,7 +23,11 @@ def late_readings(spark: SparkSession, output: str) -> BatchLog:
 def stream_late_readings(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
     """Log each reading that the other streams ignore for being late, so that none is dropped silently."""
     side_table = late_readings(spark, output)
-    return follow_feed(spark, inbox, last(timedelta(0)), lambda batch: side_table.write(batch.late, batch.number))
+
+    def publish(batch: FeedBatch) -> None:
+        side_table.write(batch.late, batch.number)
+
+    return follow_feed(spark, inbox, lambda readings: readings.where(F.col("time") == F.col("newest")), publish)
 
 
 class GapTable:
@@ -45,8 +47,7 @@ class GapTable:
         return settled.drop("batch").unionByName(self._open.read())
 
     def update(self, batch: FeedBatch) -> None:
-        holes = uncovered_stretches(batch.minutes).join(newest_minutes(batch.minutes), "sensor_id")
-        with persisted(holes) as holes:
+        with persisted(uncovered_stretches(batch.readings, keys=("sensor_id", "newest"))) as holes:
             self._settled.write(holes.where(_is_settled()), batch.number)
             self._open.write(holes.where(~_is_settled()).drop("newest"), batch.number)
 
