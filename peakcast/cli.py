@@ -44,7 +44,7 @@ _OPTIONS = {
 _SEARCH = "trials max_rounds seed"
 
 # Each job with the locations that it requires and the options that it accepts.
-_JOBS = {
+JOBS = {
     "backfill": (backfill.backfill, "archive offline", "archive_format"),
     "merge-backfill": (backfill.merge_backfill, "archive offline", "archive_format"),
     "update": (incremental.update_stores, "feed offline online", "feed_format quarantine archive run_id"),
@@ -58,7 +58,7 @@ _JOBS = {
     "answer": (forecasting.score_requests, "requests registry output", "request_format run_id"),
     "alert": (forecasting.feed_to_alerts, "feed offline online registry alerts", "feed_format run_id"),
 }
-_STREAMS = {
+STREAMS = {
     "stream-features": (features.stream_features, "offline"),
     "stream-latest": (features.stream_latest, "online"),
     "stream-alerts": (forecasts.stream_alerts, "registry output"),
@@ -81,23 +81,23 @@ def build_parser() -> argparse.ArgumentParser:
         for option in options.split():
             command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
 
-    for name, (job, locations, options) in _JOBS.items():
+    for name, (job, locations, options) in JOBS.items():
         add(name, job, locations, options)
-    for name, (job, locations) in _STREAMS.items():
+    for name, (job, locations) in STREAMS.items():
         add(name, job, f"inbox checkpoint {locations}", "file_format interval")
     return parser
 
 
 def run(spark: SparkSession, command: str, **arguments: object) -> None:
     """Run a subcommand to its end. A batch job prints the first rows of its result."""
-    if command in _STREAMS:
+    if command in STREAMS:
         inbox = Inbox(*(arguments.pop(name) for name in ("inbox", "checkpoint", "file_format", "interval")))
-        _STREAMS[command][0](spark, inbox, **arguments).awaitTermination()
+        STREAMS[command][0](spark, inbox, **arguments).awaitTermination()
         return
     if "trials" in arguments:
         budget = Budget(max_rounds=arguments.pop("max_rounds"), seed=arguments.pop("seed"))
         arguments["settings"] = training.TrainingSettings(trials=arguments.pop("trials"), budget=budget)
-    _JOBS[command][0](spark, **arguments).show(truncate=False)
+    JOBS[command][0](spark, **arguments).show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,5 +1,7 @@
 """Helpers that the tests share: comparing results, and writing small tables."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -25,6 +27,38 @@ def tag(index: float) -> str:
     return f"{minute(index):%Y-%m-%dT%H:%M:%SZ}"
 
 
+def feature_row(sensor: int, time: datetime, flux: float = 1.0, label: float | None = 2.0) -> tuple:
+    """A row of a feature table whose other features are all 1."""
+    return (sensor, time, flux, label, *[1.0] * 9, 1)
+
+
+def archive_rows(values: dict[int, float | None], sensor: int = 1) -> list[tuple]:
+    """Unflagged archive records with the given scaled flux per minute."""
+    return [(index, sensor, minute(index), value and value / 1e6, 0.0, 0.0) for index, value in values.items()]
+
+
+def feed_rows(pulls: list[tuple[int, int, dict[float, float | None]]]) -> list[tuple]:
+    """Feed records of the forecast channel, from pulls ``(sensor, minute fetched, scaled flux per minute)``."""
+    records = (
+        (pull, sensor, minute(fetched), tag(index), value and value / 1e6, "0.1-0.8nm")
+        for pull, (sensor, fetched, values) in enumerate(pulls)
+        for index, value in values.items()
+    )
+    return [(number, *record) for number, record in enumerate(records)]
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """The rows as sorted tuples."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def to_table(rows: list[tuple], schema: str) -> pa.Table:
     fields = arrow_schema(schema)
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
