@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from peakcast.models.params import MAX_ROUNDS, SEED, TRIALS, Budget
 from peakcast.plans import backfill, forecasting, incremental, maintenance, retraining, training
 from peakcast.session import build_session
-from peakcast.sources.raw import FORMATS
+from peakcast.sources.raw import DOWNLOADS, FORMATS
 from peakcast.streaming import features, forecasts, ingest, monitors
 from peakcast.streaming.inbox import Inbox
 
@@ -29,10 +29,10 @@ _LOCATIONS = {
 _OPTIONS = {
     "archive": {"help": "look back at this Parquet export of the archive instead of stored flux"},
     "archive_format": {"choices": FORMATS, "help": "default: parquet"},
-    "feed_format": {"choices": FORMATS, "help": "default: json"},
+    "feed_format": {"choices": (*FORMATS, DOWNLOADS), "help": "default: json, one record per line"},
     "request_format": {"choices": FORMATS, "help": "default: parquet"},
     "file_format": {"choices": FORMATS, "default": "parquet", "help": "default: parquet"},
-    "quarantine": {"help": "where to log rejected records; default: _quarantine in the offline table"},
+    "quarantine": {"help": "where to log rejected records; default: <offline>_quarantine"},
     "run_id": {"help": "name of the run, of letters, digits and underscores; default: a new one"},
     "since": {"type": datetime.fromisoformat, "help": "leave the months before this date alone"},
     "cycles": {"type": int, "help": "number of retrainings; default: 3"},

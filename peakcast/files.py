@@ -51,6 +51,12 @@ class OwnFolder(Files):
         super().__init__(spark, parent)
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         self._system.delete(self._path(self.path), True)
 

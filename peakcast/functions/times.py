@@ -20,7 +20,7 @@ _TIME_TAG = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-
 
 def time_literal(moment: datetime | None) -> Column:
     """A naive datetime as a ``timestamp_ntz`` constant. ``lit`` alone would read it in the machine's zone."""
-    return F.lit(None if moment is None else moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
@@ -53,9 +53,14 @@ def minutes_between(earlier: Column, later: Column) -> Column:
     return slot_of(later) - slot_of(earlier)
 
 
+def clock_time(tag: Column) -> Column:
+    """The time of a feed tag whose shape is known to be right."""
+    return F.substring(tag, 1, 19).try_cast("timestamp_ntz")
+
+
 def parse_time_tag(tag: Column) -> Column:
-    """The clock time of a feed tag; null if the tag is misshapen or names a day that doesn't exist."""
-    return F.when(tag.rlike(_TIME_TAG), F.substring(tag, 1, 19).try_cast("timestamp_ntz"))
+    """The time of a feed tag; null if the tag is misshapen or names a day that doesn't exist."""
+    return F.when(tag.rlike(_TIME_TAG), clock_time(tag))
 
 
 def batch_label(first_time: Column) -> Column:

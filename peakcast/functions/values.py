@@ -30,7 +30,7 @@ def to_raw(scaled: Column) -> Column:
 
 def flag_bits(flag: Column) -> Column:
     """The integer portion of a flag that is stored as a float; null if it isn't finite or exceeds 32 bits."""
-    return flag.try_cast("int")
+    return F.when((flag >= -(2.0**31)) & (flag < 2.0**31), flag.cast("int"))
 
 
 def has_any_bit(bits: Column, mask: int) -> Column:
@@ -38,6 +38,11 @@ def has_any_bit(bits: Column, mask: int) -> Column:
     return bits.bitwiseAND(mask) != 0
 
 
+def comparable(score: Column) -> Column:
+    """A score without the last digits, which depend on the order of summation and must not break a tie."""
+    return F.round(score, 12)
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """A quotient that is 0 where the denominator is."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

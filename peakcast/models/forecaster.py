@@ -33,10 +33,11 @@ class Forecaster:
         records = saved.limit(2).toArrow().to_pylist()
         if len(records) > 1:
             raise ValueError("the table holds several models; select one of them")
-        for record in records:
-            trees = [[Node(**node) for node in tree] for tree in record["trees"]]
-            return cls(record["base_score"], record["params"]["tweedie_variance_power"], trees, record["trained_through"])
-        return None
+        if not records:
+            return None
+        (record,) = records
+        trees = [[Node(**node) for node in tree] for tree in record["trees"]]
+        return cls(record["base_score"], record["params"]["tweedie_variance_power"], trees, record["trained_through"])
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forecaster | None":
@@ -69,7 +70,7 @@ def chosen_prediction(models: Sequence[Forecaster], choice: Column) -> Column:
         for position in choices.drop_null().unique().to_pylist():
             base_score, trees = ensembles[position]
             rows = choices.to_numpy(zero_copy_only=False) == position
-            batch = Batch.of(rows.sum(), {name: column.filter(rows) for name, column in zip(names, columns, strict=True)})
+            batch = Batch.of(rows.sum(), dict(zip(names, (column.filter(rows) for column in columns), strict=True)))
             predictions[rows] = base_score * np.exp(summed_leaves(trees, batch))
         return pa.array(predictions, from_pandas=True)
 
@@ -99,4 +100,4 @@ def _features_of(models: Sequence[Forecaster]) -> list[str]:
 
 
 def _as_doubles(names: Sequence[str]) -> list[Column]:
-    return [F.col(name).cast("double") for name in names]
+    return [F.expr(f"double(`{name}`)") for name in names]

@@ -27,7 +27,9 @@ def period_number(parts: Sequence[str], moment: datetime | None = None) -> Colum
     return sum(value * 100**place for place, value in enumerate(values))
 
 
-def time_slice(rows: DataFrame, start: datetime | None = None, end: datetime | None = None, time: str = "time") -> DataFrame:
+def time_slice(
+    rows: DataFrame, start: datetime | None = None, end: datetime | None = None, time: str = "time"
+) -> DataFrame:
     """The rows with ``start <= time < end``.
 
     Spark can't tell from a filter on the time which folders it rules out. So the same range is also stated on the

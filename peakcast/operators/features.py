@@ -6,103 +6,85 @@ otherwise, an operator returns one row per series and slot, from the series' fir
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.times import time_of
-from peakcast.operators.grid import (
-    CHUNK,
-    PREVIOUS,
-    RECORD_COUNT,
-    SLOT,
-    WAS_FILLED,
-    chunk_window,
-    chunked_grid,
-    fill_between,
-    owned_rows,
-    slot_peaks,
-    with_slots,
-)
-from peakcast.operators.trailing import TrailingWindow
+from peakcast.operators import grid
+from peakcast.operators.grid import CHUNK, PREVIOUS, RECORD_COUNT, SLOT, VALID_COUNT, VALUE, WAS_FILLED
+from peakcast.operators.trailing import FinalWindow, TrailingWindow
 from peakcast.spec import FLUX, FeatureSpec
 
 _CROSSING = "_crossing"
 
+# Output columns by name, as SQL expressions over a window's helper columns.
+_Formulas = dict[str, str]
+_Window = TrailingWindow | FinalWindow
+
 
 def regularize(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The bare grid: nothing is filled, and ``record_count`` is 0 in the slots that were inserted."""
-    return owned_rows(chunked_grid(readings, replace(spec, fill_limit=0)), spec, spec.value, RECORD_COUNT)
+    return grid.owned_rows(grid.chunked_grid(readings, replace(spec, fill_limit=0)), spec, spec.value, RECORD_COUNT)
 
 
 def forward_fill(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The filled grid. ``was_filled`` marks the slots whose value comes from an earlier one."""
-    return owned_rows(chunked_grid(readings, spec), spec, spec.value, WAS_FILLED)
+    return grid.owned_rows(grid.chunked_grid(readings, spec), spec, spec.value, WAS_FILLED)
+
+
+def upcrossings(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
+    """``crossed``: whether the value has just risen to ``spec.crossing_level``; null if missing values hide that."""
+    slots = grid.chunked_grid(readings, spec, back=1).withColumn("crossed", F.expr(_crossed(spec)))
+    return grid.owned_rows(slots, spec, "crossed")
 
 
 def lags(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The value, and the values ``spec.lags`` slots earlier."""
-    grid = chunked_grid(readings, spec, back=max(spec.lags, default=0))
-    return owned_rows(grid.withColumns(_lags(spec, _lagged(spec))), spec, spec.value, *spec.lag_columns)
+    window = TrailingWindow(spec, max(spec.lags, default=1))
+    return _derive(readings, spec, window, _lags(spec, window), spec.value)
 
 
 def differences(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """First and second differences over ``spec.difference`` slots, not divided by time."""
-    grid = chunked_grid(readings, spec, back=2 * spec.difference)
-    return owned_rows(grid.withColumns(_differences(spec, _lagged(spec))), spec, *spec.difference_columns)
-
-
-def upcrossings(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
-    """``crossed``: whether the value has just risen to ``spec.crossing_level``; null if missing values hide that."""
-    grid = chunked_grid(readings, spec, back=1)
-    return owned_rows(grid.withColumn("crossed", _crossed(spec)), spec, "crossed")
+    window = TrailingWindow(spec, 2 * spec.difference)
+    return _derive(readings, spec, window, _differences(spec, window))
 
 
 def rolling_max(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The number of values in the trailing window (``value_count``) and, given enough of them, their maximum."""
-    trailing = TrailingWindow(spec, spec.window)
-    columns = {"value_count": trailing.count(spec.value), **_rolling_max(spec, trailing)}
-    grid = trailing.attach(chunked_grid(readings, spec, back=spec.window))
-    return owned_rows(grid.withColumns(columns), spec, *columns)
+    window = TrailingWindow(spec, spec.window)
+    return _derive(readings, spec, window, {"value_count": window.count(VALUE), **_rolling_max(spec, window)})
 
 
 def rolling_mean_std(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """Mean and sample standard deviation of the trailing window, given enough values."""
-    trailing = TrailingWindow(spec, spec.window)
-    columns = _rolling_moments(spec, trailing)
-    grid = trailing.attach(chunked_grid(readings, spec, back=spec.window))
-    return owned_rows(grid.withColumns(columns), spec, *columns)
+    window = TrailingWindow(spec, spec.window)
+    return _derive(readings, spec, window, _rolling_moments(spec, window))
 
 
 def rolling_crossings(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The number of known crossing flags in the trailing window (``flag_count``) and, given enough, of true ones."""
-    trailing = TrailingWindow(spec, spec.window)
-    columns = {"flag_count": trailing.count(_CROSSING), **_rolling_crossings(spec, trailing)}
-    grid = trailing.attach(_with_crossings(chunked_grid(readings, spec, back=spec.window), spec))
-    return owned_rows(grid.withColumns(columns), spec, *columns)
+    window = TrailingWindow(spec, spec.window)
+    return _derive(readings, spec, window, {"flag_count": window.count(_CROSSING), **_rolling_crossings(spec, window)})
 
 
 def future_max(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The label: the peak of the next ``spec.horizon`` slots, given enough values and a series that long."""
-    trailing = TrailingWindow(spec, spec.horizon)
-    label = _label(spec, trailing)
-    grid = trailing.attach(chunked_grid(readings, spec, ahead=spec.horizon))
-    return owned_rows(grid.withColumn(spec.label, label), spec, spec.label)
+    return grid.owned_rows(_with_label(grid.chunked_grid(readings, spec, ahead=spec.horizon), spec), spec, spec.label)
 
 
 def build_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The label and all features; each is null where it lacks values."""
-    return owned_rows(_feature_grid(readings, spec), spec, *spec.measures)
+    return grid.owned_rows(_feature_grid(readings, spec), spec, *spec.measures)
 
 
 def complete_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """The rows of ``build_features`` without any null: those that a model can be trained on."""
     values_needed = spec.min_count(spec.window) + spec.min_count(spec.horizon)
-    grid = _feature_grid(readings, spec, min_records=math.ceil(values_needed / (spec.fill_limit + 1)))
-    return owned_rows(grid, spec, *spec.measures).where(_is_complete(spec))
+    slots = _feature_grid(readings, spec, min_records=math.ceil(values_needed / (spec.fill_limit + 1)))
+    return grid.owned_rows(slots, spec, *spec.measures).where(_is_complete(spec))
 
 
 def newest_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
@@ -110,149 +92,120 @@ def newest_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
 
     Only the readings within the look-back of that row are shuffled.
     """
-    time = F.col(spec.time)
-    starts = readings.groupBy(*spec.keys).agg((F.max(time) - F.lit((spec.raw_lookback + 1) * spec.step)).alias("_start"))
-    marked = readings.join(starts, list(spec.keys)) if spec.keys else readings.withColumn("_start", starts.scalar())
-    return features_at_end(marked.where(time > F.col("_start")), spec)
+    out_of_reach = F.max(spec.time) - F.lit((spec.raw_lookback + 1) * spec.step)
+    limits = readings.groupBy(*spec.keys).agg(out_of_reach.alias("_limit"))
+    limited = readings.join(limits, list(spec.keys)) if spec.keys else readings.withColumn("_limit", limits.scalar())
+    return features_at_end(limited.where(F.col(spec.time) > F.col("_limit")), spec)
 
 
 def features_at_end(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
-    """``newest_features`` for series that are no longer than the look-back. Plain aggregates replace the windows."""
-    marks = slot_peaks(with_slots(readings, spec), spec).withColumn(CHUNK, F.lit(0))
-    grid = _with_crossings(fill_between(marks, spec), spec)
-    aged = grid.withColumn("_age", F.max(SLOT).over(chunk_window(spec)) - F.col(SLOT))
-
-    def earlier(steps: int) -> Column:
-        return F.max(F.when(F.col("_age") == steps, F.col(spec.value)))
-
-    columns = {
-        spec.time: time_of(F.max(SLOT), spec.step),
-        spec.value: earlier(0),
-        spec.label: F.lit(None).cast("double"),
-        **_lags(spec, earlier),
-        **_differences(spec, earlier),
-        **_rolling(spec, _MatchingRows(F.col("_age") < spec.window)),
-    }
-    rows = aged.groupBy(*spec.keys, CHUNK).agg(*(column.alias(name) for name, column in columns.items()))
-    return rows.select(*spec.keys, spec.time, *spec.measures)
-
-
-def cleaning_stage_counts(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
-    """One row per series with what each step from raw rows to complete rows loses or repairs."""
-    grid = owned_rows(_feature_grid(readings, spec, min_records=1), spec, SLOT, WAS_FILLED, *spec.measures)
-    slots = F.max(SLOT) - F.min(SLOT) + 1
-    raw = readings.select(*spec.keys, F.lit(True).alias("_raw"), F.col(spec.value).alias("_reading"))
+    """``newest_features`` for series that are no longer than the look-back, so that each is a single chunk."""
+    marks = grid.slot_peaks(grid.with_slots(readings, spec), spec).withColumn(CHUNK, F.lit(0))
+    window = FinalWindow(spec, spec.window)
+    formulas = {spec.value: window.earlier(VALUE, 0), spec.label: "double(NULL)", **_all_features(spec, window)}
     return (
-        grid.unionByName(raw, allowMissingColumns=True)
-        .groupBy(*spec.keys)
-        .agg(
-            F.count("_raw").alias("raw_rows"),
-            F.count("_reading").alias("readings"),
-            slots.alias("grid_minutes"),
-            (slots - F.count(spec.value) + F.count_if(WAS_FILLED)).alias("null_before_fill"),
-            (slots - F.count(spec.value)).alias("null_after_fill"),
-            (slots - F.count(spec.label)).alias("null_labels"),
-            F.count_if(_is_complete(spec)).alias("complete_rows"),
-        )
+        window.attach(_with_crossings(grid.fill_between(marks, spec), spec))
+        .groupBy(*spec.keys, CHUNK)
+        .agg(time_of(F.max(SLOT), spec.step).alias(spec.time), *_columns(formulas))
+        .select(*spec.keys, spec.time, *spec.measures)
     )
 
 
-class _MatchingRows:
-    """The aggregates of ``TrailingWindow``, over the rows of a group that meet a condition."""
-
-    def __init__(self, condition: Column) -> None:
-        self._condition = condition
-
-    def _values(self, column: str) -> Column:
-        return F.when(self._condition, F.col(column))
-
-    def count(self, column: str) -> Column:
-        return F.count(self._values(column))
-
-    def sum(self, column: str) -> Column:
-        return F.sum(self._values(column))
-
-    def max(self, column: str) -> Column:
-        return F.max(self._values(column))
-
-    def mean(self, column: str) -> Column:
-        return F.avg(self._values(column))
-
-    def stddev(self, column: str) -> Column:
-        return F.stddev_samp(self._values(column))
+def cleaning_stage_counts(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
+    """One row per series with what each step from raw rows to complete rows loses or repairs."""
+    columns = (SLOT, RECORD_COUNT, VALID_COUNT, *spec.measures)
+    # Chunks inside a long outage are not generated, so nulls are counted as what remains of the series' span.
+    rows = grid.owned_rows(_feature_grid(readings, spec, min_records=1), spec, *columns)
+    span = f"max({SLOT}) - min({SLOT}) + 1"
+    counts = {
+        "raw_rows": f"sum({RECORD_COUNT})",
+        "readings": f"sum({VALID_COUNT})",
+        "grid_minutes": span,
+        "null_before_fill": f"{span} - count_if({VALID_COUNT} > 0)",
+        "null_after_fill": f"{span} - count(`{spec.value}`)",
+        "null_labels": f"{span} - count(`{spec.label}`)",
+        "complete_rows": f"count_if({_is_complete(spec)})",
+    }
+    return rows.groupBy(*spec.keys).agg(*_columns(counts))
 
 
-_Frame = TrailingWindow | _MatchingRows
-_Earlier = Callable[[int], Column]
+def _derive(
+    readings: DataFrame, spec: FeatureSpec, window: TrailingWindow, formulas: _Formulas, *also: str
+) -> DataFrame:
+    slots = _with_crossings(grid.chunked_grid(readings, spec, back=window.width), spec)
+    return grid.owned_rows(window.attach(slots).select("*", *_columns(formulas)), spec, *also, *formulas)
 
 
 def _feature_grid(readings: DataFrame, spec: FeatureSpec, min_records: int = 0) -> DataFrame:
-    grid = _with_crossings(chunked_grid(readings, spec, spec.lookback, spec.horizon, min_records), spec)
-    trailing = TrailingWindow(spec, spec.window)
+    slots = _with_crossings(grid.chunked_grid(readings, spec, spec.lookback, spec.horizon, min_records), spec)
+    window = TrailingWindow(spec, spec.window)
+    formulas = _all_features(spec, window)
     if spec.horizon % spec.window:
-        whole_horizon = TrailingWindow(spec, spec.horizon)
-        label = _label(spec, whole_horizon)
-        grid = whole_horizon.attach(grid).select(*grid.columns, label.alias(spec.label))
-        columns = {}
+        slots = _with_label(slots, spec)
     else:
-        columns = {spec.label: _label(spec, trailing)}
-    earlier = partial(trailing.earlier, spec.value)
-    columns |= _lags(spec, earlier) | _differences(spec, earlier) | _rolling(spec, trailing)
-    return trailing.attach(grid).withColumns(columns)
+        formulas |= _label(spec, window)
+    return window.attach(slots).select("*", *_columns(formulas))
 
 
-def _is_complete(spec: FeatureSpec) -> Column:
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in spec.measures))
+def _columns(formulas: _Formulas) -> list[Column]:
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in formulas.items()]
 
 
-def _lagged(spec: FeatureSpec) -> _Earlier:
-    in_order = chunk_window(spec).orderBy(SLOT)
-    return lambda steps: F.lag(spec.value, steps).over(in_order) if steps else F.col(spec.value)
+def _is_complete(spec: FeatureSpec) -> str:
+    return " AND ".join(f"`{name}` IS NOT NULL" for name in spec.measures)
 
 
-def _lags(spec: FeatureSpec, earlier: _Earlier) -> dict[str, Column]:
-    return {name: earlier(steps) for name, steps in spec.lag_columns.items()}
+def _crossed(spec: FeatureSpec) -> str:
+    return f"{VALUE} >= {spec.crossing_level}D AND {PREVIOUS} < {spec.crossing_level}D"
 
 
-def _differences(spec: FeatureSpec, earlier: _Earlier) -> dict[str, Column]:
-    now, before, long_before = (earlier(times * spec.difference) for times in range(3))
-    first, second = spec.difference_columns
-    return {first: now - before, second: (now - before) - (before - long_before)}
+def _with_crossings(slots: DataFrame, spec: FeatureSpec) -> DataFrame:
+    return slots.selectExpr("*", f"int({_crossed(spec)}) AS {_CROSSING}")
 
 
-def _crossed(spec: FeatureSpec) -> Column:
-    return (F.col(spec.value) >= spec.crossing_level) & (F.col(PREVIOUS) < spec.crossing_level)
+def _all_features(spec: FeatureSpec, window: _Window) -> _Formulas:
+    rolling = _rolling_max(spec, window) | _rolling_moments(spec, window) | _rolling_crossings(spec, window)
+    return _lags(spec, window) | _differences(spec, window) | rolling
 
 
-def _with_crossings(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return grid.withColumn(_CROSSING, _crossed(spec).cast("int"))
+def _lags(spec: FeatureSpec, window: _Window) -> _Formulas:
+    return {name: window.earlier(VALUE, steps) for name, steps in spec.lag_columns.items()}
+
+
+def _differences(spec: FeatureSpec, window: _Window) -> _Formulas:
+    now, before, long_before = (window.earlier(VALUE, times * spec.difference) for times in range(3))
+    first, second = spec.difference_columns
+    return {first: f"{now} - {before}", second: f"({now} - {before}) - ({before} - {long_before})"}
 
 
-def _given_enough(spec: FeatureSpec, frame: _Frame, column: str, results: dict[str, Column]) -> dict[str, Column]:
-    enough = frame.count(column) >= spec.min_count(spec.window)
-    return {name: F.when(enough, result) for name, result in results.items()}
+def _rolling_max(spec: FeatureSpec, window: _Window) -> _Formulas:
+    return _given_enough(spec, window.count(VALUE), {spec.max_column: window.max(VALUE)})
 
 
-def _rolling_max(spec: FeatureSpec, frame: _Frame) -> dict[str, Column]:
-    return _given_enough(spec, frame, spec.value, {spec.max_column: frame.max(spec.value)})
+def _rolling_moments(spec: FeatureSpec, window: _Window) -> _Formulas:
+    moments = {spec.mean_column: window.mean(VALUE), spec.std_column: window.stddev(VALUE)}
+    return _given_enough(spec, window.count(VALUE), moments)
 
 
-def _rolling_moments(spec: FeatureSpec, frame: _Frame) -> dict[str, Column]:
-    moments = {spec.mean_column: frame.mean(spec.value), spec.std_column: frame.stddev(spec.value)}
-    return _given_enough(spec, frame, spec.value, moments)
+def _rolling_crossings(spec: FeatureSpec, window: _Window) -> _Formulas:
+    return _given_enough(spec, window.count(_CROSSING), {spec.crossing_column: window.sum(_CROSSING)})
 
 
-def _rolling_crossings(spec: FeatureSpec, frame: _Frame) -> dict[str, Column]:
-    return _given_enough(spec, frame, _CROSSING, {spec.crossing_column: frame.sum(_CROSSING)})
+def _given_enough(spec: FeatureSpec, count: str, formulas: _Formulas) -> _Formulas:
+    enough = f"{count} >= {spec.min_count(spec.window)}"
+    return {name: f"if({enough}, {formula}, NULL)" for name, formula in formulas.items()}
 
 
-def _rolling(spec: FeatureSpec, frame: _Frame) -> dict[str, Column]:
-    return _rolling_max(spec, frame) | _rolling_moments(spec, frame) | _rolling_crossings(spec, frame)
+def _label(spec: FeatureSpec, window: TrailingWindow) -> _Formulas:
+    """The peak ahead, pieced together from the trailing windows of later rows, which must tile the horizon."""
+    ends = range(window.width, spec.horizon + 1, window.width)
+    count = " + ".join(window.count(VALUE, ahead=end) for end in ends)
+    peaks = ", ".join(window.max(VALUE, ahead=end) for end in ends)
+    return {spec.label: f"if({count} >= {spec.min_count(spec.horizon)}, greatest({peaks}, NULL), NULL)"}
 
 
-def _label(spec: FeatureSpec, trailing: TrailingWindow) -> Column:
-    """The peak ahead, pieced together from the trailing windows of later rows, which tile the horizon."""
-    ends = range(trailing.width, spec.horizon + 1, trailing.width)
-    value_count = sum(trailing.count(spec.value, ahead=end) for end in ends)
-    peaks = [trailing.max(spec.value, ahead=end) for end in ends]
-    return F.when(value_count >= spec.min_count(spec.horizon), F.greatest(*peaks) if peaks[1:] else peaks[0])
+def _with_label(slots: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Add the label from a window of its own, as wide as the horizon."""
+    window = TrailingWindow(spec, spec.horizon)
+    label = _columns(_label(spec, window))
+    return window.attach(slots).select(*slots.columns, *label)

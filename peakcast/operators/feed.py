@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.strict_json import is_absent, is_number, is_string, parse_document
-from peakcast.functions.times import floor_time, parse_time_tag
+from peakcast.functions.times import clock_time, floor_time, parse_time_tag
 from peakcast.functions.values import finite, to_scaled
 
 # The feed's two energy channels. The long-wave one is forecast.
@@ -35,9 +35,9 @@ def channel_time(channel: str = LONG_CHANNEL) -> Column:
 
 def channel_readings(records: DataFrame, channel: str = LONG_CHANNEL) -> DataFrame:
     """The records of one channel that have a real time, with ``time`` and scaled ``xrsb_flux`` for their fields."""
-    reading = {"time": parse_time_tag(F.col("time_tag")), "xrsb_flux": finite(to_scaled(F.col("flux")))}
-    readings = records.where(F.col("energy") == channel).withColumns(reading)
-    return readings.where(F.col("time").isNotNull()).drop("time_tag", "flux", "energy")
+    reading = {"time": clock_time(F.col("time_tag")), "xrsb_flux": finite(to_scaled(F.col("flux")))}
+    timed = records.where((F.col("energy") == channel) & parse_time_tag(F.col("time_tag")).isNotNull())
+    return timed.withColumns(reading).drop("time_tag", "flux", "energy")
 
 
 def minute_readings(records: DataFrame, channel: str = LONG_CHANNEL) -> DataFrame:

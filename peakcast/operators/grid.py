@@ -8,34 +8,39 @@ Readings are reduced to one row per slot before they move, so repeats don't load
 shuffled: they are generated where they are needed.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.functions.times import slot_of, time_of, whole_quotient
+from peakcast.functions.times import slot_of, time_of
 from peakcast.spec import FeatureSpec
 
-SLOT = "_slot"
+# The columns of a grid, besides the keys.
 CHUNK = "_chunk"
+SLOT = "_slot"
 OFFSET = "_offset"
+VALUE = "_value"
 PREVIOUS = "_previous"
-RECORD_COUNT = "record_count"
 WAS_FILLED = "was_filled"
+RECORD_COUNT = "record_count"
+VALID_COUNT = "valid_count"
 
 
-def chunk_window(spec: FeatureSpec) -> WindowSpec:
-    """The rows of one chunk of one series."""
-    return Window.partitionBy(*spec.keys, CHUNK)
+def by_chunk(spec: FeatureSpec) -> str:
+    """The ``PARTITION BY`` clause of a window over one chunk of one series."""
+    return "PARTITION BY " + ", ".join(f"`{name}`" for name in (*spec.keys, CHUNK))
 
 
 def with_slots(readings: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Keys, slot and value of the readings that have a time."""
+    """Keys, ``SLOT`` and ``VALUE`` of the readings that have a time."""
     time = F.col(spec.time)
-    return readings.where(time.isNotNull()).select(*spec.keys, slot_of(time, spec.step).alias(SLOT), spec.value)
+    slot, value = slot_of(time, spec.step).alias(SLOT), F.col(spec.value).alias(VALUE)
+    return readings.where(time.isNotNull()).select(*spec.keys, slot, value)
 
 
 def slot_peaks(slotted: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """One row per slot that has readings: the largest of them, and how many there are."""
-    return slotted.groupBy(*spec.keys, SLOT).agg(F.max(spec.value).alias(spec.value), F.count("*").alias(RECORD_COUNT))
+    """One row per slot that has readings: the largest value, and the number of readings in all and with a value."""
+    counts = F.count("*").alias(RECORD_COUNT), F.count(VALUE).alias(VALID_COUNT)
+    return slotted.groupBy(*spec.keys, SLOT).agg(F.max(VALUE).alias(VALUE), *counts)
 
 
 def chunked_grid(
@@ -49,12 +54,22 @@ def chunked_grid(
         min_records: Chunks that see fewer readings are not generated. A caller that would discard all their rows
             saves the work of spelling out long outages.
     """
-    back += spec.fill_limit
+    back, size = back + spec.fill_limit, spec.chunk_slots
     slotted = with_slots(readings, spec)
-    slot = F.col(SLOT)
-    observed = slot_peaks(slotted, spec).withColumn(CHUNK, _each_chunk(slot - ahead, slot + back, spec))
-    marks = observed.unionByName(_chunk_ends(slotted, spec, back, ahead), allowMissingColumns=True)
-    return fill_between(marks, spec, min_records)
+    observed = slot_peaks(slotted, spec).selectExpr(
+        "*", f"explode(sequence(({SLOT} - {ahead}) DIV {size}, ({SLOT} + {back}) DIV {size})) AS {CHUNK}"
+    )
+    # Two rows without a value mark the ends of the part of its series that a chunk sees, even if it sees no reading.
+    first_seen = f"greatest(_first, {CHUNK} * {size} - {back})"
+    last_seen = f"least(_last, ({CHUNK} + 1) * {size} - 1 + {ahead})"
+    ends = (
+        slotted.groupBy(*spec.keys)
+        .agg(F.min(SLOT).alias("_first"), F.max(SLOT).alias("_last"))
+        .selectExpr("*", f"explode(sequence(_first DIV {size}, _last DIV {size})) AS {CHUNK}")
+        .selectExpr("*", f"explode(array({first_seen}, {last_seen})) AS {SLOT}", f"0L AS {RECORD_COUNT}")
+        .drop("_first", "_last")
+    )
+    return fill_between(observed.unionByName(ends, allowMissingColumns=True), spec, min_records)
 
 
 def fill_between(marks: DataFrame, spec: FeatureSpec, min_records: int = 0) -> DataFrame:
@@ -62,65 +77,39 @@ def fill_between(marks: DataFrame, spec: FeatureSpec, min_records: int = 0) -> D
 
     ``OFFSET`` numbers the resulting rows of a chunk from 0, and ``PREVIOUS`` is the filled value of the slot before.
     """
-    slot, value = F.col(SLOT), F.col(spec.value)
-    in_order = chunk_window(spec).orderBy(SLOT, RECORD_COUNT)
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole_chunk = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    stretches = marks.select(
-        *spec.keys,
-        CHUNK,
-        RECORD_COUNT,
-        value,
-        slot.alias("_start"),
-        F.coalesce(F.lead(slot).over(in_order) - 1, slot).alias("_end"),
-        F.coalesce(F.min(slot).over(before), slot).alias("_origin"),
-        F.last(value, ignorenulls=True).over(before).alias("_older_value"),
-        F.max(F.when(value.isNotNull(), slot)).over(before).alias("_older_slot"),
-        (F.sum(RECORD_COUNT).over(whole_chunk) >= min_records if min_records else F.lit(True)).alias("_wanted"),
+    in_order = f"{by_chunk(spec)} ORDER BY {SLOT}, {RECORD_COUNT}"
+    before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    whole_chunk = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    wanted = f"sum({RECORD_COUNT}) OVER ({whole_chunk}) >= {min_records}" if min_records else "true"
+    stretches = marks.selectExpr(
+        f"* EXCEPT ({SLOT})",
+        f"{SLOT} AS _start",
+        f"coalesce(lead({SLOT}) OVER ({in_order}) - 1, {SLOT}) AS _end",
+        f"coalesce(min({SLOT}) OVER ({before}), {SLOT}) AS _origin",
+        f"last({VALUE}) IGNORE NULLS OVER ({before}) AS _older_value",
+        f"max(if({VALUE} IS NULL, NULL, {SLOT})) OVER ({before}) AS _older_slot",
+        f"{wanted} AS _wanted",
     )
-    start, end = F.col("_start"), F.col("_end")
-
-    def filled(at: Column) -> Column:
-        own = F.when(at.between(start, start + spec.fill_limit), value)
-        return F.coalesce(own, F.when(at <= F.col("_older_slot") + spec.fill_limit, F.col("_older_value")))
-
-    current, inserted = filled(slot), slot > start
-    return (
-        stretches.where(F.col("_wanted") & (start <= end))
-        .withColumn(SLOT, F.explode(F.sequence(start, end)))
-        .select(
-            *spec.keys,
-            CHUNK,
-            SLOT,
-            (slot - F.col("_origin")).alias(OFFSET),
-            current.alias(spec.value),
-            filled(slot - 1).alias(PREVIOUS),
-            (current.isNotNull() & (inserted | value.isNull())).alias(WAS_FILLED),
-            F.when(inserted, 0).otherwise(F.col(RECORD_COUNT)).alias(RECORD_COUNT),
-        )
+    slots = stretches.where("_wanted AND _start <= _end").selectExpr("*", f"explode(sequence(_start, _end)) AS {SLOT}")
+
+    def filled(slot: str) -> str:
+        own = f"WHEN {VALUE} IS NOT NULL AND {slot} BETWEEN _start AND _start + {spec.fill_limit} THEN {VALUE}"
+        return f"CASE {own} WHEN {slot} <= _older_slot + {spec.fill_limit} THEN _older_value END"
+
+    return slots.selectExpr(
+        *(f"`{name}`" for name in (*spec.keys, CHUNK, SLOT)),
+        f"{SLOT} - _origin AS {OFFSET}",
+        f"{filled(SLOT)} AS {VALUE}",
+        f"{filled(f'{SLOT} - 1')} AS {PREVIOUS}",
+        f"{filled(SLOT)} IS NOT NULL AND ({SLOT} > _start OR {VALUE} IS NULL) AS {WAS_FILLED}",
+        *(f"if({SLOT} = _start, zeroifnull({count}), 0) AS {count}" for count in (RECORD_COUNT, VALID_COUNT)),
     )
 
 
-def owned_rows(grid: DataFrame, spec: FeatureSpec, *columns: str | Column) -> DataFrame:
-    """Drop the overlap between chunks, leaving one row per series and slot: keys, time and ``columns``."""
-    slot = F.col(SLOT)
-    own = grid.where(whole_quotient(slot, spec.chunk_slots) == F.col(CHUNK))
-    return own.select(*spec.keys, time_of(slot, spec.step).alias(spec.time), *columns)
+def owned_rows(grid: DataFrame, spec: FeatureSpec, *columns: str) -> DataFrame:
+    """Drop the overlap between chunks, leaving one row per series and slot: keys, time and ``columns``.
 
-
-def _each_chunk(first_slot: Column, last_slot: Column, spec: FeatureSpec) -> Column:
-    first, last = (whole_quotient(slot, spec.chunk_slots) for slot in (first_slot, last_slot))
-    return F.explode(F.sequence(first, last))
-
-
-def _chunk_ends(slotted: DataFrame, spec: FeatureSpec, back: int, ahead: int) -> DataFrame:
-    """Two rows without a value per chunk, at the ends of the part of its series that it sees."""
-    first, last = F.col("_first"), F.col("_last")
-    start = F.col(CHUNK) * spec.chunk_slots
-    ends = F.array(F.greatest(first, start - back), F.least(last, start + (spec.chunk_slots - 1 + ahead)))
-    return (
-        slotted.groupBy(*spec.keys)
-        .agg(F.min(SLOT).alias("_first"), F.max(SLOT).alias("_last"))
-        .withColumn(CHUNK, _each_chunk(first, last, spec))
-        .select(*spec.keys, CHUNK, F.explode(ends).alias(SLOT), F.lit(0).cast("bigint").alias(RECORD_COUNT))
-    )
+    Among those, the filled value has its name from the spec again.
+    """
+    own = grid.where(f"{SLOT} DIV {spec.chunk_slots} = {CHUNK}").withColumnRenamed(VALUE, spec.value)
+    return own.select(*spec.keys, time_of(F.col(SLOT), spec.step).alias(spec.time), *columns)

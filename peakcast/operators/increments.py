@@ -55,16 +55,16 @@ def with_stored_history(new: DataFrame, stored: DataFrame) -> DataFrame:
     return new.select(*_READING).unionByName(history.select(*_READING))
 
 
-def with_raw_history(readings: DataFrame, observations: DataFrame) -> DataFrame:
-    """Feed readings that carry their ``mark``, pooled with the raw observations up to that mark.
+def with_raw_history(readings: DataFrame, stored_marks: DataFrame, observations: DataFrame) -> DataFrame:
+    """Feed readings, pooled with their sensors' raw observations up to the mark.
 
     Stored flux has holes where rows were incomplete, and holds values that were already carried forward. Raw
     observations have neither, so features derived from this pool equal those of a full recomputation. Whatever lies
     too far before the mark to affect a minute after it is left out.
     """
-    sensors = readings.select("sensor_id", "mark").distinct()
+    sensors = stored_marks.join(readings.select("sensor_id").distinct(), "sensor_id", "left_semi")
     history = observations.join(sensors, "sensor_id").where(F.col("time") <= F.col("mark"))
-    pool = readings.select(*_READING, "mark").unionByName(history.select(*_READING, "mark"))
+    pool = readings.select(*_READING).join(stored_marks, "sensor_id", "left").union(history.select(*_READING, "mark"))
     in_reach = F.col("time") >= floor_time(F.col("mark")) - F.lit(RAW_LOOKBACK)
     return pool.where(F.col("mark").isNull() | in_reach).drop("mark")
 

@@ -35,7 +35,8 @@ def with_previous(
     last_values = segmented.groupBy(*keys, segment).agg(F.max_by(value, position).alias(value))
     carry = with_previous(last_values, keys, segment, value, carried, levels[1:]).drop(value)
     within = F.lag(value).over(Window.partitionBy(*keys, segment).orderBy(position))
-    return segmented.join(carry, [*keys, segment], "left").select(*rows.columns, F.coalesce(within, carried).alias(output))
+    previous = F.coalesce(within, carried).alias(output)
+    return segmented.join(carry, [*keys, segment], "left").select(*rows.columns, previous)
 
 
 def with_totals_below(rows: DataFrame, keys: Sequence[str], order: str, amounts: Sequence[str]) -> DataFrame:

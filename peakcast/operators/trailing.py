@@ -6,28 +6,21 @@ up to the row, plus the tail of the block before, and both are growing frames. N
 leaves no rounding trace once it is out of the window.
 """
 
-import operator
-from functools import reduce
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from peakcast.functions.times import whole_quotient
-from peakcast.operators.grid import CHUNK, OFFSET, SLOT, chunk_window
+from peakcast.operators.grid import OFFSET, SLOT, by_chunk
 from peakcast.spec import FeatureSpec
 
-_BLOCK = "_block"
-
 
 class TrailingWindow:
-    """Aggregates over the last ``width`` slots of a chunked grid, the row's own slot included.
+    """Aggregates over the last ``width`` slots of every row of a chunked grid, the row's own slot included.
 
-    The methods return columns that are valid on the result of a later call to ``attach``. However many are asked for,
-    they cost two sorts and three window operators together::
+    The methods return SQL expressions that are valid on the result of a later call to ``attach``. However many are
+    asked for, they cost two sorts and three window operators together::
 
         trailing = TrailingWindow(spec, 720)
         peak = trailing.max("flux")
-        trailing.attach(grid).withColumn("peak", peak)
+        trailing.attach(grid).selectExpr(peak)
 
     With ``ahead``, an aggregate is that of the row so many slots later.
     """
@@ -35,62 +28,93 @@ class TrailingWindow:
     def __init__(self, spec: FeatureSpec, width: int) -> None:
         self.width = width
         self._spec = spec
-        self._partials: dict[str, tuple[str, str]] = {}
-        self._shifts: dict[str, tuple[str, int]] = {}
+        self._partials: dict[str, str] = {}
+        self._shifts: dict[str, str] = {}
 
-    def earlier(self, column: str, steps: int) -> Column:
+    def earlier(self, column: str, steps: int) -> str:
         """A column's value ``steps`` slots earlier, or later if that is negative; null beyond the series' ends."""
         if not steps:
-            return F.col(column)
-        name = f"_{'back' if steps > 0 else 'ahead'}_{abs(steps)}_{column}"
-        self._shifts[name] = column, steps
-        return F.col(name)
+            return column
+        direction = "lag" if steps > 0 else "lead"
+        name = f"_{direction}_{abs(steps)}{column}"
+        self._shifts[name] = f"{direction}({column}, {abs(steps)})"
+        return name
 
-    def count(self, column: str, ahead: int = 0) -> Column:
+    def count(self, column: str, ahead: int = 0) -> str:
         """The number of values. It is null only if the series ends before the row ``ahead``."""
         head, tail = self._halves("count", column, ahead)
-        return head + F.zeroifnull(tail)
+        return f"({head} + zeroifnull({tail}))"
 
-    def max(self, column: str, ahead: int = 0) -> Column:
-        return F.greatest(*self._halves("max", column, ahead))
+    def max(self, column: str, ahead: int = 0) -> str:
+        head, tail = self._halves("max", column, ahead)
+        return f"greatest({head}, {tail})"
 
-    def sum(self, column: str) -> Column:
+    def sum(self, column: str) -> str:
         return _total(*self._halves("sum", column))
 
-    def mean(self, column: str) -> Column:
-        return F.try_divide(self.sum(column), self.count(column))
+    def mean(self, column: str) -> str:
+        return f"try_divide({self.sum(column)}, {self.count(column)})"
 
-    def stddev(self, column: str) -> Column:
+    def stddev(self, column: str) -> str:
         """Sample standard deviation, joined from both halves as in Chan, Golub and LeVeque (1983)."""
         head_count, tail_count = self._halves("count", column)
         head_sum, tail_sum = self._halves("sum", column)
         head_variance, tail_variance = self._halves("var_pop", column)
         count = self.count(column)
-        shift = F.try_divide(head_sum, head_count) - F.try_divide(tail_sum, tail_count)
-        between = F.try_divide(shift * shift * head_count * tail_count, count)
-        squares = _total(head_variance * head_count, tail_variance * tail_count, between)
-        return F.when(count > 1, F.sqrt(squares / (count - 1)))
+        shift = f"(try_divide({head_sum}, {head_count}) - try_divide({tail_sum}, {tail_count}))"
+        between = f"try_divide({shift} * {shift} * {head_count} * {tail_count}, {count})"
+        squares = _total(f"{head_variance} * {head_count}", f"{tail_variance} * {tail_count}", between)
+        return f"if({count} > 1, sqrt({squares} / ({count} - 1)), NULL)"
 
     def attach(self, grid: DataFrame) -> DataFrame:
-        """Add the helper columns behind those that were handed out so far."""
-        block = Window.partitionBy(*self._spec.keys, CHUNK, _BLOCK)
-        after_row = block.orderBy(F.desc(SLOT)).rowsBetween(Window.unboundedPreceding, -1)
-        up_to_row = block.orderBy(SLOT).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        """Add the helper columns behind the expressions that were handed out so far."""
+        block = f"{by_chunk(self._spec)}, _block"
+        after_row = f"{block} ORDER BY {SLOT} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        up_to_row = f"{block} ORDER BY {SLOT} ROWS UNBOUNDED PRECEDING"
         # Ordering by block first changes nothing, but shows Spark that the rows are sorted already.
-        in_order = chunk_window(self._spec).orderBy(_BLOCK, SLOT)
-        partials = {name: F.call_function(*call) for name, call in self._partials.items()}
+        in_order = f"{by_chunk(self._spec)} ORDER BY _block, {SLOT}"
+        partials = self._partials.items()
         return (
-            grid.withColumn(_BLOCK, whole_quotient(F.col(OFFSET), self.width))
-            .withColumns({f"_tail_{name}": partial.over(after_row) for name, partial in partials.items()})
-            .withColumns({f"_head_{name}": partial.over(up_to_row) for name, partial in partials.items()})
-            .withColumns({name: F.lag(*shift).over(in_order) for name, shift in self._shifts.items()})
+            grid.selectExpr("*", f"{OFFSET} DIV {self.width} AS _block")
+            .selectExpr("*", *(f"{partial} OVER ({after_row}) AS _tail_{name}" for name, partial in partials))
+            .selectExpr("*", *(f"{partial} OVER ({up_to_row}) AS _head_{name}" for name, partial in partials))
+            .selectExpr("*", *(f"{shift} OVER ({in_order}) AS {name}" for name, shift in self._shifts.items()))
         )
 
-    def _halves(self, aggregate: str, column: str, ahead: int = 0) -> tuple[Column, Column]:
-        name = f"{aggregate}_{column}"
-        self._partials[name] = aggregate, column
+    def _halves(self, aggregate: str, column: str, ahead: int = 0) -> tuple[str, str]:
+        name = f"{aggregate}{column}"
+        self._partials[name] = f"{aggregate}({column})"
         return self.earlier(f"_head_{name}", -ahead), self.earlier(f"_tail_{name}", self.width - ahead)
 
 
-def _total(*parts: Column) -> Column:
-    return reduce(operator.add, map(F.zeroifnull, parts))
+class FinalWindow:
+    """The expressions of ``TrailingWindow`` for just the last row of each chunk, as aggregates over the chunk."""
+
+    def __init__(self, spec: FeatureSpec, width: int) -> None:
+        self._spec = spec
+        self._in_window = f"FILTER (WHERE _age < {width})"
+
+    def earlier(self, column: str, steps: int) -> str:
+        return f"max({column}) FILTER (WHERE _age = {steps})"
+
+    def count(self, column: str) -> str:
+        return f"count({column}) {self._in_window}"
+
+    def max(self, column: str) -> str:
+        return f"max({column}) {self._in_window}"
+
+    def sum(self, column: str) -> str:
+        return f"sum({column}) {self._in_window}"
+
+    def mean(self, column: str) -> str:
+        return f"avg({column}) {self._in_window}"
+
+    def stddev(self, column: str) -> str:
+        return f"stddev_samp({column}) {self._in_window}"
+
+    def attach(self, grid: DataFrame) -> DataFrame:
+        return grid.selectExpr("*", f"max({SLOT}) OVER ({by_chunk(self._spec)}) - {SLOT} AS _age")
+
+
+def _total(*parts: str) -> str:
+    return f"({' + '.join(f'zeroifnull({part})' for part in parts)})"

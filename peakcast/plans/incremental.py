@@ -6,6 +6,7 @@ arrive, so each run derives the last day again and late readings within it still
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,13 @@ from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable, Progress
 from peakcast.sources.raw import read_archive, read_feed
 from peakcast.sources.snapshot import Snapshot
+from peakcast.spec import FLUX
 
 log = logging.getLogger(__name__)
 
+# No reading affects a row further away than this, in either direction.
+_REACH = (max(FLUX.lookback, FLUX.horizon) + FLUX.fill_limit) * FLUX.step
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -35,22 +40,21 @@ class Increment:
 
     @classmethod
     def on_stored_history(cls, records: DataFrame, stored: DataFrame) -> "Increment":
-        """Take the history from the stored feature rows, of which only the months within reach are read.
+        """Take the history from the stored feature rows.
 
         History is exactly one look-back long, so none of its own rows can come out complete a second time.
         """
-        new = checkpointed(increments.new_readings(increments.minute_peaks(minute_readings(records)), stored))
-        (start,) = new.dropna(subset="mark").agg(F.min("time") - F.lit(increments.LOOKBACK)).collect()[0]
-        within_reach = stored.limit(0) if start is None else time_slice(stored, start)
-        return cls(checkpointed(increments.with_stored_history(new, within_reach)))
+        readings, start = _readings_and_reach(records)
+        recent = time_slice(stored, start)
+        return cls(checkpointed(increments.with_stored_history(increments.new_readings(readings, recent), recent)))
 
     @classmethod
     def on_raw_history(cls, records: DataFrame, stored: DataFrame, archive: DataFrame) -> "Increment":
         """Take the history from the archive and the feed itself, so that the result equals a full recomputation."""
-        readings = increments.minute_peaks(minute_readings(records))
-        marked = checkpointed(readings.join(increments.marks(stored), "sensor_id", "left"))
-        pool = checkpointed(increments.with_raw_history(marked, mask_flagged(archive)))
-        return cls(pool, marked.select("sensor_id", "mark").distinct())
+        readings, start = _readings_and_reach(records)
+        marks = checkpointed(increments.marks(time_slice(stored, start)))
+        observations = mask_flagged(time_slice(archive, start - increments.RAW_LOOKBACK))
+        return cls(checkpointed(increments.with_raw_history(readings, marks, observations)), marks)
 
     def complete_rows(self) -> DataFrame:
         """The rows to append to the offline table."""
@@ -63,7 +67,7 @@ class Increment:
     def _new(self, rows: DataFrame) -> DataFrame:
         if self.marks is None:
             return rows
-        return increments.after_mark(rows.join(self.marks, "sensor_id")).drop("mark")
+        return increments.after_mark(rows.join(self.marks, "sensor_id", "left")).drop("mark")
 
 
 def update_stores(
@@ -81,7 +85,7 @@ def update_stores(
     """Bring the offline table and the online snapshot up to date with the feed, and return the appended rows.
 
     Args:
-        quarantine: Where records with a bad energy or time tag are logged; ``_quarantine`` in the table by default.
+        quarantine: Where records with a bad energy or time tag are logged; ``<offline>_quarantine`` by default.
         archive: A Parquet export of the archive, to look back at raw observations instead of stored flux.
         run_id: Names the batch. A run that is started again under its name only finishes what it had begun.
     """
@@ -94,7 +98,7 @@ def update_stores(
         return store.read_batch(run_id)
 
     records = read_feed(spark, feed, feed_format)
-    rejects = BatchLog(spark, quarantine or f"{store.root}/_quarantine", REJECTED_RECORDS)
+    rejects = BatchLog(spark, quarantine or f"{store.root}_quarantine", REJECTED_RECORDS)
 
     def find_increment() -> Increment:
         if archive:
@@ -119,3 +123,14 @@ def refresh_snapshot(records: DataFrame, stored: DataFrame, snapshot: Snapshot)
     snapshot.write(increments.replace_sensors(snapshot.read(), increment.newest_rows()))
     updated = increment.readings.select("sensor_id", F.lit(True).alias("refreshed")).distinct()
     return snapshot.read().join(updated, "sensor_id", "left").fillna(False, ["refreshed"])
+
+
+def _readings_and_reach(records: DataFrame) -> tuple[DataFrame, datetime]:
+    """The feed's readings, one per minute, and the time before which nothing stored matters to them.
+
+    A sensor whose mark is older than that is no different from one without a mark. So a run reads only the store's
+    last months, however long its history is.
+    """
+    readings = checkpointed(increments.minute_peaks(minute_readings(records)))
+    (first,) = readings.agg(F.min("time")).collect()[0]
+    return readings, max(first or datetime.max, datetime.min + 2 * _REACH) - _REACH

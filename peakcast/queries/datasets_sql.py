@@ -93,7 +93,8 @@ candidates AS (
         below AS (PARTITION BY feature ORDER BY threshold ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT feature, threshold,
-    g_left ** 2 / (h_left + 1) + g_right ** 2 / (h_right + 1) - (g_left + g_right) ** 2 / (h_left + h_right + 1) AS gain,
+    g_left ** 2 / (h_left + 1) + g_right ** 2 / (h_right + 1)
+        - (g_left + g_right) ** 2 / (h_left + h_right + 1) AS gain,
     left_rows, right_rows
 FROM candidates WHERE isfinite(threshold) AND h_left >= 5 AND h_right >= 5
 QUALIFY row_number() OVER (PARTITION BY feature ORDER BY gain DESC, threshold) = 1"""

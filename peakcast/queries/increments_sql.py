@@ -72,10 +72,13 @@ STORE_FRESHNESS = f"""
 WITH {FEED_CTES}
 SELECT sensor_id, mark, feed_first, feed_last,
     CASE WHEN feed_last < mark THEN 0 ELSE date_diff('minute', mark, feed_last) END AS backlog_minutes,
-    CASE WHEN feed_last IS NULL THEN 'no_feed' WHEN mark IS NULL THEN 'no_store' WHEN feed_last <= mark THEN 'up_to_date'
+    CASE WHEN feed_last IS NULL THEN 'no_feed' WHEN mark IS NULL THEN 'no_store'
+        WHEN feed_last <= mark THEN 'up_to_date'
         WHEN feed_first > mark + INTERVAL 1 MINUTE THEN 'data_lost' ELSE 'behind' END AS status
 FROM (SELECT sensor_id, date_trunc('minute', max(time)) AS mark FROM stored_features GROUP BY sensor_id)
-FULL JOIN (SELECT sensor_id, min(time) AS feed_first, max(time) AS feed_last FROM readings GROUP BY 1) USING (sensor_id)"""
+FULL JOIN (
+    SELECT sensor_id, min(time) AS feed_first, max(time) AS feed_last FROM readings GROUP BY sensor_id
+) USING (sensor_id)"""
 
 STORE_FEED_DIFF = f"""
 WITH {FEED_CTES},
@@ -97,7 +100,8 @@ _NAME_IF_DIFFERENT = "CASE WHEN abs(a.{0} - b.{0}) > 1e-6 * greatest(1, abs(a.{0
 INCREMENTAL_VS_FULL = f"""
 WITH {_FULL_RUN_CTES}
 SELECT sensor_id, time,
-    CASE WHEN b.time IS NULL THEN 'only_incremental' WHEN a.time IS NULL THEN 'only_full' ELSE 'different' END AS status,
+    CASE WHEN b.time IS NULL THEN 'only_incremental' WHEN a.time IS NULL THEN 'only_full'
+        ELSE 'different' END AS status,
     list_filter([{each(_NAME_IF_DIFFERENT, MEASURES)}], lambda name: name IS NOT NULL) AS differing_columns
 FROM appended a FULL JOIN recomputed b USING (sensor_id, time)
 WHERE status <> 'different' OR len(differing_columns) > 0"""

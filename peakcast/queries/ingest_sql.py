@@ -29,13 +29,15 @@ PARSE_FEED_PAYLOADS = f"WITH {PAYLOAD_CTES} SELECT * FROM accepted_elements"
 FEED_PAYLOAD_AUDIT = f"""
 WITH {PAYLOAD_CTES},
 findings AS (
-    SELECT payload_id, bool_or(not_object) AS not_object, bool_or(bad_flux) AS bad_flux, bool_or(bad_energy) AS bad_energy,
+    SELECT payload_id, bool_or(not_object) AS not_object, bool_or(bad_flux) AS bad_flux,
+        bool_or(bad_energy) AS bad_energy,
         bool_or(energy = '0.1-0.8nm' AND time_tag IS NOT NULL AND {tag_time("time_tag")} IS NULL) AS bad_time,
         count(*) FILTER (energy = '0.1-0.8nm') AS in_channel
     FROM elements GROUP BY payload_id
 )
 SELECT payload_id, sensor_id,
-    CASE WHEN items IS NULL OR not_object THEN 'malformed' WHEN len(items) = 0 THEN 'empty' WHEN bad_flux THEN 'bad_flux'
+    CASE WHEN items IS NULL OR not_object THEN 'malformed' WHEN len(items) = 0 THEN 'empty'
+        WHEN bad_flux THEN 'bad_flux'
         WHEN bad_energy THEN 'bad_energy' WHEN bad_time THEN 'bad_time' ELSE 'ok' END AS status,
     CASE WHEN status <> 'malformed' THEN len(items) END AS record_count,
     CASE WHEN status <> 'malformed' THEN coalesce(in_channel, 0) END AS channel_count

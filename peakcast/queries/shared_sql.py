@@ -100,7 +100,8 @@ walk(row_id, tree_id, round_no, place) AS (
     WHERE node.feature IS NOT NULL
 ),
 leaves AS (
-    SELECT row_id, round_no, node.leaf AS leaf FROM walk JOIN tree_nodes USING (tree_id, place) WHERE node.feature IS NULL
+    SELECT row_id, round_no, node.leaf AS leaf
+    FROM walk JOIN tree_nodes USING (tree_id, place) WHERE node.feature IS NULL
 ),
 predicted AS (
     SELECT s.*, run_id, tweedie_variance_power, base_score * exp(coalesce(margin, 0)) AS prediction
@@ -197,7 +198,7 @@ test_rows AS (SELECT * FROM usable WHERE split_name = 'test')"""
 PAYLOAD_CTES = """
 documents AS (
     SELECT payload_id, sensor_id,
-        CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'ARRAY' THEN payload -> '$[*]' END END AS items
+        CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'ARRAY', payload -> '$[*]', NULL) END AS items
     FROM feed_payloads
 ),
 elements AS (
@@ -215,13 +216,14 @@ accepted_elements AS (
 
 _NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 _REQUEST_FIELD = (
-    f"CASE WHEN regexp_full_match(fields ->> '$.{{0}}', '{_NUMBER}') AND isfinite(try_cast(fields ->> '$.{{0}}' AS DOUBLE)) "
+    f"CASE WHEN regexp_full_match(fields ->> '$.{{0}}', '{_NUMBER}') "
+    "AND isfinite(try_cast(fields ->> '$.{0}' AS DOUBLE)) "
     "THEN (fields ->> '$.{0}')::DOUBLE END AS {0}"
 )
 REQUEST_CTES = f"""
 request_numbers AS (
     SELECT request_id, received_at, {each(_REQUEST_FIELD, FEATURES)}
-    FROM (SELECT DISTINCT request_id, received_at, CASE WHEN json_valid(body) THEN body END AS fields FROM forecast_requests)
+    FROM (SELECT DISTINCT request_id, received_at, if(json_valid(body), body, NULL) AS fields FROM forecast_requests)
 ),
 checked AS (
     SELECT *, list_filter([{each("CASE WHEN {0} IS NULL THEN '{0}' END", FEATURES)}], lambda name: name IS NOT NULL)

@@ -41,7 +41,8 @@ known AS (
 ), {feature_ctes("known")},
 newest_rows AS (SELECT * FROM known_features QUALIFY time = max(time) OVER (PARTITION BY sensor_id)),
 {production_ctes("newest_rows")}
-SELECT sensor AS sensor_id, fetched_at, time, {FORECAST} FROM predicted JOIN fetches ON fetch_no = predicted.sensor_id"""
+SELECT sensor AS sensor_id, fetched_at, time, {FORECAST}
+FROM predicted JOIN fetches ON fetch_no = predicted.sensor_id"""
 
 STREAM_LATE_RECORDS = f"""
 WITH {_ARRIVAL_CTES}

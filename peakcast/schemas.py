@@ -30,9 +30,10 @@ PARAMS = (
 )
 TREE = "array<struct<feature string, threshold double, if_less int, if_not_less int, if_missing int, leaf double>>"
 SAVED_MODEL = f"params struct<{PARAMS}>, base_score double, trained_through timestamp_ntz, trees array<{TREE}>"
+LOGGED_METRIC = "metric string, score double"
 MODEL_VERSIONS = (
     "model_version bigint, model_name string, aliases array<string>, created_at timestamp_ntz, run_id string, "
-    "metrics array<struct<metric string, score double>>, trained_through timestamp_ntz, "
+    f"metrics array<struct<{LOGGED_METRIC}>>, trained_through timestamp_ntz, "
     "tweedie_variance_power double, base_score double"
 )
 MODEL_TREES = f"tree_id bigint, model_version bigint, round_no int, nodes {TREE}"

@@ -27,6 +27,7 @@ _SETTINGS = {
     # Streams and training loops repeat the same plans, which take more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -19,15 +19,23 @@ READ_OPTIONS = {
 }
 FORMATS = tuple(READ_OPTIONS)
 
+# Feed downloads as they come: each file is one JSON array, however it is broken into lines.
+DOWNLOADS = "downloads"
+
+# Files from a system with a single sensor need not name it.
+_ONLY_SENSOR = {"sensor_id": 0}
+
 
 def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """An export of the archive, in any of the ``FORMATS``."""
-    return _read(spark, path, ARCHIVE, file_format)
+    return _read(spark, path, ARCHIVE, file_format).fillna(_ONLY_SENSOR)
 
 
 def read_feed(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """Feed records, in any of the ``FORMATS``. JSON files hold one record, or one array of records, per line."""
-    return _read(spark, path, FEED, file_format)
+    """Feed records, one per row or line in any of the ``FORMATS``, or as ``DOWNLOADS``."""
+    if file_format == DOWNLOADS:
+        return _read(spark, path, FEED, "json", multiLine="true").fillna(_ONLY_SENSOR)
+    return _read(spark, path, FEED, file_format).fillna(_ONLY_SENSOR)
 
 
 def read_requests(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
@@ -63,7 +71,7 @@ class Deliveries:
             self._waiting.move(file, f"{self._inbox}/{number}-{name_of(file)}")
 
 
-def _read(spark: SparkSession, path: str, schema: str, file_format: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: str, file_format: str, **options: str) -> DataFrame:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(FORMATS)}")
-    return spark.read.schema(schema).options(**READ_OPTIONS[file_format]).format(file_format).load(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS[file_format], **options).format(file_format).load(path)

@@ -12,14 +12,14 @@ micro-batch, and each batch is handled by the same operators as the batch jobs.
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.functions.times import minutes_between
 from peakcast.operators.feed import minute_readings
 from peakcast.schemas import FEED
 from peakcast.sources.snapshot import Snapshot
+from peakcast.spec import MINUTE
 from peakcast.streaming.inbox import Inbox
 
 ALLOWED_LATENESS = timedelta(days=1)
@@ -46,9 +46,9 @@ class FeedBatch:
 
     def __init__(self, number: int, state: DataFrame) -> None:
         self.number = number
-        self.late = state.where(F.col("minutes_late").isNotNull())
-        self.readings = state.where(F.col("minutes_late").isNull())
-        self.updated = self.readings.where(F.col("updated_at").isNotNull())
+        self.late = state.where("minutes_late IS NOT NULL")
+        self.readings = state.where("minutes_late IS NULL")
+        self.updated = self.readings.where("updated_at IS NOT NULL")
 
 
 def within_last(span: timedelta) -> Column:
@@ -82,30 +82,29 @@ def advance(kept: DataFrame, arrived: DataFrame) -> DataFrame:
     The newest minute so far is a running maximum in arrival order. It is taken within segments of bounded size, and
     carried between them in a table with one row per segment. Kept readings have no segment, which sorts them first.
     """
-    time, arrived_at = F.col("time"), F.col("arrived_at")
-    reading = ["sensor_id", "time", "xrsb_flux", "fetched_at"]
-    part = F.shiftright("feed_record_id", _SEGMENT_BITS)
-    placed = arrived.select(*reading, "feed_record_id", F.col("fetched_at").alias("arrived_at"), part.alias("part"))
+    reading = ("sensor_id", "time", "xrsb_flux", "fetched_at")
+    place = ("fetched_at AS arrived_at", f"shiftright(feed_record_id, {_SEGMENT_BITS}) AS part")
+    placed = arrived.selectExpr(*reading, "feed_record_id", *place)
     rows = kept.select(*reading).unionByName(placed, allowMissingColumns=True)
-    rows = rows.withColumn("segment", F.struct("arrived_at", "part"))
 
-    in_order = Window.partitionBy("sensor_id").orderBy("segment")
-    sensor = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    tops = rows.groupBy("sensor_id", "arrived_at", "part").agg(F.max(time).alias("time"))
-    segments = tops.withColumn("segment", F.struct("arrived_at", "part")).select(
+    from_start = "PARTITION BY sensor_id ORDER BY arrived_at, part ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    earlier, whole_sensor = f"{from_start} 1 PRECEDING", f"{from_start} UNBOUNDED FOLLOWING"
+    tops = rows.groupBy("sensor_id", "arrived_at", "part").agg(F.max("time").alias("top"))
+    segments = tops.selectExpr(
         "sensor_id",
-        "segment",
-        F.max(time).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias("carried"),
-        F.max(time).over(sensor).alias("newest"),
-        F.max(F.when(arrived_at.isNull(), time)).over(sensor).alias("newest_before"),
-        F.min(arrived_at).over(sensor).alias("updated_at"),
+        "struct(arrived_at, part) AS segment",
+        f"max(top) OVER ({earlier}) AS carried",
+        f"max(top) OVER ({whole_sensor}) AS newest",
+        f"max(if(arrived_at IS NULL, top, NULL)) OVER ({whole_sensor}) AS newest_before",
+        f"min(arrived_at) OVER ({whole_sensor}) AS updated_at",
     )
 
-    so_far = Window.partitionBy("sensor_id", "segment").orderBy("feed_record_id").rowsBetween(Window.unboundedPreceding, 0)
-    is_late = arrived_at.isNotNull() & (F.col("front") >= time + F.lit(ALLOWED_LATENESS))
+    so_far = "PARTITION BY sensor_id, segment ORDER BY feed_record_id ROWS UNBOUNDED PRECEDING"
+    is_late = f"arrived_at IS NOT NULL AND behind >= {ALLOWED_LATENESS // MINUTE}"
     return (
-        rows.join(segments, ["sensor_id", "segment"], "left")
-        .withColumn("front", F.greatest(F.max(time).over(so_far), "carried"))
+        rows.selectExpr("*", "struct(arrived_at, part) AS segment")
+        .join(segments, ["sensor_id", "segment"], "left")
+        .selectExpr("*", f"bigint(greatest(max(time) OVER ({so_far}), carried) - time) DIV 60 AS behind")
         .groupBy(
             "sensor_id",
             "time",
@@ -113,8 +112,8 @@ def advance(kept: DataFrame, arrived: DataFrame) -> DataFrame:
             "newest",
             "newest_before",
             "updated_at",
-            F.when(is_late, F.col("feed_record_id")).alias("feed_record_id"),
-            F.when(is_late, minutes_between(time, F.col("front"))).alias("minutes_late"),
+            F.expr(f"if({is_late}, feed_record_id, NULL) AS feed_record_id"),
+            F.expr(f"if({is_late}, behind, NULL) AS minutes_late"),
         )
         .agg(F.min("fetched_at").alias("fetched_at"))
     )

@@ -38,7 +38,9 @@ class Inbox:
         return writer.trigger(**trigger).start()
 
 
-def replay(rows: DataFrame, arrival: str, folder: str, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3) -> None:
+def replay(
+    rows: DataFrame, arrival: str, folder: str, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3
+) -> None:
     """Run a stream over a recorded table, as if its rows were arriving in the order of the time column ``arrival``.
 
     The table is cut into deliveries of similar size. The stream is stopped after each and resumes from its saved

@@ -28,7 +28,8 @@ def test_gaps_are_found_within_and_between_segments(spark):
     generator = random.Random(1)
     times = [minute(at) for at in accumulate(generator.choice([0.25, 1, 1.25, 9_000, 90_000]) for _ in range(300))]
     found = quality.gaps(frame(spark, [(0, 1, time) for time in times * 2], TIMES))
-    assert tuples(found) == [(1, time, before) for before, time in pairwise(times) if (time - before).total_seconds() > 60]
+    expected = [(1, time, before) for before, time in pairwise(times) if (time - before).total_seconds() > 60]
+    assert tuples(found) == expected
 
 
 def test_previous_rows_are_found_at_any_spacing_of_positions(spark):
@@ -50,7 +51,8 @@ def test_running_totals_continue_across_partitions(spark):
 
 def test_quartiles_are_values_at_the_nearest_position(spark):
     values = [1.0, 2.0, 2.0, 4.0, 8.0, 16.0, 32.0, math.nan, math.inf, None]
-    rows = frame(spark, [(v, math.nan, 5.0 if v == 1 else None) for v in values], "many double, none double, one double")
+    rows = [(value, math.nan, 5.0 if value == 1 else None) for value in values]
+    rows = frame(spark, rows, "many double, none double, one double")
     many, none, one = tuples(statistics.describe(rows, rows.columns))
     assert many == pytest.approx(("many", 7, 3, 65 / 7, np.std(values[:7], ddof=1), 1, 2, 4, 16, 32))
     assert none == ("none", 0, 10, *[None] * 7)
@@ -99,7 +101,10 @@ def test_tables_are_compared_as_multisets(spark):
 
 
 def test_keyed_comparison_tolerates_rounding(spark):
-    sides = {"a": [(1, 1e9, 0.0), (2, 1.0, 1.0), (3, 0.0, 0.0)], "b": [(1, 1e9 + 1, 1e-7), (2, 1.0, 1.1), (4, 0.0, 0.0)]}
+    sides = {
+        "a": [(1, 1e9, 0.0), (2, 1.0, 1.0), (3, 0.0, 0.0)],
+        "b": [(1, 1e9 + 1, 1e-7), (2, 1.0, 1.1), (4, 0.0, 0.0)],
+    }
     frames = {name: frame(spark, rows, "key int, x double, y double") for name, rows in sides.items()}
     difference = compare.keyed_diff(frames, ["key"], ["x", "y"])
     assert tuples(difference) == [(2, "different", ["y"]), (3, "only_a", []), (4, "only_b", [])]

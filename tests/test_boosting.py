@@ -38,7 +38,7 @@ def exhaustive_tree(x: np.ndarray, g: np.ndarray, h: np.ndarray, params: BoostPa
         return shrunk(g[rows].sum()) ** 2 / (h[rows].sum() + params.reg_lambda)
 
     thresholds = [(column, value) for column in x.T for value in [*np.unique(column), math.inf]]
-    lefts = [(column < value) | (np.isnan(column) & missing) for column, value in thresholds for missing in (False, True)]
+    lefts = [(column < value) | (np.isnan(column) & side) for column, value in thresholds for side in (False, True)]
     allowed = [left for left in lefts if min(h[left].sum(), h[~left].sum()) >= params.min_child_weight]
     gains = [score(left) + score(~left) - score(slice(None)) for left in allowed]
     leaves = np.full(len(g), -params.eta * shrunk(g.sum()) / (h.sum() + params.reg_lambda))
@@ -64,7 +64,8 @@ def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path):
         losses.append(np.mean(-y * prediction ** (1 - p) / (1 - p) + prediction ** (2 - p) / (2 - p)))
 
     with_nulls = rows.withColumn("lag_15", F.nanvl("lag_15", F.lit(None)))
-    assert [row.prediction for row in with_prediction(with_nulls, model).orderBy("time").collect()] == pytest.approx(prediction)
+    reloaded = with_prediction(with_nulls, model).orderBy("time").collect()
+    assert [row.prediction for row in reloaded] == pytest.approx(prediction)
     assert sorted(row.prediction for row in fits.predictions().collect()) == pytest.approx(np.sort(prediction))
     assert [row.train_loss for row in fits.curves().orderBy("round_no").collect()] == pytest.approx(losses)
     assert model.trained_through == minute(799)
@@ -72,8 +73,10 @@ def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path):
 
 def test_fits_across_tasks_equal_fits_inside_tasks(spark):
     copies = as_rows(*learnable(1, seed=4)) * 300
-    rows = frame(spark, as_rows(*learnable(600, seed=2)) + copies + as_rows(*learnable(500, seed=3), sensor=2), FEATURE_ROWS)
-    trials, budget = [BoostParams(max_depth=2), BoostParams(1.2, eta=1.5, max_depth=3)], Budget(max_rounds=5, patience=2)
+    first, second = as_rows(*learnable(600, seed=2)), as_rows(*learnable(500, seed=3), sensor=2)
+    rows = frame(spark, first + copies + second, FEATURE_ROWS)
+    trials = [BoostParams(max_depth=2), BoostParams(1.2, eta=1.5, max_depth=3)]
+    budget = Budget(max_rounds=5, patience=2)
 
     def fit(rows, placement):
         fits = TrainingSet(rows, F.hour("time") < 6, "sensor_id", placement=placement).fit(trials, budget)

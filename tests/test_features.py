@@ -41,7 +41,8 @@ def measures_at(i: int, x: dict[int, float], length: int, spec: FeatureSpec) ->
         return None if a is None or b is None else a - b
 
     def crossed(j):
-        sides = [x[j] >= spec.crossing_level if j in x else None, x[j - 1] < spec.crossing_level if j - 1 in x else None]
+        level = spec.crossing_level
+        sides = [x[j] >= level if j in x else None, x[j - 1] < level if j - 1 in x else None]
         return False if False in sides else None if None in sides else True
 
     window = range(i - spec.window + 1, i + 1)
@@ -182,7 +183,9 @@ def test_all_windows_share_one_chunked_shuffle_and_stay_in_the_jvm(spark):
     assert "SinglePartition" not in plan and "Python" not in plan and "Join" not in plan
 
 
-@pytest.mark.parametrize("change", [{"window": 0}, {"step": timedelta(seconds=0.5)}, {"min_fraction": 0}, {"lags": (0,)}])
+@pytest.mark.parametrize(
+    "change", [{"window": 0}, {"step": timedelta(seconds=0.5)}, {"min_fraction": 0}, {"lags": (0,)}]
+)
 def test_impossible_specs_are_refused(change):
     with pytest.raises(ValueError):
         FeatureSpec(**change)

@@ -3,7 +3,6 @@
 import json
 import math
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -33,7 +32,8 @@ def trees(draw):
     for position in {0, *splits} - {size - 1}:
         later = st.integers(max(position + 1, size - 12), size - 1)
         if position == 0 or draw(st.booleans()):
-            nodes[position] = Node(draw(st.sampled_from("ab")), draw(st.integers(0, 2)), draw(later), draw(later), draw(later))
+            branches = draw(later), draw(later), draw(later)
+            nodes[position] = Node(draw(st.sampled_from("ab")), draw(st.integers(0, 2)), *branches)
     return nodes
 
 
@@ -64,13 +64,21 @@ def test_an_alert_starts_exactly_at_the_m_class(spark, tmp_path):
         online_features=[feature_row(n, minute(0), flux, None) for n, flux in enumerate([1.0, 2.0, None, math.nan])],
     )
     board = tuples(forecasts.format_alerts(spark, data_dir))
-    assert [row[1:3] for row in board] == [("1.00e-05", "Nominal"), ("1.00e-05", "HIGH RISK"), *[("1.23e-06", "Nominal")] * 2]
+    assert [row[1] for row in board] == ["1.00e-05", "1.00e-05", "1.23e-06", "1.23e-06"]
+    assert [row[2] for row in board] == ["Nominal", "HIGH RISK", "Nominal", "Nominal"]
     assert {row[3] for row in board} == {"Served by Model Version: v2 | Run ID: Unknown"}
 
 
 @pytest.mark.parametrize(
     "name",
-    ["score_latest", "alert_backtest", "staged_loss_curve", "score_champion", "compare_model_versions", "resolve_model"],
+    [
+        "score_latest",
+        "alert_backtest",
+        "staged_loss_curve",
+        "score_champion",
+        "compare_model_versions",
+        "resolve_model",
+    ],
 )
 def test_a_long_registry_without_a_production_model(spark, tmp_path, name):
     data_dir = write_tables(
@@ -104,7 +112,8 @@ def test_requests_are_answered_once_or_quarantined(spark, tmp_path):
     data_dir = write_tables(tmp_path / "tables", forecast_requests=requests, **registry)
     answers = score_requests(spark, f"{data_dir}/forecast_requests.parquet", data_dir, f"{tmp_path}/out")
     assert tuples(answers) == [(1, 1e-5, True, 1, None)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/quarantine").select("request_id", "bad_fields")) == [(2, list(FEATURES))]
+    quarantined = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert tuples(quarantined.select("request_id", "bad_fields")) == [(2, list(FEATURES))]
 
 
 def test_scoring_needs_its_locations(spark, tmp_path):

@@ -46,7 +46,7 @@ def test_a_run_appends_new_minutes_once(spark, system):
     assert tuples(appended.groupBy("sensor_id").count()) == [(1, 1440), (2, 1260)]
     newest = Snapshot(spark, online).read().select("sensor_id", "time", "max_24h_la")
     assert tuples(newest) == [(1, minute(7199), None), (2, minute(7199), None)]
-    assert tuples(spark.read.parquet(f"{offline}/_quarantine/batch=first").select("time_tag")) == [("yesterday",)]
+    assert tuples(spark.read.parquet(f"{offline}_quarantine/batch=first").select("time_tag")) == [("yesterday",)]
     assert update_stores(spark, *system).isEmpty()
 
 
@@ -70,7 +70,14 @@ def test_a_run_needs_its_locations(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "name",
-    ["new_feed_rows", "history_context", "merge_seam_audit", "store_freshness", "store_feed_diff", "refresh_online_features"],
+    [
+        "new_feed_rows",
+        "history_context",
+        "merge_seam_audit",
+        "store_freshness",
+        "store_feed_diff",
+        "refresh_online_features",
+    ],
 )
 def test_sensors_at_the_edges_of_store_and_feed(spark, tmp_path, name):
     stored = [(1, 58), (1, 58), (1, 59.5), (2, 10), (3, -1441), (3, -1440), (4, -5000), (5, 0)]
@@ -81,4 +88,5 @@ def test_sensors_at_the_edges_of_store_and_feed(spark, tmp_path, name):
         online_features=[feature_row(sensor, minute(9000), label=None) for sensor in (1, 2, 7)],
         flux_feed=feed_rows([(sensor, 200, {at: at or None for at in times}) for sensor, times in pulls.items()]),
     )
-    assert_same_rows(getattr(increments, name)(spark, data_dir), run_sql(getattr(increments_sql, name.upper()), data_dir))
+    expected = run_sql(getattr(increments_sql, name.upper()), data_dir)
+    assert_same_rows(getattr(increments, name)(spark, data_dir), expected)

@@ -44,6 +44,13 @@ def test_exports_load_without_loss(spark, tmp_path, file_format):
     assert_same_rows(archive.typed_records(loaded), archive.typed_records(records), tolerance=0)
 
 
+def test_a_download_from_a_single_sensor_is_read_as_it_came(spark, tmp_path):
+    records = [{"time_tag": "2024-01-01T00:00:00Z", "satellite": 18, "flux": 2, "energy": e} for e in feed.CHANNELS]
+    (tmp_path / "week.json").write_text(json.dumps(records, indent=2))
+    readings = feed.channel_readings(raw.read_feed(spark, str(tmp_path), raw.DOWNLOADS))
+    assert tuples(readings.select("sensor_id", "time", "xrsb_flux")) == [(0, minute(0), 2e6)]
+
+
 def test_a_damaged_feed_file_stops_the_reader(spark, tmp_path):
     (tmp_path / "feed.json").write_text('{"sensor_id": 1, "flux": 1e-6}\n{"sensor_id": 1, "fl')
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
@@ -61,7 +68,8 @@ def test_the_first_listed_archive_is_downloaded(spark):
 def test_only_real_times_of_the_exact_shape_are_accepted(spark, tmp_path):
     good = ["2024-02-29T23:59:59Z", "2024-03-10T02:30:00Z"]
     bad = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-13-01T00:00:00Z", "", None]
-    bad += [f"{good[0]}\n", f" {good[0]}", good[0].lower(), good[0][:-1], "٢٠٢٤-01-01T00:00:00Z", "0000-01-01T00:00:00Z"]
+    bad += [f"{good[0]}\n", f" {good[0]}", good[0].lower(), good[0][:-1]]
+    bad += ["٢٠٢٤-01-01T00:00:00Z", "0000-01-01T00:00:00Z"]
     fields = [(tag, LONG) for tag in good + bad] + [(good[0], energy) for energy in ("0.05-0.4nm", "0.1–0.8nm", None)]
     records = frame(spark, [(n, 1, 1, minute(0), tag, None, e) for n, (tag, e) in enumerate(fields)], schemas.FEED)
     times = tuples(feed.channel_readings(records).select("time"))
@@ -100,7 +108,8 @@ def test_payloads_are_accepted_or_rejected_whole(spark):
     records = feed.payload_records(feed.inspect_payloads(payloads)).orderBy("payload_id", "record_no").collect()
     expected = [(number, position) for number, (*_, count) in enumerate(PAYLOADS) for position in range(count)]
     assert [(row.payload_id, row.record_no) for row in records] == expected
-    assert [(row.time_tag, row.flux, row.energy) for row in records[:2]] == [("2024-01-01T00:00:00Z", 2.0, LONG), (None,) * 3]
+    fields = [(row.time_tag, row.flux, row.energy) for row in records[:2]]
+    assert fields == [("2024-01-01T00:00:00Z", 2.0, LONG), (None, None, None)]
 
 
 def test_requests_name_their_failing_fields(spark):
@@ -110,10 +119,16 @@ def test_requests_name_their_failing_fields(spark):
     def body(**changes):
         return json.dumps(valid | changes)
 
-    cases = [(body(remark={"lag_15": "none"}), []), (body(lag_15="-1.5e-7", **{count: "3"}), []), (body(**{count: 1e30}), [])]
-    cases += [(body(lag_60=value), ["lag_60"]) for value in (None, "high", "", " 1", "1,5", "1d", "NaN", "1e999", [1], True)]
-    cases += [(body(xrsb_flux={}, **{count: 3.5}), ["xrsb_flux", count]), (body().replace("lag_15", "LAG_15"), ["lag_15"])]
-    cases += [(text, list(FEATURES)) for text in (None, "", body()[:-1], f"[{body()}]", body() * 2, body(lag_15=math.nan))]
+    passing = [body(remark={"lag_15": "none"}), body(lag_15="-1.5e-7", **{count: "3"}), body(**{count: 1e30})]
+    not_numbers = [None, "high", "", " 1", "1,5", "1d", "NaN", "1e999", [1], True]
+    not_objects = [None, "", body()[:-1], f"[{body()}]", body() * 2, body(lag_15=math.nan)]
+    cases = [
+        *((text, []) for text in passing),
+        *((body(lag_60=value), ["lag_60"]) for value in not_numbers),
+        (body(xrsb_flux={}, **{count: 3.5}), ["xrsb_flux", count]),
+        (body().replace("lag_15", "LAG_15"), ["lag_15"]),
+        *((text, list(FEATURES)) for text in not_objects),
+    ]
     requests = frame(spark, [(n, None, minute(0), text) for n, (text, _) in enumerate(cases)], schemas.REQUESTS)
     checked = validate_requests(requests).orderBy("request_id").collect()
     assert [(row.is_valid, row.bad_fields) for row in checked] == [(not bad, bad) for _, bad in cases]

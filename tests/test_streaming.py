@@ -2,6 +2,7 @@
 
 import json
 import math
+from functools import partial
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -96,7 +97,8 @@ def test_the_snapshot_keeps_quiet_sensors(spark, tmp_path, data_dir, output):
 
 
 def test_each_advancing_pull_gets_one_alert(spark, tmp_path, data_dir, output):
-    deliver(tmp_path, FEED, schemas.FEED, FEED_CUTS[:2], lambda inbox: forecasts.stream_alerts(spark, inbox, data_dir, output))
+    start = partial(forecasts.stream_alerts, spark, registry=data_dir, output=output)
+    deliver(tmp_path, FEED, schemas.FEED, FEED_CUTS[:2], start)
     check(forecasts.read_alerts(spark, output), streams_sql.STREAM_ALERTS, data_dir)
 
 
@@ -122,7 +124,8 @@ def test_no_payload_is_counted_twice(spark, tmp_path, output):
     deliver(tmp_path, rows, schemas.PAYLOADS, [2, 4], lambda inbox: ingest.stream_payloads(spark, inbox, output))
     data_dir = write_tables(tmp_path / "tables", feed_payloads=rows)
     check(ingest.ingested_readings(spark, output).read(), streams_sql.STREAM_INGEST_PAYLOADS, data_dir)
-    assert sorted(row.reason for row in spark.read.parquet(f"{output}/quarantine").collect()) == ["bad_flux", "malformed"]
+    quarantined = spark.read.parquet(f"{output}/quarantine").collect()
+    assert sorted(row.reason for row in quarantined) == ["bad_flux", "malformed"]
 
 
 def test_requests_get_one_answer_from_the_model_of_their_time(spark, tmp_path, output):
@@ -131,5 +134,6 @@ def test_requests_get_one_answer_from_the_model_of_their_time(spark, tmp_path, o
     calls = [second, first, first, invalid, second, early, first, (5, 19, body)]
     rows = [(request, None, minute(at), text) for request, at, text in calls]
     data_dir = write_tables(tmp_path / "tables", forecast_requests=rows, model_registry=VERSIONS, model_trees=TREES)
-    deliver(tmp_path, rows, schemas.REQUESTS, [1, 5], lambda inbox: forecasts.stream_requests(spark, inbox, data_dir, output))
+    start = partial(forecasts.stream_requests, spark, registry=data_dir, output=output)
+    deliver(tmp_path, rows, schemas.REQUESTS, [1, 5], start)
     check(forecasts.request_answers(spark, output).read(), streams_sql.STREAM_SCORE_REQUESTS, data_dir)
