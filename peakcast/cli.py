@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from peakcast.models.params import MAX_ROUNDS, SEED, TRIALS, Budget
 from peakcast.plans import backfill, forecasting, incremental, maintenance, retraining, training
+from peakcast.plans.ingest import unpack_payloads
 from peakcast.session import build_session
 from peakcast.sources.raw import DOWNLOADS, FORMATS
 from peakcast.streaming import features, forecasts, ingest, monitors
@@ -17,6 +18,7 @@ from peakcast.streaming.inbox import Inbox
 _LOCATIONS = {
     "archive": "export of the archive",
     "feed": "feed records",
+    "payloads": "Parquet table of raw feed downloads",
     "requests": "forecast requests",
     "offline": "offline feature table",
     "online": "online snapshot",
@@ -47,6 +49,7 @@ _SEARCH = "trials max_rounds seed"
 JOBS = {
     "backfill": (backfill.backfill, "archive offline", "archive_format"),
     "merge-backfill": (backfill.merge_backfill, "archive offline", "archive_format"),
+    "unpack": (unpack_payloads, "payloads output", "run_id"),
     "update": (incremental.update_stores, "feed offline online", "feed_format quarantine archive run_id"),
     "compact": (maintenance.compact_store, "offline", "since"),
     "rebuild-snapshot": (maintenance.rebuild_snapshot, "offline online", ""),

@@ -8,7 +8,7 @@ from peakcast.models.scoring import with_board_texts, with_forecast
 from peakcast.operators.requests import validate_requests
 from peakcast.plans.incremental import update_stores
 from peakcast.schemas import FORECAST, FORECAST_COLUMNS, REJECTED_REQUESTS
-from peakcast.session import persisted
+from peakcast.session import materialized, spread
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.raw import read_requests
 from peakcast.sources.registry import ModelRegistry
@@ -40,7 +40,9 @@ def score_requests(
     require_locations(spark, inputs={"request": requests, "registry": registry}, outputs={"output": output})
     run_id = run_name(run_id)
     model = ModelRegistry(spark, registry).production()
-    with persisted(validate_requests(read_requests(spark, requests, request_format).distinct())) as checked:
+    validated = validate_requests(spread(read_requests(spark, requests, request_format)))
+    # Only the quarantine needs bodies, so the others are dropped before copies are merged in a shuffle.
+    with materialized(validated.withColumn("body", F.when(~F.col("is_valid"), F.col("body"))).distinct()) as checked:
         BatchLog(spark, f"{output}/quarantine", REJECTED_REQUESTS).write(checked.where(~F.col("is_valid")), run_id)
         answers = BatchLog(spark, f"{output}/forecasts", f"request_id bigint, {FORECAST}")
         return answers.write(with_forecast(checked.where("is_valid"), model), run_id)

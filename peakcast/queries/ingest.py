@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.operators import archive, feed
+from peakcast.plans.ingest import unpack_payloads
 from peakcast.queries.sandbox import Sandbox
-from peakcast.schemas import REJECTED_PAYLOADS
 from peakcast.session import spread
 from peakcast.sources import raw
-from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.tables import read_table
 
 
@@ -37,9 +36,7 @@ def filter_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_feed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of all feed downloads that keep to the schema. The others are quarantined whole."""
     sandbox = Sandbox(spark, data_dir, "payloads")
-    inspected = feed.inspect_payloads(spread(sandbox.table("feed_payloads")))
-    BatchLog(spark, sandbox.path("quarantine"), REJECTED_PAYLOADS).write(feed.rejected_payloads(inspected), 0)
-    return feed.payload_records(inspected).select("payload_id", "record_no", "sensor_id", "time_tag", "flux", "energy")
+    return unpack_payloads(spark, sandbox.source("feed_payloads"), sandbox.root)
 
 
 def feed_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from peakcast.files import OwnFolder
 
+_CONCURRENT_ACTIONS = 4
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Sensor series compress to a few bytes per row, so Spark's default floors would give small inputs too few tasks.
@@ -41,7 +43,7 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results. All end before an error is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
@@ -73,7 +75,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, cached for the length of a ``with`` block. A lost partition is recomputed."""
+    """The rows of a plan without shuffles, cached for the length of a ``with`` block. Lost ones are recomputed."""
     rows.persist()
     try:
         yield rows
@@ -81,6 +83,22 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a table on shared storage, which is removed at the end of a ``with`` block.
+
+    Unlike a cache, that lets adaptive execution size the plan's last shuffle, and gives later plans a true size.
+    """
+    with workspace(rows.sparkSession, "table") as folder:
+        yield written(rows, folder.path)
+
+
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows to a new Parquet folder, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class RollingTable:
     """The cached state of a loop, for use in a ``with`` block.
 
@@ -101,9 +119,9 @@ class RollingTable:
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may derive from the current ones, the state."""
         folder = workspace(rows.sparkSession, "state")
-        rows.write.parquet(folder.path)
+        saved = written(rows, folder.path)
         self._release()
-        self.rows, self._folder = rows.sparkSession.read.schema(rows.schema).parquet(folder.path).persist(), folder
+        self.rows, self._folder = saved.persist(), folder
 
     def _release(self) -> None:
         self.rows.unpersist()

@@ -97,7 +97,7 @@ class CalendarTable:
         self._rewrite(combine(self.read_around(rows)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows, in place of all stored ones with the same keys. They are read three times, so cache them."""
+        """Add the rows, in place of all stored ones with the same keys. They are read three times."""
         self.merge(rows, lambda stored: rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")))
 
     def compact(self, since: datetime | None = None) -> None:

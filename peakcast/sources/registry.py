@@ -62,6 +62,10 @@ class ModelRegistry:
             return small_frame(self._spark, [], MODEL_TREES)
         return self._spark.read.schema(MODEL_TREES).option("recursiveFileLookup", True).parquet(self._trees_path)
 
+    def run_dir(self, run_id: str) -> str:
+        """The folder for the records of a training run."""
+        return f"{self.root}/runs/{run_id}"
+
     def production(self) -> ModelVersion | None:
         """The model that forecasts are made with, if there is one."""
         return self.highest(lists_alias(PRODUCTION))

@@ -18,9 +18,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A feature table, whether flat or in year and month folders; in that case it also has those columns."""
     return spark.read.schema(FEATURE_ROWS).parquet(path)
-
-
-def written(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows to a new Parquet folder, and return them as read from there."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

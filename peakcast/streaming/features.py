@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.features import complete_features, features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK, keep_newest
-from peakcast.session import persisted
+from peakcast.session import materialized
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.snapshot import Snapshot
 from peakcast.spec import FLUX, HORIZON
@@ -35,8 +35,8 @@ def stream_features(spark: SparkSession, inbox: Inbox, offline: str) -> Streamin
     def publish(batch: FeedBatch) -> None:
         revisable = F.coalesce(F.col("time") > F.col("newest_before") - F.lit(_REVISABLE), F.lit(True))
         rows = complete_features(batch.updated, _WITH_PROGRESS).where(revisable).drop("newest_before")
-        with persisted(rows):
-            table.upsert(rows, ["sensor_id", "time"])
+        with materialized(rows) as changed:
+            table.upsert(changed, ["sensor_id", "time"])
 
     return follow_feed(spark, inbox, lambda readings: readings.where(within_last(_REVISABLE + RAW_LOOKBACK)), publish)
 

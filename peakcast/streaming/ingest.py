@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.feed import inspect_payloads, minute_readings, payload_records, rejected_payloads
 from peakcast.schemas import PAYLOADS, REJECTED_PAYLOADS
-from peakcast.session import persisted
+from peakcast.session import materialized, persisted
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.streaming.inbox import Inbox
@@ -29,7 +29,7 @@ def stream_payloads(spark: SparkSession, inbox: Inbox, output: str) -> Streaming
     quarantine = BatchLog(spark, f"{output}/quarantine", REJECTED_PAYLOADS)
 
     def handle(payloads: DataFrame, number: int) -> None:
-        with persisted(inspect_payloads(payloads)) as inspected, persisted(_minutes(inspected)) as minutes:
+        with persisted(inspect_payloads(payloads)) as inspected, materialized(_minutes(inspected)) as minutes:
             quarantine.write(rejected_payloads(inspected), number)
             table.merge(minutes, lambda stored: _add_once(stored, minutes, number))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.operators.quality import uncovered_stretches
-from peakcast.session import persisted
+from peakcast.session import materialized
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.snapshot import Snapshot
 from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed
@@ -47,7 +47,7 @@ class GapTable:
         return settled.drop("batch").unionByName(self._open.read())
 
     def update(self, batch: FeedBatch) -> None:
-        with persisted(uncovered_stretches(batch.readings, keys=("sensor_id", "newest"))) as holes:
+        with materialized(uncovered_stretches(batch.readings, keys=("sensor_id", "newest"))) as holes:
             self._settled.write(holes.where(_is_settled()), batch.number)
             self._open.write(holes.where(~_is_settled()).drop("newest"), batch.number)
 
