@@ -45,7 +45,7 @@ class Files:
 
 
 class OwnFolder(Files):
-    """A new folder with a unique name. Such folders are the only thing that the library ever removes."""
+    """A new folder with a unique name, and so the only kind of path that is safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, parent)

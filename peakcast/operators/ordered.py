@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakcast.session import checkpointed
+from peakcast.scratch import checkpointed
 
 _BEFORE = (Window.unboundedPreceding, -1)
 

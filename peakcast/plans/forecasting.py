@@ -8,7 +8,8 @@ from peakcast.models.scoring import with_board_texts, with_forecast
 from peakcast.operators.requests import validate_requests
 from peakcast.plans.incremental import update_stores
 from peakcast.schemas import FORECAST, FORECAST_COLUMNS, REJECTED_REQUESTS
-from peakcast.session import materialized, spread
+from peakcast.scratch import materialized
+from peakcast.session import spread
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.raw import read_requests
 from peakcast.sources.registry import ModelRegistry

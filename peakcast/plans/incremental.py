@@ -18,7 +18,8 @@ from peakcast.operators.calendar import time_slice
 from peakcast.operators.features import complete_features, newest_features
 from peakcast.operators.feed import minute_readings, rejected_records
 from peakcast.schemas import REJECTED_RECORDS
-from peakcast.session import checkpointed, side_by_side
+from peakcast.scratch import checkpointed
+from peakcast.session import side_by_side
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable, Progress
 from peakcast.sources.raw import read_archive, read_feed

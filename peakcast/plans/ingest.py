@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from peakcast.files import require_locations, run_name
 from peakcast.operators.feed import inspect_payloads, payload_records, rejected_payloads
 from peakcast.schemas import FEED_RECORD, PAYLOADS, REJECTED_PAYLOADS
-from peakcast.session import persisted, spread
+from peakcast.scratch import persisted
+from peakcast.session import spread
 from peakcast.sources.batch_log import BatchLog
 
 _RECORD = f"payload_id bigint, record_no int, sensor_id bigint, {FEED_RECORD}"

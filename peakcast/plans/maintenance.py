@@ -9,7 +9,7 @@ from peakcast.files import require_locations
 from peakcast.operators.calendar import MONTHS
 from peakcast.operators.increments import latest_rows
 from peakcast.schemas import FEATURE_COLUMNS
-from peakcast.session import checkpointed
+from peakcast.scratch import checkpointed
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.snapshot import Snapshot
 from peakcast.sources.tables import read_features

@@ -83,7 +83,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = _stored(spark, data_dir)
     holdout, batches = Holdout.of(stored), ModelRegistry(spark, data_dir).in_batches()
     scores = (scoring.score_on_holdout(spread(stored), holdout, versions) for versions in batches)
-    return reduce(DataFrame.unionByName, scores, scoring.score_on_holdout(stored.limit(0), holdout, []))
+    return reduce(DataFrame.unionByName, scores)
 
 
 def promote_challenger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakcast.session import workspace
+from peakcast.scratch import workspace
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.registry import ModelRegistry
 from peakcast.sources.snapshot import Snapshot
@@ -31,7 +31,7 @@ class Sandbox:
     def copy_offline(self) -> CalendarTable:
         """``stored_features``, laid out in year and month folders."""
         store = CalendarTable(self._spark, self.path("offline"))
-        store.overwrite(self.table("stored_features"))
+        store.replace(self.table("stored_features"))
         return store
 
     def copy_online(self) -> Snapshot:

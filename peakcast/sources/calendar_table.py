@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from peakcast.files import Files, OwnFolder, checked_name, name_of, parent_of
 from peakcast.operators.calendar import MONTHS, period_number, time_slice, with_calendar
 from peakcast.schemas import FEATURE_ROWS
+from peakcast.session import small_frame
 
 _STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
-_REWRITE = "rewrite"
+
+# A staged folder's name starts with its kind: new content for some folders or for the table, or a batch to add.
+_REWRITE, _REPLACE, _BATCH = "rewrite", "replace", "batch"
 
 # Called before each file of a batch is published, with the number of files that are not yet.
 Progress = Callable[[int], None]
@@ -26,7 +29,7 @@ class CalendarTable:
 
     Args:
         schema: The columns of a row, without the folder columns. Files are sorted by the first column and the time.
-        folders: ``MONTHS``, or ``DAYS`` for a table whose recent rows are rewritten often.
+        parts: The folder columns: ``MONTHS``, or ``DAYS`` for a table whose recent rows are rewritten often.
         time: The column that decides a row's folder.
     """
 
@@ -35,13 +38,13 @@ class CalendarTable:
         spark: SparkSession,
         root: str,
         schema: str = FEATURE_ROWS,
-        folders: Sequence[str] = MONTHS,
+        parts: Sequence[str] = MONTHS,
         time: str = "time",
     ) -> None:
         self.root = root.rstrip("/")
         self._spark = spark
-        self._schema = ", ".join([schema, *(f"{part} int" for part in folders)])
-        self._folders = folders
+        self._schema = schema
+        self._parts = parts
         self._time = time
         self._files = Files(spark, root)
         names = map(name_of, self._files.glob(f"{self.root}/*"))
@@ -58,10 +61,11 @@ class CalendarTable:
         return time_slice(self._scan(self.root), start, end, self._time)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, without folder columns, of just the folders that ``rows`` would go to."""
-        period = period_number(self._folders)
-        touched = with_calendar(rows, self._folders, self._time).select(period).distinct().collect()
-        return self.read().where(period.isin([number for (number,) in touched])).drop(*self._folders)
+        """The stored rows, without folder columns, of the folders that ``rows`` would go to. No others are listed."""
+        touched = with_calendar(rows, self._parts, self._time).select(*self._parts).distinct().collect()
+        paths = ("/".join([self.root, *(f"{part}={period[part]}" for part in self._parts)]) for period in touched)
+        existing = [path for path in paths if self._files.exists(path)]
+        return self._spark.read.schema(self._schema).parquet(*existing) if existing else self._no_rows()
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended under the name ``batch``."""
@@ -69,12 +73,15 @@ class CalendarTable:
 
     def has_batch(self, batch: str) -> bool:
         """Whether any rows were appended under the name ``batch``. A rewrite of their folder forgets the name."""
-        return bool(self._files.glob(f"{self._any_folder(self.root)}/{_batch_prefix(batch)}-*"))
+        return bool(self._list(self.root, f"{_batch_prefix(batch)}-*"))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole content of the table. A new table has nothing to protect and is written directly."""
         self.finish_pending()
-        self._writer(self._laid_out(rows)).mode("overwrite").option("partitionOverwriteMode", "static").save(self.root)
+        if self._list(self.root):
+            self._rewrite(rows, _REPLACE)
+        else:
+            self._writer(self._laid_out(rows)).mode("append").save(self.root)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as new files named after ``batch``. Files that are already there are not touched."""
@@ -103,20 +110,20 @@ class CalendarTable:
     def compact(self, since: datetime | None = None) -> None:
         """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on."""
         self.finish_pending()
-        recent = period_number(self._folders) >= period_number(self._folders, since or datetime.min)
+        recent = period_number(self._parts) >= period_number(self._parts, since or datetime.min)
         self._rewrite(self.read().where(recent).distinct())
 
     def finish_pending(self) -> None:
         """Publish what a stopped job had marked ready."""
         for marker in self._files.glob(f"{self.root}/{_STAGED}/*/{_READY}"):
             staged = parent_of(marker)
-            if not name_of(staged).startswith(_REWRITE):
+            if name_of(staged).startswith(_BATCH):
                 self._move_in(staged)
-            elif not self._files.exists(f"{staged}/{_PUBLISHED}"):
+            else:
                 self._swap_in(staged)
 
-    def _rewrite(self, rows: DataFrame) -> None:
-        staged = self._stage(rows, _REWRITE)
+    def _rewrite(self, rows: DataFrame, kind: str = _REWRITE) -> None:
+        staged = self._stage(rows, kind)
         self._files.touch(f"{staged.path}/{_READY}")
         self._swap_in(staged.path)
         staged.remove()
@@ -132,31 +139,40 @@ class CalendarTable:
 
     def _move_in(self, staged: str, progress: Progress | None = None) -> None:
         prefix = name_of(staged).partition("-")[0]
-        sources = self._files.glob(f"{self._any_folder(staged)}/*.parquet")
-        for moved, source in enumerate(sources):
+        files = self._list(staged, "*.parquet")
+        for moved, file in enumerate(files):
             if progress:
-                progress(len(sources) - moved)
-            *folders, file_name = source.split("/")[-len(self._folders) - 1 :]
-            self._files.move(source, "/".join([self.root, *folders, f"{prefix}-{file_name}"]))
+                progress(len(files) - moved)
+            self._files.move(f"{staged}/{file}", f"{self.root}/{parent_of(file)}/{prefix}-{name_of(file)}")
 
     def _swap_in(self, staged: str) -> None:
         self._writer(self._scan(staged)).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.root)
-        self._files.touch(f"{staged}/{_PUBLISHED}")
+        if name_of(staged).startswith(_REPLACE):
+            for stale in set(self._list(self.root)) - set(self._list(staged)):
+                self._no_rows().write.mode("overwrite").parquet(f"{self.root}/{stale}")
+        # The mark goes before the staged files do, so that half of them can never be published as the whole.
+        self._files.move(f"{staged}/{_READY}", f"{staged}/{_PUBLISHED}")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
-        placed = with_calendar(rows, self._folders, self._time).hint("rebalance", *self._folders)
-        return placed.sortWithinPartitions(*self._folders, rows.columns[0], self._time)
+        placed = with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts)
+        return placed.sortWithinPartitions(*self._parts, rows.columns[0], self._time)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self._folders)
+        return rows.write.format("parquet").partitionBy(*self._parts)
 
     def _scan(self, path: str, **options: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).options(**options).parquet(path)
+        schema = ", ".join([self._schema, *(f"{part} int" for part in self._parts)])
+        return self._spark.read.schema(schema).options(**options).parquet(path)
+
+    def _no_rows(self) -> DataFrame:
+        return small_frame(self._spark, [], self._schema)
 
-    def _any_folder(self, root: str) -> str:
-        return "/".join([root, *(f"{part}=*" for part in self._folders)])
+    def _list(self, root: str, *file_pattern: str) -> list[str]:
+        """The folders under ``root``, or the files in them that match a pattern, as relative paths."""
+        levels = [*(f"{part}=*" for part in self._parts), *file_pattern]
+        return ["/".join(path.split("/")[-len(levels) :]) for path in self._files.glob("/".join([root, *levels]))]
 
 
 def _batch_prefix(batch: str) -> str:
-    return f"batch_{checked_name(batch)}"
+    return f"{_BATCH}_{checked_name(batch)}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peakcast.files import Files
 from peakcast.functions.times import time_literal
 from peakcast.models.forecaster import Forecaster
+from peakcast.models.params import MAX_ROUNDS
 from peakcast.models.trees import Node
 from peakcast.schemas import MODEL_TREES, MODEL_VERSIONS
 from peakcast.session import small_frame
@@ -55,9 +56,11 @@ class ModelRegistry:
         self._loaded: dict[int, ModelVersion] = {}
 
     def versions(self) -> DataFrame:
+        """The table of ``schemas.MODEL_VERSIONS``."""
         return self._versions.read()
 
     def trees(self) -> DataFrame:
+        """The table of ``schemas.MODEL_TREES``."""
         if not Files(self._spark, self._trees_path).exists(self._trees_path):
             return small_frame(self._spark, [], MODEL_TREES)
         return self._spark.read.schema(MODEL_TREES).option("recursiveFileLookup", True).parquet(self._trees_path)
@@ -95,14 +98,13 @@ class ModelRegistry:
         self._loaded = {row.model_version: loaded[row.model_version] for row in rows}
         return list(self._loaded.values())
 
-    def in_batches(self, among: Column | None = None, size: int = 16) -> Iterator[list[ModelVersion]]:
-        """All versions whose rows meet a condition, a bounded number at a time."""
-        remaining = among = F.lit(True) if among is None else among
-        while batch := self.load(remaining, size):
+    def in_batches(self, size: int = MAX_LOADED_TREES // MAX_ROUNDS) -> Iterator[list[ModelVersion]]:
+        """All versions, as many at a time as can be loaded."""
+        batch = self.load(count=size)
+        yield batch
+        while len(batch) == size:
+            batch = self.load(F.col("model_version") < batch[-1].version, size)
             yield batch
-            if len(batch) < size:
-                return
-            remaining = among & (F.col("model_version") < batch[-1].version)
 
     def register(
         self,

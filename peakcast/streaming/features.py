@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.features import complete_features, features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK, keep_newest
-from peakcast.session import materialized
+from peakcast.scratch import materialized
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.snapshot import Snapshot
 from peakcast.spec import FLUX, HORIZON
@@ -25,7 +25,7 @@ _WITH_PROGRESS = replace(FLUX, keys=("sensor_id", "newest_before"))
 
 def streamed_features(spark: SparkSession, offline: str) -> CalendarTable:
     """The table that ``stream_features`` keeps. Its months have day folders, so a batch rewrites only a few days."""
-    return CalendarTable(spark, offline, folders=DAYS)
+    return CalendarTable(spark, offline, parts=DAYS)
 
 
 def stream_features(spark: SparkSession, inbox: Inbox, offline: str) -> StreamingQuery:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peakcast.files import require_locations
 from peakcast.functions.times import slot_of
 from peakcast.models.scoring import answer_as_of_receipt, with_forecast
 from peakcast.operators.calendar import DAYS
@@ -46,6 +47,7 @@ def read_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 def stream_alerts(spark: SparkSession, inbox: Inbox, registry: str, output: str) -> StreamingQuery:
     """Forecast whenever a pull brings a sensor a newer minute, from exactly what had been fetched by then."""
+    require_locations(spark, inputs={"registry": registry}, outputs={"output": output})
     models, alerts = ModelRegistry(spark, registry), alert_log(spark, output)
 
     def publish(batch: FeedBatch) -> None:
@@ -66,6 +68,7 @@ def stream_requests(spark: SparkSession, inbox: Inbox, registry: str, output: st
     Copies of a request share its time, so they are recognised in the answers of that day. No state has to grow with
     the number of requests ever seen.
     """
+    require_locations(spark, inputs={"registry": registry}, outputs={"output": output})
     models, answers = ModelRegistry(spark, registry), request_answers(spark, output).create()
 
     def handle(requests: DataFrame, number: int) -> None:

@@ -18,20 +18,22 @@ class Inbox:
 
     Attributes:
         checkpoint: A shared folder of the stream's own. A stream that is started on it again resumes there.
+            Outputs remember its batch numbers, so a new checkpoint needs a new output location.
         interval: Time between micro-batches, such as "1 minute". Without one, the stream stops once it has caught up.
-        max_batch_size: Upper bound on the input of one micro-batch, so that a backlog is worked off in steps.
+        max_batch_size: Most bytes in one micro-batch, so that a backlog is worked off in steps.
     """
 
     path: str
     checkpoint: str
     file_format: str = "parquet"
     interval: str | None = None
-    max_batch_size: int = 64 * 2**30
+    max_batch_size: int | None = 64 * 2**30
 
     def follow(self, spark: SparkSession, schema: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch and its number. After a failure, the last call is repeated."""
         require_locations(spark, inputs={"inbox": self.path}, outputs={"checkpoint": self.checkpoint})
-        options = READ_OPTIONS[self.file_format] | {"maxBytesPerTrigger": self.max_batch_size}
+        limit = {"maxBytesPerTrigger": self.max_batch_size} if self.max_batch_size else {}
+        options = READ_OPTIONS[self.file_format] | limit
         stream = spark.readStream.schema(schema).options(**options).format(self.file_format).load(self.path)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.checkpoint}/progress")
@@ -49,7 +51,8 @@ def replay(
     shares = [delivery / deliveries for delivery in range(1, deliveries + 1)]
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
     delivery = sum(((F.col(arrival) > time_literal(end)).cast("int") for end in ends[:-1]), F.lit(0))
-    inbox = Inbox(f"{folder}/inbox", f"{folder}/checkpoint")
+    # The files of one delivery are in no order, so they must make up one batch.
+    inbox = Inbox(f"{folder}/inbox", f"{folder}/checkpoint", max_batch_size=None)
     waiting = Deliveries(rows, delivery, inbox.path)
     for number in range(deliveries):
         waiting.deliver(number)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.feed import inspect_payloads, minute_readings, payload_records, rejected_payloads
 from peakcast.schemas import PAYLOADS, REJECTED_PAYLOADS
-from peakcast.session import materialized, persisted
+from peakcast.scratch import materialized, persisted
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.streaming.inbox import Inbox

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.operators.quality import uncovered_stretches
-from peakcast.session import materialized
+from peakcast.scratch import materialized
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.snapshot import Snapshot
 from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed

@@ -37,17 +37,23 @@ def failing(rows):
 @pytest.fixture
 def store(spark, tmp_path):
     table = CalendarTable(spark, f"{tmp_path}/offline")
-    table.overwrite(features(spark, (1, DECEMBER), (1, JANUARY), (1, JANUARY), (2, JANUARY), (1, FEBRUARY)))
+    table.replace(features(spark, (1, DECEMBER), (1, JANUARY), (1, JANUARY), (2, JANUARY), (1, FEBRUARY)))
     return table
 
 
 def test_a_second_write_replaces_the_first(spark, store):
     folders = {str(file.parent.relative_to(store.root)) for file in data_files(store.root)}
     assert folders == {"year=2023/month=12", "year=2024/month=1", "year=2024/month=2"}
-    store.overwrite(features(spark, (3, JANUARY)))
+    store.replace(features(spark, (3, JANUARY)))
     assert content(store.read()) == [(3, JANUARY, 1.0)]
 
 
+def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store):
+    with pytest.raises(Exception, match="lost"):
+        store.replace(failing(features(spark, (3, JANUARY))))
+    assert store.read().count() == 5
+
+
 def test_a_folder_with_other_content_is_never_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for location in (tmp_path, tmp_path / "notes.txt"):
