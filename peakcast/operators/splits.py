@@ -1,6 +1,6 @@
 """Cutting the feature table by time, so that no model is trained on the future.
 
-A label looks one horizon ahead, so training always ends a horizon before the rows that judge it. Cut times are
+A label looks one horizon ahead, so training always ends a horizon before the rows that test it. Cut times are
 worked out from the table's first and last time and used as constants, which lets the scan skip the other rows.
 """
 

@@ -77,7 +77,7 @@ def follow_feed(
 
 
 def advance(kept: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The next state: kept and newly arrived readings, judged for lateness.
+    """The next state: kept and newly arrived readings, checked for lateness.
 
     The newest minute so far is a running maximum in arrival order. It is taken within segments of bounded size, and
     carried between them in a table with one row per segment. Kept readings have no segment, which sorts them first.

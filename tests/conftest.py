@@ -8,6 +8,8 @@ import os
 import pytest
 
 from peakcast.session import build_session
+from tests import fleet
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -26,6 +28,18 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def fleet_tables(spark, tmp_path_factory) -> str:
+    rows = {"stored_features": fleet.stored_rows(), "flux_archive": fleet.archive_records()}
+    return write_tables(tmp_path_factory.mktemp("fleet"), model_registry=fleet.VERSIONS, **rows)
+
+
+@pytest.fixture(scope="session", params=["fleet_tables", "sample_tables"])
+def tables(request) -> str:
+    """The made-up fleet, and then the sample tables."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -10,7 +10,7 @@ import pytest
 from peakcast.operators import compare, quality, statistics
 from peakcast.operators.ordered import with_previous, with_totals_below
 from peakcast.queries import datasets
-from peakcast.queries.datasets_sql import TRAINING_MATRIX
+from peakcast.queries.shared_sql import HOLDOUT_CTES
 from peakcast.spec import FEATURES
 from tests.support import frame, minute, run_sql, tuples
 
@@ -77,20 +77,29 @@ def test_approximate_quartiles_keep_their_rank_error(spark):
             assert_near_quantile(ordered, value, share, 0.01)
 
 
-def test_monthly_quartiles_cover_every_stored_value(spark, small_tables):
-    report = datasets.describe_features_approx(spark, small_tables).collect()
-    stored = run_sql("SELECT * FROM stored_features", small_tables)
-    assert sum(row.value_count for row in report) == 12 * stored.num_rows
-    assert all(row.min_value <= row.q25 <= row.q50 <= row.q75 <= row.max_value for row in report)
+def finite_in_order(values) -> np.ndarray:
+    return np.sort(values[np.isfinite(values)].to_numpy())
 
 
-def test_cut_points_divide_the_train_rows_evenly(spark, sample_tables):
-    train = run_sql(f"SELECT features FROM ({TRAINING_MATRIX}) WHERE split_name = 'train'", sample_tables)
-    columns = dict(zip(FEATURES, np.sort(np.array(train["features"].to_pylist()).T), strict=True))
-    cuts = datasets.feature_quantile_bins(spark, sample_tables).collect()
+def test_monthly_quartiles_describe_their_month(spark, tables):
+    months = run_sql("SELECT *, year(time) AS year, month(time) AS month FROM stored_features", tables).to_pandas()
+    months = dict(list(months.groupby(["year", "month"])))
+    report = datasets.describe_features_approx(spark, tables).collect()
+    assert len(report) == 12 * len(months)
+    for row in report:
+        ordered = finite_in_order(months[row.year, row.month][row.column_name])
+        assert (row.value_count, row.min_value, row.max_value) == (len(ordered), ordered[0], ordered[-1])
+        for name, share in statistics.QUARTILES.items():
+            assert_near_quantile(ordered, row[name], share, 0.01)
+
+
+def test_cut_points_divide_the_train_rows_evenly(spark, tables):
+    train = run_sql(f"WITH {HOLDOUT_CTES} SELECT * FROM split WHERE split_name = 'train'", tables).to_pandas()
+    columns = {name: finite_in_order(train[name]) for name in FEATURES}
+    cuts = datasets.feature_quantile_bins(spark, tables).collect()
     assert {(cut.feature, cut.cut_no) for cut in cuts} == {(name, n) for name in FEATURES for n in range(1, 256)}
     for cut in cuts:
-        assert cut.cut_value in columns[cut.feature] and cut.value_count == train.num_rows
+        assert cut.cut_value in columns[cut.feature] and cut.value_count == len(columns[cut.feature])
         assert_near_quantile(columns[cut.feature], cut.cut_value, cut.cut_no / 256, 0.001)
 
 
