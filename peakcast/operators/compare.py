@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peakcast.operators.joins import join_per_key
+
 
 def multiset_diff(sides: dict[str, DataFrame]) -> DataFrame:
     """The distinct rows that two named tables hold unequally often: the ``side`` with more, and its ``surplus``."""
@@ -24,7 +26,7 @@ def within_shared_period(sides: dict[str, DataFrame], keys: Sequence[str]) -> di
     )
     periods = left.join(right, list(keys))
     shared = F.col("time").between(F.greatest("_first_0", "_first_1"), F.least("_last_0", "_last_1"))
-    return {name: side.join(periods, list(keys)).where(shared).select(*side.columns) for name, side in sides.items()}
+    return {name: join_per_key(side, periods, keys).where(shared).select(side.columns) for name, side in sides.items()}
 
 
 def keyed_diff(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from peakcast.functions.times import time_of
 from peakcast.operators import grid
 from peakcast.operators.grid import CHUNK, PREVIOUS, RECORD_COUNT, SLOT, VALID_COUNT, VALUE, WAS_FILLED
+from peakcast.operators.joins import join_per_key
 from peakcast.operators.trailing import FinalWindow, TrailingWindow
 from peakcast.spec import FLUX, FeatureSpec
 
@@ -94,7 +95,10 @@ def newest_features(readings: DataFrame, spec: FeatureSpec = FLUX) -> DataFrame:
     """
     out_of_reach = F.max(spec.time) - F.lit((spec.raw_lookback + 1) * spec.step)
     limits = readings.groupBy(*spec.keys).agg(out_of_reach.alias("_limit"))
-    limited = readings.join(limits, list(spec.keys)) if spec.keys else readings.withColumn("_limit", limits.scalar())
+    if spec.keys:
+        limited = join_per_key(readings, limits, spec.keys)
+    else:
+        limited = readings.withColumn("_limit", limits.scalar())
     return features_at_end(limited.where(F.col(spec.time) > F.col("_limit")), spec)
 
 

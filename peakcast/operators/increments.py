@@ -1,8 +1,6 @@
 """Relating feed readings to what the offline table already holds.
 
-A sensor's *mark* is its latest stored time. Readings after the mark are *new*; without a mark, all are. Tables with
-one row per sensor grow with the fleet, so they are joined without a hint: adaptive execution broadcasts them while
-they are small, and splits the partition of a busy sensor when they aren't.
+A sensor's *mark* is its latest stored time. Readings after the mark are *new*; without a mark, all are.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +8,7 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.times import batch_label, floor_time, minutes_between, slot_of, whole_quotient
 from peakcast.functions.values import finite
+from peakcast.operators.joins import join_per_key
 from peakcast.spec import FLUX
 
 LOOKBACK = FLUX.lookback * FLUX.step
@@ -30,7 +29,7 @@ def minute_peaks(readings: DataFrame) -> DataFrame:
 
 def new_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
     """The new ones among minute readings, with their sensor's ``mark``."""
-    return after_mark(readings.join(marks(stored), "sensor_id", "left"))
+    return after_mark(join_per_key(readings, marks(stored), FLUX.keys, "left"))
 
 
 def after_mark(rows: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def first_new_times(new: DataFrame) -> DataFrame:
 
 def history_context(stored: DataFrame, starts: DataFrame) -> DataFrame:
     """The stored flux within the look-back of each sensor's ``first_new_time``, repeats included."""
-    history = stored.select(*_READING).join(starts, "sensor_id")
+    history = join_per_key(stored.select(*_READING), starts, FLUX.keys)
     return history.where(F.col("time") >= F.col("first_new_time") - F.lit(LOOKBACK))
 
 
@@ -63,8 +62,9 @@ def with_raw_history(readings: DataFrame, stored_marks: DataFrame, observations:
     too far before the mark to affect a minute after it is left out.
     """
     sensors = stored_marks.join(readings.select("sensor_id").distinct(), "sensor_id", "left_semi")
-    history = observations.join(sensors, "sensor_id").where(F.col("time") <= F.col("mark"))
-    pool = readings.select(*_READING).join(stored_marks, "sensor_id", "left").union(history.select(*_READING, "mark"))
+    history = join_per_key(observations, sensors, FLUX.keys).where(F.col("time") <= F.col("mark"))
+    marked = join_per_key(readings.select(*_READING), stored_marks, FLUX.keys, "left")
+    pool = marked.union(history.select(*_READING, "mark"))
     in_reach = F.col("time") >= floor_time(F.col("mark")) - F.lit(RAW_LOOKBACK)
     return pool.where(F.col("mark").isNull() | in_reach).drop("mark")
 

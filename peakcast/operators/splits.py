@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.times import floor_time, time_literal
 from peakcast.functions.values import is_finite
+from peakcast.operators.joins import join_per_key
 from peakcast.session import small_frame
 from peakcast.spec import FEATURES, HORIZON, LABEL, MINUTE
 
@@ -76,7 +77,8 @@ def split_each_series(
 ) -> DataFrame:
     """Like ``Holdout.train_and_test``, but each series holds out the end of its own span."""
     starts = rows.groupBy(*keys).agg(_test_start(fraction).alias("_test_start"))
-    assigned = rows.join(starts, list(keys), "left").withColumn("split_name", _split_name(F.col("_test_start"), gap))
+    split_name = _split_name(F.col("_test_start"), gap)
+    assigned = join_per_key(rows, starts, keys, "left").withColumn("split_name", split_name)
     return assigned.where(F.col("split_name") != "gap").drop("_test_start")
 
 

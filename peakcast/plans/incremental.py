@@ -17,6 +17,7 @@ from peakcast.operators.archive import mask_flagged
 from peakcast.operators.calendar import time_slice
 from peakcast.operators.features import complete_features, newest_features
 from peakcast.operators.feed import minute_readings, rejected_records
+from peakcast.operators.joins import join_per_key
 from peakcast.schemas import REJECTED_RECORDS
 from peakcast.scratch import checkpointed
 from peakcast.session import side_by_side
@@ -68,7 +69,7 @@ class Increment:
     def _new(self, rows: DataFrame) -> DataFrame:
         if self.marks is None:
             return rows
-        return increments.after_mark(rows.join(self.marks, "sensor_id", "left")).drop("mark")
+        return increments.after_mark(join_per_key(rows, self.marks, FLUX.keys, "left")).drop("mark")
 
 
 def update_stores(

@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from peakcast.files import Files, OwnFolder, checked_name, name_of, parent_of
 from peakcast.operators.calendar import MONTHS, period_number, time_slice, with_calendar
 from peakcast.schemas import FEATURE_ROWS
+from peakcast.scratch import checkpointed
 from peakcast.session import small_frame
 
 _STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
@@ -20,6 +22,8 @@ _STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
 # A staged folder's name starts with its kind: new content for some folders or for the table, or a batch to add.
 _REWRITE, _REPLACE, _BATCH = "rewrite", "replace", "batch"
 
+_COMPACTED_FILE_BYTES = 100 * 2**20
+
 # Called before each file of a batch is published, with the number of files that are not yet.
 Progress = Callable[[int], None]
 
@@ -79,7 +83,7 @@ class CalendarTable:
         """Make the rows the whole content of the table. A new table has nothing to protect and is written directly."""
         self.finish_pending()
         if self._list(self.root):
-            self._rewrite(rows, _REPLACE)
+            self._rewrite(self._laid_out(rows), _REPLACE)
         else:
             self._writer(self._laid_out(rows)).mode("append").save(self.root)
 
@@ -89,7 +93,7 @@ class CalendarTable:
 
     def stage_batch(self, rows: DataFrame, batch: str) -> OwnFolder:
         """The first half of ``append``, which does the writing. It has no effect on the table."""
-        return self._stage(rows, _batch_prefix(batch))
+        return self._stage(self._laid_out(rows), _batch_prefix(batch))
 
     def commit_batch(self, staged: OwnFolder, progress: Progress | None = None) -> None:
         """The second half of ``append``, which only moves files."""
@@ -101,17 +105,30 @@ class CalendarTable:
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the folders that ``rows`` touch with what ``combine`` makes of the rows stored there."""
         self.finish_pending()
-        self._rewrite(combine(self.read_around(rows)))
+        self._rewrite(self._laid_out(combine(self.read_around(rows))))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows, in place of all stored ones with the same keys. They are read three times."""
         self.merge(rows, lambda stored: rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")))
 
     def compact(self, since: datetime | None = None) -> None:
-        """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on."""
+        """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on.
+
+        No folder ends up with more files than it had.
+        """
         self.finish_pending()
         recent = period_number(self._parts) >= period_number(self._parts, since or datetime.min)
-        self._rewrite(self.read().where(recent).distinct())
+        rows = self.read().where(recent)
+        files = rows.select(*self._parts, "_metadata.file_path", "_metadata.file_size").distinct()
+        needed = F.least(F.count("*"), F.ceil(F.sum("file_size") / _COMPACTED_FILE_BYTES))
+        targets = checkpointed(files.groupBy(*self._parts).agg(needed.alias("_files")))
+        (file_count,) = targets.agg(F.sum("_files")).collect()[0]
+        if not file_count:
+            return
+        # The targets have one row per folder, so the calendar bounds them. A day of a series stays in one file.
+        placed = rows.distinct().join(F.broadcast(targets), list(self._parts))
+        file_number = F.pmod(F.xxhash64(rows.columns[0], F.dayofmonth(self._time)), "_files")
+        self._rewrite(self._sorted(placed.repartition(file_count, *self._parts, file_number).select(rows.columns)))
 
     def finish_pending(self) -> None:
         """Publish what a stopped job had marked ready."""
@@ -131,7 +148,7 @@ class CalendarTable:
     def _stage(self, rows: DataFrame, prefix: str) -> OwnFolder:
         staged = OwnFolder(self._spark, f"{self.root}/{_STAGED}", prefix)
         try:
-            self._writer(self._laid_out(rows)).save(staged.path)
+            self._writer(rows).save(staged.path)
         except Exception:
             staged.remove()
             raise
@@ -155,8 +172,10 @@ class CalendarTable:
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
-        placed = with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts)
-        return placed.sortWithinPartitions(*self._parts, rows.columns[0], self._time)
+        return self._sorted(with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts))
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self._parts, rows.columns[0], self._time)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self._parts)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peakcast.operators.joins import join_per_key
 from peakcast.operators.quality import uncovered_stretches
 from peakcast.scratch import materialized
 from peakcast.sources.batch_log import BatchLog
@@ -65,4 +66,5 @@ def _since_last_settled_value(minutes: DataFrame) -> DataFrame:
     """The first open hole starts at the last settled value. Dropping all before it lets no hole settle twice."""
     settled_values = minutes.where(_is_settled() & F.col("xrsb_flux").isNotNull())
     anchors = settled_values.groupBy("sensor_id").agg(F.max("time").alias("anchor"))
-    return minutes.join(anchors, "sensor_id", "left").where(~_is_settled() | (F.col("time") == F.col("anchor")))
+    anchored = join_per_key(minutes, anchors, ["sensor_id"], "left")
+    return anchored.where(~_is_settled() | (F.col("time") == F.col("anchor")))

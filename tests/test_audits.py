@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 
 from peakcast.operators import compare, quality, statistics
+from peakcast.operators.joins import join_per_key
 from peakcast.operators.ordered import with_previous, with_totals_below
 from peakcast.queries import datasets
 from peakcast.queries.shared_sql import HOLDOUT_CTES
 from peakcast.spec import FEATURES
-from tests.support import frame, minute, run_sql, tuples
+from tests.support import frame, minute, plan_of, run_sql, tuples
 
 TIMES = "record_id bigint, sensor_id bigint, time timestamp_ntz"
 
@@ -49,6 +50,18 @@ def test_running_totals_continue_across_partitions(spark):
     assert tuples(totals) == [(n, sum(range(group[0], n)), sum(group)) for group in groups for n in group]
 
 
+def test_a_busy_key_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    rows = session.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    totals = join_per_key(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "count").sum("id")
+    assert tuples(totals)[0] == (-1, 10_000, sum(range(0, 30_000, 3)))
+    assert "skew=true" in plan_of(totals)
+
+
 def test_quartiles_are_values_at_the_nearest_position(spark):
     values = [1.0, 2.0, 2.0, 4.0, 8.0, 16.0, 32.0, math.nan, math.inf, None]
     rows = [(value, math.nan, 5.0 if value == 1 else None) for value in values]
