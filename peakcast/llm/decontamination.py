@@ -110,10 +110,14 @@ def _total(weights: Column) -> Column:
 
 
 def simhash(shingles: Column) -> Column:
-    """The fingerprint of an array of ``gram_hash`` and ``weight``: each bit is the weighted majority of the hashes'."""
+    """The fingerprint of an array of ``gram_hash`` and ``weight``: each bit is the sign of their weighted votes.
+
+    A vote is a signed 16-bit hash, a coordinate of a random hyperplane (Charikar 2002). Votes of just plus or minus one
+    would often tie in a text with few distinct shingles, and then the smallest change would flip the bit.
+    """
 
     def majority(bit: Column) -> Column:
-        votes = F.transform(shingles, lambda one: (2 * F.getbit(one["gram_hash"], bit) - 1) * one["weight"])
+        votes = F.transform(shingles, lambda one: F.shiftright(F.xxhash64(one["gram_hash"], bit), 48) * one["weight"])
         return (_total(votes) > 0).cast("bigint")
 
     bits = F.sequence(F.lit(_BITS - 1), F.lit(0))
