@@ -1,6 +1,6 @@
 """What tasks do with Arrow batches of texts: cut them to a bounded size, and view them as bytes or words."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +11,7 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
 
-def bounded_slices(values: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
+def _bounded_slices(values: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[slice]:
     """Consecutive slices of at most ``SLICE_BYTES``. A longer value is never cut, and gets a slice of its own."""
     ends = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())
     start = 0
@@ -22,9 +22,21 @@ def bounded_slices(values: pa.Array, max_rows: int = SLICE_ROWS) -> Iterator[sli
         start = stop
 
 
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_rows: int = SLICE_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """The rows in batches with a bounded number of bytes in ``column``. None is empty."""
+    return (pa.concat_batches([batch[rows]]) for batch in batches for rows in _bounded_slices(batch[column], max_rows))
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in bounded slices, with null as the empty text."""
-    return (texts[rows].fill_null("") for rows in bounded_slices(texts))
+    return (compacted(texts[rows]).fill_null("") for rows in _bounded_slices(texts))
+
+
+def compacted(values: pa.Array) -> pa.Array:
+    """A copy whose values start at the start of its buffers. Some of Arrow's string functions misread other arrays."""
+    return pa.concat_arrays([values])
 
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
@@ -62,7 +74,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space."""
-    parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    parts = pc.ascii_split_whitespace(pc.ascii_lower(compacted(texts)))
     words = parts.flatten()
     filled = pc.greater(pc.binary_length(words), 0)
     owners = owners_of(pc.list_value_length(parts).to_numpy())[filled.to_numpy(zero_copy_only=False)]

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import bounded_slices, flat_bytes, run_starts, text_slices
+from peakcast.llm.batches import bounded_batches, flat_bytes, run_starts, text_slices
 from peakcast.llm.frames import hash_fraction, summed_arrays
 from peakcast.scratch import materialized
 
@@ -161,7 +161,7 @@ def _normal_equations(
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+        for rows in bounded_batches(batches):
             kernel = basis.kernel(rows["text"])
             targets = pc.index_in(rows["lang"], pa.array(languages)).to_numpy()[:, None] == np.arange(len(languages))
             sums += kernel.T @ np.hstack((kernel, targets))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import bounded_slices
+from peakcast.llm.batches import bounded_batches
 from peakcast.llm.components import merge_roots
 from peakcast.llm.frames import Save
 from peakcast.operators.joins import join_per_key
@@ -102,14 +102,13 @@ def _connect_batches(test: PairTest, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[pa.RecordBatch] = []
-    for batch in batches:
-        for part in bounded_slices(batch["payload"], _SWEEP_ROWS):
-            rows = pa.concat_batches([*pending, batch[part]])
-            tiles = rows["tile"].to_numpy()
-            last_start = int(np.searchsorted(tiles, tiles[-1]))
-            if last_start:
-                yield rows[:last_start]
-            pending = [rows[last_start:]]
+    for batch in bounded_batches(batches, "payload", _SWEEP_ROWS):
+        rows = pa.concat_batches([*pending, batch])
+        tiles = rows["tile"].to_numpy()
+        last_start = int(np.searchsorted(tiles, tiles[-1]))
+        if last_start:
+            yield rows[:last_start]
+        pending = [rows[last_start:]]
     yield from pending
 
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import SLICE_BYTES, bounded_slices, flat_bytes, offsets_of, owners_of, run_starts, split_words
+from peakcast.llm.batches import SLICE_BYTES, bounded_batches, flat_bytes, offsets_of, owners_of, run_starts, split_words
 from peakcast.llm.components import connected_components
 from peakcast.llm.frames import Save, broadcast_if_small, document_key, join_on_key, scratch_tables
 from peakcast.llm.linking import spanning_links
@@ -105,7 +105,7 @@ def _classified(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _sketches(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+        for rows in bounded_batches(batches):
             sets = shingle_sets(rows["text"].fill_null(""), settings.shingle_words)
             yield pa.record_batch(
                 {

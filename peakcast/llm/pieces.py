@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from peakcast.llm.batches import SLICE_ROWS, WordCache, bounded_slices, cut_words, flat_bytes
+from peakcast.llm.batches import SLICE_ROWS, WordCache, bounded_batches, cut_words, flat_bytes
 
 
 class PieceCodec:
@@ -99,7 +99,7 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False, ch
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
-        for rows in (batch[part] for batch in batches for part in bounded_slices(batch["text"])):
+        for rows in bounded_batches(batches):
             codec = codec or PieceCodec(model)
             ids = codec.encode(rows["text"])
             codec.check(rows["text"][::check_every], ids[::check_every])

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakcast.files import Files
-from peakcast.llm.batches import bounded_slices, id_lists, offsets_of
+from peakcast.llm.batches import bounded_batches, id_lists, offsets_of
 from peakcast.llm.frames import task_location
 from peakcast.llm.simple8b import Packed, pack, unpack
 from peakcast.llm.tokenizing import TextEncoder
@@ -81,7 +81,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 def _write_shard(
     definition: str, location: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in bounded_slices(batch["text"]))
+    parts = bounded_batches(batches)
     if (first := next(parts, None)) is None:
         return
     encoder, shard = TextEncoder(definition), TaskContext.get().partitionId()

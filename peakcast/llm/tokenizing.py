@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from peakcast.llm.batches import WordCache, Words, cut_words, flat_bytes, offsets_of
+from peakcast.llm.batches import WordCache, Words, compacted, cut_words, flat_bytes, offsets_of
 
 _WORDS_PER_CALL = 256
 _OTHER, _LETTER, _PUNCTUATION, _SPACE = range(4)
@@ -64,7 +64,7 @@ class TextEncoder:
         return both.take(np.where(spell_one, len(texts) + np.cumsum(spell_one) - 1, np.arange(len(texts))))
 
     def _words(self, texts: pa.Array) -> Words:
-        data, lengths = flat_bytes(pc.ascii_lower(texts))
+        data, lengths = flat_bytes(pc.ascii_lower(compacted(texts)))
         kinds = self._kinds[data]
         before, kept = np.roll(kinds, 1), kinds != _SPACE
         starts = (before == _SPACE) | ((before == _LETTER) & (kinds == _PUNCTUATION))

@@ -21,7 +21,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import bounded_slices, owners_of
+from peakcast.llm.batches import bounded_batches, owners_of
 from peakcast.llm.frames import ascii_lower, task_location
 
 SHARD_ENTRIES = 2_000_000
@@ -97,7 +97,7 @@ def _judge(index: UrlIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             places = find_entries(entries, keys[asked], wanted.take(asked))
             yield from zip(asked[places >= 0].tolist(), entries[column].take(places[places >= 0]).to_pylist())
 
-    for rows in (batch[part] for batch in batches for part in bounded_slices(batch["path"])):
+    for rows in bounded_batches(batches, "path"):
         paths = rows["path"].to_pylist()
         by_row = [_suffixes(host, index.longest_host) for host in rows["host"].to_pylist()]
         hosts, owners = [host for own in by_row for host in own], owners_of(np.array(list(map(len, by_row)))).tolist()
