@@ -1,5 +1,7 @@
 """JSON parsing that accepts only what the standard does."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,25 +17,43 @@ _STANDARD_ONLY = {
 _NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
-def parse_document(text: Column, ddl_type: str) -> Column:
-    """The text as a value of ``ddl_type``; null unless it is exactly one well-formed document of that shape.
+def parse_object(text: Column, fields: str) -> Column:
+    """The text as a struct with these DDL ``fields``; null unless it is exactly one well-formed object."""
+    return _parse_sealed(text, f"struct<{fields}, _seal string>", '{"_seal":"%s"}', lambda value: value["_seal"])
+
+
+def parse_objects(text: Column, fields: str) -> Column:
+    """The text as an array of such structs; null unless it is exactly one well-formed array of objects or nulls."""
+    ddl_type = f"array<struct<{fields}, _seal string>>"
+    return _parse_sealed(text, ddl_type, '[{"_seal":"%s"}]', lambda value: F.get(value, 0)["_seal"])
+
+
+def once(parsed: Column) -> Column:
+    """The value as a generator of exactly one row, which keeps later filters from repeating the parse."""
+    return F.explode_outer(F.array(parsed))
+
 
-    On its own, ``from_json`` ignores whatever follows the first value, reads a lone object as an array and keeps
-    the good parts of a bad document. Parsing the text inside an envelope exposes all three.
+def _parse_sealed(text: Column, ddl_type: str, seal_template: str, seal_of: Callable[[Column], Column]) -> Column:
+    """Parse the text inside an envelope, between two seals.
 
-    The result is a generator of exactly one row. That keeps later filters from repeating the parse.
+    On its own, ``from_json`` ignores whatever follows the first value, reads a lone object as an array and keeps the
+    good parts of a bad document. The envelope exposes all three. The seals hold a digest of the text, which the text
+    can't contain, so it can neither close the envelope early nor open another.
     """
+    digest = F.sha2(text, 256)
+    seal = F.format_string(seal_template, digest)
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<{ddl_type}>, closed boolean, unparsed string",
+        F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}")),
+        f"documents array<{ddl_type}>, unparsed string",
         _STANDARD_ONLY,
     )
 
-    def only_document(parsed: Column) -> Column:
-        intact = parsed["closed"] & parsed["unparsed"].isNull() & (F.size(parsed["documents"]) == 1)
-        return F.when(intact, F.get(parsed["documents"], 0))
+    def between_seals(parsed: Column) -> Column:
+        first, document, last = (F.get(parsed["documents"], place) for place in range(3))
+        sealed = (seal_of(first) == digest) & (seal_of(last) == seal_of(first))
+        return F.when(sealed & parsed["unparsed"].isNull() & (F.size(parsed["documents"]) == 3), document)
 
-    return F.explode_outer(F.transform(F.array(envelope), only_document))
+    return F.transform(F.array(envelope), between_seals)[0]
 
 
 def is_absent(value: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.functions.strict_json import is_absent, is_number, is_string, parse_document
+from peakcast.functions.strict_json import is_absent, is_number, is_string, once, parse_objects
 from peakcast.functions.times import clock_time, floor_time, parse_time_tag
 from peakcast.functions.values import finite, to_scaled
 
@@ -12,8 +12,7 @@ SHORT_CHANNEL = "0.05-0.4nm"
 LONG_CHANNEL = "0.1-0.8nm"
 CHANNELS = (SHORT_CHANNEL, LONG_CHANNEL)
 
-# Fields are read as variants first, since a typed reader would accept "1.5" as a number and 5 as a string.
-_ELEMENTS = "array<struct<time_tag variant, flux variant, energy variant>>"
+_FIELDS = {"time_tag": "string", "flux": "double", "energy": "string"}
 
 
 def with_faults(records: DataFrame) -> DataFrame:
@@ -68,8 +67,7 @@ def payload_records(inspected: DataFrame) -> DataFrame:
     elements = inspected.where(F.col("reason").isNull()).select(
         *download, F.posexplode("elements").alias("record_no", "element")
     )
-    fields = {"time_tag": "string", "flux": "double", "energy": "string"}
-    return elements.withColumns({name: element[name].try_cast(kind) for name, kind in fields.items()}).drop("element")
+    return elements.withColumns({name: element[name].try_cast(kind) for name, kind in _FIELDS.items()}).drop("element")
 
 
 def audit_payloads(payloads: DataFrame) -> DataFrame:
@@ -88,7 +86,24 @@ def audit_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def _with_elements(payloads: DataFrame) -> DataFrame:
-    return payloads.withColumn("elements", parse_document(F.col("payload"), _ELEMENTS))
+    """Fields are read as variants, since a typed reader would accept "1.5" as a number and 5 as a string.
+
+    A variant can't hold an object with a repeated key. So a text that fails is parsed again, field by field.
+    """
+    payload = F.col("payload")
+    together = parse_objects(payload, ", ".join(f"{name} variant" for name in _FIELDS))
+    unsealed = F.transform(together, lambda element: element.dropFields("_seal"))
+    as_text = parse_objects(payload, ", ".join(f"{name} string" for name in _FIELDS))
+
+    def as_variant(text: Column) -> Column:
+        return F.when(text.rlike(r"^[\[{]"), F.parse_json(F.lit("{}"))).otherwise(text.cast("variant"))
+
+    def alone(name: str) -> Column:
+        return F.coalesce(parse_objects(payload, f"{name} variant")[name], F.transform(as_text[name], as_variant))
+
+    only_objects = F.forall(as_text, lambda element: element.isNotNull())
+    by_field = F.when(only_objects, F.arrays_zip(*(alone(name).alias(name) for name in _FIELDS)))
+    return payloads.withColumn("elements", once(F.coalesce(unsealed, by_field)))
 
 
 def _malformed() -> Column:

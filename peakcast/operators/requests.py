@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.functions.strict_json import finite_number, parse_document
+from peakcast.functions.strict_json import finite_number, once, parse_object
 from peakcast.functions.values import to_scaled
 from peakcast.spec import FLUX, FeatureSpec
 
@@ -22,7 +22,7 @@ def validate_requests(requests: DataFrame, spec: FeatureSpec = FLUX) -> DataFram
     fields = ", ".join(f"{name} string" for name in spec.features)
     failing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in spec.features)))
     return (
-        requests.withColumn("_fields", parse_document(F.col("body"), f"struct<{fields}>"))
+        requests.withColumn("_fields", once(parse_object(F.col("body"), fields)))
         .withColumns({name: finite_number(F.col("_fields")[name]) for name in spec.features})
         .withColumns({name: in_model_units(name) for name in spec.features})
         .withColumn("bad_fields", failing)

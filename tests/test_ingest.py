@@ -93,7 +93,12 @@ PAYLOADS = [
     ('[{"energy": ["0.1-0.8nm"]}]', "bad_energy", 0),
     ('[{"energy": 1}, {"flux": "1.5"}]', "bad_flux", 0),
     ('[{"flux": true}]', "bad_flux", 0),
+    ('[{"flux": {"a": 1, "a": 2}}]', "bad_flux", 0),
+    ('[{"flux": 1, "energy": {"a": 1, "a": 2}}]', "bad_energy", 0),
+    ('[{"flux": 1, "energy": "0.1-0.8nm", "time_tag": [{"a": 1, "a": 2}]}]', "bad_time", 0),
     ("[]", "empty", 0),
+    *((text, "malformed", 0) for text in ('[{}]],"x":[1', '[{}]],"closed":true} <html>', '[]],"documents":[[],[{}]')),
+    *((text, "malformed", 0) for text in ('[{"flux": {"a": 1, "a": 2}}, null]', "[{}],[{}]]}")),
     *((text, "malformed", 0) for text in (None, "", "null", "{}", "[1]", "[null]", "[[]]", "[{}", "[{}] x", "[{}],[]")),
     *((text, "malformed", 0) for text in ("[{'flux': 1}]", '[{"flux": NaN}]', "[{},]", "[{}]]", "<html>503</html>")),
 ]
@@ -122,6 +127,7 @@ def test_requests_name_their_failing_fields(spark):
     passing = [body(remark={"lag_15": "none"}), body(lag_15="-1.5e-7", **{count: "3"}), body(**{count: 1e30})]
     not_numbers = [None, "high", "", " 1", "1,5", "1d", "NaN", "1e999", [1], True]
     not_objects = [None, "", body()[:-1], f"[{body()}]", body() * 2, body(lag_15=math.nan)]
+    not_objects += [body() + ending for ending in ('],"x":[', '],"closed":true} junk', ",{}]}")]
     cases = [
         *((text, []) for text in passing),
         *((body(lag_60=value), ["lag_60"]) for value in not_numbers),
