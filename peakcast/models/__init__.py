@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from peakcast.models import blocks, boosting, params, trees
+from peakcast.models import blocks, boosting, data_parallel, params, trees
 
 # These modules run inside tasks. They travel with each task, so executors don't need the package installed.
-for _module in (blocks, boosting, params, trees):
+for _module in (blocks, boosting, data_parallel, params, trees):
     cloudpickle.register_pickle_by_value(_module)

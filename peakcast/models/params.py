@@ -37,11 +37,18 @@ class BoostParams(NamedTuple):
 
 
 class Budget(NamedTuple):
-    """How long a fit runs: ``max_rounds`` trees, or until ``patience`` in a row bring no lower validation loss."""
+    """How long a fit runs: ``max_rounds`` trees, or until ``patience`` in a row bring no lower validation loss.
+
+    Attributes:
+        overlap: Whether a tree is started before those ahead of it are finished, which saves a pass per level.
+        stage_rate: Consecutive trees share their splits until their learning rates add up to about this.
+    """
 
     max_rounds: int = MAX_ROUNDS
     patience: int | None = PATIENCE
     seed: int = SEED
+    overlap: bool = True
+    stage_rate: float = 0.2
 
     def fixed(self, rounds: int) -> "Budget":
         """Exactly that many trees, without early stopping."""

@@ -1,5 +1,6 @@
 """Boosting, against an exhaustive search and across the two ways in which a fit can run."""
 
+import logging
 import math
 
 import numpy as np
@@ -12,7 +13,7 @@ from peakcast.models.training import Placement, TrainingSet
 from peakcast.schemas import FEATURE_ROWS
 from tests.support import frame, minute
 
-ACROSS_TASKS = Placement(block_rows=250, task_rows=0, fits_per_pass=3, passes_per_save=5)
+ACROSS_TASKS = Placement(block_rows=250, fits_per_pass=3, passes_per_refresh=1)
 
 
 def learnable(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,47 +29,78 @@ def as_rows(x: np.ndarray, y: np.ndarray, sensor: int = 1, start: int = 0) -> li
     return [(sensor, minute(start + n), row[0], y[n], *row[1:-1], int(row[-1])) for n, row in enumerate(x.tolist())]
 
 
-def exhaustive_tree(x: np.ndarray, g: np.ndarray, h: np.ndarray, params: BoostParams, depth: int = 0) -> np.ndarray:
-    """Each row's leaf value in the tree that tries every threshold, with missing values on either side."""
+def shrunk(total: float, params: BoostParams) -> float:
+    return np.sign(total) * max(abs(total) - params.reg_alpha, 0)
 
-    def shrunk(total):
-        return np.sign(total) * max(abs(total) - params.reg_alpha, 0)
+
+def exhaustive_split(leaf: np.ndarray, x: np.ndarray, g: np.ndarray, h: np.ndarray, params: BoostParams) -> list:
+    """The best two halves of a leaf among all thresholds, with missing values on either side; none if no split pays."""
 
     def score(rows):
-        return shrunk(g[rows].sum()) ** 2 / (h[rows].sum() + params.reg_lambda)
+        return shrunk(g[rows].sum(), params) ** 2 / (h[rows].sum() + params.reg_lambda)
 
     thresholds = [(column, value) for column in x.T for value in [*np.unique(column), math.inf]]
     lefts = [(column < value) | (np.isnan(column) & side) for column, value in thresholds for side in (False, True)]
-    allowed = [left for left in lefts if min(h[left].sum(), h[~left].sum()) >= params.min_child_weight]
-    gains = [score(left) + score(~left) - score(slice(None)) for left in allowed]
-    leaves = np.full(len(g), -params.eta * shrunk(g.sum()) / (h.sum() + params.reg_lambda))
-    if depth < params.max_depth and max(gains, default=0) > params.gamma:
-        left = allowed[np.argmax(gains)]
-        for side in (left, ~left):
-            leaves[side] = exhaustive_tree(x[side], g[side], h[side], params, depth + 1)
-    return leaves
-
-
-def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path):
+    splits = [[leaf & left, leaf & ~left] for left in lefts]
+    allowed = [halves for halves in splits if min(h[half].sum() for half in halves) >= params.min_child_weight]
+    gains = [sum(map(score, halves)) - score(leaf) for halves in allowed]
+    return allowed[np.argmax(gains)] if max(gains, default=0) > params.gamma else []
+
+
+def exhaustive_boosting(x: np.ndarray, y: np.ndarray, params: BoostParams, budget: Budget) -> tuple[np.ndarray, list]:
+    """The predictions and the loss after each round, by working on the rows themselves."""
+    p, prediction, losses, trees = params.tweedie_variance_power, np.full(len(y), np.expm1(np.log1p(y).mean())), [], []
+
+    def derivatives():
+        a, b = y * prediction ** (1 - p), prediction ** (2 - p)
+        return b - a, (2 - p) * b + (p - 1) * a
+
+    while len(losses) < budget.max_rounds:
+        if budget.overlap or not trees:
+            trees.append({"depth": 0, "open": [np.ones(len(y), bool)], "closed": []})
+        for tree in trees:
+            splits = [(leaf, exhaustive_split(leaf, x, *derivatives(), params)) for leaf in tree["open"]]
+            tree.update(depth=tree["depth"] + 1, open=[])
+            tree["closed"] += [leaf for leaf, halves in splits if not halves]
+            tree["open" if tree["depth"] < params.max_depth else "closed"] += [h for _, halves in splits for h in halves]
+        if trees[0]["open"]:
+            continue
+        leaves = trees.pop(0)["closed"]
+        for _ in range(min(max(1, round(budget.stage_rate / params.eta)), budget.max_rounds - len(losses))):
+            g, h = derivatives()
+            for leaf in leaves:
+                prediction[leaf] *= np.exp(-params.eta * shrunk(g[leaf].sum(), params) / (h[leaf].sum() + params.reg_lambda))
+            losses.append(np.mean(-y * prediction ** (1 - p) / (1 - p) + prediction ** (2 - p) / (2 - p)))
+    return prediction, losses
+
+
+@pytest.mark.parametrize(
+    ("eta", "budget"),
+    [(0.3, Budget(overlap=False).fixed(4)), (0.3, Budget().fixed(5)), (0.07, Budget().fixed(11))],
+    ids=["one tree at a time", "overlapping trees", "shared splits"],
+)
+def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path, eta, budget):
     x, y = learnable(800, seed=1)
-    params = BoostParams(1.4, eta=0.3, gamma=4.0, max_depth=3, min_child_weight=25, subsample=1.0, colsample_bytree=1.0)
+    params = BoostParams(1.4, eta, gamma=4.0, max_depth=3, min_child_weight=25, subsample=1.0, colsample_bytree=1.0)
     rows = frame(spark, as_rows(x, y), FEATURE_ROWS)
-    fits = TrainingSet(rows).fit([params], Budget().fixed(4))
+    fits = TrainingSet(rows, placement=ACROSS_TASKS).fit([params], budget)
     model = save_and_reload(fits.models(), f"{tmp_path}/model")
-
-    p, prediction, losses = 1.4, np.full(len(y), np.expm1(np.log1p(y).mean())), []
-    for _ in range(4):
-        gradient = prediction ** (2 - p) - y * prediction ** (1 - p)
-        hessian = (2 - p) * prediction ** (2 - p) + (p - 1) * y * prediction ** (1 - p)
-        prediction = prediction * np.exp(exhaustive_tree(x, gradient, hessian, params))
-        losses.append(np.mean(-y * prediction ** (1 - p) / (1 - p) + prediction ** (2 - p) / (2 - p)))
+    prediction, losses = exhaustive_boosting(x, y, params, budget)
 
     with_nulls = rows.withColumn("lag_15", F.nanvl("lag_15", F.lit(None)))
     reloaded = with_prediction(with_nulls, model).orderBy("time").collect()
     assert [row.prediction for row in reloaded] == pytest.approx(prediction)
     assert sorted(row.prediction for row in fits.predictions().collect()) == pytest.approx(np.sort(prediction))
     assert [row.train_loss for row in fits.curves().orderBy("round_no").collect()] == pytest.approx(losses)
-    assert model.trained_through == minute(799)
+    assert model.trained_through == minute(799) and len(model.trees) == budget.max_rounds
+
+
+def test_a_fit_is_summed_over_several_tasks_in_fewer_passes_than_rounds(spark, caplog):
+    rows = frame(spark, as_rows(*learnable(9000, seed=8)), FEATURE_ROWS)
+    with caplog.at_level(logging.INFO, "peakcast.models.data_parallel"):
+        TrainingSet(rows).fit([BoostParams(eta=0.01, max_depth=6)], Budget().fixed(200))
+    _, rounds, passes, tasks = caplog.records[-1].args
+    assert (rounds, passes, tasks) == (200, 16, min(3, spark.sparkContext.defaultParallelism))
 
 
 def test_fits_across_tasks_equal_fits_inside_tasks(spark):
@@ -76,17 +108,17 @@ def test_fits_across_tasks_equal_fits_inside_tasks(spark):
     first, second = as_rows(*learnable(600, seed=2)), as_rows(*learnable(500, seed=3), sensor=2)
     rows = frame(spark, first + copies + second, FEATURE_ROWS)
     trials = [BoostParams(max_depth=2), BoostParams(1.2, eta=1.5, max_depth=3)]
-    budget = Budget(max_rounds=5, patience=2)
+    budget = Budget(max_rounds=9, patience=2)
 
-    def fit(rows, placement):
-        fits = TrainingSet(rows, F.hour("time") < 6, "sensor_id", placement=placement).fit(trials, budget)
+    def fit(rows, **how):
+        fits = TrainingSet(rows, F.hour("time") < 6, "sensor_id", **how).fit(trials, budget)
         curves = fits.curves().select("group", "trial", "round_no", "train_loss", "val_loss", "is_best")
         return fits.models().orderBy("group", "trial").collect(), sorted(curves.collect())
 
-    models, curves = fit(rows, Placement())
+    models, curves = fit(rows, many_groups=True)
     assert len(models) == 4 and len(curves) < 4 * budget.max_rounds
-    assert fit(rows.repartition(5), ACROSS_TASKS) == (models, curves)
-    assert fit(rows, Placement(block_rows=100, task_rows=600)) == (models, curves)
+    assert fit(rows.repartition(5), placement=ACROSS_TASKS) == (models, curves)
+    assert fit(rows, many_groups=True, placement=Placement(block_rows=600)) == (models, curves)
 
 
 def test_training_stops_once_patience_runs_out(spark):
