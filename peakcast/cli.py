@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. Options carry the names of the job's arguments."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -8,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from peakcast.models.params import MAX_ROUNDS, SEED, TRIALS, Budget
-from peakcast.plans import backfill, forecasting, incremental, maintenance, retraining, training
+from peakcast.plans import adoption, backfill, forecasting, incremental, maintenance, retraining, training
 from peakcast.plans.ingest import unpack_payloads
 from peakcast.session import build_session
-from peakcast.sources.raw import DOWNLOADS, FORMATS
+from peakcast.sources.raw import DOWNLOADS, FORMATS, PAYLOAD_TABLE
 from peakcast.streaming import features, forecasts, ingest, monitors
 from peakcast.streaming.inbox import Inbox
 
@@ -33,7 +34,10 @@ _OPTIONS = {
     "archive_format": {"choices": FORMATS, "help": "default: parquet"},
     "feed_format": {"choices": (*FORMATS, DOWNLOADS), "help": "default: json, one record per line"},
     "request_format": {"choices": FORMATS, "help": "default: parquet"},
-    "file_format": {"choices": FORMATS, "default": "parquet", "help": "default: parquet"},
+    "file_format": {"choices": (*FORMATS, DOWNLOADS, PAYLOAD_TABLE), "help": "default: parquet"},
+    "earlier_feed": {"help": "Parquet feed records that a new stream takes in before its inbox"},
+    "state_buckets": {"type": int, "help": f"parts of a feed stream's state; default: {Inbox.state_buckets}"},
+    "stores": {"type": json.loads, "required": True, "help": "JSON object with the sensor of each store's location"},
     "quarantine": {"help": "where to log rejected records; default: <offline>_quarantine"},
     "run_id": {"help": "name of the run, of letters, digits and underscores; default: a new one"},
     "since": {"type": datetime.fromisoformat, "help": "leave the months before this date alone"},
@@ -41,9 +45,10 @@ _OPTIONS = {
     "trials": {"type": int, "default": TRIALS, "help": f"parameter sets to search; default: {TRIALS}"},
     "max_rounds": {"type": int, "default": MAX_ROUNDS, "help": f"most trees per fit; default: {MAX_ROUNDS}"},
     "seed": {"type": int, "default": SEED, "help": f"default: {SEED}"},
-    "interval": {"default": None, "help": "time between batches, such as '1 minute'; default: stop when caught up"},
+    "interval": {"help": "time between batches, such as '1 minute'; default: stop when caught up"},
 }
 _SEARCH = "trials max_rounds seed"
+_INBOX = "file_format interval state_buckets"
 
 # Each job with the locations that it requires and the options that it accepts.
 JOBS = {
@@ -51,6 +56,7 @@ JOBS = {
     "merge-backfill": (backfill.merge_backfill, "archive offline", "archive_format"),
     "unpack": (unpack_payloads, "payloads output", "run_id"),
     "update": (incremental.update_stores, "feed offline online", "feed_format quarantine archive run_id"),
+    "adopt": (adoption.adopt_stores, "feed offline online", "stores feed_format"),
     "compact": (maintenance.compact_store, "offline", "since"),
     "rebuild-snapshot": (maintenance.rebuild_snapshot, "offline online", ""),
     "setup": (training.initial_setup, "archive offline registry", f"archive_format {_SEARCH}"),
@@ -64,6 +70,7 @@ JOBS = {
 STREAMS = {
     "stream-features": (features.stream_features, "offline"),
     "stream-latest": (features.stream_latest, "online"),
+    "stream-live": (features.stream_live, "offline online registry output", "earlier_feed"),
     "stream-alerts": (forecasts.stream_alerts, "registry output"),
     "stream-requests": (forecasts.stream_requests, "registry output"),
     "stream-late": (monitors.stream_late_readings, "output"),
@@ -86,15 +93,16 @@ def build_parser() -> argparse.ArgumentParser:
 
     for name, (job, locations, options) in JOBS.items():
         add(name, job, locations, options)
-    for name, (job, locations) in STREAMS.items():
-        add(name, job, f"inbox checkpoint {locations}", "file_format interval")
+    for name, (job, locations, *options) in STREAMS.items():
+        add(name, job, f"inbox checkpoint {locations}", " ".join([_INBOX, *options]))
     return parser
 
 
 def run(spark: SparkSession, command: str, **arguments: object) -> None:
     """Run a subcommand to its end. A batch job prints the first rows of its result."""
     if command in STREAMS:
-        inbox = Inbox(*(arguments.pop(name) for name in ("inbox", "checkpoint", "file_format", "interval")))
+        options = {name: arguments.pop(name) for name in _INBOX.split() if name in arguments}
+        inbox = Inbox(arguments.pop("inbox"), arguments.pop("checkpoint"), **options)
         STREAMS[command][0](spark, inbox, **arguments).awaitTermination()
         return
     if "trials" in arguments:

@@ -5,10 +5,15 @@ They go through Hadoop's ``FileSystem``, so they work on every location that Spa
 
 import re
 import uuid
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_CONCURRENT_MOVES = 16
+
 
 class Files:
     """The file system that holds ``location``."""
@@ -17,6 +22,18 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @staticmethod
+    def parquet_schema(spark: SparkSession, address: str) -> str:
+        """The schema in a Parquet file's footer, as text. Unlike Spark's own inference, this knows all types."""
+        java, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        path, parquet = java.org.apache.hadoop.fs.Path(java.java.net.URI(address)), java.org.apache.parquet.hadoop
+        with closing(parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(path, settings))) as reader:
+            return reader.getFileMetaData().getSchema().toString()
+
+    def address(self, path: str) -> str:
+        """The path as a full URI, which is how Spark names the files that it reads."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
@@ -34,6 +51,25 @@ class Files:
         """Create an empty marker file."""
         self._system.create(self._path(path)).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path))) as file:
+            file.write(text.encode())
+
+    def read_text(self, path: str) -> str:
+        with closing(self._system.open(self._path(path))) as file:
+            return file.readAllBytes().decode()
+
+    def move_all(self, targets: Mapping[str, str], progress: Callable[[int], None] | None = None) -> None:
+        """Move several files at a time. Before each move starts, ``progress`` is told how many haven't."""
+        moves = []
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            for source, target in targets.items():
+                if progress:
+                    progress(len(targets) - len(moves))
+                moves.append(pool.submit(self.move, source, target))
+        for move in moves:
+            move.result()
+
     def move(self, source: str, target: str) -> None:
         """Move a file to a path that must not exist yet."""
         destination = self._path(target)
@@ -45,7 +81,7 @@ class Files:
 
 
 class OwnFolder(Files):
-    """A new folder with a unique name, and so the only kind of path that is safe to remove."""
+    """A new folder with a unique name, which is therefore safe to remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, parent)
@@ -61,6 +97,23 @@ class OwnFolder(Files):
         self._system.delete(self._path(self.path), True)
 
 
+class OwnFiles(Files):
+    """The single files that this run has written, which are therefore safe to remove."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self._own: set[str] = set()
+
+    def add(self, paths: Iterable[str]) -> None:
+        self._own.update(paths)
+
+    def remove_among(self, paths: Iterable[str]) -> None:
+        """Remove those of the paths that this run has written, and leave the others."""
+        for path in self._own.intersection(paths):
+            self._system.delete(self._path(path), False)
+            self._own.remove(path)
+
+
 def name_of(path: str) -> str:
     """The last part of a path."""
     return path.rstrip("/").rpartition("/")[2]

@@ -23,6 +23,11 @@ def time_literal(moment: datetime | None) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
+def time_since_epoch(microseconds: Column) -> Column:
+    """The time so long after the start of 1970."""
+    return time_literal(datetime(1970, 1, 1)) + microseconds * F.lit(timedelta(microseconds=1))
+
+
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, exact for all 64-bit values."""
     return F.call_function("div", dividend, F.lit(divisor))

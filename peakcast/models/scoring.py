@@ -1,6 +1,7 @@
 """Applying registered models: forecasts and alerts, and scores on labelled rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +10,14 @@ from peakcast.functions.alerts import forecast_text, model_caption, risk_status
 from peakcast.functions.times import time_literal
 from peakcast.functions.values import to_raw
 from peakcast.models.forecaster import chosen_prediction
+from peakcast.operators.features import future_max
+from peakcast.operators.joins import join_per_key
 from peakcast.operators.metrics import forecast_scores, log_mean, mean_tweedie_loss, rmsle
 from peakcast.operators.splits import Holdout, with_usable_label
 from peakcast.schemas import METRICS
 from peakcast.session import small_frame
 from peakcast.sources.registry import ModelVersion
-from peakcast.spec import LABEL, M_CLASS
+from peakcast.spec import HORIZON, LABEL, M_CLASS
 
 
 def with_forecast(rows: DataFrame, model: ModelVersion | None) -> DataFrame:
@@ -37,15 +40,42 @@ def with_chosen_forecast(rows: DataFrame, models: Sequence[ModelVersion], choice
     )
 
 
-def answer_as_of_receipt(checked: DataFrame, models: Sequence[ModelVersion]) -> DataFrame:
-    """Answer each validated request with the first of the ``models`` that existed when it was received.
+def with_version_at_receipt(checked: DataFrame, promotions: Mapping[int, datetime]) -> DataFrame:
+    """Give each validated request the highest ``model_version`` that had been promoted when it was received.
 
-    ``status`` is 'scored', or else 'invalid' or 'no_model', and then there is no forecast.
+    ``status`` is 'scored' if there is one, or else 'invalid' or 'no_model'.
     """
-    existed = (F.when(F.col("received_at") >= time_literal(model.created_at), n) for n, model in enumerate(models))
-    choice = F.when(F.col("is_valid"), F.coalesce(*existed, F.lit(None)))
-    status = F.when(~F.col("is_valid"), "invalid").when(choice.isNull(), "no_model").otherwise("scored")
-    return with_chosen_forecast(checked, models, choice).withColumn("status", status)
+    existed = (F.when(F.col("received_at") >= time_literal(since), number) for number, since in promotions.items())
+    version = F.when(F.col("is_valid"), F.array_max(F.array(*existed))).cast("bigint")
+    status = F.when(~F.col("is_valid"), "invalid").when(version.isNull(), "no_model").otherwise("scored")
+    return checked.withColumns({"model_version": version, "status": status})
+
+
+def with_own_forecast(rows: DataFrame, models: Sequence[ModelVersion]) -> DataFrame:
+    """``with_forecast`` by each row's own ``model_version``, which is one of the ``models`` or null."""
+    places = (F.when(F.col("model_version") == model.version, place) for place, model in enumerate(models))
+    return with_chosen_forecast(rows, models, F.coalesce(*places, F.lit(None)))
+
+
+def settle_forecasts(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add to each forecast the raw peak that the readings show in the horizon after its ``time``, and its ``outcome``.
+
+    That is 'pending' until the series has reached the end of the horizon, and 'unverifiable' if the horizon has too
+    few values; both have no peak. Otherwise it is 'hit', 'false_alarm', 'miss' or 'quiet'.
+    """
+    ends = readings.groupBy("sensor_id").agg(F.max("time").alias("series_end"))
+    labelled = forecasts.join(future_max(readings), ["sensor_id", "time"], "left")
+    alert, flare = F.col("m_class_alert"), F.col(LABEL) >= M_CLASS
+    outcome = (
+        F.when(F.col("time") + F.lit(HORIZON) > F.col("series_end"), "pending")
+        .when(flare.isNull(), "unverifiable")
+        .when(alert & flare, "hit")
+        .when(alert, "false_alarm")
+        .when(flare, "miss")
+        .otherwise("quiet")
+    )
+    added = to_raw(F.col(LABEL)).alias("observed_max_flux_24h"), outcome.alias("outcome")
+    return join_per_key(labelled, ends, ["sensor_id"], "left").select(*forecasts.columns, *added)
 
 
 def with_board_texts(forecasts: DataFrame) -> DataFrame:
@@ -74,7 +104,7 @@ def score_on_holdout(rows: DataFrame, holdout: Holdout, models: Sequence[ModelVe
         for model in models
     )
     layout = "array<struct<model_version bigint, power double, seen boolean, prediction double>>"
-    train, test = (with_usable_label(rows.where(side)) for side in (holdout.is_train, holdout.is_test))
+    train, test = with_usable_label(holdout.train(rows)), with_usable_label(holdout.test(rows))
     baseline = train.agg(log_mean(LABEL)).scalar().alias("baseline")
     scored = test.select(F.col(LABEL).alias("label"), baseline, F.array(*predictions).cast(layout).alias("each"))
     scores = forecast_scores(F.col("power")) | {"rmsle_baseline": rmsle("baseline")}

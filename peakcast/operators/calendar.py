@@ -28,22 +28,30 @@ def period_number(parts: Sequence[str], moment: datetime | None = None) -> Colum
 
 
 def time_slice(
-    rows: DataFrame, start: datetime | None = None, end: datetime | None = None, time: str = "time"
+    rows: DataFrame,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    time: str = "time",
+    closed: str = "left",
 ) -> DataFrame:
-    """The rows with ``start <= time < end``.
+    """The rows between ``start`` and ``end``. ``closed`` names the ends that count: 'left', 'right', 'both' or 'none'.
 
     Spark can't tell from a filter on the time which folders it rules out. So the same range is also stated on the
     calendar columns, if the rows have them.
     """
-    parts = [part for part in DAYS if part in rows.columns]
+    if closed not in ("left", "right", "both", "none"):
+        raise ValueError(f"closed must be 'left', 'right', 'both' or 'none': {closed!r}")
+    parts, moment = [part for part in DAYS if part in rows.columns], F.col(time)
+    with_start, with_end = closed in ("left", "both"), closed in ("right", "both")
     if start is not None:
-        rows = rows.where(F.col(time) >= time_literal(start))
+        rows = rows.where(moment >= time_literal(start) if with_start else moment > time_literal(start))
         if parts:
             rows = rows.where(period_number(parts) >= period_number(parts, start))
     if end is not None:
-        rows = rows.where(F.col(time) < time_literal(end))
+        rows = rows.where(moment <= time_literal(end) if with_end else moment < time_literal(end))
         if parts:
-            rows = rows.where(period_number(parts) <= period_number(parts, end - timedelta(microseconds=1)))
+            last = end if with_end else end - timedelta(microseconds=1)
+            rows = rows.where(period_number(parts) <= period_number(parts, last))
     return rows
 
 

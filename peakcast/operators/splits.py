@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from peakcast.functions.times import floor_time, time_literal
 from peakcast.functions.values import is_finite
+from peakcast.operators.calendar import time_slice
 from peakcast.operators.joins import join_per_key
 from peakcast.session import small_frame
 from peakcast.spec import FEATURES, HORIZON, LABEL, MINUTE
@@ -41,6 +42,14 @@ class Holdout:
     def is_train(self) -> Column:
         return F.col("time") < time_literal(self.test_start) - F.lit(self.gap)
 
+    def train(self, rows: DataFrame) -> DataFrame:
+        """The train rows. Later folders are not opened."""
+        return time_slice(rows, end=self.test_start - self.gap) if self.test_start else rows.limit(0)
+
+    def test(self, rows: DataFrame) -> DataFrame:
+        """The test rows. Earlier folders are not opened."""
+        return time_slice(rows, self.test_start) if self.test_start else rows.limit(0)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``split_name``: 'train', 'gap' or 'test'."""
         return rows.withColumn("split_name", _split_name(time_literal(self.test_start), self.gap))
@@ -69,7 +78,7 @@ class Fold:
 
 def train_side(rows: DataFrame) -> DataFrame:
     """The train rows of the default holdout split."""
-    return rows.where(Holdout.of(rows).is_train)
+    return Holdout.of(rows).train(rows)
 
 
 def split_each_series(

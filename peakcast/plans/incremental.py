@@ -6,12 +6,13 @@ arrive, so each run derives the last day again and late readings within it still
 
 import logging
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.files import require_locations, run_name
+from peakcast.functions.times import time_literal
 from peakcast.operators import increments
 from peakcast.operators.archive import mask_flagged
 from peakcast.operators.calendar import time_slice
@@ -22,7 +23,8 @@ from peakcast.schemas import REJECTED_RECORDS
 from peakcast.scratch import checkpointed
 from peakcast.session import side_by_side
 from peakcast.sources.batch_log import BatchLog
-from peakcast.sources.calendar_table import CalendarTable, Progress
+from peakcast.sources.calendar_table import CalendarTable
+from peakcast.sources.publication import Progress
 from peakcast.sources.raw import read_archive, read_feed
 from peakcast.sources.snapshot import Snapshot
 from peakcast.spec import FLUX
@@ -31,6 +33,8 @@ log = logging.getLogger(__name__)
 
 # No reading affects a row further away than this, in either direction.
 _REACH = (max(FLUX.lookback, FLUX.horizon) + FLUX.fill_limit) * FLUX.step
+# How far back a pull of the feed normally goes. It affects how much of the store is read, never the result.
+_FEED_SPAN = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -46,14 +50,14 @@ class Increment:
 
         History is exactly one look-back long, so none of its own rows can come out complete a second time.
         """
-        readings, start = _readings_and_reach(records)
+        readings, start = _readings_and_reach(records, stored)
         recent = time_slice(stored, start)
         return cls(checkpointed(increments.with_stored_history(increments.new_readings(readings, recent), recent)))
 
     @classmethod
     def on_raw_history(cls, records: DataFrame, stored: DataFrame, archive: DataFrame) -> "Increment":
         """Take the history from the archive and the feed itself, so that the result equals a full recomputation."""
-        readings, start = _readings_and_reach(records)
+        readings, start = _readings_and_reach(records, stored)
         marks = checkpointed(increments.marks(time_slice(stored, start)))
         observations = mask_flagged(time_slice(archive, start - increments.RAW_LOOKBACK))
         return cls(checkpointed(increments.with_raw_history(readings, marks, observations)), marks)
@@ -127,12 +131,16 @@ def refresh_snapshot(records: DataFrame, stored: DataFrame, snapshot: Snapshot)
     return snapshot.read().join(updated, "sensor_id", "left").fillna(False, ["refreshed"])
 
 
-def _readings_and_reach(records: DataFrame) -> tuple[DataFrame, datetime]:
+def _readings_and_reach(records: DataFrame, stored: DataFrame) -> tuple[DataFrame, datetime]:
     """The feed's readings, one per minute, and the time before which nothing stored matters to them.
 
     A sensor whose mark is older than that is no different from one without a mark. So a run reads only the store's
-    last months, however long its history is.
+    last months, however long its history is. A stray old reading moves that time only if its sensor has no recent mark.
     """
     readings = checkpointed(increments.minute_peaks(minute_readings(records)))
-    (first,) = readings.agg(F.min("time")).collect()[0]
+    first, typical = readings.agg(F.min("time"), F.percentile_approx("time", 0.5, 100)).first()
+    if first and typical - first > _FEED_SPAN:
+        recent_start = typical - _FEED_SPAN
+        unmarked = increments.new_readings(readings, time_slice(stored, recent_start))
+        (first,) = unmarked.agg(F.least(F.min("time"), time_literal(recent_start))).first()
     return readings, max(first or datetime.max, datetime.min + 2 * _REACH) - _REACH

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from peakcast.functions.values import is_finite
 from peakcast.models import scoring
 from peakcast.operators import metrics, requests, selection
+from peakcast.operators.arrivals import check_lateness, features_at_each_fetch, record_arrivals
 from peakcast.operators.splits import Holdout, with_usable_label
 from peakcast.plans import forecasting, training
 from peakcast.queries.sandbox import Sandbox
 from peakcast.schemas import METRICS
+from peakcast.scratch import checkpointed
 from peakcast.session import side_by_side, spread
 from peakcast.sources.registry import PRODUCTION, ModelRegistry, lists_alias
 from peakcast.sources.tables import read_table, table_path
@@ -63,10 +65,19 @@ def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.alert_outcomes(scored, ["sensor_id", F.col("time").cast("date").alias("alert_date")])
 
 
+def verify_issued_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast that the feed's pulls gave rise to, as it was then, settled against the peak that followed."""
+    checked = check_lateness(record_arrivals(read_table(spark, data_dir, "flux_feed")))
+    timely = checkpointed(checked.where("minutes_late IS NULL"))
+    issued = scoring.with_forecast(features_at_each_fetch(timely), ModelRegistry(spark, data_dir).production())
+    columns = ("sensor_id", "fetched_at", "time", "predicted_max_flux_24h", "m_class_alert", "model_version")
+    return scoring.settle_forecasts(issued.select(*columns), timely)
+
+
 def staged_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the production model's test error changes when only its first trees are used."""
     stored = _stored(spark, data_dir)
-    test = spread(with_usable_label(stored.where(Holdout.of(stored).is_test)))
+    test = spread(with_usable_label(Holdout.of(stored).test(stored)))
     return scoring.staged_scores(test, ModelRegistry(spark, data_dir).production())
 
 

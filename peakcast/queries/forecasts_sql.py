@@ -8,9 +8,11 @@ from peakcast.queries.shared_sql import (
     REQUEST_CTES,
     RMSLE,
     margin_ctes,
+    feature_ctes,
     production_ctes,
     tweedie_loss,
 )
+from peakcast.queries.streams_sql import ISSUED_CTES
 
 _STATUS = "CASE WHEN prediction >= 10 THEN 'HIGH RISK' ELSE 'Nominal' END AS status"
 _NEWEST_VERSION = "(SELECT max(model_version) FROM model_registry)"
@@ -107,3 +109,12 @@ FROM (
     WHERE alias_name IS NOT NULL GROUP BY alias_name
 )
 JOIN model_registry USING (model_version)"""
+
+VERIFY_ISSUED_FORECASTS = f"""
+WITH RECURSIVE {ISSUED_CTES}, {feature_ctes("timely")}
+SELECT issued.* EXCLUDE (run_id), max_24h_la / 1e6 AS observed_max_flux_24h,
+    CASE WHEN time + INTERVAL 1440 MINUTE > series_end THEN 'pending' WHEN max_24h_la IS NULL THEN 'unverifiable'
+        WHEN m_class_alert THEN if(max_24h_la >= 10, 'hit', 'false_alarm')
+        ELSE if(max_24h_la >= 10, 'miss', 'quiet') END AS outcome
+FROM issued JOIN timely_features USING (sensor_id, time)
+JOIN (SELECT sensor_id, max(time) AS series_end FROM timely GROUP BY sensor_id) USING (sensor_id)"""

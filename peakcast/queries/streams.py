@@ -5,8 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from peakcast.operators.calendar import DAYS
 from peakcast.queries.sandbox import Sandbox
 from peakcast.schemas import FORECAST_COLUMNS
+from peakcast.sources.calendar_table import CalendarTable
+from peakcast.sources.raw import PAYLOAD_TABLE
 from peakcast.streaming import features, forecasts, ingest, monitors
 from peakcast.streaming.inbox import Inbox, replay
 
@@ -16,7 +19,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir, "stream-features")
     offline = sandbox.path("offline")
     _replay_feed(sandbox, lambda inbox: features.stream_features(spark, inbox, offline))
-    return features.streamed_features(spark, offline).read().drop("day")
+    return CalendarTable(spark, offline).read()
 
 
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,19 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir, "stream-alerts")
     output = sandbox.path("alerts")
     _replay_feed(sandbox, lambda inbox: forecasts.stream_alerts(spark, inbox, data_dir, output))
-    return forecasts.read_alerts(spark, output)
+    return forecasts.alert_log(spark, output).read().drop(*DAYS)
+
+
+def stream_downloads_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's newest features, forecast and alert, after the live job has followed the feed and its downloads."""
+    sandbox = Sandbox(spark, data_dir, "stream-live")
+    offline, online, output = sandbox.path("offline"), sandbox.copy_online().root, sandbox.path("live")
+
+    def start(inbox: Inbox) -> StreamingQuery:
+        return features.stream_live(spark, inbox, offline, online, data_dir, output, sandbox.source("flux_feed"))
+
+    replay(sandbox.table("feed_payloads"), "fetched_at", sandbox.root, start, PAYLOAD_TABLE)
+    return features.current_forecasts(spark, output).read()
 
 
 def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:

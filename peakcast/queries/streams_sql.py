@@ -12,24 +12,27 @@ from peakcast.queries.shared_sql import (
     tag_time,
 )
 
-_ARRIVAL_CTES = f"""{FEED_CTES},
+
+def _lateness_ctes(source: str, arrival_order: str) -> str:
+    return f"""
 arrivals AS (
-    SELECT *, date_diff('minute', time, max(time) OVER (PARTITION BY sensor_id ORDER BY fetched_at, feed_record_id))
+    SELECT *, date_diff('minute', time, max(time) OVER (PARTITION BY sensor_id ORDER BY {arrival_order}))
         AS minutes_late
-    FROM readings
+    FROM {source}
 ),
 timely AS (SELECT * FROM arrivals WHERE minutes_late < 1440)"""
 
-STREAM_FEATURES = f"WITH {_ARRIVAL_CTES}, {feature_ctes('timely')} SELECT * FROM timely_complete"
 
-STREAM_LATEST = f"""
-WITH {_ARRIVAL_CTES}, {feature_ctes("timely")}
-SELECT * EXCLUDE (streamed)
-FROM (SELECT *, true AS streamed FROM timely_features UNION ALL SELECT *, false FROM online_features)
-QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY time DESC, streamed DESC) = 1"""
+_ARRIVAL_CTES = f"{FEED_CTES}, {_lateness_ctes('readings', 'fetched_at, feed_record_id')}"
+
+_SNAPSHOT_CTES = f"""{feature_ctes("timely")},
+snapshot AS (
+    SELECT * EXCLUDE (streamed)
+    FROM (SELECT *, true AS streamed FROM timely_features UNION ALL SELECT *, false FROM online_features)
+    QUALIFY row_number() OVER (PARTITION BY sensor_id ORDER BY time DESC, streamed DESC) = 1
+)"""
 
-STREAM_ALERTS = f"""
-WITH RECURSIVE {_ARRIVAL_CTES},
+ISSUED_CTES = f"""{_ARRIVAL_CTES},
 fetches AS MATERIALIZED (
     SELECT sensor_id AS sensor, fetched_at, row_number() OVER () AS fetch_no
     FROM (SELECT sensor_id, fetched_at, max(time) AS newest FROM timely GROUP BY 1, 2) f
@@ -40,9 +43,27 @@ known AS (
     FROM fetches JOIN timely ON timely.sensor_id = sensor AND timely.fetched_at <= fetches.fetched_at
 ), {feature_ctes("known")},
 newest_rows AS (SELECT * FROM known_features QUALIFY time = max(time) OVER (PARTITION BY sensor_id)),
-{production_ctes("newest_rows")}
-SELECT sensor AS sensor_id, fetched_at, time, {FORECAST}
-FROM predicted JOIN fetches ON fetch_no = predicted.sensor_id"""
+{production_ctes("newest_rows")},
+issued AS (
+    SELECT sensor AS sensor_id, fetched_at, time, {FORECAST}
+    FROM predicted JOIN fetches ON fetch_no = predicted.sensor_id
+)"""
+
+STREAM_FEATURES = f"WITH {_ARRIVAL_CTES}, {feature_ctes('timely')} SELECT * FROM timely_complete"
+STREAM_LATEST = f"WITH {_ARRIVAL_CTES}, {_SNAPSHOT_CTES} SELECT * FROM snapshot"
+STREAM_ALERTS = f"WITH RECURSIVE {ISSUED_CTES} SELECT * FROM issued"
+
+STREAM_DOWNLOADS_TO_ALERTS = f"""
+WITH RECURSIVE {FEED_CTES}, {PAYLOAD_CTES},
+continued AS (
+    SELECT sensor_id, time, xrsb_flux, false AS downloaded, fetched_at, feed_record_id AS id, 0 AS place FROM readings
+    UNION ALL
+    SELECT sensor_id, date_trunc('minute', {tag_time("time_tag")}) AS time,
+        CASE WHEN isfinite(flux * 1e6) THEN flux * 1e6 END, true, fetched_at, payload_id, record_no
+    FROM accepted_elements JOIN feed_payloads USING (payload_id, sensor_id)
+    WHERE energy = '0.1-0.8nm' AND time IS NOT NULL
+), {_lateness_ctes("continued", "downloaded, fetched_at, id, place")}, {_SNAPSHOT_CTES}, {production_ctes("snapshot")}
+SELECT * FROM snapshot LEFT JOIN (SELECT sensor_id, {FORECAST} FROM predicted) USING (sensor_id)"""
 
 STREAM_LATE_RECORDS = f"""
 WITH {_ARRIVAL_CTES}

@@ -2,6 +2,9 @@
 
 from peakcast.spec import FLUX
 
+# Files from a system with a single sensor need not name it. It then has this id.
+ONLY_SENSOR = 0
+
 ARCHIVE = (
     "record_id bigint, sensor_id bigint, time timestamp_ntz, "
     "xrsb_flux float, xrsb_flag float, electron_correction_flag float"

@@ -4,12 +4,12 @@ They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakcast.files import OwnFolder
+from peakcast.files import OwnFolder, parent_of
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,31 +63,10 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class RollingTable:
-    """The cached state of a loop, for use in a ``with`` block.
-
-    Each replacement is written to shared storage. That cuts its lineage like a checkpoint, but also lets the one before
-    it be removed, so a long loop doesn't fill the storage.
-    """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self.rows = rows.persist()
-        self._folder: OwnFolder | None = None
-
-    def __enter__(self) -> "RollingTable":
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._release()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may derive from the current ones, the state."""
-        folder = workspace(rows.sparkSession, "state")
-        saved = written(rows, folder.path)
-        self._release()
-        self.rows, self._folder = saved.persist(), folder
-
-    def _release(self) -> None:
-        self.rows.unpersist()
-        if self._folder:
-            self._folder.remove()
+def written_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``. It is computed only if it isn't there yet, and appears only once it is complete."""
+    with OwnFolder(spark, parent_of(path), "_partial") as partial:
+        if not partial.exists(path):
+            compute().write.parquet(partial.path)
+            partial.move(partial.path, path)
+    return spark.read.parquet(path)

@@ -1,11 +1,13 @@
-"""An append-only Parquet table with one folder per batch, such as a quarantine or an alert log."""
+"""An append-only Parquet table with one folder per batch, such as a quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peakcast.files import Files, checked_name
+from peakcast.files import Files, checked_name, parent_of
 from peakcast.session import small_frame
 
+_COMPLETE = "_COMPLETE"
+
 
 class BatchLog:
     """Reads and extends the log at ``root``. A batch that is written again replaces itself, so retries add nothing."""
@@ -19,8 +21,14 @@ class BatchLog:
         """Log the rows under the name ``batch``, and return them as written."""
         folder = f"{self.root}/batch={checked_name(str(batch))}"
         rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(folder)
+        Files(self._spark, folder).touch(f"{folder}/{_COMPLETE}")
         return self._spark.read.schema(self._schema).parquet(folder)
 
+    def batches(self) -> list[str]:
+        """The names of the batches that were written completely."""
+        markers = Files(self._spark, self.root).glob(f"{self.root}/batch=*/{_COMPLETE}")
+        return [parent_of(marker).rpartition("=")[2] for marker in markers]
+
     def read(self) -> DataFrame:
         """All logged rows, with the name of their ``batch``."""
         schema = f"{self._schema}, batch string"

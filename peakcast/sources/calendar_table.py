@@ -1,39 +1,32 @@
 """A Parquet table in ``year=Y/month=M`` folders, such as the offline feature table.
 
-Any Parquet reader can read it. A change that spans folders can't be atomic on plain files, so it is first written
-whole under ``_staged``, which readers ignore, and only then published. If a job dies before the staged copy is
-marked ready, the table is as it was. If it dies later, the next writer finishes the publication. One writer at a time.
+Any Parquet reader can read it. Changes are staged and then published, as ``publication`` describes.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.files import Files, OwnFolder, checked_name, name_of, parent_of
+from peakcast.files import Files, OwnFolder, checked_name, name_of
 from peakcast.operators.calendar import MONTHS, period_number, time_slice, with_calendar
 from peakcast.schemas import FEATURE_ROWS
 from peakcast.scratch import checkpointed
 from peakcast.session import small_frame
-
-_STAGED, _READY, _PUBLISHED = "_staged", "_READY", "_PUBLISHED"
-
-# A staged folder's name starts with its kind: new content for some folders or for the table, or a batch to add.
-_REWRITE, _REPLACE, _BATCH = "rewrite", "replace", "batch"
+from peakcast.sources.publication import Progress, Publisher
+from peakcast.sources.single_series import scan_parquet
 
 _COMPACTED_FILE_BYTES = 100 * 2**20
 
-# Called before each file of a batch is published, with the number of files that are not yet.
-Progress = Callable[[int], None]
-
 
 class CalendarTable:
     """Reads and changes the table at ``root``. Refuses a location that holds anything else.
 
     Args:
         schema: The columns of a row, without the folder columns. Files are sorted by the first column and the time.
-        parts: The folder columns: ``MONTHS``, or ``DAYS`` for a table whose recent rows are rewritten often.
+        parts: The folder columns: ``MONTHS``, or ``DAYS`` for a table whose recent rows are looked up often.
         time: The column that decides a row's folder.
     """
 
@@ -51,41 +44,40 @@ class CalendarTable:
         self._parts = parts
         self._time = time
         self._files = Files(spark, root)
-        names = map(name_of, self._files.glob(f"{self.root}/*"))
-        if self._files.is_file(self.root) or not all(name.startswith(("year=", "_", ".")) for name in names):
-            raise ValueError(f"{root} holds something other than a table in year and month folders")
+        self._publisher = Publisher(spark, self.root, parts)
+        if not self._has_own_layout():
+            raise ValueError(f"{root} holds something other than a table in folders by {', '.join(parts)}")
 
     def create(self) -> "CalendarTable":
         """Make the table exist; it is empty unless it did already."""
         self._files.make_folder(self.root)
         return self
 
-    def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
-        """The rows with ``start <= time < end``. Files outside the folders of that range are not opened."""
-        return time_slice(self._scan(self.root), start, end, self._time)
+    def read(self, start: datetime | None = None, end: datetime | None = None, closed: str = "left") -> DataFrame:
+        """The rows of a ``time_slice``. Files outside the folders of that range are not opened."""
+        return time_slice(self._scan(), start, end, self._time, closed)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows, without folder columns, of the folders that ``rows`` would go to. No others are listed."""
         touched = with_calendar(rows, self._parts, self._time).select(*self._parts).distinct().collect()
         paths = ("/".join([self.root, *(f"{part}={period[part]}" for part in self._parts)]) for period in touched)
-        existing = [path for path in paths if self._files.exists(path)]
-        return self._spark.read.schema(self._schema).parquet(*existing) if existing else self._no_rows()
+        return self._read_paths([path for path in paths if self._files.exists(path)])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended under the name ``batch``."""
-        return self._scan(self.root, pathGlobFilter=f"{_batch_prefix(batch)}-*")
+        return self._scan(pathGlobFilter=f"{_batch_prefix(batch)}-*")
 
     def has_batch(self, batch: str) -> bool:
-        """Whether any rows were appended under the name ``batch``. A rewrite of their folder forgets the name."""
-        return bool(self._list(self.root, f"{_batch_prefix(batch)}-*"))
+        """Whether any rows were appended under the name ``batch``. A rewrite of their files forgets the name."""
+        return bool(self._publisher.files(f"{_batch_prefix(batch)}-*"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table. A new table has nothing to protect and is written directly."""
         self.finish_pending()
-        if self._list(self.root):
-            self._rewrite(self._laid_out(rows), _REPLACE)
+        if old_files := self._publisher.files():
+            self._rewrite(self._laid_out(rows), old_files)
         else:
-            self._writer(self._laid_out(rows)).mode("append").save(self.root)
+            self._laid_out(rows).mode("append").parquet(self.root)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add the rows as new files named after ``batch``. Files that are already there are not touched."""
@@ -93,23 +85,37 @@ class CalendarTable:
 
     def stage_batch(self, rows: DataFrame, batch: str) -> OwnFolder:
         """The first half of ``append``, which does the writing. It has no effect on the table."""
-        return self._stage(self._laid_out(rows), _batch_prefix(batch))
+        return self._publisher.stage(self._laid_out(rows), _batch_prefix(batch))
 
     def commit_batch(self, staged: OwnFolder, progress: Progress | None = None) -> None:
         """The second half of ``append``, which only moves files."""
         self.finish_pending()
-        self._files.touch(f"{staged.path}/{_READY}")
-        self._move_in(staged.path, progress)
-        staged.remove()
+        self._publisher.commit(staged, progress=progress)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the folders that ``rows`` touch with what ``combine`` makes of the rows stored there."""
         self.finish_pending()
-        self._rewrite(self._laid_out(combine(self.read_around(rows))))
+        stored = self.read_around(rows)
+        self._rewrite(self._laid_out(combine(stored)), self._relative(stored.inputFiles()))
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], kept_apart: str | None = None) -> None:
+        """Add saved rows, in place of all stored ones with the same keys. Only files with such a key are rewritten.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows, in place of all stored ones with the same keys. They are read three times."""
-        self.merge(rows, lambda stored: rows.unionByName(stored.join(rows.select(*keys), list(keys), "left_anti")))
+        ``kept_apart`` names an extra column that isn't stored. Rows that differ in it get different files.
+        """
+        self.finish_pending()
+        first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
+        if first is None:
+            return
+        stored, new_keys, touched = self.read_around(rows), rows.select(*keys), []
+        if stored.inputFiles():
+            nearby = time_slice(stored, first, last, self._time, "both").select(*keys, "_metadata.file_path")
+            hits = nearby.join(new_keys, list(keys), "left_semi").select("file_path").distinct()
+            touched = self._relative([path for (path,) in hits.collect()])
+        others = self._read_paths([f"{self.root}/{file}" for file in touched]).join(new_keys, list(keys), "left_anti")
+        apart = [kept_apart] if kept_apart else []
+        merged = rows.unionByName(others.withColumns(dict.fromkeys(apart, F.lit("carried"))))
+        self._rewrite(self._laid_out(merged, *apart), touched)
 
     def compact(self, since: datetime | None = None) -> None:
         """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on.
@@ -119,79 +125,63 @@ class CalendarTable:
         self.finish_pending()
         recent = period_number(self._parts) >= period_number(self._parts, since or datetime.min)
         rows = self.read().where(recent)
-        files = rows.select(*self._parts, "_metadata.file_path", "_metadata.file_size").distinct()
+        files = checkpointed(rows.select(*self._parts, "_metadata.file_path", "_metadata.file_size").distinct())
         needed = F.least(F.count("*"), F.ceil(F.sum("file_size") / _COMPACTED_FILE_BYTES))
-        targets = checkpointed(files.groupBy(*self._parts).agg(needed.alias("_files")))
+        targets = files.groupBy(*self._parts).agg(needed.alias("_files"))
         (file_count,) = targets.agg(F.sum("_files")).collect()[0]
         if not file_count:
             return
         # The targets have one row per folder, so the calendar bounds them. A day of a series stays in one file.
         placed = rows.distinct().join(F.broadcast(targets), list(self._parts))
         file_number = F.pmod(F.xxhash64(rows.columns[0], F.dayofmonth(self._time)), "_files")
-        self._rewrite(self._sorted(placed.repartition(file_count, *self._parts, file_number).select(rows.columns)))
+        dealt = placed.repartition(file_count, *self._parts, file_number).select(rows.columns)
+        self._rewrite(self._writer(dealt), self._relative([path for (path,) in files.select("file_path").collect()]))
 
     def finish_pending(self) -> None:
         """Publish what a stopped job had marked ready."""
-        for marker in self._files.glob(f"{self.root}/{_STAGED}/*/{_READY}"):
-            staged = parent_of(marker)
-            if name_of(staged).startswith(_BATCH):
-                self._move_in(staged)
-            else:
-                self._swap_in(staged)
-
-    def _rewrite(self, rows: DataFrame, kind: str = _REWRITE) -> None:
-        staged = self._stage(rows, kind)
-        self._files.touch(f"{staged.path}/{_READY}")
-        self._swap_in(staged.path)
-        staged.remove()
-
-    def _stage(self, rows: DataFrame, prefix: str) -> OwnFolder:
-        staged = OwnFolder(self._spark, f"{self.root}/{_STAGED}", prefix)
-        try:
-            self._writer(rows).save(staged.path)
-        except Exception:
-            staged.remove()
-            raise
-        return staged
-
-    def _move_in(self, staged: str, progress: Progress | None = None) -> None:
-        prefix = name_of(staged).partition("-")[0]
-        files = self._list(staged, "*.parquet")
-        for moved, file in enumerate(files):
-            if progress:
-                progress(len(files) - moved)
-            self._files.move(f"{staged}/{file}", f"{self.root}/{parent_of(file)}/{prefix}-{name_of(file)}")
-
-    def _swap_in(self, staged: str) -> None:
-        self._writer(self._scan(staged)).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.root)
-        if name_of(staged).startswith(_REPLACE):
-            for stale in set(self._list(self.root)) - set(self._list(staged)):
-                self._no_rows().write.mode("overwrite").parquet(f"{self.root}/{stale}")
-        # The mark goes before the staged files do, so that half of them can never be published as the whole.
-        self._files.move(f"{staged}/{_READY}", f"{staged}/{_PUBLISHED}")
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        self._publisher.finish_pending()
+
+    def _has_own_layout(self) -> bool:
+        """Follows the newest folder down. Each level must hold the next kind of folder, and the last only files."""
+        folder = self.root
+        for part in (*self._parts, None):
+            entries = [path for path in self._files.glob(f"{folder}/*") if not name_of(path).startswith(("_", "."))]
+            kinds = {name.partition("=")[0] if "=" in name else None for name in map(name_of, entries)}
+            if self._files.is_file(folder) or kinds - {part}:
+                return False
+            if not entries:
+                break
+            folder = entries[-1]
+        return True
+
+    def _rewrite(self, writer: DataFrameWriter, superseded: list[str]) -> None:
+        self._publisher.commit(self._publisher.stage(writer, "rewrite"), superseded)
+
+    def _relative(self, addresses: list[str]) -> list[str]:
+        return [self._publisher.relative(unquote(address)) for address in addresses]
+
+    def _laid_out(self, rows: DataFrame, *apart: str) -> DataFrameWriter:
         """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
-        return self._sorted(with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts))
+        return self._writer(with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts, *apart), *apart)
 
-    def _sorted(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(*self._parts, rows.columns[0], self._time)
+    def _writer(self, rows: DataFrame, *apart: str) -> DataFrameWriter:
+        folders = (*self._parts, *apart)
+        return rows.sortWithinPartitions(*folders, rows.columns[0], self._time).write.partitionBy(*folders)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self._parts)
+    def _scan(self, **options: str) -> DataFrame:
+        rows = scan_parquet(self._spark, self._schema, self.root, **options)
+        # A table without files has no folders to take these columns from.
+        parts = {part: F.col(part) if part in rows.columns else F.lit(None) for part in self._parts}
+        return rows.withColumns({name: part.cast("int") for name, part in parts.items()})
 
-    def _scan(self, path: str, **options: str) -> DataFrame:
-        schema = ", ".join([self._schema, *(f"{part} int" for part in self._parts)])
-        return self._spark.read.schema(schema).options(**options).parquet(path)
+    def _read_paths(self, paths: list[str]) -> DataFrame:
+        return scan_parquet(self._spark, self._schema, *paths) if paths else small_frame(self._spark, [], self._schema)
 
-    def _no_rows(self) -> DataFrame:
-        return small_frame(self._spark, [], self._schema)
 
-    def _list(self, root: str, *file_pattern: str) -> list[str]:
-        """The folders under ``root``, or the files in them that match a pattern, as relative paths."""
-        levels = [*(f"{part}=*" for part in self._parts), *file_pattern]
-        return ["/".join(path.split("/")[-len(levels) :]) for path in self._files.glob("/".join([root, *levels]))]
+def in_batch(batch: str) -> Column:
+    """Whether a row of ``CalendarTable.read`` was appended under the name ``batch``."""
+    return F.col("_metadata.file_name").startswith(f"{_batch_prefix(batch)}-")
 
 
 def _batch_prefix(batch: str) -> str:
-    return f"{_BATCH}_{checked_name(batch)}"
+    return f"batch_{checked_name(batch)}"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from peakcast.files import OwnFolder, name_of, parent_of
 from peakcast.operators.feed import with_faults
-from peakcast.schemas import ARCHIVE, FEED, REQUESTS
+from peakcast.schemas import ARCHIVE, FEED, ONLY_SENSOR, REQUESTS
 
 # Spark writes milliseconds to text by default, which would lose part of a time.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -21,9 +21,10 @@ FORMATS = tuple(READ_OPTIONS)
 
 # Feed downloads as they come: each file is one JSON array, however it is broken into lines.
 DOWNLOADS = "downloads"
+# Feed downloads as Parquet rows of ``schemas.PAYLOADS``, each with its sensor and time.
+PAYLOAD_TABLE = "payloads"
 
-# Files from a system with a single sensor need not name it.
-_ONLY_SENSOR = {"sensor_id": 0}
+_ONLY_SENSOR = {"sensor_id": ONLY_SENSOR}
 
 
 def read_archive(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

@@ -22,6 +22,7 @@ MODEL_NAME = "peak-forecaster"
 
 # Most trees that are loaded at once, about 100 MB at depth 6. They are sent to every executor.
 MAX_LOADED_TREES = 32_000
+VERSIONS_PER_LOAD = MAX_LOADED_TREES // MAX_ROUNDS
 
 
 @dataclass(frozen=True)
@@ -73,12 +74,12 @@ class ModelRegistry:
         """The model that forecasts are made with, if there is one."""
         return self.highest(lists_alias(PRODUCTION))
 
-    def in_production_since(self, moment: datetime | None) -> list[ModelVersion]:
-        """The version that was in production at ``moment`` and those promoted after it, highest first."""
-        version, promoted = F.col("model_version"), lists_alias(PRODUCTION)
-        by_then = self.versions().where(promoted & (F.col("created_at") <= time_literal(moment)))
-        not_superseded = F.coalesce(version >= by_then.agg(F.max(version)).scalar(), F.lit(True))
-        return self.load(promoted & not_superseded)
+    def promotions(self, first: datetime | None, last: datetime | None) -> dict[int, datetime]:
+        """When each version was created that may have been in production between two times. No tree is loaded."""
+        version, created_at = F.col("model_version"), F.col("created_at")
+        promoted = self.versions().where(lists_alias(PRODUCTION) & (created_at <= time_literal(last)))
+        at_first = promoted.where(created_at <= time_literal(first)).agg(F.max(version)).scalar()
+        return dict(promoted.where(F.coalesce(version >= at_first, F.lit(True))).select(version, created_at).collect())
 
     def highest(self, among: Column | None = None) -> ModelVersion | None:
         """The highest version, or the highest whose row meets a condition."""
@@ -98,7 +99,7 @@ class ModelRegistry:
         self._loaded = {row.model_version: loaded[row.model_version] for row in rows}
         return list(self._loaded.values())
 
-    def in_batches(self, size: int = MAX_LOADED_TREES // MAX_ROUNDS) -> Iterator[list[ModelVersion]]:
+    def in_batches(self, size: int = VERSIONS_PER_LOAD) -> Iterator[list[ModelVersion]]:
         """All versions, as many at a time as can be loaded."""
         batch = self.load(count=size)
         yield batch

@@ -1,18 +1,16 @@
 """A Parquet table that is replaced as a whole, such as the online snapshot.
 
-Writes alternate between two folders, and a marker file makes the new one current once it is complete. So a write
-may derive from the current rows, readers are not disturbed by it, and a failed one leaves the table as it was.
-A folder of plain Parquet files, or one such file, reads as a snapshot too. One writer at a time.
+Its folder holds exactly the current rows, for any Parquet reader. A write is staged first, so it may derive from the
+current rows, and a failed one leaves the table as it was. A single Parquet file reads as a snapshot too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peakcast.files import Files, parent_of
+from peakcast.files import Files
 from peakcast.schemas import FEATURE_ROWS
 from peakcast.session import small_frame
-
-_SIDES = ("blue", "green")
-_MARKER = "_generation-"
+from peakcast.sources.publication import Publisher
+from peakcast.sources.single_series import scan_parquet
 
 
 class Snapshot:
@@ -20,37 +18,16 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, schema: str = FEATURE_ROWS) -> None:
         self.root = root.rstrip("/")
-        self._spark = spark
-        self._schema = schema
-        self._files = Files(spark, root)
-
-    @property
-    def generation(self) -> int:
-        """Number of the current content; -1 before the first write."""
-        return max(self._written(), default=-1)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that preceded the generation ``before``. No rows if there were none."""
-        folder = self._latest(before)
-        if folder is None and not self._holds_plain_files():
-            return small_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).option("pathGlobFilter", "*.parquet").parquet(folder or self.root)
-
-    def write(self, rows: DataFrame, generation: int | None = None) -> None:
-        """Replace the content. A stream passes its batch number, so that a replayed batch replaces its own output."""
-        generation = self.generation + 1 if generation is None else generation
-        kept = self._latest(before=generation) or ""
-        folder = next(f"{self.root}/{side}" for side in _SIDES if not kept.endswith(side))
-        rows.write.mode("overwrite").parquet(folder)
-        self._files.touch(f"{folder}/{_MARKER}{generation}")
-
-    def _written(self) -> dict[int, str]:
-        markers = self._files.glob(f"{self.root}/{{{','.join(_SIDES)}}}/{_MARKER}*")
-        return {int(marker.rpartition(_MARKER)[2]): parent_of(marker) for marker in markers}
-
-    def _latest(self, before: int | None) -> str | None:
-        written = {number: folder for number, folder in self._written().items() if before is None or number < before}
-        return written[max(written)] if written else None
-
-    def _holds_plain_files(self) -> bool:
-        return self._files.is_file(self.root) or bool(self._files.glob(f"{self.root}/*.parquet"))
+        self._spark, self._schema = spark, schema
+        self._files, self._publisher = Files(spark, root), Publisher(spark, self.root)
+
+    def read(self) -> DataFrame:
+        """The current rows, which can be used until the next write. No rows before the first."""
+        paths = [self.root] if self._files.is_file(self.root) else self._publisher.current_paths()
+        return scan_parquet(self._spark, self._schema, *paths) if paths else small_frame(self._spark, [], self._schema)
+
+    def write(self, rows: DataFrame) -> None:
+        """Replace the content."""
+        staged = self._publisher.stage(rows.write, "snapshot")
+        self._publisher.finish_pending()
+        self._publisher.commit(staged, self._publisher.files())

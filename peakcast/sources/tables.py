@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peakcast.schemas import FEATURE_ROWS, TABLES
+from peakcast.sources.single_series import scan_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,4 +18,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """A feature table, whether flat or in year and month folders; in that case it also has those columns."""
-    return spark.read.schema(FEATURE_ROWS).parquet(path)
+    return scan_parquet(spark, FEATURE_ROWS, path)

@@ -1,52 +1,100 @@
 """Streams that keep the feature stores current from the feed."""
 
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.operators.calendar import DAYS
+from peakcast.files import require_locations
+from peakcast.models.scoring import with_chosen_forecast
+from peakcast.operators.arrivals import ALLOWED_LATENESS
 from peakcast.operators.features import complete_features, features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK, keep_newest
+from peakcast.schemas import FEATURE_ROWS, FORECAST
 from peakcast.scratch import materialized
+from peakcast.session import side_by_side
 from peakcast.sources.calendar_table import CalendarTable
+from peakcast.sources.raw import read_feed
+from peakcast.sources.registry import ModelRegistry
 from peakcast.sources.snapshot import Snapshot
 from peakcast.spec import FLUX, HORIZON
-from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed, within_last
+from peakcast.streaming.feed_state import FeedBatch, follow_feed, within_last
 from peakcast.streaming.inbox import Inbox
 
 # A delayed reading can still change the labels of a horizon before it. Older rows are final.
 _REVISABLE = ALLOWED_LATENESS + HORIZON
 
-# The extra key is the same on all of a sensor's rows. As a key, it passes through the features without a join.
-_WITH_PROGRESS = replace(FLUX, keys=("sensor_id", "newest_before"))
-
-
-def streamed_features(spark: SparkSession, offline: str) -> CalendarTable:
-    """The table that ``stream_features`` keeps. Its months have day folders, so a batch rewrites only a few days."""
-    return CalendarTable(spark, offline, parts=DAYS)
+# The extra keys are the same on all of a sensor's rows. As keys, they pass through the features without a join.
+_WITH_PROGRESS = replace(FLUX, keys=("sensor_id", "newest_before", "newest"))
 
 
 def stream_features(spark: SparkSession, inbox: Inbox, offline: str) -> StreamingQuery:
-    """Store each feature row as soon as it is complete, and revise it while delayed readings can still change it."""
-    table = streamed_features(spark, offline).create()
+    """Store each feature row as soon as it is complete, and revise it while delayed readings can still change it.
 
-    def publish(batch: FeedBatch) -> None:
-        revisable = F.coalesce(F.col("time") > F.col("newest_before") - F.lit(_REVISABLE), F.lit(True))
-        rows = complete_features(batch.updated, _WITH_PROGRESS).where(revisable).drop("newest_before")
-        with materialized(rows) as changed:
-            table.upsert(changed, ["sensor_id", "time"])
-
-    return follow_feed(spark, inbox, lambda readings: readings.where(within_last(_REVISABLE + RAW_LOOKBACK)), publish)
+    The table is the one that the batch jobs keep. Final rows get files of their own, which no later batch rewrites.
+    """
+    return follow_feed(spark, inbox, _behind_revisable_rows, partial(_store, CalendarTable(spark, offline).create()))
 
 
 def stream_latest(spark: SparkSession, inbox: Inbox, online: str) -> StreamingQuery:
     """After every batch, upsert the newest feature row of each updated sensor, unless the snapshot has a later one."""
-    snapshot = Snapshot(spark, online)
+    return follow_feed(spark, inbox, _behind_newest_row, partial(_refresh, Snapshot(spark, online)))
+
+
+def current_forecasts(spark: SparkSession, output: str) -> Snapshot:
+    """The table that ``stream_live`` keeps: each sensor's row of the online snapshot, with its forecast."""
+    return Snapshot(spark, f"{output}/forecasts", f"{FEATURE_ROWS}, {FORECAST}")
+
+
+def stream_live(
+    spark: SparkSession,
+    inbox: Inbox,
+    offline: str,
+    online: str,
+    registry: str,
+    output: str,
+    earlier_feed: str | None = None,
+) -> StreamingQuery:
+    """The whole live job: keep both feature stores current from the feed, and each sensor's forecast and alert too.
+
+    After every batch, the model then in production scores the snapshot into ``forecasts`` under ``output``. Without
+    such a model the forecasts are null. Rejected downloads are logged in ``quarantine`` there. A new stream first takes
+    in the Parquet feed records at ``earlier_feed``, so that it has a look-back from its first download on.
+    """
+    require_locations(spark, {"registry": registry}, {"offline": offline, "online": online, "output": output})
+    table, snapshot = CalendarTable(spark, offline).create(), Snapshot(spark, online)
+    models, forecasts = ModelRegistry(spark, registry), current_forecasts(spark, output)
+
+    def refresh_and_forecast(batch: FeedBatch) -> None:
+        _refresh(snapshot, batch)
+        model = models.production()
+        scored = with_chosen_forecast(snapshot.read(), [model] if model else [], F.lit(0 if model else None))
+        forecasts.write(scored.drop("prediction"))
 
     def publish(batch: FeedBatch) -> None:
-        newest = features_at_end(batch.updated.where(within_last(RAW_LOOKBACK)))
-        snapshot.write(keep_newest(snapshot.read(), newest))
+        side_by_side(spark, partial(_store, table, batch), partial(refresh_and_forecast, batch))
+
+    earlier = read_feed(spark, earlier_feed, "parquet") if earlier_feed else None
+    return follow_feed(spark, inbox, _behind_revisable_rows, publish, f"{output}/quarantine", earlier)
+
+
+def _behind_revisable_rows(readings: DataFrame) -> DataFrame:
+    return readings.where(within_last(_REVISABLE + RAW_LOOKBACK))
+
+
+def _behind_newest_row(readings: DataFrame) -> DataFrame:
+    return readings.where(within_last(RAW_LOOKBACK))
+
+
+def _store(table: CalendarTable, batch: FeedBatch) -> None:
+    was_final, is_final = (F.col("time") <= F.col(newest) - F.lit(_REVISABLE) for newest in ("newest_before", "newest"))
+    rows = complete_features(batch.updated, _WITH_PROGRESS).where(~F.coalesce(was_final, F.lit(False)))
+    marked = rows.withColumn("status", F.when(is_final, "final").otherwise("open")).drop("newest_before", "newest")
+    with materialized(marked) as changed:
+        table.upsert(changed, ["sensor_id", "time"], kept_apart="status")
+
 
-    return follow_feed(spark, inbox, lambda readings: readings.where(within_last(RAW_LOOKBACK)), publish)
+def _refresh(snapshot: Snapshot, batch: FeedBatch) -> None:
+    snapshot.write(keep_newest(snapshot.read(), features_at_end(_behind_newest_row(batch.updated))))

@@ -1,12 +1,11 @@
-"""The state that all streams over the feed share: each sensor's recent readings, and its rule for lateness.
+"""The state that all streams over the feed share: each sensor's recent readings, checked for lateness.
 
-A reading is *late* if a reading of its sensor that is at least a day newer arrived before it. Arrival order is
-``fetched_at``, then ``feed_record_id``, and files must reach the inbox in that order.
+Files must reach the inbox in their order of arrival.
 
-Spark's watermark can't state that rule: it is shared by all sensors and only moves between micro-batches, so results
-would depend on the other sensors and on batch boundaries. Keyed state could, but it sends all of a busy sensor's
-records through one task. So the state is a Parquet table beside the stream's checkpoint, with one generation per
-micro-batch, and each batch is handled by the same operators as the batch jobs.
+Spark's watermark can't state the rule for lateness: it is shared by all sensors and only moves between micro-batches,
+so results would depend on the other sensors and on batch boundaries. Keyed state could, but it sends all of a busy
+sensor's records through one task. So the state is a Parquet table beside the stream's checkpoint, and each batch is
+handled by the same operators as the batch jobs.
 """
 
 from collections.abc import Callable
@@ -16,36 +15,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peakcast.operators.feed import minute_readings
-from peakcast.schemas import FEED
-from peakcast.sources.snapshot import Snapshot
-from peakcast.spec import MINUTE
+from peakcast.files import Files, require_locations
+from peakcast.operators.arrivals import CHECKED_READING, check_lateness, download_arrivals, record_arrivals
+from peakcast.operators.feed import inspect_payloads, rejected_payloads
+from peakcast.schemas import FEED, PAYLOADS, REJECTED_PAYLOADS
+from peakcast.scratch import persisted
+from peakcast.sources.batch_log import BatchLog
 from peakcast.streaming.inbox import Inbox
-
-ALLOWED_LATENESS = timedelta(days=1)
-
-_STATE = (
-    "sensor_id bigint, time timestamp_ntz, xrsb_flux double, fetched_at timestamp_ntz, newest timestamp_ntz, "
-    "newest_before timestamp_ntz, updated_at timestamp_ntz, feed_record_id bigint, minutes_late bigint"
-)
-
-# A segment of a sensor's arrivals is the part of one fetch whose record ids agree in all but so many bits.
-_SEGMENT_BITS = 16
+from peakcast.streaming.sensor_state import SensorState
 
 
 class FeedBatch:
-    """The state after one micro-batch of the feed.
+    """The state of the ``buckets`` of sensors that one micro-batch of the feed has touched.
 
     Attributes:
-        late: The batch's late readings, with ``feed_record_id`` and ``minutes_late``.
-        readings: The other readings, those kept from earlier batches included. Repeats are merged under their first
-            ``fetched_at``. Every row also has its sensor's ``newest`` minute, the ``newest_before`` this batch, and
-            the sensor's first fetch in this batch, ``updated_at``.
+        late: The batch's late readings.
+        readings: The other readings, those kept from earlier batches included, as ``check_lateness`` gives them.
         updated: The ``readings`` of the sensors that this batch has any for.
     """
 
-    def __init__(self, number: int, state: DataFrame) -> None:
-        self.number = number
+    def __init__(self, number: int, buckets: set[int], state: DataFrame) -> None:
+        self.number, self.buckets = number, buckets
         self.late = state.where("minutes_late IS NOT NULL")
         self.readings = state.where("minutes_late IS NULL")
         self.updated = self.readings.where("updated_at IS NOT NULL")
@@ -57,63 +47,40 @@ def within_last(span: timedelta) -> Column:
 
 
 def follow_feed(
-    spark: SparkSession, inbox: Inbox, keep: Callable[[DataFrame], DataFrame], publish: Callable[[FeedBatch], None]
+    spark: SparkSession,
+    inbox: Inbox,
+    keep: Callable[[DataFrame], DataFrame],
+    publish: Callable[[FeedBatch], None],
+    quarantine: str | None = None,
+    earlier_records: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Start a stream over feed records.
+    """Start a stream over feed records, or over raw downloads if that is what the inbox holds.
 
     Args:
         keep: Picks the ``readings`` of one batch that the next still needs, and so bounds the state. They must
             include each sensor's newest.
         publish: Writes the outputs of a batch. It must be safe to repeat.
+        quarantine: Where rejected downloads are logged; by default in the checkpoint folder.
+        earlier_records: Feed records that a new stream takes in first, as its batch 0.
     """
-    state = Snapshot(spark, f"{inbox.checkpoint}/recent_readings", _STATE)
-
-    def handle(records: DataFrame, number: int) -> None:
-        kept = keep(FeedBatch(number - 1, state.read(before=number)).readings)
-        state.write(advance(kept, minute_readings(records)), generation=number)
-        publish(FeedBatch(number, state.read()))
-
-    return inbox.follow(spark, FEED, handle)
-
-
-def advance(kept: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The next state: kept and newly arrived readings, checked for lateness.
-
-    The newest minute so far is a running maximum in arrival order. It is taken within segments of bounded size, and
-    carried between them in a table with one row per segment. Kept readings have no segment, which sorts them first.
-    """
-    reading = ("sensor_id", "time", "xrsb_flux", "fetched_at")
-    place = ("fetched_at AS arrived_at", f"shiftright(feed_record_id, {_SEGMENT_BITS}) AS part")
-    placed = arrived.selectExpr(*reading, "feed_record_id", *place)
-    rows = kept.select(*reading).unionByName(placed, allowMissingColumns=True)
-
-    from_start = "PARTITION BY sensor_id ORDER BY arrived_at, part ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    earlier, whole_sensor = f"{from_start} 1 PRECEDING", f"{from_start} UNBOUNDED FOLLOWING"
-    tops = rows.groupBy("sensor_id", "arrived_at", "part").agg(F.max("time").alias("top"))
-    segments = tops.selectExpr(
-        "sensor_id",
-        "struct(arrived_at, part) AS segment",
-        f"max(top) OVER ({earlier}) AS carried",
-        f"max(top) OVER ({whole_sensor}) AS newest",
-        f"max(if(arrived_at IS NULL, top, NULL)) OVER ({whole_sensor}) AS newest_before",
-        f"min(arrived_at) OVER ({whole_sensor}) AS updated_at",
-    )
-
-    so_far = "PARTITION BY sensor_id, segment ORDER BY feed_record_id ROWS UNBOUNDED PRECEDING"
-    is_late = f"arrived_at IS NOT NULL AND behind >= {ALLOWED_LATENESS // MINUTE}"
-    return (
-        rows.selectExpr("*", "struct(arrived_at, part) AS segment")
-        .join(segments, ["sensor_id", "segment"], "left")
-        .selectExpr("*", f"bigint(greatest(max(time) OVER ({so_far}), carried) - time) DIV 60 AS behind")
-        .groupBy(
-            "sensor_id",
-            "time",
-            "xrsb_flux",
-            "newest",
-            "newest_before",
-            "updated_at",
-            F.expr(f"if({is_late}, feed_record_id, NULL) AS feed_record_id"),
-            F.expr(f"if({is_late}, behind, NULL) AS minutes_late"),
-        )
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
+    require_locations(spark, inputs={"inbox": inbox.path}, outputs={"checkpoint": inbox.checkpoint})
+    state = SensorState(spark, f"{inbox.checkpoint}/recent_readings", CHECKED_READING, inbox.state_buckets)
+    rejects = BatchLog(spark, quarantine or f"{inbox.checkpoint}/quarantine", REJECTED_PAYLOADS)
+
+    def take_in(arrived: DataFrame, number: int) -> None:
+        buckets = state.buckets_of(arrived)
+        kept = keep(FeedBatch(number - 1, buckets, state.read(number, buckets)).readings)
+        publish(FeedBatch(number, buckets, state.write(check_lateness(arrived, kept), number, buckets)))
+
+    def take_downloads(payloads: DataFrame, number: int) -> None:
+        with persisted(inspect_payloads(payloads)) as inspected:
+            rejects.write(rejected_payloads(inspected), number + 1)
+            take_in(download_arrivals(inspected), number + 1)
+
+    files, started = Files(spark, inbox.checkpoint), f"{inbox.checkpoint}/_STARTED"
+    if earlier_records is not None and not files.exists(started):
+        take_in(record_arrivals(earlier_records), 0)
+    files.touch(started)
+    if inbox.holds_downloads:
+        return inbox.follow(spark, PAYLOADS, take_downloads)
+    return inbox.follow(spark, FEED, lambda records, number: take_in(record_arrivals(records), number + 1))

@@ -3,56 +3,47 @@
 Both consult the registry before each batch, so a newly promoted model takes over without a restart.
 """
 
-from dataclasses import replace
-from datetime import timedelta
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.files import require_locations
-from peakcast.functions.times import slot_of
-from peakcast.models.scoring import answer_as_of_receipt, with_forecast
+from peakcast.models.scoring import with_forecast, with_own_forecast, with_version_at_receipt
+from peakcast.operators.arrivals import features_at_each_fetch
 from peakcast.operators.calendar import DAYS
-from peakcast.operators.features import features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK
 from peakcast.operators.requests import validate_requests
 from peakcast.schemas import FORECAST, FORECAST_COLUMNS, REQUESTS
+from peakcast.scratch import materialized
 from peakcast.session import side_by_side
-from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable
-from peakcast.sources.registry import ModelRegistry
-from peakcast.spec import FLUX
+from peakcast.sources.registry import VERSIONS_PER_LOAD, ModelRegistry
 from peakcast.streaming.feed_state import FeedBatch, follow_feed, within_last
 from peakcast.streaming.inbox import Inbox
 
 _ALERT = f"sensor_id bigint, fetched_at timestamp_ntz, time timestamp_ntz, {FORECAST}"
 _ANSWER = f"request_id bigint, received_at timestamp_ntz, status string, {FORECAST}"
 
-_PER_FETCH = replace(FLUX, keys=("sensor_id", "fetched_at"))
-_JOIN_BUCKET = timedelta(hours=1)
 
-
-def alert_log(spark: SparkSession, output: str) -> BatchLog:
-    """The log that ``stream_alerts`` appends to."""
-    return BatchLog(spark, output, _ALERT)
-
-
-def read_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """One forecast per sensor and fetch. If a pull was torn over two batches, the one that saw all of it counts."""
-    latest_first = Window.partitionBy(*_PER_FETCH.keys).orderBy(F.col("batch").cast("bigint").desc())
-    ranked = alert_log(spark, output).read().withColumn("rank", F.row_number().over(latest_first))
-    return ranked.where("rank = 1").drop("rank", "batch")
+def alert_log(spark: SparkSession, output: str) -> CalendarTable:
+    """The log that ``stream_alerts`` keeps: one row per sensor and fetch, in folders by the day of the fetch."""
+    return CalendarTable(spark, output, _ALERT, DAYS, time="fetched_at")
 
 
 def stream_alerts(spark: SparkSession, inbox: Inbox, registry: str, output: str) -> StreamingQuery:
-    """Forecast whenever a pull brings a sensor a newer minute, from exactly what had been fetched by then."""
+    """Forecast whenever a pull brings a sensor a newer minute, from exactly what had been fetched by then.
+
+    If a pull is torn over two batches, the forecast that saw all of it takes the place of the first.
+    """
     require_locations(spark, inputs={"registry": registry}, outputs={"output": output})
-    models, alerts = ModelRegistry(spark, registry), alert_log(spark, output)
+    models, alerts = ModelRegistry(spark, registry), alert_log(spark, output).create()
 
     def publish(batch: FeedBatch) -> None:
-        features = features_at_end(_known_at(_advancing_fetches(batch.updated), batch.updated), _PER_FETCH)
-        alerts.write(with_forecast(features, models.production()), batch.number)
+        forecasts = with_forecast(features_at_each_fetch(batch.updated), models.production())
+        with materialized(forecasts.select("sensor_id", "fetched_at", "time", *FORECAST_COLUMNS)) as issued:
+            alerts.upsert(issued, ["sensor_id", "fetched_at"])
 
     return follow_feed(spark, inbox, lambda readings: readings.where(within_last(RAW_LOOKBACK)), publish)
 
@@ -66,48 +57,26 @@ def stream_requests(spark: SparkSession, inbox: Inbox, registry: str, output: st
     """Answer each request once, however late or often it comes, with the model in production when it was received.
 
     Copies of a request share its time, so they are recognised in the answers of that day. No state has to grow with
-    the number of requests ever seen.
+    the number of requests ever seen. A batch loads only the versions that it needs, a few at a time.
     """
     require_locations(spark, inputs={"registry": registry}, outputs={"output": output})
     models, answers = ModelRegistry(spark, registry), request_answers(spark, output).create()
 
     def handle(requests: DataFrame, number: int) -> None:
         answers.finish_pending()
-        answered, serving = side_by_side(
+        answered, promotions = side_by_side(
             spark,
             lambda: answers.read_around(requests),
-            lambda: models.in_production_since(requests.agg(F.min("received_at")).collect()[0][0]),
+            lambda: models.promotions(*requests.agg(F.min("received_at"), F.max("received_at")).first()),
         )
-        unanswered = requests.distinct().join(answered, "request_id", "left_anti")
-        replies = answer_as_of_receipt(validate_requests(unanswered), serving)
-        answers.append(replies.select("request_id", "received_at", "status", *FORECAST_COLUMNS), str(number))
+        unanswered = validate_requests(requests.distinct().join(answered, "request_id", "left_anti")).drop("body")
+        version = F.col("model_version")
+        with materialized(with_version_at_receipt(unanswered, promotions)) as remaining:
+            needed = sorted(remaining.agg(F.collect_set(version)).first()[0])
+            for group in list(batched(needed, VERSIONS_PER_LOAD)) or [()]:
+                in_turn = version.isin(*group) | version.isNull()
+                replies = with_own_forecast(remaining.where(in_turn), models.load(version.isin(*group)))
+                answers.append(replies.select("request_id", "received_at", "status", *FORECAST_COLUMNS), str(number))
+                remaining = remaining.where(~in_turn)
 
     return inbox.follow(spark, REQUESTS, handle)
-
-
-def _advancing_fetches(readings: DataFrame) -> DataFrame:
-    """The fetches of this batch that took their sensor to a ``newest`` minute later than any before."""
-    earlier = Window.partitionBy("sensor_id").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-    advances = F.coalesce(F.col("newest") > F.max("newest").over(earlier), F.lit(True))
-    return (
-        readings.groupBy(*_PER_FETCH.keys, "updated_at")
-        .agg(F.max("time").alias("newest"))
-        .withColumn("wanted", advances & (F.col("fetched_at") >= F.col("updated_at")))
-        .where("wanted")
-        .select(*_PER_FETCH.keys, "newest")
-    )
-
-
-def _known_at(fetches: DataFrame, readings: DataFrame) -> DataFrame:
-    """For each fetch, the readings within the look-back of its newest minute that had arrived by then.
-
-    No two of a sensor's fetches share their newest minute, so a reading meets at most one look-back's worth of them.
-    """
-    start = F.col("newest") - F.lit(RAW_LOOKBACK)
-    buckets = F.sequence(slot_of(start, _JOIN_BUCKET), slot_of(F.col("newest"), _JOIN_BUCKET))
-    values = readings.select("sensor_id", "time", "xrsb_flux", F.col("fetched_at").alias("known_since"))
-    return (
-        values.withColumn("bucket", slot_of(F.col("time"), _JOIN_BUCKET))
-        .join(fetches.withColumn("bucket", F.explode(buckets)), ["sensor_id", "bucket"])
-        .where((F.col("known_since") <= F.col("fetched_at")) & (F.col("time") >= start))
-    )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.files import require_locations
-from peakcast.functions.times import time_literal
-from peakcast.sources.raw import READ_OPTIONS, Deliveries
+from peakcast.functions.times import time_literal, time_since_epoch
+from peakcast.schemas import ONLY_SENSOR
+from peakcast.sources.raw import DOWNLOADS, PAYLOAD_TABLE, READ_OPTIONS, Deliveries
 
 
 @dataclass(frozen=True)
@@ -19,8 +20,12 @@ class Inbox:
     Attributes:
         checkpoint: A shared folder of the stream's own. A stream that is started on it again resumes there.
             Outputs remember its batch numbers, so a new checkpoint needs a new output location.
+        file_format: One of ``raw.FORMATS``. Streams over the feed also take raw downloads, as a ``raw.PAYLOAD_TABLE``
+            or as ``raw.DOWNLOADS``. Such a file was fetched when it was last modified, and may lie in a folder
+            ``sensor_id=N``.
         interval: Time between micro-batches, such as "1 minute". Without one, the stream stops once it has caught up.
         max_batch_size: Most bytes in one micro-batch, so that a backlog is worked off in steps.
+        state_buckets: Into how many parts a feed stream deals its sensors. A batch rewrites only those that it touches.
     """
 
     path: str
@@ -28,20 +33,41 @@ class Inbox:
     file_format: str = "parquet"
     interval: str | None = None
     max_batch_size: int | None = 64 * 2**30
+    state_buckets: int = 8
+
+    @property
+    def holds_downloads(self) -> bool:
+        return self.file_format in (DOWNLOADS, PAYLOAD_TABLE)
 
     def follow(self, spark: SparkSession, schema: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Start calling ``handle`` with each micro-batch and its number. After a failure, the last call is repeated."""
         require_locations(spark, inputs={"inbox": self.path}, outputs={"checkpoint": self.checkpoint})
-        limit = {"maxBytesPerTrigger": self.max_batch_size} if self.max_batch_size else {}
-        options = READ_OPTIONS[self.file_format] | limit
-        stream = spark.readStream.schema(schema).options(**options).format(self.file_format).load(self.path)
+        stream = self._read(spark, schema)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{self.checkpoint}/progress")
         return writer.trigger(**trigger).start()
 
+    def _read(self, spark: SparkSession, schema: str) -> DataFrame:
+        reader = spark.readStream.options(**{"maxBytesPerTrigger": self.max_batch_size} if self.max_batch_size else {})
+        if self.file_format != DOWNLOADS:
+            stored_as = "parquet" if self.file_format == PAYLOAD_TABLE else self.file_format
+            return reader.schema(schema).options(**READ_OPTIONS[stored_as]).format(stored_as).load(self.path)
+        sensor = F.regexp_extract("_metadata.file_path", "/sensor_id=(-?[0-9]+)/", 1).try_cast("bigint")
+        return reader.text(self.path, wholetext=True, recursiveFileLookup=True).select(
+            F.xxhash64("_metadata.file_path").alias("payload_id"),
+            F.coalesce(sensor, F.lit(ONLY_SENSOR)).alias("sensor_id"),
+            time_since_epoch(F.unix_micros("_metadata.file_modification_time")).alias("fetched_at"),
+            F.col("value").alias("payload"),
+        )
+
 
 def replay(
-    rows: DataFrame, arrival: str, folder: str, start: Callable[[Inbox], StreamingQuery], deliveries: int = 3
+    rows: DataFrame,
+    arrival: str,
+    folder: str,
+    start: Callable[[Inbox], StreamingQuery],
+    file_format: str = "parquet",
+    deliveries: int = 3,
 ) -> None:
     """Run a stream over a recorded table, as if its rows were arriving in the order of the time column ``arrival``.
 
@@ -52,7 +78,7 @@ def replay(
     ends = rows.agg(F.percentile_approx(arrival, shares, 100)).collect()[0][0] or []
     delivery = sum(((F.col(arrival) > time_literal(end)).cast("int") for end in ends[:-1]), F.lit(0))
     # The files of one delivery are in no order, so they must make up one batch.
-    inbox = Inbox(f"{folder}/inbox", f"{folder}/checkpoint", max_batch_size=None)
+    inbox = Inbox(f"{folder}/inbox", f"{folder}/checkpoint", file_format, max_batch_size=None)
     waiting = Deliveries(rows, delivery, inbox.path)
     for number in range(deliveries):
         waiting.deliver(number)

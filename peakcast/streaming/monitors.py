@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from peakcast.operators.arrivals import ALLOWED_LATENESS
 from peakcast.operators.joins import join_per_key
 from peakcast.operators.quality import uncovered_stretches
 from peakcast.scratch import materialized
 from peakcast.sources.batch_log import BatchLog
-from peakcast.sources.snapshot import Snapshot
-from peakcast.streaming.feed_state import ALLOWED_LATENESS, FeedBatch, follow_feed
+from peakcast.streaming.feed_state import FeedBatch, follow_feed
 from peakcast.streaming.inbox import Inbox
+from peakcast.streaming.sensor_state import SensorState
 
 _LATE_READING = "feed_record_id bigint, sensor_id bigint, time timestamp_ntz, xrsb_flux double, minutes_late bigint"
 _GAP = "sensor_id bigint, time timestamp_ntz, previous_time timestamp_ntz, missing_minutes bigint, fillable boolean"
@@ -38,24 +39,25 @@ class GapTable:
     *settled*, it is logged and never touched again.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = Inbox.state_buckets) -> None:
         self._settled = BatchLog(spark, f"{root}/settled", _GAP)
-        self._open = Snapshot(spark, f"{root}/open", _GAP)
+        self._open = SensorState(spark, f"{root}/open", _GAP, buckets)
 
     def read(self) -> DataFrame:
         """All holes as of the last batch that was written completely."""
-        settled = self._settled.read().where(F.col("batch").cast("bigint") <= self._open.generation)
-        return settled.drop("batch").unionByName(self._open.read())
+        last = max(map(int, self._settled.batches()), default=-1)
+        settled = self._settled.read().where(F.col("batch").cast("bigint") <= last)
+        return settled.drop("batch").unionByName(self._open.read(before=last + 1))
 
     def update(self, batch: FeedBatch) -> None:
         with materialized(uncovered_stretches(batch.readings, keys=("sensor_id", "newest"))) as holes:
+            self._open.write(holes.where(~_is_settled()).drop("newest"), batch.number, batch.buckets)
             self._settled.write(holes.where(_is_settled()), batch.number)
-            self._open.write(holes.where(~_is_settled()).drop("newest"), batch.number)
 
 
 def stream_gaps(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
     """Keep a ``GapTable`` current, closing holes when delayed readings arrive in time."""
-    return follow_feed(spark, inbox, _since_last_settled_value, GapTable(spark, output).update)
+    return follow_feed(spark, inbox, _since_last_settled_value, GapTable(spark, output, inbox.state_buckets).update)
 
 
 def _is_settled() -> Column:

@@ -40,11 +40,25 @@ def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    """A copy of the sample tables with nulls, repeated rows and repeated keys."""
+    if not os.path.isdir(sample_folder("odd")):
+        pytest.skip("the sample tables have no folder named odd")
+    return sample_folder("odd")

@@ -1,11 +1,16 @@
 """The incremental job on a store that a backfill has left."""
 
+import json
+from datetime import datetime
+from pathlib import Path
+
 import pytest
 
 from peakcast import schemas
 from peakcast.plans.backfill import backfill
 from peakcast.plans.incremental import update_stores
 from peakcast.queries import increments, increments_sql
+from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.raw import export
 from peakcast.sources.snapshot import Snapshot
 from tests.support import (
@@ -90,3 +95,25 @@ def test_sensors_at_the_edges_of_store_and_feed(spark, tmp_path, name):
     )
     expected = run_sql(getattr(increments_sql, name.upper()), data_dir)
     assert_same_rows(getattr(increments, name)(spark, data_dir), expected)
+
+
+def test_a_stray_old_reading_opens_no_old_month(spark, system, tmp_path):
+    feed, offline, _ = system
+    stray = {"sensor_id": 1, "time_tag": "1970-01-01T00:00:00Z", "flux": 1.0, "energy": "0.1-0.8nm"}
+    Path(feed, "stray.json").write_text(json.dumps(stray))
+    CalendarTable(spark, offline).append(frame(spark, [feature_row(1, datetime(1990, 1, 1))], schemas.FEATURE_ROWS), "old")
+    # Made-up damage to the old month's file shows that it is not read.
+    for file in Path(offline).glob("year=1990/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    assert tuples(update_stores(spark, *system).groupBy("sensor_id").count()) == [(1, 1440), (2, 1260)]
+
+
+def test_old_readings_of_a_sensor_without_a_recent_mark_meet_its_old_one(spark, tmp_path):
+    long_ago = -400 * 1440
+    data_dir = write_tables(
+        tmp_path,
+        stored_features=[feature_row(1, minute(0)), feature_row(2, minute(long_ago)), feature_row(3, minute(long_ago))],
+        flux_feed=feed_rows([(1, 99, ramp(range(99))), (2, 99, {long_ago - 5: 2.0}), (3, 99, {long_ago + 15: 2.0})]),
+    )
+    refreshed = increments.refresh_online_features(spark, data_dir).select("sensor_id", "lag_15")
+    assert tuples(refreshed) == [(1, 84.0), (3, 1.0)]

@@ -1,11 +1,15 @@
 """The offline table and the snapshot, above all when a writer is stopped."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from peakcast.files import Files
+from peakcast.operators.calendar import DAYS
+from peakcast.operators.splits import Holdout
 from peakcast.plans.backfill import backfill, merge_backfill
 from peakcast.plans.maintenance import compact_store, rebuild_snapshot
 from peakcast.queries import stores
@@ -34,6 +38,21 @@ def failing(rows):
     return rows.withColumn("xrsb_flux", F.raise_error(F.concat(F.lit("lost "), F.spark_partition_id())).cast("double"))
 
 
+@contextmanager
+def dying_after(monkeypatch, moves: int):
+    """Expects the block to die, as every move of a file after the first so many fails."""
+    allowed, move = iter(range(moves)), Files.move
+
+    def move_or_die(files, source, target):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        move(files, source, target)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Files, "move", move_or_die)
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     table = CalendarTable(spark, f"{tmp_path}/offline")
@@ -48,6 +67,45 @@ def test_a_second_write_replaces_the_first(spark, store):
     assert content(store.read()) == [(3, JANUARY, 1.0)]
 
 
+def test_a_replacement_publishes_the_very_files_that_it_staged(spark, store, monkeypatch):
+    with dying_after(monkeypatch, 0):
+        store.replace(features(spark, (3, JANUARY), (3, FEBRUARY)))
+    staged = {file.stat().st_ino for file in Path(store.root).glob("_staged/*/year=*/month=*/*.parquet")}
+    store.finish_pending()
+    assert len(staged) == 2 and {file.stat().st_ino for file in data_files(store.root)} == staged
+    assert len(list(Path(store.root).glob("_retired/*/year=*/month=*/*.parquet"))) == 3
+
+
+def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, store):
+    before = data_files(store.root)
+    store.append(features(spark, (5, JANUARY), (6, JANUARY)), "extra")
+    store.upsert(features(spark, (5, JANUARY, 7.0)), ["sensor_id", "time"])
+    assert before < data_files(store.root)
+    assert content(spark.read.parquet(store.root).where("sensor_id > 2")) == [(5, JANUARY, 7.0), (6, JANUARY, 1.0)]
+
+
+def test_a_table_with_other_folders_is_refused(spark, store, tmp_path):
+    CalendarTable(spark, f"{tmp_path}/daily", parts=DAYS).replace(features(spark, (1, JANUARY)))
+    for root, parts in ((store.root, DAYS), (f"{tmp_path}/daily", DAYS[:2])):
+        with pytest.raises(ValueError, match="something other than a table"):
+            CalendarTable(spark, root, parts=parts)
+
+
+@pytest.mark.parametrize(("closed", "count"), [("left", 4), ("right", 4), ("both", 5), ("none", 3)])
+def test_a_range_takes_the_ends_that_it_names(store, closed, count):
+    times = [row.time for row in store.read(DECEMBER, FEBRUARY, closed).collect()]
+    assert len(times) == count and (DECEMBER in times) == (closed in ("left", "both"))
+
+
+def test_each_side_of_a_holdout_opens_only_its_own_months(store):
+    # Made-up damage to January's files shows that they are not read.
+    for file in Path(store.root).glob("year=2024/month=1/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    holdout = Holdout(FEBRUARY, gap=FEBRUARY - JANUARY)
+    assert content(holdout.train(store.read())) == [(1, DECEMBER, 1.0)]
+    assert content(holdout.test(store.read())) == [(1, FEBRUARY, 1.0)]
+
+
 def test_a_failed_replacement_leaves_the_table_as_it_was(spark, store):
     with pytest.raises(Exception, match="lost"):
         store.replace(failing(features(spark, (3, JANUARY))))
@@ -92,14 +150,11 @@ def test_an_append_that_fails_or_is_never_committed_changes_nothing(spark, store
     assert store.read().count() == 5
 
 
-def test_a_rewrite_that_dies_while_swapping_folders_loses_no_row(spark, store, monkeypatch):
-    def die_with_january_emptied(self, staged):
-        features(spark).write.mode("overwrite").parquet(f"{store.root}/year=2024/month=1")
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(CalendarTable, "_swap_in", die_with_january_emptied)
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_rewrite_that_dies_while_moving_files_loses_no_row(spark, store, monkeypatch, moves):
+    with dying_after(monkeypatch, moves):
         store.upsert(features(spark, (1, JANUARY, 7.0)), ["sensor_id", "time"])
+    assert (2, JANUARY, 1.0) in content(spark.read.parquet(store.root))
     store.upsert(features(spark, (3, JANUARY, 8.0)), ["sensor_id", "time"])
     store.finish_pending()
     assert content(store.read(JANUARY, FEBRUARY)) == [(1, JANUARY, 7.0), (2, JANUARY, 1.0), (3, JANUARY, 8.0)]
@@ -147,7 +202,19 @@ def test_a_failed_write_leaves_the_snapshot_readable(spark, tmp_path):
         snapshot.write(snapshot.read().union(features(spark, (sensor, JANUARY))))
     with pytest.raises(Exception, match="lost"):
         snapshot.write(failing(snapshot.read()))
-    assert content(snapshot.read()) == [(sensor, JANUARY, 1.0) for sensor in (1, 2, 3)]
+    for rows in (snapshot.read(), spark.read.parquet(snapshot.root)):
+        assert content(rows) == [(sensor, JANUARY, 1.0) for sensor in (1, 2, 3)]
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2])
+def test_a_snapshot_whose_writer_died_while_moving_files_reads_as_the_new_one(spark, tmp_path, monkeypatch, moves):
+    root = f"{tmp_path}/online"
+    Snapshot(spark, root).write(features(spark, (1, JANUARY)).coalesce(1))
+    with dying_after(monkeypatch, moves):
+        Snapshot(spark, root).write(features(spark, (2, JANUARY)).coalesce(1))
+    snapshot = Snapshot(spark, root)
+    snapshot.write(snapshot.read().union(features(spark, (3, JANUARY))))
+    assert content(spark.read.parquet(root)) == [(2, JANUARY, 1.0), (3, JANUARY, 1.0)]
 
 
 def test_a_snapshot_of_plain_files_is_read_and_then_superseded(spark, store, tmp_path):
@@ -155,6 +222,8 @@ def test_a_snapshot_of_plain_files_is_read_and_then_superseded(spark, store, tmp
     (tmp_path / "online" / "README.txt").write_text("not data")
     assert content(Snapshot(spark, f"{tmp_path}/online").read()) == [(9, JANUARY, 1.0)]
     assert content(rebuild_snapshot(spark, store.root, f"{tmp_path}/online")) == [(1, FEBRUARY, 1.0), (2, JANUARY, 1.0)]
+    assert content(spark.read.parquet(f"{tmp_path}/online/*.parquet")) == [(1, FEBRUARY, 1.0), (2, JANUARY, 1.0)]
+    assert (tmp_path / "online" / "README.txt").exists()
 
 
 def test_a_logged_batch_replaces_itself(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from functools import partial
 from itertools import pairwise
 
@@ -11,12 +12,25 @@ from pyspark.errors import StreamingQueryException
 
 from peakcast import schemas
 from peakcast.models.trees import Node
+from peakcast.plans.backfill import backfill
+from peakcast.plans.incremental import update_stores
+from peakcast.plans.maintenance import compact_store
 from peakcast.queries import streams_sql
-from peakcast.sources.snapshot import Snapshot
+from peakcast.sources import raw, registry
 from peakcast.spec import FEATURES
 from peakcast.streaming import features, forecasts, ingest, monitors
 from peakcast.streaming.inbox import Inbox
-from tests.support import assert_same_rows, feed_rows, minute, run_sql, tag, to_table, write_tables
+from tests.support import (
+    archive_rows,
+    assert_same_rows,
+    feed_rows,
+    minute,
+    run_sql,
+    tag,
+    to_table,
+    tuples,
+    write_tables,
+)
 
 
 def wave(minutes) -> dict:
@@ -58,9 +72,9 @@ class FailingOnce(Inbox):
         return super().follow(spark, schema, handle_and_die)
 
 
-def deliver(tmp_path, rows, schema, cuts, start):
+def deliver(tmp_path, rows, schema, cuts, start, file_format="parquet"):
     """Stream the rows in batches with a restart after each. The second batch is handled twice."""
-    locations = f"{tmp_path}/inbox", f"{tmp_path}/checkpoint"
+    locations = f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", file_format
     (tmp_path / "inbox").mkdir()
     for number, (first, last) in enumerate(pairwise([0, *cuts, len(rows)])):
         pq.write_table(to_table(rows[first:last], schema), tmp_path / "inbox" / f"{number}.parquet")
@@ -70,6 +84,17 @@ def deliver(tmp_path, rows, schema, cuts, start):
         start(Inbox(*locations)).awaitTermination()
 
 
+def payload(*readings) -> str:
+    return json.dumps([{"time_tag": tag(at), "flux": flux, "energy": "0.1-0.8nm"} for at, flux in readings], indent=1)
+
+
+def arrive(tmp_path, name: str, pulls: list[tuple]) -> Inbox:
+    """Put the pulls into an inbox, and return it."""
+    (tmp_path / "inbox").mkdir(exist_ok=True)
+    pq.write_table(to_table(feed_rows(pulls), schemas.FEED), tmp_path / "inbox" / f"{name}.parquet")
+    return Inbox(f"{tmp_path}/inbox", f"{tmp_path}/checkpoint")
+
+
 def check(actual, sql, data_dir):
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 2
@@ -88,18 +113,18 @@ def output(tmp_path):
 
 def test_feature_rows_are_revised_and_stored_once(spark, tmp_path, data_dir, output):
     deliver(tmp_path, FEED, schemas.FEED, FEED_CUTS, lambda inbox: features.stream_features(spark, inbox, output))
-    check(features.streamed_features(spark, output).read(), streams_sql.STREAM_FEATURES, data_dir)
+    check(spark.read.parquet(output), streams_sql.STREAM_FEATURES, data_dir)
 
 
 def test_the_snapshot_keeps_quiet_sensors(spark, tmp_path, data_dir, output):
     deliver(tmp_path, FEED, schemas.FEED, FEED_CUTS[:2], lambda inbox: features.stream_latest(spark, inbox, output))
-    check(Snapshot(spark, output).read(), streams_sql.STREAM_LATEST, data_dir)
+    check(spark.read.parquet(output), streams_sql.STREAM_LATEST, data_dir)
 
 
 def test_each_advancing_pull_gets_one_alert(spark, tmp_path, data_dir, output):
     start = partial(forecasts.stream_alerts, spark, registry=data_dir, output=output)
     deliver(tmp_path, FEED, schemas.FEED, FEED_CUTS[:2], start)
-    check(forecasts.read_alerts(spark, output), streams_sql.STREAM_ALERTS, data_dir)
+    check(spark.read.parquet(output), streams_sql.STREAM_ALERTS, data_dir)
 
 
 def test_late_readings_are_logged_once(spark, tmp_path, data_dir, output):
@@ -115,9 +140,6 @@ def test_holes_close_settle_and_outlast_the_state(spark, tmp_path, data_dir, out
 
 
 def test_no_payload_is_counted_twice(spark, tmp_path, output):
-    def payload(*readings):
-        return json.dumps([{"time_tag": tag(at), "flux": flux, "energy": "0.1-0.8nm"} for at, flux in readings])
-
     # The error page and the text in place of a flux are made up.
     texts = [payload((0, 1.0), (0.5, 2.0)), "<html>503</html>", payload((0, None), (5000, None)), payload((1, "n/a"))]
     rows = [(n, 1, minute(n), text) for n, text in enumerate([*texts, payload((0, 0.5), (1, 3.0))])]
@@ -137,3 +159,85 @@ def test_requests_get_one_answer_from_the_model_of_their_time(spark, tmp_path, o
     start = partial(forecasts.stream_requests, spark, registry=data_dir, output=output)
     deliver(tmp_path, rows, schemas.REQUESTS, [1, 5], start)
     check(forecasts.request_answers(spark, output).read(), streams_sql.STREAM_SCORE_REQUESTS, data_dir)
+
+
+def test_old_requests_are_answered_by_more_models_than_one_load_holds(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(registry, "MAX_LOADED_TREES", registry.VERSIONS_PER_LOAD)
+    count = registry.VERSIONS_PER_LOAD + 4
+    versions = [(n, "model", ["production"], minute(n), None, None, None, 1.5, 1.0) for n in range(count)]
+    trees = [(n, n, 0, [Node(leaf=math.log(n + 1))]) for n in range(count)]
+    body = json.dumps(dict.fromkeys(FEATURES, 1))
+    data_dir = write_tables(tmp_path / "tables", model_registry=versions, model_trees=trees)
+    start = partial(forecasts.stream_requests, spark, registry=data_dir, output=output)
+    deliver(tmp_path, [(n, None, minute(n), body) for n in range(-1, count)], schemas.REQUESTS, [], start)
+    too_early, *answers = spark.read.parquet(output).orderBy("request_id").collect()
+    assert too_early.status == "no_model" and [answer.model_version for answer in answers] == list(range(count))
+    assert [1e6 * answer.predicted_max_flux_24h for answer in answers] == pytest.approx(range(1, count + 1))
+
+
+def test_batch_jobs_and_the_stream_share_one_table(spark, tmp_path, output):
+    def stored_minutes():
+        rows = spark.read.parquet(output)
+        assert rows.columns[-2:] == ["year", "month"]
+        return [time for (time,) in tuples(rows.select("time"))]
+
+    later_feed = feed_rows([(1, 7000, wave(range(4000, 6200)))])
+    data_dir = write_tables(tmp_path / "tables", flux_archive=archive_rows(wave(range(3000))), flux_feed=later_feed)
+    backfill(spark, f"{data_dir}/flux_archive.parquet", output)
+    assert stored_minutes() == [minute(n) for n in range(1440, 1560)]
+    features.stream_features(spark, arrive(tmp_path, "a", [(1, 6000, wave(range(6000)))]), output).awaitTermination()
+    assert stored_minutes() == [minute(n) for n in range(1440, 4560)]
+    (final,) = tmp_path.glob("output/year=*/month=*/*-final-*.parquet")
+    features.stream_features(spark, arrive(tmp_path, "b", [(1, 6001, wave([6000]))]), output).awaitTermination()
+    assert final.exists() and stored_minutes() == [minute(n) for n in range(1440, 4561)]
+    update_stores(spark, f"{data_dir}/flux_feed.parquet", output, f"{tmp_path}/online", feed_format="parquet")
+    assert stored_minutes() == [minute(n) for n in range(1440, 4760)]
+    assert compact_store(spark, output).first().files_after == 1
+    features.stream_features(spark, arrive(tmp_path, "c", [(1, 6002, wave([6001]))]), output).awaitTermination()
+    assert stored_minutes() == [minute(n) for n in range(1440, 4760)]
+
+
+def test_a_batch_for_one_sensor_leaves_most_of_the_state_alone(spark, tmp_path, output):
+    def state_files():
+        return set(tmp_path.glob("checkpoint/recent_readings/**/*.parquet"))
+
+    fleet = [(sensor, 5, {0: 1.0, 4: 1.0}) for sensor in range(200)]
+    monitors.stream_gaps(spark, arrive(tmp_path, "fleet", fleet), output).awaitTermination()
+    before = state_files()
+    monitors.stream_gaps(spark, arrive(tmp_path, "one", [(7, 6, wave(range(5)))]), output).awaitTermination()
+    (rewritten,) = state_files() - before
+    assert before < state_files() and len(pq.read_table(rewritten)["sensor_id"].unique()) < 50
+    assert {hole.sensor_id for hole in monitors.GapTable(spark, output).read().collect()} == set(range(200)) - {7}
+
+
+def test_downloads_are_streamed_as_they_came(spark, tmp_path, output):
+    # The error page is made up. The second reading of minute 0 comes a day behind, and is ignored.
+    texts = {"b": payload((0, 1e-6), (1440, 2e-6)), "a": payload((0, 9e-6)), "c": "<html>", "sensor_id=4/d": payload((7, 3e-6))}
+    for fetched, (name, text) in enumerate(texts.items()):
+        file = tmp_path / "inbox" / f"{name}.json"
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (1e9 + fetched, 1e9 + fetched))
+    inbox = Inbox(f"{tmp_path}/inbox", f"{tmp_path}/checkpoint", raw.DOWNLOADS)
+    features.stream_latest(spark, inbox, output).awaitTermination()
+    newest = spark.read.parquet(output).select("sensor_id", "time", "xrsb_flux", "lag_1440")
+    assert tuples(newest) == [(0, minute(1440), 2.0, 1.0), (4, minute(7), 3.0, None)]
+    assert tuples(spark.read.parquet(f"{inbox.checkpoint}/quarantine").select("reason")) == [("malformed",)]
+
+
+def test_the_live_job_continues_the_feed_even_without_a_model(spark, tmp_path, output):
+    # The cut-off download is made up. Downloads arrive after the feed, although they say that they were fetched before.
+    texts = [payload((3000, 5e-6), (1560, 1.0), (1561, 7e-5)), payload((3001, 1.0))[:-2], payload((3001, None))]
+    downloads = [(number, 1, minute(0), text) for number, text in enumerate(texts)]
+    data_dir = write_tables(tmp_path / "tables", flux_feed=feed_rows(PULLS[:3]), feed_payloads=downloads)
+    locations = f"{tmp_path}/offline", f"{tmp_path}/online", data_dir, output, f"{data_dir}/flux_feed.parquet"
+
+    def start(inbox):
+        return features.stream_live(spark, inbox, *locations)
+
+    deliver(tmp_path, downloads, schemas.PAYLOADS, [1], start, raw.PAYLOAD_TABLE)
+    check(spark.read.parquet(f"{output}/forecasts"), streams_sql.STREAM_DOWNLOADS_TO_ALERTS, data_dir)
+    stored = tuples(spark.read.parquet(locations[0]).select("time", "max_24h_la"))
+    assert [time for time, _ in stored] == [minute(n) for n in range(1440, 1562)]
+    assert [label for _, label in stored] == pytest.approx([70.0] * 121 + [5.0])
+    assert tuples(spark.read.parquet(f"{output}/quarantine").select("payload_id")) == [(1,)]
