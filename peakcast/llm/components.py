@@ -4,8 +4,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.frames import Save
-from peakcast.operators.joins import join_per_key
+from peakcast.llm.frames import Save, join_summary
+
+
+def with_components(rows: DataFrame, links: DataFrame, save: Save) -> DataFrame:
+    """Add ``component_id``, the smallest ``id`` that links reach, and ``kept``: whether that is the row's own."""
+    roots = connected_components(links, save)
+    placed = join_summary(rows, roots, ["id"], roots.count(), "left").withColumn("component_id", F.coalesce("root", "id"))
+    return placed.withColumn("kept", F.col("component_id").eqNullSafe(F.col("id"))).drop("root")
 
 
 def connected_components(links: DataFrame, save: Save) -> DataFrame:
@@ -16,32 +22,35 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     """
     downward = links.select(F.greatest("id", "root").alias("id"), F.least("id", "root").alias("root"))
     edges = save(downward.where(F.col("id") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = save(_small_star(_large_star(edges)))
-    return edges
+    while True:
+        nodes, unsettled = _census(edges)
+        if not unsettled:
+            return edges
+        edges = save(_small_star(_large_star(edges, nodes), nodes))
+
+
+def _census(edges: DataFrame) -> tuple[int, int]:
+    """The number of nodes, and of those that are neither the centre of a star nor a leaf."""
+    ends = edges.select(F.posexplode(F.array("root", "id")).alias("has_root", "node"))
+    nodes = ends.groupBy("node").agg(((F.max("has_root") == 1) & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.agg(F.count("*"), F.count_if("unsettled")).first()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("id").agg(F.min("root").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    below = _smallest_neighbours(edges).withColumnRenamed("id", "root")
-    return join_per_key(edges, below, ["root"], "left").select("id", F.coalesce("smallest", "root").alias("root"))
+def _large_star(edges: DataFrame, nodes: int) -> DataFrame:
+    joined = join_summary(edges, _smallest_neighbours(edges).withColumnRenamed("id", "root"), ["root"], nodes, "left")
+    return joined.select("id", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = join_per_key(edges, _smallest_neighbours(edges), ["id"])
+def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
+    joined = join_summary(edges, _smallest_neighbours(edges), ["id"], nodes)
     moved = F.when(F.col("root") == F.col("smallest"), F.col("id")).otherwise(F.col("root"))
     return joined.select(moved.alias("id"), F.col("smallest").alias("root")).distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.select(F.posexplode(F.array("root", "id")).alias("is_leaf", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
-    return nodes.where((F.col("is_leaf") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Link the nodes ``left[i]`` and ``right[i]``. ``roots`` holds each node's smallest reachable one, and is updated."""
     while (apart := roots[left] != roots[right]).any():

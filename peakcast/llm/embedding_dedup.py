@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.llm.batches import SLICE_ROWS, flat_bytes, id_lists, offsets_of, owners_of
-from peakcast.llm.components import connected_components, merge_roots
+from peakcast.llm.components import merge_roots, with_components
 from peakcast.llm.frames import hash_fraction, scratch_tables
 from peakcast.llm.quantizer import Quantizer
 from peakcast.operators.joins import join_per_key
@@ -87,15 +87,8 @@ def embedding_duplicates(vectors: DataFrame, settings: IndexSettings = IndexSett
         counts = found.groupBy("digest").agg((F.sum("links") - 1).alias("n_links"), F.min("id").alias("first_copy"))
         counted = save(join_per_key(rows.select("digest", "id"), counts, ["digest"], "left"))
         links = found.select("id", "root").union(counted.select("id", "first_copy"))
-        component = F.coalesce("root", "id")
-        return checkpointed(
-            join_per_key(counted, connected_components(links, save), ["id"], "left").select(
-                F.col("id").alias("vec_id"),
-                F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("id")).alias("kept"),
-            )
-        )
+        columns = ("id AS vec_id", "zeroifnull(n_links) AS n_links", "component_id", "kept")
+        return checkpointed(with_components(counted, links, save).selectExpr(*columns))
 
 
 def _unit_vectors(embeddings: pa.ListArray, dimension: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peakcast.files import Files
+from peakcast.operators.joins import join_per_key
 from peakcast.scratch import workspace, written
 
 BROADCAST_ROWS = 1_000_000
@@ -40,6 +41,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner") -> DataFrame:
+    """Join a narrow table with one row per key, which is known to have at most ``most_rows``.
+
+    It is broadcast if that bound is small. Otherwise both sides are shuffled, in a way that lets busy keys be split.
+    """
+    if most_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return join_per_key(rows, summary, keys, how)
+
+
 def document_key() -> Column:
     """What findings are joined back on. It tells apart different texts whose ids are equal or null."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))

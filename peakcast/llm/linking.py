@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from peakcast.llm.batches import bounded_batches
 from peakcast.llm.components import merge_roots
-from peakcast.llm.frames import Save
-from peakcast.operators.joins import join_per_key
+from peakcast.llm.frames import Save, join_summary
 
 _ANCHORS = 8
 _SWEEP_ROWS = 8192
@@ -31,20 +30,26 @@ _SWEPT = "group bigint, tile bigint, id bigint, weight double, blocks bigint, an
 PairTest = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, test: PairTest, save: Save) -> DataFrame:
-    """Links ``(id, root)`` with the same components as all pairs that share a group and pass the test.
+def with_group_sizes(members: DataFrame, most_groups: int) -> DataFrame:
+    """The members that aren't alone in their ``group``, with its ``size`` and the number of its ``blocks``.
 
-    ``members`` has ``group``, ``id`` and ``weight``, the share of a block that the member takes up. ``payloads`` has
-    ``id`` and the binary ``payload`` that the test reads.
+    A member's ``weight`` is the share of a block that it takes up.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks_needed().alias("blocks"))
-    shared = join_per_key(members, sizes.where(F.col("size") > 1), ["group"]).join(payloads, "id")
-    swept = save(_sweep(_anchored_blocks(shared), test))
-    links = swept.select("id", "root")
-    split = swept.where(F.col("blocks") > 1)
-    if split.isEmpty():
-        return links
-    return links.union(_sweep(_stray_tiles(save(_with_strays(split))), test).select("id", "root"))
+    return join_summary(members, sizes.where(F.col("size") > 1), ["group"], most_groups)
+
+
+def spanning_links(members: DataFrame, test: PairTest, save: Save) -> DataFrame:
+    """Links ``(id, root)`` with the same components as all pairs that share a group and pass the test.
+
+    ``members`` are rows of ``with_group_sizes`` with an ``id`` and the binary ``payload`` that the test reads.
+    """
+    swept = save(_sweep(_anchored_blocks(members), test))
+    links, split = swept.select("id", "root"), swept.where(F.col("blocks") > 1)
+    if most_groups := split.count():
+        tiles = _stray_tiles(save(_with_strays(split, most_groups)), most_groups)
+        links = links.union(save(_sweep(tiles, test).select("id", "root").where("id != root")))
+    return links
 
 
 def _blocks_needed() -> Column:
@@ -63,18 +68,18 @@ def _anchored_blocks(members: DataFrame) -> DataFrame:
     return members.withColumn("block", F.explode(blocks)).withColumns(roles)
 
 
-def _with_strays(swept: DataFrame) -> DataFrame:
+def _with_strays(swept: DataFrame, most_groups: int) -> DataFrame:
     reached = F.min(F.when(F.col("anchor"), F.col("id"))).over(Window.partitionBy("group", "tile", "root"))
     at_home = F.col("tile") == F.xxhash64("group", _block_among("blocks"))
     members = swept.withColumn("reached", reached).where(at_home)
     cores = members.groupBy("group").agg(F.mode("reached", deterministic=True).alias("core"))
     stray = F.coalesce(F.col("reached") != F.col("core"), F.lit(True))
-    return join_per_key(members, cores, ["group"]).withColumn("stray", stray)
+    return join_summary(members, cores, ["group"], most_groups).withColumn("stray", stray)
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
+def _stray_tiles(members: DataFrame, most_groups: int) -> DataFrame:
     counted = members.where("stray").groupBy("group").agg(_blocks_needed().alias("stray_blocks"))
-    members = join_per_key(members, counted, ["group"])
+    members = join_summary(members, counted, ["group"], most_groups)
     own_row, own_column = _block_among("stray_blocks"), _block_among("blocks")
     last_row = F.when(F.col("stray"), own_row).otherwise(F.col("stray_blocks") - 1)
 

@@ -21,10 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.llm.batches import SLICE_BYTES, bounded_batches, flat_bytes, offsets_of, owners_of, run_starts, split_words
-from peakcast.llm.components import connected_components
-from peakcast.llm.frames import Save, broadcast_if_small, document_key, join_on_key, scratch_tables
-from peakcast.llm.linking import spanning_links
-from peakcast.operators.joins import join_per_key
+from peakcast.llm.components import connected_components, with_components
+from peakcast.llm.frames import Save, broadcast_if_small, document_key, join_on_key, join_summary, scratch_tables
+from peakcast.llm.linking import spanning_links, with_group_sizes
 from peakcast.scratch import checkpointed
 
 _SYMBOL = np.dtype("<u2")
@@ -62,6 +61,11 @@ class MinHashSettings:
         """The signature distance up to which every pair is found."""
         return self.chunks * (self.chunk_errors + 1) - 1
 
+    @property
+    def variants(self) -> list[tuple[int, ...]]:
+        """For each choice of a chunk's places to leave out, the places that remain."""
+        return list(combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors))
+
 
 def near_duplicates(docs: DataFrame, settings: MinHashSettings = MinHashSettings()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -87,20 +91,12 @@ def _classified(docs: DataFrame, settings: MinHashSettings) -> DataFrame:
     with scratch_tables(docs.sparkSession, "minhash") as save:
         sketches = save(_sketches(texts, settings))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-        sets = save(linkable.groupBy("digest", "signature").agg(F.min("id").alias("id")))
-        neighbourhoods = _neighbourhoods(sets, settings, save)
-        copies = join_per_key(linkable.select("digest", "id"), sets.select("digest", F.col("id").alias("root")), ["digest"])
-        links = _confirmed_links(texts, neighbourhoods, settings, save).union(copies.select("id", "root"))
-        component = F.coalesce("root", "id")
-        return checkpointed(
-            join_per_key(sketches, connected_components(links, save), ["id"], "left").select(
-                "key",
-                F.col("id").alias("doc_id"),
-                "n_shingles",
-                component.alias("component_id"),
-                component.eqNullSafe(F.col("id")).alias("kept"),
-            )
-        )
+        sets = save(linkable.groupBy("digest", "signature").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+        near_copies = _confirmed_links(texts, _neighbourhoods(sets, settings, save), settings, save)
+        copied = sets.where("copies > 1").select("digest", F.col("id").alias("root"))
+        copies = join_summary(linkable, copied, ["digest"], copied.count()).select("id", "root")
+        classified = with_components(sketches, near_copies.union(copies), save)
+        return checkpointed(classified.selectExpr("key", "id AS doc_id", "n_shingles", "component_id", "kept"))
 
 
 def _sketches(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -125,8 +121,9 @@ def _neighbourhoods(sets: DataFrame, settings: MinHashSettings, save: Save) -> D
     """``(group, id)`` for the sets that have another signature within the radius. Such pairs share a group."""
     share = F.lit(1 / (4 * settings.block_rows))
     entries = with_buckets(sets, settings).select(F.col("bucket").alias("group"), "id", share.alias("weight"))
-    payloads = sets.select("id", F.col("signature").alias("payload"))
-    joined = connected_components(spanning_links(entries, payloads, partial(_signature_test, settings), save), save)
+    shared = with_group_sizes(entries, most_groups=sets.count() * len(settings.variants) * settings.chunks // 2)
+    members = shared.join(sets.select("id", F.col("signature").alias("payload")), "id")
+    joined = connected_components(spanning_links(members, partial(_signature_test, settings), save), save)
     roots = joined.select("root", F.col("root").alias("id")).distinct()
     return save(joined.unionByName(roots).withColumnRenamed("root", "group"))
 
@@ -135,8 +132,8 @@ def _confirmed_links(texts: DataFrame, neighbourhoods: DataFrame, settings: MinH
     wanted = texts.select("id", F.col("text").cast("binary").alias("payload")).where(F.col("payload").isNotNull())
     members = save(wanted.join(broadcast_if_small(neighbourhoods), "id").distinct())
     share = F.greatest(F.length("payload") / SLICE_BYTES, F.lit(1 / settings.block_rows))
-    weighted = members.select("group", "id", share.alias("weight"))
-    return spanning_links(weighted, members.select("id", "payload"), partial(_text_test, settings), save)
+    sized = with_group_sizes(members.withColumn("weight", share), most_groups=members.count())
+    return spanning_links(sized, partial(_text_test, settings), save)
 
 
 def with_buckets(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -148,8 +145,7 @@ def with_buckets(rows: DataFrame, settings: MinHashSettings) -> DataFrame:
         symbols = (F.substring("chunk", place * _SYMBOL.itemsize + 1, _SYMBOL.itemsize) for place in places)
         return F.xxhash64("chunk_number", F.lit(variant), *symbols)
 
-    compared = combinations(range(settings.chunk_length), settings.chunk_length - settings.chunk_errors)
-    buckets = F.array(*(bucket(variant, places) for variant, places in enumerate(compared)))
+    buckets = F.array(*(bucket(variant, places) for variant, places in enumerate(settings.variants)))
     chunked = rows.select("*", F.posexplode(chunks).alias("chunk_number", "chunk"))
     return chunked.select(*rows.columns, F.explode(buckets).alias("bucket"))
 
