@@ -110,10 +110,11 @@ class WordCache:
         if self._load > self._capacity:
             self._ids, self._load = {}, 0
         vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in vocabulary if word not in self._ids]:
-            encoded = encode_new(new)
-            self._ids.update(zip(new, encoded, strict=True))
-            self._load += len(new) + sum(map(len, encoded)) // 128
-        data, sizes = flat_bytes(pa.array(list(map(self._ids.__getitem__, vocabulary)), pa.large_binary()))
+        known = list(map(self._ids.get, vocabulary))
+        new = [place for place, ids in enumerate(known) if ids is None]
+        for place, ids in zip(new, encode_new([vocabulary[place] for place in new]), strict=True):
+            known[place] = self._ids[vocabulary[place]] = ids
+            self._load += 1 + len(ids) // 128
+        data, sizes = flat_bytes(pa.array(known, pa.large_binary()))
         by_word = id_lists(data.view(np.int32), offsets_of(sizes // 4)).take(words.codes)
         return id_lists(by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets_of(words.counts)])

@@ -1,5 +1,8 @@
 """Encoding batches of texts with the ``tokenizers`` library."""
 
+from array import array
+from collections.abc import Iterator
+from itertools import pairwise
 from string import ascii_lowercase, punctuation, whitespace
 
 import numpy as np
@@ -72,12 +75,19 @@ class TextEncoder:
         return cut_words(data[kept], lengths - dropped, starts[kept])
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
+        """A word of plain letters needs no normalising or splitting, and goes straight to the tokenizer's model."""
+        plain, tokenize = [word.isascii() and word.isalpha() for word in words], self._library.model.tokenize
+        others = self._encode_together([word for word, is_plain in zip(words, plain) if not is_plain])
+        return [
+            array("i", [token.id for token in tokenize(word)]).tobytes() if is_plain else next(others)
+            for word, is_plain in zip(words, plain)
+        ]
+
+    def _encode_together(self, words: list[str]) -> Iterator[bytes]:
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             tokens = self._library.encode(" ".join(some), add_special_tokens=False)
             word_starts = offsets_of([len(word) + 1 for word in some])
             cuts = (4 * np.searchsorted([start for start, _ in tokens.offsets], word_starts)).tolist()
-            ids = np.array(tokens.ids, np.int32).tobytes()
-            encoded += [ids[start:stop] for start, stop in zip(cuts, cuts[1:])]
-        return encoded
+            ids = array("i", tokens.ids).tobytes()
+            yield from (ids[start:stop] for start, stop in pairwise(cuts))
