@@ -12,6 +12,7 @@ from peakcast.operators import compare, increments
 from peakcast.operators.feed import minute_readings
 from peakcast.plans.incremental import Increment, refresh_snapshot, update_stores
 from peakcast.queries.sandbox import Sandbox
+from peakcast.scratch import checkpointed
 from peakcast.session import side_by_side
 from peakcast.sources.raw import Deliveries, export
 from peakcast.sources.tables import read_table
@@ -84,7 +85,8 @@ def history_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_seam_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the repeats and holes where stored history meets new readings, before features are derived."""
     readings, stored = _readings_and_store(spark, data_dir)
-    return increments.seam_audit(increments.new_readings(readings, stored), stored)
+    new = increments.new_readings(readings.select("sensor_id", "time"), stored)
+    return increments.seam_audit(checkpointed(new), stored)
 
 
 def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def store_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_feed_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where stored flux and the feed disagree in the period that both cover: revisions that the store ignored."""
     readings, stored = _readings_and_store(spark, data_dir)
-    feed = increments.minute_peaks(readings.dropna(subset="xrsb_flux"))
+    feed = checkpointed(increments.minute_peaks(readings.dropna(subset="xrsb_flux")))
     sides = {"store": stored.select(*feed.columns), "feed": feed}
     return compare.multiset_diff(compare.within_shared_period(sides, ["sensor_id"]))
 
