@@ -3,6 +3,8 @@
 They go to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -13,14 +15,19 @@ from peakcast.files import OwnFolder, parent_of
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may go without naming one."""
+    """The folder that all executors can reach.
+
+    Only a local session may go without naming one. It gets a new folder, which lasts as long as the process.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="peakcast-"))
+    own_folder = tempfile.mkdtemp(prefix="peakcast-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
