@@ -162,7 +162,8 @@ class CalendarTable:
 
     def _laid_out(self, rows: DataFrame, *apart: str) -> DataFrameWriter:
         """Rebalancing gives a small folder one file, and splits a large one over as many tasks as it needs."""
-        return self._writer(with_calendar(rows, self._parts, self._time).hint("rebalance", *self._parts, *apart), *apart)
+        dated = with_calendar(rows, self._parts, self._time)
+        return self._writer(dated.hint("rebalance", *self._parts, *apart), *apart)
 
     def _writer(self, rows: DataFrame, *apart: str) -> DataFrameWriter:
         folders = (*self._parts, *apart)

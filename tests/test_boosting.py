@@ -62,14 +62,16 @@ def exhaustive_boosting(x: np.ndarray, y: np.ndarray, params: BoostParams, budge
             splits = [(leaf, exhaustive_split(leaf, x, *derivatives(), params)) for leaf in tree["open"]]
             tree.update(depth=tree["depth"] + 1, open=[])
             tree["closed"] += [leaf for leaf, halves in splits if not halves]
-            tree["open" if tree["depth"] < params.max_depth else "closed"] += [h for _, halves in splits for h in halves]
+            children = [half for _, halves in splits for half in halves]
+            tree["open" if tree["depth"] < params.max_depth else "closed"] += children
         if trees[0]["open"]:
             continue
         leaves = trees.pop(0)["closed"]
         for _ in range(min(max(1, round(budget.stage_rate / params.eta)), budget.max_rounds - len(losses))):
             g, h = derivatives()
             for leaf in leaves:
-                prediction[leaf] *= np.exp(-params.eta * shrunk(g[leaf].sum(), params) / (h[leaf].sum() + params.reg_lambda))
+                step = -shrunk(g[leaf].sum(), params) / (h[leaf].sum() + params.reg_lambda)
+                prediction[leaf] *= np.exp(params.eta * step)
             losses.append(np.mean(-y * prediction ** (1 - p) / (1 - p) + prediction ** (2 - p) / (2 - p)))
     return prediction, losses
 

@@ -101,7 +101,8 @@ def test_a_stray_old_reading_opens_no_old_month(spark, system, tmp_path):
     feed, offline, _ = system
     stray = {"sensor_id": 1, "time_tag": "1970-01-01T00:00:00Z", "flux": 1.0, "energy": "0.1-0.8nm"}
     Path(feed, "stray.json").write_text(json.dumps(stray))
-    CalendarTable(spark, offline).append(frame(spark, [feature_row(1, datetime(1990, 1, 1))], schemas.FEATURE_ROWS), "old")
+    old_rows = frame(spark, [feature_row(1, datetime(1990, 1, 1))], schemas.FEATURE_ROWS)
+    CalendarTable(spark, offline).append(old_rows, "old")
     # Made-up damage to the old month's file shows that it is not read.
     for file in Path(offline).glob("year=1990/*/*.parquet"):
         file.write_bytes(b"not Parquet")

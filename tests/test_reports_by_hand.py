@@ -123,13 +123,16 @@ def test_persistence_is_scored_on_each_fold_with_rows(run):
 
     explained = 1 - (deviance(1, 1) + deviance(15, 1)) / (deviance(1, 8) + deviance(15, 8))
     errors = math.log(2) * math.sqrt((0 + 3**2) / 2), math.log(2) * math.sqrt((2**2 + 1) / 2)
-    assert run(datasets.persistence_backtest, stored_features=stored) == close_to((0, 2, *errors, *[0.0] * 6, explained))
+    rows = run(datasets.persistence_backtest, stored_features=stored)
+    assert rows == close_to((0, 2, *errors, *[0.0] * 6, explained))
 
 
 def test_alert_scores_per_class(run):
     pairs = [(10.0, 10.0), (200.0, 50.0), (9.0, 11.0), (1.0, 12.0), (30.0, 2.0), (0.0, 1.0), (-1.0, 20.0), (50.0, 0.0)]
     rows = run(evaluation.threshold_scores, prediction_log=[(1, "test", 1, minute(0), *pair) for pair in pairs])
-    assert rows == close_to((1, "test", "M", 2, 2, 1, 1, 1 / 2, 2 / 3, 4 / 7), (1, "test", "X", 0, 0, 1, 5, 0.0, 0.0, 0.0))
+    assert rows == close_to(
+        (1, "test", "M", 2, 2, 1, 1, 1 / 2, 2 / 3, 4 / 7), (1, "test", "X", 0, 0, 1, 5, 0.0, 0.0, 0.0)
+    )
 
 
 def test_a_fit_that_was_logged_twice_counts_once(run):
@@ -200,7 +203,7 @@ def test_every_state_of_freshness(run):
 
 
 def test_the_only_complete_hour_of_a_ramp(run):
-    events = [(hour, minute(60 * hour + late), 1, "view", 5.0 * hour - late, None) for hour in range(49) for late in (0, 30)]
+    events = [(n, minute(60 * n + late), 1, "view", 5.0 * n - late, None) for n in range(49) for late in (0, 30)]
     lags, window = (115.0, 110.0, 105.0, 0.0), (120.0, 5 * math.sqrt(13), 92.5)
     assert run(series.event_hourly_features, events=events) == close_to(
         (datetime(2024, 1, 2), 120.0, 240.0, *lags, *window, 5.0, 0.0, 1)
@@ -230,7 +233,7 @@ def test_every_outcome_of_an_issued_forecast(run):
     # Per sensor: the flux that the forecast saw, the flux of the day after it, and how many minutes of that day came.
     cases = [(3.0, 10.0, DAY), (3.0, 9.0, DAY), (1.0, 10.0, DAY), (1.0, 9.0, DAY), (3.0, 50.0, 1141)]
     first_pulls = [(sensor, 0, {0: seen}) for sensor, (seen, _, _) in enumerate(cases)]
-    later_pulls = [(n, DAY, dict.fromkeys(range(DAY, DAY - count, -1), peak)) for n, (_, peak, count) in enumerate(cases)]
+    later_pulls = [(n, DAY, dict.fromkeys(range(DAY, DAY - count, -1), x)) for n, (_, x, count) in enumerate(cases)]
     rows = run(forecasts.verify_issued_forecasts, flux_feed=feed_rows(first_pulls + later_pulls), **MODEL)
     settled = close_to((1e-5, "hit"), (9e-6, "false_alarm"), (1e-5, "miss"), (9e-6, "quiet"), (None, "unverifiable"))
     assert [row[-2:] for row in rows[::2]] == settled and [row[-2:] for row in rows[1::2]] == [(None, "pending")] * 5

@@ -41,7 +41,8 @@ def test_a_store_is_updated_from_a_download_as_it_is(spark, tmp_path):
     appended = update_stores(*arguments, feed_format="downloads").select("sensor_id", "time", "xrsb_flux", "lag_1440")
     assert tuples(appended) == [(0, minute(n), 2.0, 1.0) for n in (1440, 1441, 1442)]
     assert update_stores(*arguments, feed_format="downloads").isEmpty()
-    assert tuples(read_features(spark, offline).select("sensor_id", "time")) == [(0, minute(n)) for n in range(-10, 1443)]
+    stored = read_features(spark, offline).select("sensor_id", "time")
+    assert tuples(stored) == [(0, minute(n)) for n in range(-10, 1443)]
 
 
 def test_a_store_is_trained_on_as_it_is(spark, tmp_path):

@@ -212,7 +212,8 @@ def test_a_batch_for_one_sensor_leaves_most_of_the_state_alone(spark, tmp_path,
 
 def test_downloads_are_streamed_as_they_came(spark, tmp_path, output):
     # The error page is made up. The second reading of minute 0 comes a day behind, and is ignored.
-    texts = {"b": payload((0, 1e-6), (1440, 2e-6)), "a": payload((0, 9e-6)), "c": "<html>", "sensor_id=4/d": payload((7, 3e-6))}
+    texts = {"b": payload((0, 1e-6), (1440, 2e-6)), "a": payload((0, 9e-6)), "c": "<html>"}
+    texts["sensor_id=4/d"] = payload((7, 3e-6))
     for fetched, (name, text) in enumerate(texts.items()):
         file = tmp_path / "inbox" / f"{name}.json"
         file.parent.mkdir(exist_ok=True)
