@@ -66,10 +66,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SimHashSe
 def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings) -> DataFrame:
     with scratch_tables(docs.sparkSession, "decontamination") as save:
         vocabulary, items = _benchmark_tables(benchmark, settings, save)
-        windows = save(_windows(docs, vocabulary, settings).withColumn("fingerprint", simhash(F.col("shingles"))))
+        windows = save(_windows(docs, vocabulary, settings))
         index = save(hamming_index(items.select("item", "size", "fingerprint"), settings))
         candidates = hamming_matches(windows, broadcast_if_small(index), settings)
-        paired = candidates.join(items.select("item", F.col("shingles").alias("item_shingles")), "item")
+        paired = candidates.join(items.select("item", F.col("bag").alias("item_bag")), "item")
         verified = paired.withColumn("similarity", _similarity()).where(F.col("similarity") >= settings.min_similarity)
         leak = F.struct("item.item_id", "similarity", "distance", F.col("position").alias("first_word"))
         best = verified.groupBy("key", "item").agg(F.min_by(leak, F.struct(-F.col("similarity"), "position")).alias("leak"))
@@ -87,13 +87,11 @@ def _benchmark_tables(benchmark: DataFrame, settings: SimHashSettings, save: Sav
     grams = word_grams(sized, settings.shingle_words)
     weight = F.ceil(_FULL_WEIGHT / F.count_distinct("wording"))
     vocabulary = save(grams.groupBy("gram_hash").agg(weight.alias("weight"), F.collect_set("size").alias("sizes")))
-    shingles = F.collect_list(F.struct("gram_hash", "weight")).alias("shingles")
-    items = grams.join(vocabulary, "gram_hash").groupBy("item", "size").agg(shingles)
-    return vocabulary, save(items.withColumn("fingerprint", simhash(F.col("shingles"))))
+    return vocabulary, save(_bags(grams.join(vocabulary, "gram_hash"), "item", "size"))
 
 
 def _windows(docs: DataFrame, vocabulary: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """The windows of ``size`` shingles with their known ``shingles``, but for those that have too few to be similar."""
+    """The windows of ``size`` shingles as ``_bags`` of the known ones, but for those with too few to be similar."""
     grams = word_grams(docs.select(document_key().alias("key"), _words()), settings.shingle_words).drop("gram")
     known = grams.join(broadcast_if_small(vocabulary), "gram_hash").distinct()
     longest = vocabulary.agg(F.max(F.array_max("sizes"))).first()[0] or 1
@@ -102,26 +100,26 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, settings: SimHashSettings)
     sized = gathered.select("key", "position", "ahead", F.explode("sizes").alias("size"))
     inside = F.filter("ahead", lambda shingle: shingle["position"] < F.col("position") + F.col("size"))
     windows = sized.select("key", "position", "size", inside.alias("shingles"))
-    return windows.where(F.size("shingles") / F.col("size") >= settings.min_similarity)
+    dense = windows.where(F.size("shingles") / F.col("size") >= settings.min_similarity)
+    shingles = dense.withColumn("shingle", F.explode_outer("shingles"))
+    window = ("key", "position", "size")
+    return _bags(shingles.select(*window, "shingle.gram_hash", "shingle.weight"), *window)
 
 
-def _total(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+def _bags(shingles: DataFrame, *keys: str) -> DataFrame:
+    """Per group: its ``fingerprint``, the number of its ``known`` shingles, and the ``bag`` of each one's total weight.
 
-
-def simhash(shingles: Column) -> Column:
-    """The fingerprint of an array of ``gram_hash`` and ``weight``: each bit is the sign of their weighted votes.
-
-    A vote is a signed 16-bit hash, a coordinate of a random hyperplane (Charikar 2002). Votes of just plus or minus one
-    would often tie in a text with few distinct shingles, and then the smallest change would flip the bit.
+    A bit is the sign of the weighted votes. A vote is a signed 16-bit hash, a coordinate of a random hyperplane
+    (Charikar 2002). Votes of just plus or minus one would often tie in a text with few distinct shingles.
     """
-
-    def majority(bit: Column) -> Column:
-        votes = F.transform(shingles, lambda one: F.shiftright(F.xxhash64(one["gram_hash"], bit), 48) * one["weight"])
-        return (_total(votes) > 0).cast("bigint")
-
-    bits = F.sequence(F.lit(_BITS - 1), F.lit(0))
-    return F.aggregate(bits, F.lit(0).cast("bigint"), lambda higher, bit: F.shiftleft(higher, 1).bitwiseOR(majority(bit)))
+    votes = "sum(shiftright(xxhash64(gram_hash, {}), 48) * weight)"
+    bits = (f"shiftleft(bigint({votes.format(bit)} > 0), {bit})" for bit in range(_BITS))
+    weighed = shingles.groupBy(*keys, "gram_hash").agg(F.sum("weight").alias("weight"), F.count("*").alias("repeats"))
+    return weighed.groupBy(*keys).agg(
+        F.expr(" | ".join(bits)).alias("fingerprint"),
+        F.sum("repeats").alias("known"),
+        F.map_from_entries(F.collect_list(F.struct("gram_hash", "weight"))).alias("bag"),
+    )
 
 
 def _block_bits(settings: SimHashSettings) -> list[range]:
@@ -163,17 +161,9 @@ def hamming_matches(windows: DataFrame, index: DataFrame, settings: SimHashSetti
 
 
 def _similarity() -> Column:
-    """Numbering each shingle's repeats turns the weighted Jaccard similarity of two bags into that of two sets."""
-    common = _total(F.array_intersect(_numbered("shingles"), _numbered("item_shingles"))["weight"])
-    unknown = (F.col("size") - F.size("shingles")).cast("bigint") * _FULL_WEIGHT
-    both = unknown + _total(F.col("shingles.weight")) + _total(F.col("item_shingles.weight"))
-    return common / (both - common)
-
-
-def _numbered(shingles: str) -> Column:
-    def numbered(shingle: Column, place: Column) -> Column:
-        earlier = F.slice(f"{shingles}.gram_hash", 1, place)
-        repeat = place - F.size(F.array_remove(earlier, shingle["gram_hash"]))
-        return F.struct(shingle["gram_hash"].alias("gram_hash"), shingle["weight"].alias("weight"), repeat.alias("repeat"))
+    def total(bag: Column) -> Column:
+        return F.aggregate(F.map_values(bag), F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
 
-    return F.transform(shingles, numbered)
+    common = total(F.map_zip_with("bag", "item_bag", lambda _, one, other: F.least(*map(F.zeroifnull, (one, other)))))
+    unknown = (F.col("size") - F.col("known")) * _FULL_WEIGHT
+    return common / (unknown + total(F.col("bag")) + total(F.col("item_bag")) - common)
