@@ -29,6 +29,11 @@ def bounded_batches(
     return (pa.concat_batches([batch[rows]]) for batch in batches for rows in _bounded_slices(batch[column], max_rows))
 
 
+def short_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of at most ``SLICE_ROWS``. None is empty."""
+    return (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS))
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts in bounded slices, with null as the empty text."""
     return (compacted(texts[rows]).fill_null("") for rows in _bounded_slices(texts))
@@ -88,12 +93,13 @@ def cut_words(data: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> Word
     marked = np.append(starts, True)
     marked[bounds] = True
     cuts = np.flatnonzero(marked)
-    encoded = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.diff(np.searchsorted(cuts, bounds)))
 
 
 def id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    """Token ids in a row, as one list per text."""
+    """Ids in a row, cut into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
 

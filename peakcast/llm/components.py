@@ -10,8 +10,8 @@ from peakcast.llm.frames import Save, join_summary
 def with_components(rows: DataFrame, links: DataFrame, save: Save) -> DataFrame:
     """Add ``component_id``, the smallest ``id`` that links reach, and ``kept``: whether that is the row's own."""
     roots = connected_components(links, save)
-    placed = join_summary(rows, roots, ["id"], roots.count(), "left").withColumn("component_id", F.coalesce("root", "id"))
-    return placed.withColumn("kept", F.col("component_id").eqNullSafe(F.col("id"))).drop("root")
+    placed = join_summary(rows, roots, ["id"], roots.count(), "left")
+    return placed.withColumns({"component_id": F.coalesce("root", "id"), "kept": F.col("root").isNull()}).drop("root")
 
 
 def connected_components(links: DataFrame, save: Save) -> DataFrame:
@@ -52,7 +52,7 @@ def _small_star(edges: DataFrame, nodes: int) -> DataFrame:
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Link the nodes ``left[i]`` and ``right[i]``. ``roots`` holds each node's smallest reachable one, and is updated."""
+    """Link the nodes ``left[i]`` and ``right[i]``, and update ``roots``: each node's smallest reachable one."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -41,11 +41,15 @@ class SimHashSettings:
     blocks: int = 5
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.radius < 0 or not (0 < self.min_similarity <= 1 and 2 <= self.blocks <= _BITS):
-            raise ValueError(f"a setting is out of range: {self}")
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError(f"a shingle needs a word, and min_similarity must lie in (0, 1]: {self}")
+        if self.radius < 0 or not 2 <= self.blocks <= _BITS:
+            raise ValueError(f"the radius must not be negative, and there must be 2 to {_BITS} blocks: {self}")
 
 
-def scan_contamination(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def scan_contamination(
+    docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``contaminated``, and its ``leaks`` of ``benchmark`` (``item_id``, ``text``).
 
     There is one leak per item, at its best window: ``item_id``, ``similarity``, the fingerprints' ``distance``, and the
@@ -58,7 +62,9 @@ def scan_contamination(docs: DataFrame, benchmark: DataFrame, settings: SimHashS
     return joined.select("key.doc_id", contaminated, F.coalesce("leaks", F.array()).alias("leaks"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings = SimHashSettings()
+) -> DataFrame:
     """The rows, with all their columns, in which ``scan_contamination`` finds nothing."""
     return join_on_key(docs, _leaks(docs, benchmark, settings).select("key"), "left_anti")
 
@@ -72,7 +78,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings) ->
         paired = candidates.join(items.select("item", F.col("bag").alias("item_bag")), "item")
         verified = paired.withColumn("similarity", _similarity()).where(F.col("similarity") >= settings.min_similarity)
         leak = F.struct("item.item_id", "similarity", "distance", F.col("position").alias("first_word"))
-        best = verified.groupBy("key", "item").agg(F.min_by(leak, F.struct(-F.col("similarity"), "position")).alias("leak"))
+        most_similar_first = F.struct(-F.col("similarity"), "position")
+        best = verified.groupBy("key", "item").agg(F.min_by(leak, most_similar_first).alias("leak"))
         return checkpointed(best.groupBy("key").agg(F.sort_array(F.collect_list("leak")).alias("leaks")))
 
 
@@ -82,7 +89,8 @@ def _words() -> Column:
 
 def _benchmark_tables(benchmark: DataFrame, settings: SimHashSettings, save: Save) -> tuple[DataFrame, DataFrame]:
     """Each shingle's weight with the sizes of the items that have it, and each item's shingles and fingerprint."""
-    listed = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), _words()).distinct()
+    item = F.struct("item_id", F.xxhash64("text").alias("text_hash"))
+    listed = benchmark.select(item.alias("item"), _words()).distinct()
     sized = listed.withColumns({"size": F.size("words") - (settings.shingle_words - 1), "wording": F.xxhash64("words")})
     grams = word_grams(sized, settings.shingle_words)
     weight = F.ceil(_FULL_WEIGHT / F.count_distinct("wording"))

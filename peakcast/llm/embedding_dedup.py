@@ -1,10 +1,9 @@
 """Near-duplicate embeddings, by inverted lists with product-quantised residuals and an exact rerank.
 
-Two unit vectors at the cosine threshold lie a distance ``radius`` apart. Both stages of the index are set by it, so that
-neither loses a link:
+Two unit vectors at the cosine threshold lie a distance ``radius`` apart. Both stages of the index are set by it:
 
-- If the two have different home lists, one is within half the radius of the border between those. So each vector probes
-  its home and every list with so near a border.
+- If the two have different home lists, one is within half their distance across the border between those. So each
+  vector probes its home and every list with so near a border, however many those are.
 - A coded vector is at most its own coding error from the true one. So a pair is reranked unless its table-lookup
   distance exceeds the radius by more than that.
 
@@ -20,32 +19,37 @@ from math import isqrt, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import SLICE_ROWS, flat_bytes, id_lists, offsets_of, owners_of
+from peakcast.functions.values import is_finite
+from peakcast.llm.batches import flat_bytes, id_lists, offsets_of, owners_of, short_batches
 from peakcast.llm.components import merge_roots, with_components
-from peakcast.llm.frames import hash_fraction, scratch_tables
+from peakcast.llm.frames import Save, hash_fraction, join_summary, scratch_tables
 from peakcast.llm.quantizer import Quantizer
 from peakcast.operators.joins import join_per_key
 from peakcast.scratch import checkpointed
+from peakcast.session import small_frame
 
 _ROUNDING = 1e-6
 _SAMPLES_PER_LIST = 8
-_DISTINCT = "digest string, scope string, id bigint, copies bigint, embedding array<double>"
-_CODED = f"{_DISTINCT}, home bigint, probes array<int>, code binary, error double"
+_CODE = "home bigint, probes array<int>, code binary, error double"
 _FOUND = "digest string, id bigint, links bigint, root bigint"
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """What counts as a near copy, and the shape of the index. Only ``min_cosine`` affects results.
+    """What counts as a near copy, and the shape of the index.
+
+    In ``d`` dimensions, a pair at the threshold is typically ``radius / sqrt(d)`` apart across a given border. Probes
+    find all pairs within ``probe_deviations`` times that. With infinity, no link can be lost.
 
     The quantiser is fitted on at most ``sample_size`` vectors, chosen by a hash; all vectors are indexed. The number of
     lists is the root of the largest label's size, as far as the sample can fill them.
     """
 
     min_cosine: float = 0.98
+    probe_deviations: float = 4.0
     subspaces: int = 8
     sample_size: int = 32_768
     block_rows: int = 1024
@@ -67,22 +71,11 @@ def embedding_duplicates(vectors: DataFrame, settings: IndexSettings = IndexSett
     links reach, and that vector is ``kept``. A row links with nothing if its id, label or vector is null, or the vector
     is zero or holds a null or non-finite number.
     """
-    embedding = F.col("embedding").cast("array<double>")
-    finite = F.forall(embedding, lambda number: F.coalesce(F.abs(number) < float("inf"), F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists(embedding, lambda x: x != 0)
-    scope = F.concat_ws("/", F.size(embedding), F.col("label").cast("string"))
-    digest = F.concat_ws("/", *(F.hex(F.xxhash64(F.lit(seed), scope, embedding)) for seed in range(2)))
-    rows = vectors.select(
-        F.when(usable, digest).alias("digest"), scope.alias("scope"), F.col("vec_id").cast("bigint").alias("id"), embedding
-    )
-    linkable = rows.where(F.col("digest").isNotNull())
+    rows = _keyed(vectors)
     merged = (F.min("id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     with scratch_tables(vectors.sparkSession, "embeddings") as save:
-        distinct = save(linkable.groupBy("digest", "scope").agg(*merged))
-        quantizer = _fit(distinct, settings)
-        coded = save(distinct.mapInArrow(partial(_encode, quantizer, settings), _CODED))
-        tiles = _tiles(coded, settings.block_rows).groupBy("scope", "list", "row", "column")
-        found = save(tiles.applyInArrow(lambda tile: _search(quantizer, settings, tile), _FOUND))
+        distinct = save(rows.where(F.col("digest").isNotNull()).groupBy("digest", "scope").agg(*merged))
+        found = _search_all(distinct, settings, save)
         # Every vector also finds itself.
         counts = found.groupBy("digest").agg((F.sum("links") - 1).alias("n_links"), F.min("id").alias("first_copy"))
         counted = save(join_per_key(rows.select("digest", "id"), counts, ["digest"], "left"))
@@ -91,9 +84,31 @@ def embedding_duplicates(vectors: DataFrame, settings: IndexSettings = IndexSett
         return checkpointed(with_components(counted, links, save).selectExpr(*columns))
 
 
+def _keyed(vectors: DataFrame) -> DataFrame:
+    """Vectors can link within a ``scope``. Equal ones share a ``digest``, which is null for those that can't link."""
+    embedding, vec_id = F.col("embedding"), F.col("vec_id").cast("bigint")
+    finite = F.forall(embedding, lambda number: F.coalesce(is_finite(number), F.lit(False)))
+    usable = vec_id.isNotNull() & F.col("label").isNotNull() & finite & F.exists(embedding, lambda number: number != 0)
+    scope = F.concat_ws("/", F.size(embedding), F.col("label").cast("string"))
+    digest = F.concat_ws("/", *(F.hex(F.xxhash64(F.lit(seed), scope, embedding)) for seed in range(2)))
+    return vectors.select(F.when(usable, digest).alias("digest"), scope.alias("scope"), vec_id.alias("id"), embedding)
+
+
+def _search_all(distinct: DataFrame, settings: IndexSettings, save: Save) -> DataFrame:
+    scope_sizes = distinct.groupBy("scope").count()
+    scopes, total, largest = scope_sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    if not scopes:
+        return small_frame(distinct.sparkSession, [], _FOUND)
+    lists = max(min(isqrt(largest), settings.sample_size // _SAMPLES_PER_LIST), 1)
+    quantizer = _fit(distinct, total, lists, settings)
+    coded = save(distinct.mapInArrow(partial(_encode, quantizer, settings), f"{distinct.schema.toDDL()}, {_CODE}"))
+    tiles = _tiles(coded, settings.block_rows, scopes * lists).groupBy("scope", "list", "row", "column")
+    return save(tiles.applyInArrow(lambda tile: _search(quantizer, settings, tile), _FOUND))
+
+
 def _unit_vectors(embeddings: pa.ListArray, dimension: int) -> np.ndarray:
     """Scaled to length 1, then cut or padded to ``dimension``. That moves no two further apart."""
-    values, lengths = embeddings.flatten().to_numpy(), pc.list_value_length(embeddings).to_numpy()
+    values, lengths = embeddings.flatten().to_numpy().astype(float), pc.list_value_length(embeddings).to_numpy()
     owners, starts = owners_of(lengths), offsets_of(lengths)[:-1]
     values = values / np.maximum.reduceat(np.abs(values), starts)[owners]
     values /= np.sqrt(np.add.reduceat(np.square(values), starts))[owners]
@@ -104,48 +119,48 @@ def _unit_vectors(embeddings: pa.ListArray, dimension: int) -> np.ndarray:
     return points
 
 
-def _fit(distinct: DataFrame, settings: IndexSettings) -> Quantizer | None:
-    total, largest = distinct.groupBy("scope").count().agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
+def _fit(distinct: DataFrame, total: int, lists: int, settings: IndexSettings) -> Quantizer:
     thinned = distinct.where(hash_fraction("digest") < (1.25 * settings.sample_size + 64) / total)
     sample = thinned.orderBy("digest").limit(settings.sample_size).toArrow()["embedding"].combine_chunks()
     dimension = int(np.median(pc.list_value_length(sample)))
-    lists = max(min(isqrt(largest), len(sample) // _SAMPLES_PER_LIST), 1)
     return Quantizer.fit(_unit_vectors(sample, dimension), lists, settings.subspaces)
 
 
-def _encode(quantizer: Quantizer, settings: IndexSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS)):
+def _encode(
+    quantizer: Quantizer, settings: IndexSettings, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in short_batches(batches):
         points = _unit_vectors(rows["embedding"], quantizer.dimension)
-        homes, probed = quantizer.probe(points, settings.radius / 2)
+        share = min(settings.probe_deviations / sqrt(quantizer.dimension), 1)
+        homes, probed = quantizer.probe(points, settings.radius, share)
         codes, errors = quantizer.encode(points, homes)
         probes = id_lists(np.nonzero(probed)[1], offsets_of(probed.sum(axis=1)))
         added = {"home": homes, "probes": probes, "code": [code.tobytes() for code in codes], "error": errors}
         yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
 
 
-def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
-    """A list's tiles form a grid: its probing vectors are dealt over the rows, and its ``stored`` over the columns."""
+def _tiles(coded: DataFrame, block_rows: int, most_lists: int) -> DataFrame:
+    """A list's tiles form a grid: its ``probing`` vectors are dealt over the rows, its ``stored`` over the columns."""
     visits = coded.withColumn("list", F.explode("probes"))
     at_home = F.col("list") == F.col("home")
     sizes = (F.ceil(F.count("*") / block_rows).alias("rows"), F.ceil(F.count_if(at_home) / block_rows).alias("columns"))
     grids = visits.groupBy("scope", "list").agg(*sizes).where(F.col("columns") > 0)
-
-    def place(row: Column, column: Column, stored: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(stored).alias("stored"))
-
-    own = partial(F.pmod, F.xxhash64("digest"))
-    probing = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: place(own("rows"), column, False))
-    storing = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: place(row, own("columns"), True))
-    places = F.when(at_home, F.concat(probing, storing)).otherwise(probing)
-    return join_per_key(visits, grids, ["scope", "list"]).select("*", F.inline(places))
+    own_row, own_column = (F.pmod(F.xxhash64("digest"), F.col(count)) for count in ("rows", "columns"))
+    rows = F.when(at_home, F.sequence(F.lit(0), F.col("rows") - 1)).otherwise(F.array(own_row))
+    columns = F.when(F.col("probing"), F.sequence(F.lit(0), F.col("columns") - 1)).otherwise(F.array(own_column))
+    return (
+        join_summary(visits, grids, ["scope", "list"], most_lists)
+        .withColumn("row", F.explode(rows))
+        .withColumn("probing", F.col("row") == own_row)
+        .withColumn("column", F.explode(columns))
+        .withColumn("stored", at_home & (F.col("column") == own_column))
+    )
 
 
 def _search(quantizer: Quantizer, settings: IndexSettings, tile: pa.Table) -> pa.Table:
     """For each vector of a tile that has links there: the rows that it is credited with, and its smallest relative."""
-    probing, stored = tile.filter(pc.invert(tile["stored"])), tile.filter(tile["stored"])
-    left, right = _linked(quantizer, settings, probing, stored) if len(probing) and len(stored) else np.empty((2, 0), int)
+    probing, stored = tile.filter(tile["probing"]), tile.filter(tile["stored"])
+    left, right = _linked(quantizer, settings, probing, stored)
     # A probing vector is credited with what it finds. A stored one is credited only if it won't find the other itself.
     probes = stored["probes"].combine_chunks()
     will_probe = np.zeros((len(stored), len(quantizer.centres)), bool)
@@ -157,11 +172,16 @@ def _search(quantizer: Quantizer, settings: IndexSettings, tile: pa.Table) -> pa
     ids, nodes = np.unique(both["id"].to_numpy(), return_inverse=True)
     roots = np.arange(len(ids))
     merge_roots(roots, nodes[left], nodes[right])
-    found = pa.table({"digest": both["digest"], "id": both["id"], "links": links.astype(int), "root": ids[roots[nodes]]})
-    return found.filter((links > 0) | (roots[nodes] != nodes))
+    found = {"digest": both["digest"], "id": both["id"], "links": links.astype(int), "root": ids[roots[nodes]]}
+    return pa.table(found).filter((links > 0) | (roots[nodes] != nodes))
 
 
-def _linked(quantizer: Quantizer, settings: IndexSettings, probing: pa.Table, stored: pa.Table) -> tuple[np.ndarray, ...]:
+def _linked(
+    quantizer: Quantizer, settings: IndexSettings, probing: pa.Table, stored: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the pairs that the codes shortlist and the exact cosine confirms."""
+    if not (len(probing) and len(stored)):
+        return np.empty(0, int), np.empty(0, int)
     queries, targets = probing["embedding"].combine_chunks(), stored["embedding"].combine_chunks()
     codes = flat_bytes(stored["code"].combine_chunks())[0].reshape(len(stored), -1)
     distances = quantizer.coded_distances(_unit_vectors(queries, quantizer.dimension), stored["home"][0].as_py(), codes)

@@ -41,7 +41,9 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner") -> DataFrame:
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], most_rows: int, how: str = "inner"
+) -> DataFrame:
     """Join a narrow table with one row per key, which is known to have at most ``most_rows``.
 
     It is broadcast if that bound is small. Otherwise both sides are shuffled, in a way that lets busy keys be split.
@@ -67,7 +69,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def join_on_key(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
     """Join documents to a saved table with a ``document_key`` in ``key``. Texts stay in place while it is small."""
     key = unused_name(docs, "key")
-    return docs.join(broadcast_if_small(keyed.withColumnRenamed("key", key)), document_key() == F.col(key), how).drop(key)
+    renamed = broadcast_if_small(keyed.withColumnRenamed("key", key))
+    return docs.join(renamed, document_key() == F.col(key), how).drop(key)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -80,7 +83,8 @@ def word_grams(rows: DataFrame, width: int) -> DataFrame:
     runs = F.greatest(F.size("words") - (width - 1), F.lit(0))
     grams = F.arrays_zip(*(F.slice("words", offset + 1, runs).alias(f"word{offset}") for offset in range(width)))
     others = [name for name in rows.columns if name != "words"]
-    return rows.select(*others, F.posexplode(grams).alias("position", "gram")).withColumn("gram_hash", F.xxhash64("gram"))
+    placed = rows.select(*others, F.posexplode(grams).alias("position", "gram"))
+    return placed.withColumn("gram_hash", F.xxhash64("gram"))
 
 
 def hash_fraction(*columns: Column | str) -> Column:

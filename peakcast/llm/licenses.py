@@ -17,7 +17,7 @@ from peakcast.llm.license_templates import TEMPLATES, Template
 from peakcast.operators.joins import join_per_key
 
 GRAM_WORDS = 2
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
@@ -32,7 +32,8 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     hits = word_grams(words, GRAM_WORDS).join(F.broadcast(_template_grams(docs.sparkSession, templates)), "gram_hash")
     span = F.struct("first_word", "last_word", "template.template", "template.label", "coverage")
     found = _verified(_merged(_votes(hits))).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    counted = words.select("key", F.size("words").cast("bigint").alias("n_words"))
+    n_words = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("bigint")
+    counted = docs.select(document_key().alias("key"), n_words.alias("n_words"))
     joined = join_per_key(counted, found, ["key"], "left")
     return joined.select("key.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
@@ -47,9 +48,9 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         F.struct(F.lit(number).alias("template"), *(F.lit(value).alias(name) for name, value in asdict(one).items()))
         for number, one in enumerate(templates)
     )
-    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*literals))).withColumn("words", _words(F.col("text")))
-    about = F.struct("template", "label", "min_coverage", "drift", F.size("words").alias("n_words"))
-    grams = word_grams(listed.select(about.alias("template"), "words"), GRAM_WORDS)
+    listed, words = spark.range(1, numPartitions=1).select(F.inline(F.array(*literals))), _words(F.col("text"))
+    about = F.struct("template", "label", "min_coverage", "drift", F.size(words).alias("n_words"))
+    grams = word_grams(listed.select(about.alias("template"), words.alias("words")), GRAM_WORDS)
     return grams.withColumnsRenamed({"position": "template_position", "gram": "template_gram"})
 
 

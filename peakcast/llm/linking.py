@@ -24,7 +24,9 @@ from peakcast.llm.frames import Save, join_summary
 
 _ANCHORS = 8
 _SWEEP_ROWS = 8192
-_SWEPT = "group bigint, tile bigint, id bigint, weight double, blocks bigint, anchor boolean, payload binary, root bigint"
+_SWEPT = (
+    "group bigint, tile bigint, id bigint, weight double, blocks bigint, anchor boolean, payload binary, root bigint"
+)
 
 # Takes the payloads of some members. Returns a function that says which pairs of positions among them are links.
 PairTest = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]

@@ -20,7 +20,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import SLICE_BYTES, bounded_batches, flat_bytes, offsets_of, owners_of, run_starts, split_words
+from peakcast.llm.batches import (
+    SLICE_BYTES,
+    bounded_batches,
+    flat_bytes,
+    offsets_of,
+    owners_of,
+    run_starts,
+    split_words,
+)
 from peakcast.llm.components import connected_components, with_components
 from peakcast.llm.frames import Save, broadcast_if_small, document_key, join_on_key, join_summary, scratch_tables
 from peakcast.llm.linking import spanning_links, with_group_sizes

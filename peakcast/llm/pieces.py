@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from peakcast.llm.batches import SLICE_ROWS, WordCache, bounded_batches, cut_words, flat_bytes
+from peakcast.llm.batches import WordCache, bounded_batches, cut_words, flat_bytes, short_batches
 
 
 class PieceCodec:
@@ -117,8 +117,9 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
-        for rows in (batch.slice(start, SLICE_ROWS) for batch in batches for start in range(0, len(batch), SLICE_ROWS)):
+        for rows in short_batches(batches):
             yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec.decode(rows["ids"])})
 
     ids = F.array_compact(F.coalesce("ids", F.array()))
-    return encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids")).mapInArrow(decode, "doc_id bigint, text string")
+    narrow = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))
+    return narrow.mapInArrow(decode, "doc_id bigint, text string")

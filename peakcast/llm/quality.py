@@ -33,7 +33,7 @@ _MIN_VARIANCE = 1e-4
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of ``STATISTICS`` per text. Shares are arcsine roots and magnitudes logarithms, to be nearer to normal."""
+    """One row of ``STATISTICS`` per text. Shares are arcsine roots and sizes logarithms, to be nearer to normal."""
     words = split_words(texts)
     owners, size = owners_of(words.counts), max(len(words.vocabulary), 1)
     word_counts = np.maximum(words.counts, 1)
@@ -104,7 +104,8 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([[], *(self.probability(text_statistics(part)) for part in text_slices(texts))]))
+            scores = (self.probability(text_statistics(part)) for part in text_slices(texts))
+            return pa.array(np.concatenate([[], *scores]))
 
         return quality_score(text)
 

@@ -55,12 +55,17 @@ class Quantizer:
     def dimension(self) -> int:
         return self.centres.shape[1]
 
-    def probe(self, points: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's home list, and for every list whether its border with that one is within ``reach``."""
+    def probe(self, points: np.ndarray, radius: float, share: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's home list, and which lists it must probe for pairs at most ``radius`` apart.
+
+        At most ``share`` of that distance is expected to lie across a border. But centres within the radius of each
+        other have split one cluster along its own spread, so between those all of it may.
+        """
         distances = squared_distances(points, self.centres)
         homes = distances.argmin(axis=1)
         spacing = np.sqrt(squared_distances(self.centres[homes], self.centres))
-        return homes, distances - distances.min(axis=1, keepdims=True) <= 2 * reach * spacing + 1e-12
+        slack = radius * np.maximum(share * spacing, np.minimum(spacing, radius))
+        return homes, distances - distances.min(axis=1, keepdims=True) <= slack + 1e-12
 
     def encode(self, points: np.ndarray, homes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each point's code, and its distance from the point that the code stands for."""

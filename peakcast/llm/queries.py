@@ -108,7 +108,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and where the most similar one starts."""
     scanned = scan_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
     best = F.get(F.filter("leaks", lambda leak: leak["similarity"] == F.array_max("leaks.similarity")), 0)
-    counted = scanned.select("doc_id", "contaminated", F.size("leaks").cast("bigint").alias("n_items"), best.alias("best"))
+    counted = scanned.withColumns({"n_items": F.size("leaks").cast("bigint"), "best": best})
     return counted.select("doc_id", "contaminated", "n_items", "best.*")
 
 
@@ -133,7 +133,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of secrets per base rule, a digest of their places, and the places of all its secrets."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        places = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(places, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -40,7 +40,7 @@ def pack(ids: np.ndarray) -> Packed:
         places = starts[chosen] + np.arange(COUNTS[selector])[:, None]
         words[chosen] |= np.bitwise_or.reduce(values[places] << _shifts(selector), axis=0)
     bounds = np.append(np.arange(0, len(ids), BLOCK_IDS), len(ids))
-    return Packed(np.searchsorted(starts, bounds), np.searchsorted(np.flatnonzero(escaped), bounds), words, ids[escaped])
+    return Packed(starts.searchsorted(bounds), np.flatnonzero(escaped).searchsorted(bounds), words, ids[escaped])
 
 
 def unpack(packed: Packed, first_block: int = 0, end_block: int | None = None) -> np.ndarray:

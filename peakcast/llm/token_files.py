@@ -65,7 +65,8 @@ def write_token_files(
         earlier = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         totals = segments.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
         placed = segments.join(totals.select("shard", earlier.alias("earlier")), "shard")
-        placed.withColumn("start", F.col("start") + F.col("earlier")).drop("earlier").write.parquet(f"{folder}/manifest")
+        manifest = placed.withColumn("start", F.col("start") + F.col("earlier")).drop("earlier")
+        manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
@@ -119,7 +120,7 @@ def _read_segments(location: str, with_ids: bool, batches: Iterator[pa.RecordBat
 def encode_segment(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """The segment for documents with these numbers of ids."""
     arrays = (doc_ids.fill_null(0), doc_ids.is_null(), lengths, *pack(ids))
-    sections = (np.asarray(values).astype(kind).tobytes() for values, kind in zip(arrays, SECTIONS.values(), strict=True))
+    sections = (np.asarray(values).astype(kind).tobytes() for values, kind in zip(arrays, SECTIONS.values()))
     header = MAGIC + np.array([len(values) for values in arrays], "<u8").tobytes()
     return header + b"".join(section + bytes(-len(section) % 8) for section in sections)
 

@@ -32,7 +32,9 @@ class TrigramQuery:
 
     def holds_for(self, present: Column) -> Column:
         """Whether a text with the array of trigrams ``present`` satisfies the query."""
-        tests = (F.array_contains(present, term) if isinstance(term, str) else term.holds_for(present) for term in self.terms)
+        tests = (
+            F.array_contains(present, term) if isinstance(term, str) else term.holds_for(present) for term in self.terms
+        )
         return reduce(operator.and_ if self.needs_all else operator.or_, tests, F.lit(self.needs_all))
 
 
@@ -122,7 +124,7 @@ def postings(docs: DataFrame, trigrams: set[str] | None = None) -> DataFrame:
 
 
 def candidates(index: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """Intersect and unite the postings: the ``key`` of each document that satisfies a query, and which ones ``hold``."""
+    """Intersect and unite the postings: the ``key`` of each document that satisfies a query, and which ``hold``."""
     wanted = sorted(set().union(*(query.trigrams() for query in queries)))
     present = index.where(F.col("trigram").isin(wanted)).groupBy("key").agg(F.collect_set("trigram").alias("present"))
     hold = F.array(*(query.holds_for(F.col("present")) for query in queries))

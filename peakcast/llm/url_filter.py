@@ -1,6 +1,6 @@
 """URL filtering against allow and block lists of any size, by a memory-mapped array of sorted digests.
 
-An index is a folder of Arrow files that split the range of 64-bit xxhash keys among them. Each has the sorted keys, and
+An index is a folder of Arrow files that share the 64-bit xxhash keys among them. Each has the sorted keys, and
 beside them the full strings, which rule out collisions. There is an entry for every rule, and one for every host with
 the lengths of its rules' paths. So a URL takes one probe per suffix of its host, and a few more where a host is listed.
 Each machine fetches the files once and maps them. Pages are never shuffled.
@@ -21,13 +21,15 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peakcast.llm.batches import bounded_batches, owners_of
+from peakcast.llm.batches import bounded_batches
 from peakcast.llm.frames import ascii_lower, task_location
 
 SHARD_ENTRIES = 2_000_000
 
 _SPARK_SEED = 42
 _URL = r"://([^/?#]*)([^?#]*)"
+_SHARD_FILE = "shard bigint, file string"
+_JUDGED = "page_id bigint, host string, path string, rule string, verdict string"
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,12 @@ class UrlIndex:
 def build_url_index(rules: DataFrame, folder: str, shard_entries: int = SHARD_ENTRIES) -> UrlIndex:
     """Write the index of rules (``host``, ``path``, ``verdict``) to a folder that all executors share.
 
-    A null path is the empty one, which fits every URL of the host. Rules without a host, or with another verdict than
-    ``allow`` or ``block``, are ignored. A rule that is given with both verdicts blocks.
+    A null path is the empty one, which fits every URL of the host. Rules without a host, with a path that doesn't start
+    with a slash, or with another verdict than ``allow`` or ``block`` are ignored. A rule with both verdicts blocks.
     """
-    usable = rules.where((F.col("host") != "") & F.col("verdict").isin("allow", "block")).select(
-        ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
-    )
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    well_formed = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin("allow", "block")
+    usable = rules.where(well_formed).select(host.alias("host"), path.alias("path"), "verdict")
     count, longest_host = usable.agg(F.count("*"), F.max(F.length("host"))).first()
     shards = max(ceil(2 * count / shard_entries), 1)
     of_rules = usable.select(F.concat("host", "path").alias("text"), "verdict")
@@ -57,7 +59,7 @@ def build_url_index(rules: DataFrame, folder: str, shard_entries: int = SHARD_EN
     entries = grouped.agg(F.max("verdict").alias("verdict"), F.collect_set("path_length").alias("path_lengths"))
     keyed = entries.withColumn("key", F.xxhash64("text")).withColumn("shard", F.pmod("key", F.lit(shards)))
     location = task_location(rules.sparkSession, folder, create=True)
-    written = keyed.groupBy("shard").applyInArrow(lambda rows: _write_shard(location, rows), "shard bigint, file string")
+    written = keyed.groupBy("shard").applyInArrow(lambda rows: _write_shard(location, rows), _SHARD_FILE)
     return UrlIndex(location, shards, dict(written.collect()), longest_host or 0)
 
 
@@ -70,11 +72,11 @@ def _write_shard(location: str, entries: pa.Table) -> pa.Table:
 
 
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> DataFrame:
-    """For every row with a ``page_id`` and a ``url``: that id, ``host``, ``path``, the deciding ``rule`` and ``verdict``.
+    """For every row (``page_id``, ``url``): ``page_id``, ``host``, ``path``, the deciding ``rule`` and ``verdict``.
 
     The host follows the first ``://``, with A to Z in lower case, and the path ends before a query or fragment. Both
     are empty if the URL is null or has no ``://``. A rule fits its host and all subdomains if the path starts with its
-    own. The longest rule wins, and of two as long the one with the longer host. Without any, ``default`` is the verdict.
+    own. The longest rule wins, and of two as long the one with the longer host. Without any, ``default`` holds.
     """
     for name in index.files.values():
         pages.sparkSession.sparkContext.addFile(f"{index.location}/{name}")
@@ -83,35 +85,46 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> Dat
         return F.regexp_extract(F.coalesce("url", F.lit("")), _URL, group)
 
     parsed = pages.select(F.col("page_id").cast("bigint"), ascii_lower(part(1)).alias("host"), part(2).alias("path"))
-    judged = parsed.mapInArrow(partial(_judge, index), "page_id bigint, host string, path string, rule string, verdict string")
-    return judged.fillna({"verdict": default})
+    return parsed.mapInArrow(partial(_judge, index), _JUDGED).fillna({"verdict": default})
 
 
 def _judge(index: UrlIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shards = {shard: pa.ipc.open_file(pa.memory_map(SparkFiles.get(name))).get_batch(0) for shard, name in index.files.items()}
+    mapped = _MappedIndex(index)
+    for rows in bounded_batches(batches, "path"):
+        rules, verdicts = [None] * len(rows), [None] * len(rows)
+        for row, rule, verdict in mapped.fitting_rules(rows["host"].to_pylist(), rows["path"].to_pylist()):
+            rules[row], verdicts[row] = rule, verdict
+        with_rule = rows.append_column("rule", pa.array(rules, pa.string()))
+        yield with_rule.append_column("verdict", pa.array(verdicts, pa.string()))
 
-    def look_up(texts: list[str], column: str) -> Iterator[tuple[int, object]]:
-        keys, wanted = digests(texts), pa.array(texts, pa.string())
-        for shard, entries in shards.items():
-            asked = np.flatnonzero(keys % index.shards == shard)
-            places = find_entries(entries, keys[asked], wanted.take(asked))
-            yield from zip(asked[places >= 0].tolist(), entries[column].take(places[places >= 0]).to_pylist())
 
-    for rows in bounded_batches(batches, "path"):
-        paths = rows["path"].to_pylist()
-        by_row = [_suffixes(host, index.longest_host) for host in rows["host"].to_pylist()]
-        hosts, owners = [host for own in by_row for host in own], owners_of(np.array(list(map(len, by_row)))).tolist()
+class _MappedIndex:
+    """An index as a task sees it. Only the pages of the files that probes touch are read."""
+
+    def __init__(self, index: UrlIndex) -> None:
+        maps = {shard: pa.memory_map(SparkFiles.get(name)) for shard, name in index.files.items()}
+        self._index, self._entries = index, {shard: pa.ipc.open_file(own).get_batch(0) for shard, own in maps.items()}
+
+    def fitting_rules(self, hosts: list[str], paths: list[str]) -> list[tuple[int, str, str]]:
+        """Each rule that fits a URL, with that URL's position and the verdict. A URL's winner comes last."""
+        domains = [(row, own) for row, host in enumerate(hosts) for own in _suffixes(host, self._index.longest_host)]
         tried = sorted(
-            (len(hosts[place]) + length, -length, owners[place], hosts[place] + paths[owners[place]][:length])
-            for place, lengths in look_up(hosts, "path_lengths")
-            for length in lengths
-            if length <= len(paths[owners[place]])
+            (len(domain) + length, len(domain), row, domain + paths[row][:length])
+            for (row, domain), lengths in zip(domains, self._look_up([domain for _, domain in domains], "path_lengths"))
+            for length in lengths or ()
+            if length <= len(paths[row])
         )
-        rules, verdicts = [None] * len(rows), [None] * len(rows)
-        for place, verdict in sorted(look_up([rule for *_, rule in tried], "verdict")):
-            *_, row, rule = tried[place]
-            rules[row], verdicts[row] = rule, verdict
-        yield rows.append_column("rule", pa.array(rules, pa.string())).append_column("verdict", pa.array(verdicts, pa.string()))
+        verdicts = self._look_up([rule for *_, rule in tried], "verdict")
+        return [(row, rule, verdict) for (*_, row, rule), verdict in zip(tried, verdicts) if verdict]
+
+    def _look_up(self, texts: list[str], column: str) -> list:
+        """A column of each text's entry; None where it has none."""
+        keys, wanted, values = _digests(texts), pa.array(texts, pa.string()), {}
+        for shard, entries in self._entries.items():
+            asked = np.flatnonzero(keys % self._index.shards == shard)
+            places = find_entries(entries, keys[asked], wanted.take(asked))
+            values.update(zip(asked[places >= 0].tolist(), entries[column].take(places[places >= 0]).to_pylist()))
+        return list(map(values.get, range(len(texts))))
 
 
 def _suffixes(host: str, longest: int) -> list[str]:
@@ -120,7 +133,7 @@ def _suffixes(host: str, longest: int) -> list[str]:
     return [".".join(labels[first:]) for first in range(len(host) > longest, len(labels))]
 
 
-def digests(texts: list[str]) -> np.ndarray:
+def _digests(texts: list[str]) -> np.ndarray:
     """The keys that Spark's ``xxhash64`` gives."""
     hashes = (xxhash.xxh64_intdigest(text.encode(), _SPARK_SEED) for text in texts)
     return np.fromiter(hashes, np.uint64, len(texts)).view(np.int64)

@@ -62,10 +62,11 @@ def test_many_rules_in_several_shards(spark, tmp_path):
 
     rules = [(f"{host()}.{host()}", path(), generator.choice(["allow", "block"])) for _ in range(1500)]
     pages = [(number, f"https://{host()}.{host()}{path()}") for number in range(800)]
-    useless = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("a", "/", "maybe")]
+    useless = [(None, "/", "block"), ("", "/", "block"), ("a", "/", None), ("a", "/", "maybe"), ("a.", "a", "block")]
     index = build_url_index(frame(spark, rules + useless, RULES), str(tmp_path), shard_entries=1000)
     assert len(index.files) == 3
-    found = judge_urls(frame(spark, pages, SCHEMAS["pages"]).selectExpr("*", "1 AS host", "2 AS verdict"), index, "review")
+    clashing = frame(spark, pages, SCHEMAS["pages"]).selectExpr("*", "1 AS host", "2 AS verdict")
+    found = judge_urls(clashing, index, "review")
     assert in_any_order(found) == in_any_order(try_every_rule(*page, rules, "review") for page in pages)
 
 

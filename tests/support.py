@@ -1,8 +1,11 @@
 """Helpers that the tests share: comparing results, and writing small tables."""
 
 import io
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -76,6 +79,15 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+@contextmanager
+def running_ahead(spark, queries: Iterable[Callable], data_dir: str) -> Iterator[dict[Callable, Future]]:
+    """The queries' results as Arrow tables. Several run at a time, since one alone leaves most cores idle."""
+    with ThreadPoolExecutor(5) as pool:
+        run = partial(pool.submit, lambda query: query(spark, data_dir).toArrow())
+        yield {query: run(query) for query in dict.fromkeys(queries)}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
