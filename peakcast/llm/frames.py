@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,18 @@ def task_location(spark: SparkSession, folder: str, create: bool = False) -> str
     return Path(location.removeprefix("file:")).as_uri() if location.startswith("file:") else location
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[Any], Any], model: Any) -> Callable[[], Any]:
+    """A way for tasks to get ``build(model)``. A Python worker builds that once, and keeps it for its next tasks."""
+    shared = spark.sparkContext.broadcast({"model": model})
+
+    def built() -> Any:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["model"])
+        return shared.value["built"]
+
+    return built
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A saved table of narrow rows, marked for broadcast if it is counted to be small. A large one is shuffled."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -11,7 +11,7 @@ Every attempt of a task writes under a name of its own, so a lost executor leave
 
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from peakcast.files import Files
 from peakcast.llm.batches import bounded_batches, id_lists, offsets_of
-from peakcast.llm.frames import task_location
+from peakcast.llm.frames import once_per_worker, task_location
 from peakcast.llm.simple8b import Packed, pack, unpack
 from peakcast.llm.tokenizing import TextEncoder
 from peakcast.scratch import materialized
@@ -59,7 +59,8 @@ def write_token_files(
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     rows = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.xxhash64("text").alias("tie"))
     ranged = rows.repartitionByRange(shards, "doc_id", "tie") if shards else rows.repartitionByRange("doc_id", "tie")
-    write = partial(_write_shard, Path(tokenizer_path).read_text("utf-8"), location, end_id)
+    get_encoder = once_per_worker(docs.sparkSession, TextEncoder, Path(tokenizer_path).read_text("utf-8"))
+    write = partial(_write_shard, get_encoder, location, end_id)
     with materialized(ranged.sortWithinPartitions("doc_id", "tie").mapInArrow(write, _WRITTEN)) as segments:
         # This window sees one row per shard.
         earlier = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
@@ -80,12 +81,12 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
 
 
 def _write_shard(
-    definition: str, location: str, end_id: int, batches: Iterator[pa.RecordBatch]
+    get_encoder: Callable[[], TextEncoder], location: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = bounded_batches(batches)
     if (first := next(parts, None)) is None:
         return
-    encoder, shard = TextEncoder(definition), TaskContext.get().partitionId()
+    encoder, shard = get_encoder(), TaskContext.get().partitionId()
     system, folder = FileSystem.from_uri(location)
     name, entries, start = f"{shard:06d}-{uuid.uuid4().hex}.s8b", [], 0
     with system.open_output_stream(f"{folder}/{name}") as file:

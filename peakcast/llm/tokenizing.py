@@ -25,10 +25,10 @@ def _byte_kinds() -> np.ndarray:
 
 
 class TextEncoder:
-    """The encoder of one task. It gives the library's ids, without special ids around a text.
+    """The encoder of one worker. It gives the library's ids, without special ids around a text.
 
     Some tokenizers ignore case and white space, and end a word before punctuation. For those, which a probe finds out,
-    the library is asked only for words that the task hasn't seen, and one whole text of every batch is checked.
+    the library is asked only for words that the worker hasn't seen, and one whole text of every batch is checked.
     """
 
     def __init__(self, definition: str) -> None:
