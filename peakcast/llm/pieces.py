@@ -2,7 +2,7 @@
 
 A text starts as single characters. An agenda holds every adjacent pair that would make a piece, ordered by that piece's
 score and then by position, and its best pair is merged until none is left. The ``sentencepiece`` library reads the
-model, normalises and decodes, and every batch is checked against its own encoder.
+model, normalises and decodes, and every text of every batch is checked against its own encoder.
 """
 
 from array import array
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from peakcast.llm.batches import WordCache, bounded_batches, cut_words, flat_bytes, short_batches
+from peakcast.llm.frames import once_per_worker
 
 
 class PieceCodec:
-    """The encoder and decoder of one task."""
+    """The encoder and decoder of one Python worker."""
 
     def __init__(self, model: bytes) -> None:
         self._library = library = SentencePieceProcessor(model_proto=model)
@@ -89,20 +90,19 @@ def _as_lists(ids: pa.ListArray) -> list[list[int]]:
     return [row.tolist() for row in ids.to_numpy(zero_copy_only=False)]
 
 
-def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False, check_every: int = 16) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) -> DataFrame:
     """One row per input row: ``doc_id`` and the ``ids`` of its whole text, without begin or end ids. Needs no shuffle.
 
-    A null text is the empty one, which has no ids. ``round_trip`` adds the text ``decoded`` from the ids. In each
-    batch, the library also encodes one text in ``check_every``, and any difference fails the job.
+    A null text is the empty one, which has no ids. ``round_trip`` adds the text ``decoded`` from the ids. The
+    library also encodes every text, and any difference fails the job.
     """
-    model = Path(model_path).read_bytes()
+    worker_codec = once_per_worker(docs.sparkSession, PieceCodec, Path(model_path).read_bytes())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = None
         for rows in bounded_batches(batches):
-            codec = codec or PieceCodec(model)
+            codec = worker_codec()
             ids = codec.encode(rows["text"])
-            codec.check(rows["text"][::check_every], ids[::check_every])
+            codec.check(rows["text"], ids)
             encoded = pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
             yield encoded.append_column("decoded", codec.decode(ids)) if round_trip else encoded
 
@@ -113,12 +113,11 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False, ch
 
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """From ``doc_id`` and ``ids`` to ``doc_id`` and ``text``. Null ids are skipped, and a null list gives no text."""
-    model = Path(model_path).read_bytes()
+    worker_codec = once_per_worker(encoded.sparkSession, PieceCodec, Path(model_path).read_bytes())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model)
         for rows in short_batches(batches):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "text": codec.decode(rows["ids"])})
+            yield pa.record_batch({"doc_id": rows["doc_id"], "text": worker_codec().decode(rows["ids"])})
 
     ids = F.array_compact(F.coalesce("ids", F.array()))
     narrow = encoded.select(F.col("doc_id").cast("bigint"), ids.alias("ids"))

@@ -56,10 +56,14 @@ def test_digests_of_the_sample_corpus_and_odd_rows(spark, library, sample_tables
 
 
 def test_texts_survive_a_round_trip(spark, model_path):
-    decoded = decode_pieces(encode_pieces(documents(spark, ODD_ROWS), model_path, check_every=1), model_path)
+    decoded = decode_pieces(encode_pieces(documents(spark, ODD_ROWS), model_path), model_path)
     assert in_any_order(decoded) == in_any_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
 
 
+def test_an_empty_table_gives_no_rows(spark, model_path):
+    assert decode_pieces(encode_pieces(documents(spark, []), model_path), model_path).collect() == []
+
+
 def test_null_ids_are_skipped(spark, library, model_path):
     encoded = frame(spark, [(1, None), (2, []), (3, [None, *library.encode("word")])], "doc_id bigint, ids array<int>")
     assert tuples(decode_pieces(encoded, model_path)) == [(1, ""), (2, ""), (3, "word")]
