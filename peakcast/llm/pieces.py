@@ -3,6 +3,8 @@
 A text starts as single characters. An agenda holds every adjacent pair that would make a piece, ordered by that piece's
 score and then by position, and its best pair is merged until none is left. The ``sentencepiece`` library reads the
 model, normalises and decodes, and every text of every batch is checked against its own encoder.
+
+Short words work off their agendas side by side. Any other word keeps its agenda in a heap.
 """
 
 from array import array
@@ -18,6 +20,7 @@ from sentencepiece import SentencePieceProcessor
 
 from peakcast.llm.batches import WordCache, bounded_batches, cut_words, flat_bytes, short_batches
 from peakcast.llm.frames import once_per_worker
+from peakcast.llm.short_words import ShortWordEncoder
 
 
 class PieceCodec:
@@ -37,23 +40,26 @@ class PieceCodec:
         self._may_cut[:, 0x80:0xC0] = False
         for before, after in {pair for piece in map(str.encode, self._ids) for pair in zip(piece, piece[1:])}:
             self._may_cut[before, after] = False
-        self._cache = WordCache()
+        self._cache, self._short_words = WordCache(), ShortWordEncoder(self._ids, self._costs)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, lengths = flat_bytes(pa.array([self._library.normalize(text) for text in texts.to_pylist()], pa.string()))
         words = cut_words(data, lengths, self._may_cut[np.roll(data, 1), data])
-        return self._cache.encode(words, lambda new: list(map(self._encode_word, new)))
+        return self._cache.encode(words, self._encode_words)
 
     def check(self, texts: pa.Array, ids: pa.ListArray) -> None:
         """Raise unless the library gives these ids too."""
-        if self._library.encode(texts.to_pylist(), num_threads=1) != _as_lists(ids):
+        if list(map(self._library.encode, texts.to_pylist())) != _as_lists(ids):
             raise ValueError("the ids differ from the sentencepiece library's; the model is not a plain merge-type one")
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
         return pa.array([self._library.decode(row) for row in _as_lists(ids)], pa.string())
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return [ids or self._encode_word(word) for word, ids in zip(words, self._short_words.encode(words))]
+
     def _encode_word(self, word: str) -> bytes:
         ids, end_of, start = array("i"), self._merge(word), 0
         while start < len(word):

@@ -39,6 +39,12 @@ def test_any_text_gets_the_ids_of_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("unit", ["a", "ab", " ", "=", "international", "a\x00", "é🙂"])
+def test_short_and_long_words_are_merged_alike(codec, library, unit):
+    texts = [(unit * 40)[:length] for length in range(40)]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_the_check_notices_other_ids(codec):
     with pytest.raises(ValueError, match="differ"):
         codec.check(pa.array(["one text"]), codec.encode(pa.array(["another text"])))
