@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from peakcast.files import Files, checked_name, parent_of
 from peakcast.session import small_frame
+from peakcast.sources.publication import Publisher
 
 _COMPLETE = "_COMPLETE"
 
@@ -18,9 +19,9 @@ class BatchLog:
         self._schema = schema
 
     def write(self, rows: DataFrame, batch: int | str) -> DataFrame:
-        """Log the rows under the name ``batch``, and return them as written."""
+        """Log the rows under the name ``batch``, and return them as written. A failed retry loses no rows."""
         folder = f"{self.root}/batch={checked_name(str(batch))}"
-        rows.to(StructType.fromDDL(self._schema)).write.mode("overwrite").parquet(folder)
+        Publisher(self._spark, folder).replace(rows.to(StructType.fromDDL(self._schema)).write, "batch")
         Files(self._spark, folder).touch(f"{folder}/{_COMPLETE}")
         return self._spark.read.schema(self._schema).parquet(folder)
 

@@ -62,6 +62,12 @@ class Publisher:
         self._published.add(self._publish(staged.path, progress))
         staged.remove()
 
+    def replace(self, writer: DataFrameWriter, prefix: str) -> None:
+        """Stage new files, and publish them in place of all current ones."""
+        staged = self.stage(writer, prefix)
+        self.finish_pending()
+        self.commit(staged, self.files())
+
     def finish_pending(self) -> None:
         """Publish what a stopped job had marked ready."""
         for staged in self._pending():

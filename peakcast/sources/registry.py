@@ -125,8 +125,8 @@ class ModelRegistry:
             {"tree_id": (version << 32) + number, "model_version": version, "round_no": number, "nodes": tree}
             for number, tree in enumerate(model.trees)
         )
-        writer = small_frame(self._spark, trees, MODEL_TREES).coalesce(1).write.mode("overwrite")
-        writer.parquet(f"{self._trees_path}/v{version}")
+        own_trees = Snapshot(self._spark, f"{self._trees_path}/v{version}", MODEL_TREES)
+        own_trees.write(small_frame(self._spark, trees, MODEL_TREES).coalesce(1))
         row = {
             "model_version": version,
             "model_name": MODEL_NAME,

@@ -28,6 +28,4 @@ class Snapshot:
 
     def write(self, rows: DataFrame) -> None:
         """Replace the content."""
-        staged = self._publisher.stage(rows.write, "snapshot")
-        self._publisher.finish_pending()
-        self._publisher.commit(staged, self._publisher.files())
+        self._publisher.replace(rows.write, "snapshot")

@@ -2,7 +2,7 @@
 
 Sensors are dealt into buckets, and a batch reads and rewrites only the buckets that it has sensors in. Each bucket
 alternates between two folders, and a marker file says which batch wrote a folder. So a batch that is repeated starts
-from the same rows as it did the first time.
+from the same rows as it did the first time. A folder from an earlier run isn't overwritten, but kept in ``_retired``.
 """
 
 from collections.abc import Collection
@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peakcast.files import Files, name_of, parent_of
+from peakcast.files import Files, name_of, parent_of, run_name
 from peakcast.session import small_frame
 
 _MARKER = "_batch-"
@@ -22,6 +22,7 @@ class SensorState:
     def __init__(self, spark: SparkSession, root: str, schema: str, buckets: int) -> None:
         self._spark, self._root, self._schema, self._buckets = spark, root.rstrip("/"), schema, buckets
         self._files = Files(spark, root)
+        self._own_folders: set[str] = set()
 
     def buckets_of(self, rows: DataFrame) -> set[int]:
         """The buckets of the rows' sensors."""
@@ -39,11 +40,12 @@ class SensorState:
         self._claim_layout()
         in_use = {bucket: name_of(folder) for bucket, folder in self._latest(batch).items()}
         sides = [int(in_use.get(bucket) == "side=0") for bucket in range(self._buckets)]
+        folders = {f"{self._root}/bucket={bucket}/side={sides[bucket]}" for bucket in buckets}
+        self._claim_folders(folders)
         placed = rows.withColumn("bucket", self._bucket()).withColumn("side", F.get(F.lit(sides), "bucket"))
         writer = placed.hint("rebalance", "bucket").write.partitionBy("bucket", "side")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._root)
-        for bucket in buckets:
-            folder = f"{self._root}/bucket={bucket}/side={sides[bucket]}"
+        for folder in folders:
             # A folder that got no row was passed over, and so still has its old marker.
             if self._files.glob(f"{folder}/{_MARKER}*"):
                 small_frame(self._spark, [], self._schema).write.mode("overwrite").parquet(folder)
@@ -53,6 +55,11 @@ class SensorState:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64("sensor_id"), F.lit(self._buckets)).cast("int")
 
+    def _claim_folders(self, folders: set[str]) -> None:
+        inherited = filter(self._files.exists, folders - self._own_folders)
+        self._files.move_all({folder: f"{self._root}/_retired/{run_name()}" for folder in inherited})
+        self._own_folders |= folders
+
     def _claim_layout(self) -> None:
         own = f"_buckets-{self._buckets}"
         if any(name_of(marker) != own for marker in self._files.glob(f"{self._root}/_buckets-*")):

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakcast.files import Files
+from peakcast.models.forecaster import Forecaster
+from peakcast.models.trees import Node
 from peakcast.operators.calendar import DAYS
 from peakcast.operators.splits import Holdout
 from peakcast.plans.backfill import backfill, merge_backfill
@@ -16,7 +18,9 @@ from peakcast.queries import stores
 from peakcast.schemas import FEATURE_ROWS
 from peakcast.sources.batch_log import BatchLog
 from peakcast.sources.calendar_table import CalendarTable
+from peakcast.sources.registry import ModelRegistry
 from peakcast.sources.snapshot import Snapshot
+from peakcast.streaming.sensor_state import SensorState
 from tests.support import archive_rows, feature_row, frame, minute, tuples, write_tables
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 2, 1)
@@ -234,3 +238,34 @@ def test_a_logged_batch_replaces_itself(spark, tmp_path):
     assert tuples(log.read()) == [(0, "0"), (0, "1")]
     with pytest.raises(ValueError, match="name"):
         log.write(spark.range(1), "../elsewhere")
+
+
+def test_a_failed_retry_leaves_a_logged_batch_as_it_was(spark, tmp_path):
+    log = BatchLog(spark, f"{tmp_path}/log", "id bigint")
+    log.write(spark.range(2), "nightly")
+    failing = spark.range(1).select(F.raise_error(F.lit("made-up failure")).cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        log.write(failing, "nightly")
+    assert log.batches() == ["nightly"]
+    assert tuples(spark.read.parquet(log.root)) == [(0, "nightly"), (1, "nightly")]
+
+
+def test_trees_of_a_stopped_registration_are_set_aside(spark, tmp_path):
+    stopped, finished = (Forecaster(1.0, 1.5, [[Node(leaf=leaf)]]) for leaf in (1.0, 2.0))
+    # This made-up metric can't be stored, which stops the run between its trees and its version.
+    with pytest.raises((TypeError, ValueError)):
+        ModelRegistry(spark, str(tmp_path)).register(stopped, [], None, {"rmsle": "text"})
+    (left_behind,) = tmp_path.glob("*/v0/*.parquet")
+    registry = ModelRegistry(spark, str(tmp_path))
+    assert registry.register(finished, [], None, {}) == 0
+    assert registry.highest().forecaster.trees == finished.trees
+    assert [file.name for file in tmp_path.glob("*/v0/_retired/*/*.parquet")] == [left_behind.name]
+
+
+def test_a_restarted_stream_overwrites_only_its_own_state(spark, tmp_path):
+    for batches in ([1, 2], [3, 4, 5]):
+        state = SensorState(spark, str(tmp_path), "sensor_id bigint", buckets=1)
+        for batch in batches:
+            assert tuples(state.write(frame(spark, [(batch,)], "sensor_id bigint"), batch, {0})) == [(batch,)]
+    assert tuples(state.read(before=5)) == [(4,)]
+    assert tuples(spark.read.parquet(*map(str, tmp_path.glob("_retired/*")))) == [(1,), (2,)]
