@@ -7,8 +7,11 @@ bring it nearer to an item.
 
 Fingerprints are split into blocks. By the pigeonhole principle, two within the radius differ by at most
 ``radius // blocks`` bits in some block, and the items are indexed under all such variants of theirs (Manku et al. 2007;
-Norouzi et al. 2012). So every item within the radius of a window is a candidate. Candidates are verified by the exact
-weighted Jaccard similarity of all their shingles, with repeats.
+Norouzi et al. 2012). So every item within the radius of a window is a candidate.
+
+A fingerprint is only an estimate, and a similar window can lie beyond any radius. But it must hold one of the item's
+rarest shingles (prefix filtering; Chaudhuri et al. 2006), so pairs beyond the radius are found through those. All
+candidates are verified by the exact weighted Jaccard similarity of all their shingles, with repeats.
 """
 
 from dataclasses import dataclass
@@ -31,8 +34,8 @@ _FULL_WEIGHT = 1 << 20
 class SimHashSettings:
     """What counts as a leak, and the shape of the index.
 
-    The default similarity is reached by three quarters of an item. Nine in ten such windows are within the default
-    radius, and ever more as they come closer. A verbatim item always is.
+    The default similarity is reached by three quarters of an item. ``radius`` and ``blocks`` only decide which leaks
+    are found by their fingerprint and which by their shingles. They never change the result.
     """
 
     shingle_words: int = 3
@@ -74,7 +77,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, settings: SimHashSettings) ->
         vocabulary, items = _benchmark_tables(benchmark, settings, save)
         windows = save(_windows(docs, vocabulary, settings))
         index = save(hamming_index(items.select("item", "size", "fingerprint"), settings))
-        candidates = hamming_matches(windows, broadcast_if_small(index), settings)
+        near = hamming_matches(windows, broadcast_if_small(index), settings)
+        far = _distant_matches(windows, broadcast_if_small(save(_rarest_shingles(items, settings))), settings)
+        candidates = near.select(far.columns).union(far)
         paired = candidates.join(items.select("item", F.col("bag").alias("item_bag")), "item")
         verified = paired.withColumn("similarity", _similarity()).where(F.col("similarity") >= settings.min_similarity)
         leak = F.struct("item.item_id", "similarity", "distance", F.col("position").alias("first_word"))
@@ -168,6 +173,25 @@ def hamming_matches(windows: DataFrame, index: DataFrame, settings: SimHashSetti
     return matched.where(in_first_close_block & (F.col("distance") <= settings.radius))
 
 
+def _rarest_shingles(items: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each item's heaviest shingles: so many that all its others together fall short of ``min_similarity``."""
+    shingles = items.select("item", "size", "fingerprint", F.explode("bag").alias("gram_hash", "weight"))
+    whole = Window.partitionBy("item", "size")
+    lighter = whole.orderBy("weight", "gram_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = shingles.withColumn("share", F.sum("weight").over(lighter) / F.sum("weight").over(whole))
+    needed = shares.where(F.col("share") >= settings.min_similarity)
+    return needed.select("item", "size", "gram_hash", F.col("fingerprint").alias("indexed_fingerprint"))
+
+
+def _distant_matches(windows: DataFrame, rarest: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each window once with every item of its ``size`` beyond the radius of which it has a ``rarest`` shingle."""
+    window = ["key", "position", "size"]
+    probes = windows.select(*window, "fingerprint", F.explode(F.map_keys("bag")).alias("gram_hash"))
+    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed_fingerprint")))
+    matched = probes.join(rarest, ["size", "gram_hash"]).select(*window, "item", distance.alias("distance"))
+    return join_per_key(matched.where(F.col("distance") > settings.radius).distinct(), windows, window)
+
+
 def _similarity() -> Column:
     def total(bag: Column) -> Column:
         return F.aggregate(F.map_values(bag), F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
