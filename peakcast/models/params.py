@@ -41,14 +41,15 @@ class Budget(NamedTuple):
 
     Attributes:
         overlap: Whether a tree is started before those ahead of it are finished, which saves a pass per level.
-        stage_rate: Consecutive trees share their splits until their learning rates add up to about this.
+        stage_rate: At 0, every tree draws its own sample and searches its own splits. Above that, consecutive trees
+            share both until their learning rates add up to about this, which saves passes but changes the model.
     """
 
     max_rounds: int = MAX_ROUNDS
     patience: int | None = PATIENCE
     seed: int = SEED
     overlap: bool = True
-    stage_rate: float = 0.2
+    stage_rate: float = 0.0
 
     def fixed(self, rounds: int) -> "Budget":
         """Exactly that many trees, without early stopping."""

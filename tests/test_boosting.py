@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from peakcast.models.boosting import Fit
 from peakcast.models.forecaster import Forecaster, save_and_reload, with_prediction
 from peakcast.models.params import SEARCH_SPACE, BoostParams, Budget, propose_trials
 from peakcast.models.training import Placement, TrainingSet
@@ -78,7 +79,7 @@ def exhaustive_boosting(x: np.ndarray, y: np.ndarray, params: BoostParams, budge
 
 @pytest.mark.parametrize(
     ("eta", "budget"),
-    [(0.3, Budget(overlap=False).fixed(4)), (0.3, Budget().fixed(5)), (0.07, Budget().fixed(11))],
+    [(0.3, Budget(overlap=False).fixed(4)), (0.3, Budget().fixed(5)), (0.07, Budget(stage_rate=0.2).fixed(11))],
     ids=["one tree at a time", "overlapping trees", "shared splits"],
 )
 def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path, eta, budget):
@@ -100,11 +101,28 @@ def test_trees_equal_those_of_an_exhaustive_search(spark, tmp_path, eta, budget)
 def test_a_fit_is_summed_over_several_tasks_in_fewer_passes_than_rounds(spark, caplog):
     rows = frame(spark, as_rows(*learnable(9000, seed=8)), FEATURE_ROWS)
     with caplog.at_level(logging.INFO, "peakcast.models.data_parallel"):
-        TrainingSet(rows).fit([BoostParams(eta=0.01, max_depth=6)], Budget().fixed(200))
+        TrainingSet(rows).fit([BoostParams(eta=0.01, max_depth=6)], Budget(stage_rate=0.2).fixed(200))
     _, rounds, passes, tasks = caplog.records[-1].args
     assert (rounds, passes, tasks) == (200, 16, min(3, spark.sparkContext.defaultParallelism))
 
 
+def test_a_slow_learner_searches_new_splits_for_every_tree_by_default(spark):
+    x, y = learnable(800, seed=1)
+    params = BoostParams(1.4, 0.02, gamma=4.0, max_depth=3, min_child_weight=25, subsample=1.0, colsample_bytree=1.0)
+    fits = TrainingSet(frame(spark, as_rows(x, y), FEATURE_ROWS)).fit([params], Budget().fixed(10))
+    _, losses = exhaustive_boosting(x, y, params, Budget(stage_rate=0).fixed(10))
+    assert [row.train_loss for row in fits.curves().orderBy("round_no").collect()] == pytest.approx(losses)
+
+
+def test_a_slow_learner_draws_a_new_sample_for_every_tree_by_default():
+    fit, samples = Fit(BoostParams(eta=0.005), Budget().fixed(200), feature_count=11), set()
+    while not fit.done:
+        query = fit.query()
+        samples |= {sapling.tickets for sapling in query.saplings}
+        fit.absorb(np.zeros(2 * len(query.scored) + sum(sapling.answer_size for sapling in query.saplings), complex))
+    assert len(samples) == len(fit.train_loss) == 200
+
+
 def test_fits_across_tasks_equal_fits_inside_tasks(spark):
     copies = as_rows(*learnable(1, seed=4)) * 300
     first, second = as_rows(*learnable(600, seed=2)), as_rows(*learnable(500, seed=3), sensor=2)
