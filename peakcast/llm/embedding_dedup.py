@@ -14,7 +14,7 @@ It reports a count and one link per vector, never pairs.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import isqrt, sqrt
+from math import inf, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,14 +42,15 @@ class IndexSettings:
     """What counts as a near copy, and the shape of the index.
 
     In ``d`` dimensions, a pair at the threshold is typically ``radius / sqrt(d)`` apart across a given border. Probes
-    find all pairs within ``probe_deviations`` times that. With infinity, no link can be lost.
+    find all pairs within ``probe_deviations`` times that. With infinity, the default, no link can be lost. A finite
+    value probes fewer lists, and loses links where vectors differ in only a few directions.
 
     The quantiser is fitted on at most ``sample_size`` vectors, chosen by a hash; all vectors are indexed. The number of
     lists is the root of the largest label's size, as far as the sample can fill them.
     """
 
     min_cosine: float = 0.98
-    probe_deviations: float = 4.0
+    probe_deviations: float = inf
     subspaces: int = 8
     sample_size: int = 32_768
     block_rows: int = 1024

@@ -49,6 +49,15 @@ def test_the_default_probes_find_nearly_all_links_and_no_others(spark):
     assert (found <= expected).all() and found.sum() >= 0.999 * expected.sum()
 
 
+def test_no_link_is_lost_by_default_when_vectors_differ_in_few_directions(spark):
+    generator = np.random.default_rng(2)
+    directions = np.linalg.qr(generator.normal(size=(64, 3)))[0].T
+    rows = [(n, point, 0) for n, point in enumerate((generator.normal(size=(600, 3)) @ directions).tolist())]
+    found, expected = tuples(embedding_duplicates(frame(spark, rows, VECTORS))), all_pairs(rows)
+    assert sum(row[1] for row in found) == sum(row[1] for row in expected) > 0
+    assert found == expected
+
+
 def test_the_sample_vectors_equal_all_pairs(spark, sample_tables):
     expected = all_pairs(sample_rows(sample_tables, "embeddings", "vec_id", "embedding", "label"))
     assert in_any_order(queries.near_duplicate_embeddings(spark, sample_tables)) == in_any_order(expected)
