@@ -4,11 +4,12 @@ A window over a whole series runs in one task, however long the series is. Here
 ``spec.chunk_slots`` slots, and a chunk also gets the slots before and after it that its windows reach. All windows
 then share the partitioning ``(keys, chunk)``, whose groups have a fixed maximum size.
 
-Readings are reduced to one row per slot before they move, so repeats don't load a task either. Empty slots are never
-shuffled: they are generated where they are needed.
+Readings are reduced to one value per slot before they move, so repeats don't load a task either. They move in short
+spans of slots that share one row, because a row's keys weigh more than a value. Outages are never shuffled: their
+slots are generated where they are needed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peakcast.functions.times import slot_of, time_of
@@ -24,6 +25,8 @@ WAS_FILLED = "was_filled"
 RECORD_COUNT = "record_count"
 VALID_COUNT = "valid_count"
 
+_SPAN_SLOTS = 16
+
 
 def by_chunk(spec: FeatureSpec) -> str:
     """The ``PARTITION BY`` clause of a window over one chunk of one series."""
@@ -43,8 +46,26 @@ def slot_peaks(slotted: DataFrame, spec: FeatureSpec) -> DataFrame:
     return slotted.groupBy(*spec.keys, SLOT).agg(F.max(VALUE).alias(VALUE), *counts)
 
 
+def _span_peaks(slotted: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``slot_peaks`` as arrays over the slots from ``_span`` on. A slot without readings has a null in ``_records``."""
+
+    def per_slot(aggregate: str, name: str) -> Column:
+        return F.expr(f"array({', '.join(map(aggregate.format, range(_SPAN_SLOTS)))}) AS {name}")
+
+    placed = slotted.selectExpr("*", f"{SLOT} % {_SPAN_SLOTS} AS _place")
+    return placed.groupBy(*spec.keys, F.expr(f"{SLOT} - _place AS _span")).agg(
+        per_slot(f"max({VALUE}) FILTER (WHERE _place = {{}})", "_values"),
+        per_slot("nullif(count(*) FILTER (WHERE _place = {}), 0)", "_records"),
+        per_slot(f"count({VALUE}) FILTER (WHERE _place = {{}})", "_valid"),
+    )
+
+
 def chunked_grid(
-    readings: DataFrame, spec: FeatureSpec, back: int = 0, ahead: int = 0, min_records: int = 0
+    readings: DataFrame,
+    spec: FeatureSpec,
+    back: int = 0,
+    ahead: int = 0,
+    min_records: int = 0,
 ) -> DataFrame:
     """Every slot from each series' first to its last reading, forward-filled and placed in chunks.
 
@@ -56,9 +77,8 @@ def chunked_grid(
     """
     back, size = back + spec.fill_limit, spec.chunk_slots
     slotted = with_slots(readings, spec)
-    observed = slot_peaks(slotted, spec).selectExpr(
-        "*", f"explode(sequence(({SLOT} - {ahead}) DIV {size}, ({SLOT} + {back}) DIV {size})) AS {CHUNK}"
-    )
+    reached = f"sequence((_span - {ahead}) DIV {size}, (_span + {_SPAN_SLOTS - 1 + back}) DIV {size})"
+    observed = _span_peaks(slotted, spec).selectExpr("*", f"explode({reached}) AS {CHUNK}")
     # Two rows without a value mark the ends of the part of its series that a chunk sees, even if it sees no reading.
     first_seen = f"greatest(_first, {CHUNK} * {size} - {back})"
     last_seen = f"least(_last, ({CHUNK} + 1) * {size} - 1 + {ahead})"
@@ -66,10 +86,25 @@ def chunked_grid(
         slotted.groupBy(*spec.keys)
         .agg(F.min(SLOT).alias("_first"), F.max(SLOT).alias("_last"))
         .selectExpr("*", f"explode(sequence(_first DIV {size}, _last DIV {size})) AS {CHUNK}")
-        .selectExpr("*", f"explode(array({first_seen}, {last_seen})) AS {SLOT}", f"0L AS {RECORD_COUNT}")
+        .selectExpr("*", f"explode(array({first_seen}, {last_seen})) AS _span", "array(0L) AS _records")
         .drop("_first", "_last")
     )
-    return fill_between(observed.unionByName(ends, allowMissingColumns=True), spec, min_records)
+    spans = observed.unionByName(ends, allowMissingColumns=True)
+    # Spans are few bytes with much work each. Naming the number of tasks keeps Spark from merging them by size.
+    tasks = int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = spans.repartition(tasks, *spec.keys, CHUNK)
+    marks = (
+        spans.selectExpr("*", f"posexplode(_records) AS (_place, {RECORD_COUNT})")
+        .selectExpr(
+            "* EXCEPT (_span, _place, _values, _records, _valid)",
+            f"_span + _place AS {SLOT}",
+            f"_values[_place] AS {VALUE}",
+            f"_valid[_place] AS {VALID_COUNT}",
+        )
+        .where(f"{RECORD_COUNT} IS NOT NULL")
+        .where(f"{CHUNK} BETWEEN ({SLOT} - {ahead}) DIV {size} AND ({SLOT} + {back}) DIV {size}")
+    )
+    return fill_between(marks, spec, min_records)
 
 
 def fill_between(marks: DataFrame, spec: FeatureSpec, min_records: int = 0) -> DataFrame:

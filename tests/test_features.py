@@ -1,6 +1,7 @@
 """The series operators, against known answers and a slot-by-slot calculation."""
 
 import random
+import re
 import statistics
 from dataclasses import replace
 from datetime import datetime, timedelta
@@ -189,3 +190,10 @@ def test_all_windows_share_one_chunked_shuffle_and_stay_in_the_jvm(spark):
 def test_impossible_specs_are_refused(change):
     with pytest.raises(ValueError):
         FeatureSpec(**change)
+
+
+def test_readings_are_shuffled_in_spans_of_slots(spark):
+    built = features.build_features(series(spark, [1.0] * 8000))
+    assert len(built.collect()) == 8000
+    shuffled = [float(count) for count in re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan_of(built))]
+    assert len(shuffled) == 3 and sum(shuffled) < 8000 / 4
