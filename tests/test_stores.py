@@ -1,5 +1,6 @@
 """The offline table and the snapshot, above all when a writer is stopped."""
 
+import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -21,7 +22,7 @@ from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.registry import ModelRegistry
 from peakcast.sources.snapshot import Snapshot
 from peakcast.streaming.sensor_state import SensorState
-from tests.support import archive_rows, feature_row, frame, minute, tuples, write_tables
+from tests.support import archive_rows, feature_row, frame, minute, plan_of, tuples, write_tables
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -269,3 +270,18 @@ def test_a_restarted_stream_overwrites_only_its_own_state(spark, tmp_path):
             assert tuples(state.write(frame(spark, [(batch,)], "sensor_id bigint"), batch, {0})) == [(batch,)]
     assert tuples(state.read(before=5)) == [(4,)]
     assert tuples(spark.read.parquet(*map(str, tmp_path.glob("_retired/*")))) == [(1,), (2,)]
+
+
+def test_a_backfill_writes_its_features_where_it_derives_them(spark, tmp_path, monkeypatch):
+    plans, writer = [], CalendarTable._writer
+
+    def recorded(table, rows):
+        plans.append(plan_of(rows))
+        return writer(table, rows)
+
+    monkeypatch.setattr(CalendarTable, "_writer", recorded)
+    data_dir = write_tables(tmp_path / "tables", flux_archive=archive_rows(dict.fromkeys(range(-1442, 1442), 5.0)))
+    table = backfill(spark, f"{data_dir}/flux_archive.parquet", f"{tmp_path}/offline")
+    assert tuples(table.groupBy("year", "month").count()) == [(2023, 12, 2), (2024, 1, 2)]
+    shuffled = re.findall(r"\) Exchange\nInput.*", plans[0])
+    assert shuffled and not any("lag_15" in columns for columns in shuffled)
