@@ -285,3 +285,19 @@ def test_a_backfill_writes_its_features_where_it_derives_them(spark, tmp_path, m
     assert tuples(table.groupBy("year", "month").count()) == [(2023, 12, 2), (2024, 1, 2)]
     shuffled = re.findall(r"\) Exchange\nInput.*", plans[0])
     assert shuffled and not any("lag_15" in columns for columns in shuffled)
+
+
+def test_a_merge_names_its_actions_without_shuffling_the_merged_rows(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", flux_archive=archive_rows(dict.fromkeys(range(3080), 5.0)))
+    stale = [(1, minute(n)) for n in range(1450, 1600)]
+    store.append(features(spark, *stale, (1, minute(1440.5)), (2, minute(1441))), "stale")
+    merged = merge_backfill(spark, f"{data_dir}/flux_archive.parquet", store.root)
+    assert tuples(merged.groupBy("merge_action").count()) == [("inserted", 50), ("kept", 7), ("updated", 150)]
+    assert tuples(merged.where("merge_action = 'updated'").select("sensor_id", "time")) == stale
+    assert "hashpartitioning" not in plan_of(merged)
+
+
+def test_a_merge_without_fresh_rows_keeps_the_table(spark, store, tmp_path):
+    before = data_files(store.root)
+    merged = merge_backfill(spark, f"{write_tables(tmp_path / 'tables')}/flux_archive.parquet", store.root)
+    assert tuples(merged.groupBy("merge_action").count()) == [("kept", 5)] and data_files(store.root) == before
