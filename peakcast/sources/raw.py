@@ -9,6 +9,8 @@ from peakcast.schemas import ARCHIVE, FEED, ONLY_SENSOR, REQUESTS
 
 # Spark writes milliseconds to text by default, which would lose part of a time.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# Text is many times larger than its values. A gzip file can't be split among tasks, so its length is bounded.
+_PACKED_TEXT = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 
 # A damaged line stops the job. Read as a row of nulls, it would pass for an outage.
 READ_OPTIONS = {
@@ -46,7 +48,8 @@ def read_requests(spark: SparkSession, path: str, file_format: str = "parquet")
 
 def export(rows: DataFrame, path: str, file_format: str) -> None:
     """Write rows to a new folder, in a form that the readers here load without any loss."""
-    rows.write.options(header=True, **_MICROSECONDS).format(file_format).save(path)
+    packing = _PACKED_TEXT if file_format in ("csv", "json") else {}
+    rows.write.options(header=True, **_MICROSECONDS, **packing).format(file_format).save(path)
 
 
 def route_feed(records: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from peakcast.operators import archive, feed
 from peakcast.operators.requests import validate_requests
 from peakcast.sources import raw
 from peakcast.spec import FEATURES
-from tests.support import assert_same_rows, frame, minute, tuples
+from tests.support import assert_same_rows, feed_rows, frame, minute, tuples
 
 LONG = "0.1-0.8nm"
 
@@ -139,3 +139,10 @@ def test_requests_name_their_failing_fields(spark):
     checked = validate_requests(requests).orderBy("request_id").collect()
     assert [(row.is_valid, row.bad_fields) for row in checked] == [(not bad, bad) for _, bad in cases]
     assert (checked[0].xrsb_flux, checked[0][count]) == (1.0, 3)
+
+
+def test_a_feed_exported_as_json_takes_a_fraction_of_its_text(spark, tmp_path):
+    records = frame(spark, feed_rows([(1, 3000, dict.fromkeys(range(3000), 2.0))]), schemas.FEED)
+    raw.export(records, f"{tmp_path}/feed", "json")
+    assert sum(file.stat().st_size for file in tmp_path.glob("feed/part-*")) < 3000 * 20
+    assert tuples(raw.read_feed(spark, f"{tmp_path}/feed")) == tuples(records)
