@@ -5,9 +5,10 @@ Any Parquet reader can read it. Changes are staged and then published, as ``publ
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peakcast.files import Files, OwnFolder, checked_name, name_of
@@ -19,6 +20,8 @@ from peakcast.sources.publication import Progress, Publisher
 from peakcast.sources.single_series import scan_parquet
 
 _COMPACTED_FILE_BYTES = 100 * 2**20
+# One task sorts a file. Rows can compress to a few bytes, so the bytes alone don't bound its memory.
+_COMPACTED_FILE_ROWS = 1_000_000
 # Version 2 stores rising times as differences, which take next to no room.
 _WRITE_OPTIONS = {"compression": "zstd", "parquet.writer.version": "v2"}
 
@@ -136,24 +139,32 @@ class CalendarTable:
             merged = rows.unionByName(others.withColumns(dict.fromkeys(apart, F.lit("carried"))))
             self._rewrite(self._laid_out(merged, *apart), touched)
 
-    def compact(self, since: datetime | None = None) -> None:
+    def compact(self, since: datetime | None = None, file_rows: int = _COMPACTED_FILE_ROWS) -> None:
         """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on.
 
-        No folder ends up with more files than it had.
+        Files get up to about ``file_rows`` rows, but no folder ends up with more files than it had.
         """
         self.finish_pending()
         recent = period_number(self._parts) >= period_number(self._parts, since or datetime.min)
         rows = self.read().where(recent)
-        files = checkpointed(rows.select(*self._parts, "_metadata.file_path", "_metadata.file_size").distinct())
-        needed = F.least(F.count("*"), F.ceil(F.sum("file_size") / _COMPACTED_FILE_BYTES))
-        targets = files.groupBy(*self._parts).agg(needed.alias("_files"))
-        (file_count,) = targets.agg(F.sum("_files")).collect()[0]
-        if not file_count:
+        files = checkpointed(rows.groupBy(*self._parts, "_metadata.file_path", "_metadata.file_size").count())
+        wanted = F.greatest(F.sum("file_size") / _COMPACTED_FILE_BYTES, F.sum("count") / file_rows)
+        # There is one row per folder, so the calendar bounds them.
+        folders = files.groupBy(*self._parts).agg(F.least(F.count("*"), F.ceil(wanted)).alias("_files")).collect()
+        if not folders:
             return
-        # The targets have one row per folder, so the calendar bounds them. A day of a series stays in one file.
-        placed = rows.distinct().join(F.broadcast(targets), list(self._parts))
-        file_number = F.pmod(F.xxhash64(rows.columns[0], F.dayofmonth(self._time)), "_files")
-        dealt = placed.repartition(file_count, *self._parts, file_number).select(rows.columns)
+        *firsts, file_count = accumulate((folder["_files"] for folder in folders), initial=0)
+        numbered = (folder.asDict() | {"_first": first} for folder, first in zip(folders, firsts, strict=True))
+        schema = ", ".join(f"{name} int" for name in (*self._parts, "_files", "_first"))
+        placed = rows.join(F.broadcast(small_frame(self._spark, numbered, schema)), list(self._parts))
+        # Each file has a task of its own. A day of a series stays in one file, so copies meet there.
+        file_number = F.col("_first") + F.pmod(F.xxhash64(rows.columns[0], F.dayofmonth(self._time)), "_files")
+        in_files = placed.select(*rows.columns, file_number.cast("int").alias("_file"))
+        # The sort that the file needs anyway brings copies together. ``distinct`` would hold the rows twice more.
+        copies = Window.partitionBy(*dict.fromkeys((*self._parts, rows.columns[0], self._time, *in_files.columns)))
+        copy_number = F.row_number().over(copies.orderBy("_file"))
+        ranked = in_files.repartitionById(file_count, "_file").withColumn("_copy", copy_number)
+        dealt = ranked.where("_copy = 1").select(rows.columns)
         self._rewrite(self._writer(dealt), self._relative([path for (path,) in files.select("file_path").collect()]))
 
     def finish_pending(self) -> None:

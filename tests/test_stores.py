@@ -301,3 +301,12 @@ def test_a_merge_without_fresh_rows_keeps_the_table(spark, store, tmp_path):
     before = data_files(store.root)
     merged = merge_backfill(spark, f"{write_tables(tmp_path / 'tables')}/flux_archive.parquet", store.root)
     assert tuples(merged.groupBy("merge_action").count()) == [("kept", 5)] and data_files(store.root) == before
+
+
+def test_compaction_bounds_the_rows_of_a_file_however_well_they_compress(spark, tmp_path):
+    table = CalendarTable(spark, f"{tmp_path}/offline").create()
+    for batch in range(4):
+        table.append(features(spark, *((sensor, JANUARY) for sensor in range(300))), str(batch))
+    table.compact(file_rows=400)
+    sizes = [size for _, size in table.read().groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 3 and sum(sizes) == 300 and max(sizes) < 130
