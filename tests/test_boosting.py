@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peakcast.models.boosting import Fit
+from peakcast.models.data_parallel import Deal, GroupSize
 from peakcast.models.forecaster import Forecaster, save_and_reload, with_prediction
 from peakcast.models.params import SEARCH_SPACE, BoostParams, Budget, propose_trials
 from peakcast.models.training import Placement, TrainingSet
@@ -181,3 +182,26 @@ def test_trials_cover_every_range_evenly_and_repeatably():
     assert all(low <= getattr(trial, name) <= high for trial in trials for name, (low, high, _) in SEARCH_SPACE.items())
     assert sorted(trial.max_depth for trial in trials) == sorted([2, 3, 4, 5, 6] * 4)
     assert sum(trial.eta < math.sqrt(0.005 * 0.3) for trial in trials) == 10
+
+
+def test_blocks_are_dealt_by_the_work_that_is_left():
+    sizes = dict.fromkeys(range(4), GroupSize(rows=8000, shards=8))
+    fits = {(group, 0): Fit(BoostParams(), Budget(), feature_count=11) for group in sizes}
+    at_first = Deal(sizes, fits, tasks=8)
+    assert at_first.longest_task() == pytest.approx(4000 * fits[0, 0].work_per_row)
+    for group in (0, 1, 3):
+        fits[group, 0].done = True
+    assert Deal(sizes, fits, tasks=8).longest_task() == pytest.approx(at_first.longest_task() / 4)
+
+
+def test_a_long_fit_never_sends_its_old_trees_again(spark, monkeypatch):
+    sent, query = [], Fit.query
+
+    def counted(fit, skipped=0):
+        sent.append(len(fit.stages) - skipped)
+        return query(fit, skipped)
+
+    monkeypatch.setattr(Fit, "query", counted)
+    rows = frame(spark, as_rows(*learnable(500, seed=9)), FEATURE_ROWS)
+    fits = TrainingSet(rows, placement=ACROSS_TASKS).fit([BoostParams()], Budget().fixed(20))
+    assert fits.curves().count() == 20 and max(sent) == 1
