@@ -205,3 +205,15 @@ def test_a_long_fit_never_sends_its_old_trees_again(spark, monkeypatch):
     rows = frame(spark, as_rows(*learnable(500, seed=9)), FEATURE_ROWS)
     fits = TrainingSet(rows, placement=ACROSS_TASKS).fit([BoostParams()], Budget().fixed(20))
     assert fits.curves().count() == 20 and max(sent) == 1
+
+
+def test_a_single_block_is_fitted_without_a_job_per_tree(spark):
+    training_set = TrainingSet(frame(spark, as_rows(*learnable(500, seed=9)), FEATURE_ROWS))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "single block")
+    try:
+        fits = training_set.fit([BoostParams()], Budget().fixed(100))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("single block")) < 20
+    assert fits.curves().count() == 100
