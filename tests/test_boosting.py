@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peakcast.models.boosting import Fit
+from peakcast.models.blocks import Block
+from peakcast.models.boosting import BINS, TICKETS, UNIT, Fit, Query, Sapling
 from peakcast.models.data_parallel import Deal, GroupSize
 from peakcast.models.forecaster import Forecaster, save_and_reload, with_prediction
 from peakcast.models.params import SEARCH_SPACE, BoostParams, Budget, propose_trials
 from peakcast.models.training import Placement, TrainingSet
+from peakcast.models.trees import Node, leaf_positions
 from peakcast.schemas import FEATURE_ROWS
 from tests.support import frame, minute
 
@@ -217,3 +219,22 @@ def test_a_single_block_is_fitted_without_a_job_per_tree(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup("single block")) < 20
     assert fits.curves().count() == 100
+
+
+@pytest.mark.parametrize("size", [1001, 60_001], ids=["one feature at a time", "features in pairs"])
+def test_a_block_routes_and_sums_its_rows_as_one_would_row_by_row(size):
+    generator = np.random.default_rng(size)
+    bins = generator.integers(0, BINS, (3, size), np.uint8)
+    labels, tickets = generator.integers(0, 9, size) * 1.0, np.sort(generator.integers(0, TICKETS, size, np.uint32))
+    block = Block({"base_score": 1.0, "bins": bins.tobytes(), "labels": labels.tobytes(), "tickets": tickets.tobytes()})
+    tree = [Node(0, 20, 1, 2, 1), Node(), Node(2, 40, 3, 4, 4), Node(), Node()]
+    positions = leaf_positions(tree, block.rows)
+    assert np.array_equal(block.positions(tree), positions)
+
+    sapling = Sapling((TICKETS * 3 // 4, TICKETS // 2), [0, 1, 2], tree, [3, 4])
+    sampled = (tickets >= TICKETS * 3 // 4) | (tickets < TICKETS // 4)
+    expected = np.zeros((len(tree), len(bins), BINS), complex)
+    for feature, values in enumerate(bins):
+        np.add.at(expected, (positions, feature, values), sampled * (labels + 1j))
+    answer = block.answer(Query(1.5, 0, [], [], [sapling]), np.zeros(size)) * UNIT
+    assert np.array_equal(answer, [*expected[:, 0].sum(axis=1), *expected[3:].ravel()])
