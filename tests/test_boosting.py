@@ -14,6 +14,8 @@ from peakcast.models.forecaster import Forecaster, save_and_reload, with_predict
 from peakcast.models.params import SEARCH_SPACE, BoostParams, Budget, propose_trials
 from peakcast.models.training import Placement, TrainingSet
 from peakcast.models.trees import Node, leaf_positions
+from peakcast.models.validation import fit_folds
+from peakcast.operators.splits import walk_forward_folds
 from peakcast.schemas import FEATURE_ROWS
 from tests.support import frame, minute
 
@@ -221,6 +223,22 @@ def test_a_single_block_is_fitted_without_a_job_per_tree(spark):
     assert fits.curves().count() == 100
 
 
+def test_a_search_spreads_only_the_folds_that_exceed_a_block(spark, caplog):
+    rows = frame(spark, as_rows(*learnable(12_000, seed=10)), FEATURE_ROWS)
+    folds, trials = walk_forward_folds(rows, 2), propose_trials(spark.sparkContext.defaultParallelism)
+
+    def search(placement):
+        caplog.clear()
+        with caplog.at_level(logging.INFO, "peakcast.models.data_parallel"):
+            fits = fit_folds(rows, folds, trials, Budget().fixed(3), placement)
+        return sum(record.args[0] for record in caplog.records), fits.models().orderBy("group", "trial").collect()
+
+    spread_fits, models = search(Placement())
+    assert (spread_fits, len(models)) == (0, 2 * len(trials))
+    assert search(Placement(block_rows=9000)) == (len(trials), models)
+    assert search(Placement(block_rows=5000)) == (2 * len(trials), models)
+
+
 @pytest.mark.parametrize("size", [1001, 60_001], ids=["one feature at a time", "features in pairs"])
 def test_a_block_routes_and_sums_its_rows_as_one_would_row_by_row(size):
     generator = np.random.default_rng(size)
