@@ -2,6 +2,7 @@
 
 import logging
 import math
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -256,3 +257,21 @@ def test_a_block_routes_and_sums_its_rows_as_one_would_row_by_row(size):
         np.add.at(expected, (positions, feature, values), sampled * (labels + 1j))
     answer = block.answer(Query(1.5, 0, [], [], [sapling]), np.zeros(size)) * UNIT
     assert np.array_equal(answer, [*expected[:, 0].sum(axis=1), *expected[3:].ravel()])
+
+
+def test_a_deep_tree_still_sums_two_features_per_sweep_over_a_block(monkeypatch):
+    size, sweeps = 70_000, []
+    bins = np.random.default_rng(11).integers(0, BINS, (4, size), np.uint8)
+    labels, tickets = np.ones(size), np.arange(size, dtype=np.uint32)
+    block = Block({"base_score": 1.0, "bins": bins.tobytes(), "labels": labels.tobytes(), "tickets": tickets.tobytes()})
+    tree = [Node((n + 1).bit_length() - 1, 25 + n, 2 * n + 1, 2 * n + 2, 2 * n + 1) for n in range(15)] + [Node()] * 16
+    sapling = Sapling((0, TICKETS), [0, 1, 2, 3], tree, list(range(19, 31)))
+    expected, add_at = np.zeros((len(tree), len(bins), BINS), complex), np.add.at
+    for feature, values in enumerate(bins):
+        add_at(expected, (leaf_positions(tree, block.rows), feature, values), 1 + 1j)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(np, "add", SimpleNamespace(at=lambda *arguments: sweeps.append(add_at(*arguments))))
+        answer = block.answer(Query(1.5, 0, [], [], [sapling]), np.zeros(size)) * UNIT
+    assert np.array_equal(answer, [*expected[:, 0].sum(axis=1), *expected[19:].ravel()])
+    assert len(sweeps) == 2
