@@ -18,6 +18,7 @@ from peakcast.models.trees import Node, leaf_positions
 from peakcast.models.validation import fit_folds
 from peakcast.operators.splits import walk_forward_folds
 from peakcast.schemas import FEATURE_ROWS
+from peakcast.spec import FEATURES, LABEL
 from tests.support import frame, minute
 
 ACROSS_TASKS = Placement(block_rows=250, fits_per_pass=3, passes_per_refresh=1)
@@ -275,3 +276,28 @@ def test_a_deep_tree_still_sums_two_features_per_sweep_over_a_block(monkeypatch)
         answer = block.answer(Query(1.5, 0, [], [], [sapling]), np.zeros(size)) * UNIT
     assert np.array_equal(answer, [*expected[:, 0].sum(axis=1), *expected[19:].ravel()])
     assert len(sweeps) == 2
+
+
+def test_every_core_gets_as_many_blocks_of_a_large_group(spark, monkeypatch):
+    cores, busiest, deal = spark.sparkContext.defaultParallelism, [], Deal.of
+    columns = {name: F.col("id") % 7 for name in (LABEL, *FEATURES)} | {"time": F.timestamp_seconds("id")}
+    rows = spark.range(8192 * (cores + 1)).withColumns(columns).withColumnRenamed("id", "sensor_id")
+    monkeypatch.setattr(Deal, "of", lambda self, blocks: busiest.append(self.longest_task()) or deal(self, blocks))
+    TrainingSet(rows, placement=Placement(block_rows=8192)).fit([BoostParams()], Budget().fixed(1))
+    work = rows.count() * Fit(BoostParams(), Budget(), len(FEATURES)).work_per_row
+    assert busiest == [pytest.approx(work / cores)]
+
+
+def test_binning_before_or_after_the_shuffle_gives_the_same_fits(spark, monkeypatch):
+    first, second = as_rows(*learnable(700, seed=12)), as_rows(*learnable(500, seed=13), sensor=2)
+    rows = frame(spark, first + second * 2, FEATURE_ROWS).withColumn("lag_60", F.nullif("lag_60", F.lit(3.0)))
+
+    def fit():
+        prepared = TrainingSet(rows.repartition(3), F.hour("time") < 6, "sensor_id", placement=ACROSS_TASKS)
+        fits = prepared.fit([BoostParams()], Budget().fixed(3))
+        return fits.models().orderBy("group").collect(), sorted(fits.predictions().collect())
+
+    models, predictions = fit()
+    assert (len(models), len(predictions)) == (2, 1700)
+    monkeypatch.setattr("peakcast.models.training._GROUPS_BINNED_IN_SCAN", 0)
+    assert fit() == (models, predictions)
