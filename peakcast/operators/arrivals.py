stream_downloads_to_alerts: summarise a batch's arrivals once

Symptom: Every batch read and parsed its arrivals three or four times, and scanned the kept readings three times, to check lateness.
Evidence: At sf0.1 the job read 6,391,447 rows, 3.05 million of them to pick state buckets and check lateness; the buckets and both sides of the running maximum's self-join each went back to the input.
Fix: Save the newest minute per sensor, fetch and part once per batch, and take the buckets and the running maximum from that summary. Arrivals and kept readings are now passed over twice, in every feed stream, and nothing new is cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1710 -> 1336 s, shuffle 6.17 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 4.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 673 -> 638 MB; at 6 GB of input CPU 6532 -> 6709 s, shuffle 42.05 -> 42.07 GB, spill 7.15 -> 6.66 GB, read 45.64 -> 26.17 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 1712 -> 1611 MB; with hot keys, at 1 GB of input CPU 1883 -> 1746 s, shuffle 6.33 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 7.79 -> 4.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 675 -> 638 MB.

@@ -40,7 +40,12 @@ def download_arrivals(inspected: DataFrame) -> DataFrame:
     return readings.withColumns({"part": F.col("payload_id"), "feed_record_id": F.col("record_no").cast("bigint")})
 
 
-def check_lateness(arrived: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+def part_tops(arrived: DataFrame) -> DataFrame:
+    """One row per sensor, fetch and part, with the newest minute among its readings, ``top``."""
+    return arrived.groupBy("sensor_id", F.col("fetched_at").alias("arrived_at"), "part").agg(F.max("time").alias("top"))
+
+
+def check_lateness(arrived: DataFrame, kept: DataFrame | None = None, tops: DataFrame | None = None) -> DataFrame:
     """Newly arrived readings, checked for lateness, together with the timely ones that were ``kept`` from before.
 
     A late reading has its ``feed_record_id`` and ``minutes_late``. The others have neither, and their repeats are
@@ -49,12 +54,16 @@ def check_lateness(arrived: DataFrame, kept: DataFrame | None = None) -> DataFra
 
     The newest minute so far is a running maximum in arrival order, which is taken in three levels: the records of a
     part, the parts of an hour, and the hours of a sensor. Kept readings have no part or hour, which sorts them first.
+    A caller that has saved the ``part_tops`` of these arrivals passes them as ``tops``, which spares a pass over them.
     """
     reading = ("sensor_id", "time", "xrsb_flux", "fetched_at")
     rows = arrived.selectExpr(*reading, "feed_record_id", "fetched_at AS arrived_at", "part")
+    if tops is None:
+        tops = part_tops(arrived)
     if kept is not None:
         rows = kept.select(*reading).unionByName(rows, allowMissingColumns=True)
-    tops = rows.groupBy("sensor_id", "arrived_at", "part").agg(F.max("time").alias("top"))
+        tops = tops.unionByName(kept.select("sensor_id", F.col("time").alias("top")), allowMissingColumns=True)
+        tops = tops.groupBy("sensor_id", "arrived_at", "part").agg(F.max("top").alias("top"))
     segments = _with_sensor_progress(tops, "part").selectExpr(
         "sensor_id", "struct(arrived_at, part) AS segment", "carried", "newest", "newest_before", "updated_at"
     )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peakcast.files import Files, require_locations
-from peakcast.operators.arrivals import CHECKED_READING, check_lateness, download_arrivals, record_arrivals
+from peakcast.operators.arrivals import CHECKED_READING, check_lateness, download_arrivals, part_tops, record_arrivals
 from peakcast.operators.feed import inspect_payloads, rejected_payloads
 from peakcast.schemas import FEED, PAYLOADS, REJECTED_PAYLOADS
-from peakcast.scratch import persisted
+from peakcast.scratch import materialized, persisted
 from peakcast.sources.batch_log import BatchLog
 from peakcast.streaming.inbox import Inbox
 from peakcast.streaming.sensor_state import SensorState
@@ -68,9 +68,12 @@ def follow_feed(
     rejects = BatchLog(spark, quarantine or f"{inbox.checkpoint}/quarantine", REJECTED_PAYLOADS)
 
     def take_in(arrived: DataFrame, number: int) -> None:
-        buckets = state.buckets_of(arrived)
-        kept = keep(FeedBatch(number - 1, buckets, state.read(number, buckets)).readings)
-        publish(FeedBatch(number, buckets, state.write(check_lateness(arrived, kept), number, buckets)))
+        # Each use of the arrivals reads and parses them again, so all but the last go by this summary.
+        with materialized(part_tops(arrived)) as tops:
+            buckets = state.buckets_of(tops)
+            kept = keep(FeedBatch(number - 1, buckets, state.read(number, buckets)).readings)
+            checked = state.write(check_lateness(arrived, kept, tops), number, buckets)
+        publish(FeedBatch(number, buckets, checked))
 
     def take_downloads(payloads: DataFrame, number: int) -> None:
         with persisted(inspect_payloads(payloads)) as inspected:

@@ -12,6 +12,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
 from peakcast.schemas import TABLES
@@ -62,6 +63,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them Spark has computed so far."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), computed
+
+
 def to_table(rows: list[tuple], schema: str) -> pa.Table:
     fields = arrow_schema(schema)
     return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
