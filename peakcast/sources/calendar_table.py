stream_features: write a batch's feature rows once

Symptom: Each batch wrote its feature rows to a scratch table, scanned that up to five times, and wrote the rows again into the offline table.
Evidence: At sf0.1 the upserts read 818,151 rows to store 166,049; one scan only found the rows' months and another only copied them.
Fix: Stage the rows straight into year and month folders, take the months from the folder names, and publish those files as they are. Older rows are carried over only if a stored file was hit, and a failure before the commit removes the staged files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1306 -> 1330 s, shuffle 4.42 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.91 GB, longest task 13 -> 18 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5298 -> 5041 s, shuffle 28.98 -> 28.85 GB, spill 7.32 -> 7.02 GB, read 18.18 -> 12.25 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1212 -> 1212 MB; with hot keys, at 1 GB of input CPU 1400 -> 1170 s, shuffle 4.56 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -4,6 +4,7 @@ Any Parquet reader can read it. Changes are staged and then published, as ``publ
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import datetime
 from itertools import accumulate
 from urllib.parse import unquote
@@ -62,10 +63,18 @@ class CalendarTable:
         """The rows of a ``time_slice``. Files outside the folders of that range are not opened."""
         return time_slice(self._scan(), start, end, self._time, closed)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows, without folder columns, of the folders that ``rows`` would go to. No others are listed."""
-        touched = with_calendar(rows, self._parts, self._time).select(*self._parts).distinct().collect()
-        paths = ("/".join([self.root, *(f"{part}={period[part]}" for part in self._parts)]) for period in touched)
+    def read_around(self, rows: DataFrame | OwnFolder) -> DataFrame:
+        """The stored rows, without folder columns, of the folders that ``rows`` would go to. No others are listed.
+
+        The rows may also be a staged batch. That lies in such folders already, and so isn't read.
+        """
+        if isinstance(rows, OwnFolder):
+            staged = self._files.glob("/".join([rows.path, *(f"{part}=*" for part in self._parts)]))
+            folders = (path.split("/")[-len(self._parts) :] for path in staged)
+        else:
+            touched = with_calendar(rows, self._parts, self._time).select(*self._parts).distinct().collect()
+            folders = ([f"{part}={period[part]}" for part in self._parts] for period in touched)
+        paths = ("/".join([self.root, *folder]) for folder in folders)
         return self._read_paths([path for path in paths if self._files.exists(path)])
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -115,29 +124,36 @@ class CalendarTable:
         """Add saved rows, in place of all stored ones with the same keys. Only files with such a key are rewritten.
 
         The rows may also be a staged batch, whose files are then published as they are.
-        ``kept_apart`` names an extra column that isn't stored. Rows that differ in it get different files.
+        ``kept_apart`` names an extra column that isn't stored. Rows that differ in it get different files, which they
+        share with no stored row. They are therefore staged first, and need not be saved.
         """
         self.finish_pending()
-        staged = rows if isinstance(rows, OwnFolder) else None
-        rows = self.read_staged(staged) if staged else rows
-        first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
-        if first is None:
-            if staged:
-                staged.remove()
-            return
-        stored, new_keys, touched = self.read_around(rows), rows.select(*keys), []
-        if stored.inputFiles():
-            nearby = time_slice(stored, first, last, self._time, "both").select(*keys, "_metadata.file_path")
-            hits = nearby.join(new_keys, list(keys), "left_semi").select("file_path").distinct()
-            touched = self._relative([path for (path,) in hits.collect()])
-        others = self._read_paths([f"{self.root}/{file}" for file in touched]).join(new_keys, list(keys), "left_anti")
-        if staged:
-            self._laid_out(others.withColumn("origin", F.lit("carried")), "origin").mode("append").parquet(staged.path)
-            self._publisher.commit(staged, touched)
-        else:
-            apart = [kept_apart] if kept_apart else []
-            merged = rows.unionByName(others.withColumns(dict.fromkeys(apart, F.lit("carried"))))
-            self._rewrite(self._laid_out(merged, *apart), touched)
+        with ExitStack() as unless_committed:
+            staged = rows if isinstance(rows, OwnFolder) else None
+            if kept_apart and not staged:
+                staged = self._publisher.stage(self._laid_out(rows, kept_apart), "rewrite")
+                unless_committed.callback(staged.remove)
+            rows = self.read_staged(staged) if staged else rows
+            first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
+            if first is None:
+                if staged:
+                    staged.remove()
+                return
+            stored, new_keys, touched = self.read_around(staged or rows), rows.select(*keys), []
+            if stored.inputFiles():
+                nearby = time_slice(stored, first, last, self._time, "both").select(*keys, "_metadata.file_path")
+                hits = nearby.join(new_keys, list(keys), "left_semi").select("file_path").distinct()
+                touched = self._relative([path for (path,) in hits.collect()])
+            superseded = self._read_paths([f"{self.root}/{file}" for file in touched])
+            others = superseded.join(new_keys, list(keys), "left_anti")
+            if not staged:
+                self._rewrite(self._laid_out(rows.unionByName(others)), touched)
+                return
+            if touched:
+                carried = others.withColumn("origin", F.lit("carried"))
+                self._laid_out(carried, "origin").mode("append").parquet(staged.path)
+            unless_committed.pop_all()
+        self._publisher.commit(staged, touched)
 
     def compact(self, since: datetime | None = None, file_rows: int = _COMPACTED_FILE_ROWS) -> None:
         """Merge each folder's small files and drop exact copies of rows, from the folder of ``since`` on.

@@ -13,7 +13,6 @@ from peakcast.operators.arrivals import ALLOWED_LATENESS
 from peakcast.operators.features import complete_features, features_at_end
 from peakcast.operators.increments import RAW_LOOKBACK, keep_newest
 from peakcast.schemas import FEATURE_ROWS, FORECAST
-from peakcast.scratch import materialized
 from peakcast.session import side_by_side
 from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.raw import read_feed
@@ -92,8 +91,7 @@ def _store(table: CalendarTable, batch: FeedBatch) -> None:
     was_final, is_final = (F.col("time") <= F.col(newest) - F.lit(_REVISABLE) for newest in ("newest_before", "newest"))
     rows = complete_features(batch.updated, _WITH_PROGRESS).where(~F.coalesce(was_final, F.lit(False)))
     marked = rows.withColumn("status", F.when(is_final, "final").otherwise("open")).drop("newest_before", "newest")
-    with materialized(marked) as changed:
-        table.upsert(changed, ["sensor_id", "time"], kept_apart="status")
+    table.upsert(marked, ["sensor_id", "time"], kept_apart="status")
 
 
 def _refresh(snapshot: Snapshot, batch: FeedBatch) -> None:

@@ -4,6 +4,7 @@ import re
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from peakcast.sources.calendar_table import CalendarTable
 from peakcast.sources.registry import ModelRegistry
 from peakcast.sources.snapshot import Snapshot
 from peakcast.streaming.sensor_state import SensorState
-from tests.support import archive_rows, feature_row, frame, minute, plan_of, tuples, write_tables
+from tests.support import archive_rows, counting, feature_row, frame, minute, plan_of, tuples, write_tables
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2023, 12, 31, 23, 59), datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -89,6 +90,41 @@ def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, store):
     assert content(spark.read.parquet(store.root).where("sensor_id > 2")) == [(5, JANUARY, 7.0), (6, JANUARY, 1.0)]
 
 
+def upsert_apart(store, rows):
+    store.upsert(rows.withColumn("status", F.lit("open")), ["sensor_id", "time"], kept_apart="status")
+
+
+def test_rows_that_are_kept_apart_are_computed_once(spark, store):
+    store.append(features(spark, (5, JANUARY), (6, JANUARY)), "extra")
+    rows, computed = counting(features(spark, (5, JANUARY, 7.0), (5, FEBRUARY, 8.0)))
+    upsert_apart(store, rows)
+    assert content(store.read().where("sensor_id > 2")) == [(5, JANUARY, 7.0), (5, FEBRUARY, 8.0), (6, JANUARY, 1.0)]
+    assert len([file for file in data_files(store.root) if "-open-" in file.name]) == 2
+    assert computed.value == 2
+
+
+def test_rows_that_are_kept_apart_may_be_none_repeated_or_without_a_key(spark, tmp_path):
+    store = CalendarTable(spark, f"{tmp_path}/table").create()
+    upsert_apart(store, features(spark))
+    upsert_apart(store, features(spark, (1, None)))
+    assert not data_files(store.root)
+    upsert_apart(store, features(spark, (None, JANUARY), (1, JANUARY), (1, JANUARY)))
+    upsert_apart(store, features(spark, (None, JANUARY, 7.0), (1, JANUARY, 7.0), (1, JANUARY, 7.0)))
+    assert content(store.read()) == [(None, JANUARY, 1.0), (None, JANUARY, 7.0), (1, JANUARY, 7.0), (1, JANUARY, 7.0)]
+    assert not list(Path(store.root).glob("_staged/*"))
+
+
+def test_rows_that_are_kept_apart_outlast_a_failure_only_once_committed(spark, store, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(store, "read_around", Mock(side_effect=InterruptedError))
+        upsert_apart(store, features(spark, (1, JANUARY, 6.0)))
+    assert not list(Path(store.root).glob("_staged/*"))
+    with dying_after(monkeypatch, 0):
+        upsert_apart(store, features(spark, (1, JANUARY, 7.0)))
+    store.finish_pending()
+    assert content(store.read(JANUARY, FEBRUARY)) == [(1, JANUARY, 7.0), (2, JANUARY, 1.0)]
+
+
 def test_a_table_with_other_folders_is_refused(spark, store, tmp_path):
     CalendarTable(spark, f"{tmp_path}/daily", parts=DAYS).replace(features(spark, (1, JANUARY)))
     for root, parts in ((store.root, DAYS), (f"{tmp_path}/daily", DAYS[:2])):
