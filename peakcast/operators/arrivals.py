verify_issued_forecasts: pair a fetch only with the minutes it reads

Symptom: Settling the issued forecasts shuffled 38 MB for a feed of 1 MB.
Evidence: 21.5 MB of that were readings copied to every fetch that has them in its 1,451-minute look-back, although no feature reads the 709 minutes between the rolling window and the one-day lag.
Fix: Derive from the feature spec which stretches of the look-back matter, and join a fetch to those only. The alert stream shares this. Nothing new is broadcast, and Spark can still split a busy key. The notes hold these figures and those of the streams.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1111 -> 838 s, shuffle 4.56 -> 3.44 GB, spill 0.02 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 843 -> 739 MB; at 6 GB of input CPU 4933 -> 3299 s, shuffle 30.25 -> 22.59 GB, spill 2.24 -> 1.61 GB, read 2.13 -> 2.13 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 1678 -> 1678 MB; with hot keys, at 1 GB of input CPU 2088 -> 1406 s, shuffle 4.57 -> 3.46 GB, spill 0.01 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 148 -> 78 s, peak JVM execution memory of a task 843 -> 906 MB.

@@ -6,6 +6,8 @@ A reading is *late* if a reading of its sensor that is at least a day newer arri
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 from peakcast.functions.times import slot_of
 from peakcast.operators.features import features_at_end
 from peakcast.operators.feed import minute_readings, payload_records
-from peakcast.operators.increments import RAW_LOOKBACK
 from peakcast.spec import FLUX, MINUTE
 
 ALLOWED_LATENESS = timedelta(days=1)
@@ -92,19 +93,22 @@ def features_at_each_fetch(timely: DataFrame) -> DataFrame:
     """For each new fetch that took its sensor to a later minute: that minute's features, as they were known then.
 
     No two of a sensor's fetches share their newest minute, so a reading meets at most one look-back's worth of them.
+    It is paired only with those whose features it can affect: none reads the gap between the window and a longer lag.
     """
     tops = timely.groupBy("sensor_id", F.col("fetched_at").alias("arrived_at"), F.col("updated_at").alias("since"))
     progress = _with_sensor_progress(tops.agg(F.max("time").alias("top")))
     advancing = progress.where(F.coalesce(F.col("top") > F.col("carried"), F.lit(True))).where("arrived_at >= since")
     fetches = advancing.select("sensor_id", F.col("arrived_at").alias("fetched_at"), "top")
 
-    start = F.col("top") - F.lit(RAW_LOOKBACK)
-    hours = F.sequence(slot_of(start, _HOUR), slot_of(F.col("top"), _HOUR))
+    top = F.col("top")
+    stretches = [(top - F.lit(far * FLUX.step), top - F.lit(near * FLUX.step)) for near, far in FLUX.raw_reaches]
+    hours = reduce(F.array_union, (F.sequence(slot_of(start, _HOUR), slot_of(end, _HOUR)) for start, end in stretches))
+    in_reach = reduce(or_, (F.col("time").between(start, end) for start, end in stretches))
     values = timely.select("sensor_id", "time", "xrsb_flux", F.col("fetched_at").alias("known_since"))
     known = (
         values.withColumn("hour", slot_of(F.col("time"), _HOUR))
         .join(fetches.withColumn("hour", F.explode(hours)), ["sensor_id", "hour"])
-        .where((F.col("known_since") <= F.col("fetched_at")) & (F.col("time") >= start))
+        .where((F.col("known_since") <= F.col("fetched_at")) & in_reach)
     )
     return features_at_end(known, _PER_FETCH)
 

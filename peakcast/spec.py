@@ -73,6 +73,13 @@ class FeatureSpec:
         """Distance to the earliest reading that can affect a feature, by way of the forward fill."""
         return self.lookback + self.fill_limit
 
+    @property
+    def raw_reaches(self) -> tuple[tuple[int, int], ...]:
+        """The stretches of the look-back in which a reading can affect a feature, as nearest and farthest distance."""
+        unbroken = max(self.window, 2 * self.difference)
+        beyond = ((steps, steps + self.fill_limit) for steps in self.lags if steps > unbroken)
+        return ((0, unbroken + self.fill_limit), *beyond)
+
     @property
     def lag_columns(self) -> dict[str, int]:
         return {f"lag_{steps}": steps for steps in self.lags}

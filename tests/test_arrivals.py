@@ -1,10 +1,13 @@
 """What the lateness check makes of odd arrivals, and how much work arrivals cause. All records are made up."""
 
+from unittest.mock import patch
+
 from peakcast import schemas
-from peakcast.operators.arrivals import check_lateness, record_arrivals
+from peakcast.operators.arrivals import CHECKED_READING, check_lateness, features_at_each_fetch, record_arrivals
+from peakcast.operators.features import features_at_end
 from peakcast.streaming.feed_state import follow_feed
 from peakcast.streaming.inbox import Inbox
-from tests.support import counting, feed_rows, frame, minute, tag, tuples
+from tests.support import assert_same_rows, counting, feed_rows, frame, minute, tag, tuples
 
 
 class ByHand(Inbox):
@@ -53,3 +56,30 @@ def test_repeated_arrivals_and_those_without_a_sensor_fetch_time_or_id(spark):
         (1, minute(2000), minute(5), minute(2100), None),
         (1, minute(2100), None, minute(2100), None),
     ]
+
+
+def timely(spark, readings):
+    """Timely readings of a first batch, from ``(sensor, minute, flux, time fetched)``."""
+    rows = [(sensor, minute(at), *rest, None, None, minute(0), None, None) for sensor, at, *rest in readings]
+    return frame(spark, rows, CHECKED_READING)
+
+
+def test_a_fetch_is_paired_only_with_the_minutes_that_its_features_read(spark):
+    with patch("peakcast.operators.arrivals.features_at_end", wraps=features_at_end) as derive:
+        features_at_each_fetch(timely(spark, [(1, -age, 1.0, minute(1)) for age in range(2000)]))
+    paired = [time for (time,) in derive.call_args.args[0].select("time").collect()]
+    assert sorted(paired, reverse=True) == [minute(-age) for age in (*range(731), *range(1440, 1451))]
+
+
+def test_features_at_a_fetch_are_those_of_all_known_readings(spark):
+    # Each sensor has a single reading, at or beside the edge of a stretch, before its unbroken last 600 minutes.
+    edges = (719, 720, 729, 730, 731, 1439, 1440, 1450, 1451)
+    known = [(edge, -age, 2.0 - age % 3, minute(1)) for edge in edges for age in range(600)]
+    known += [(edge, -edge, flux, minute(1)) for edge in edges for flux in (None, 0.5, 3.0, 3.0)]
+    # This one has just enough crossing flags, the first of which comes from the oldest reading in reach.
+    known += [(1, -age, 2.0, minute(1)) for age in (*range(576), 730)]
+    rows = features_at_each_fetch(timely(spark, [*known, (None, 0, 9.0, minute(1)), (1440, -1440, 9.0, None)]))
+    expected = features_at_end(timely(spark, known))
+    assert_same_rows(rows.drop("fetched_at"), expected, tolerance=0)
+    assert expected.where("sensor_id = 1").first().roll_c_class_cross_720 == 0
+    assert features_at_each_fetch(timely(spark, [])).isEmpty()
